@@ -1,0 +1,27 @@
+"""Helpers for putting SQL fragments together."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def listed(fragments: Iterable[str]) -> str:
+    """The fragments as a comma-separated list."""
+    return ", ".join(fragments)
+
+
+def literal(text: str) -> str:
+    """`text` as a string literal."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """The texts as a comma-separated list of string literals."""
+    return listed(map(literal, texts))
+
+
+def exprs(*fragments: str) -> list[Column]:
+    """The fragments as columns, for methods such as `agg` that take no SQL text."""
+    return [F.expr(fragment) for fragment in fragments]

@@ -1,0 +1,124 @@
+"""Diagnostics that explain what staging and enrichment do to the raw data."""
+
+from pyspark.sql import DataFrame
+
+from gateclock.functions.flights import is_cancelled, is_delayed
+from gateclock.functions.numbers import percent
+from gateclock.functions.sql import exprs, listed, literals
+from gateclock.functions.text import trimmed
+from gateclock.operators.staging import IS_DIVERTED, clean
+from gateclock.schemas import IDENTITY, ORIGIN_LABEL, PERIOD, RAW_COLUMNS, RAW_FIELDS, RawField
+
+_DATE_SPAN = ("min(flight_date) AS first_flight_date", "max(flight_date) AS last_flight_date")
+
+
+def _typed_cell(field: RawField) -> str:
+    """A raw value in one of three slots, for text, whole and real numbers, so that no value is turned into text."""
+    if field.type == "string":
+        return f"{field.name}, bigint(NULL), double(NULL)"
+    if field.type == "double":
+        return f"string(NULL), bigint(NULL), {field.name}"
+    whole = f"bigint(unix_date({field.name}))" if field.type == "date" else field.name
+    return f"string(NULL), {whole}, double(NULL)"
+
+
+def column_profile(raw: DataFrame) -> DataFrame:
+    """Null, blank, padded and exact distinct counts per period and raw column.
+
+    Each task first counts its rows per distinct value. Only those counts are shuffled, and only they are trimmed.
+    """
+    cells = listed(f"{number}, {_typed_cell(field)}" for number, field in enumerate(RAW_FIELDS, start=1))
+    values = (
+        raw.selectExpr(*PERIOD, f"stack({len(RAW_FIELDS)}, {cells}) AS (column_no, text, whole, fraction)")
+        .groupBy(*PERIOD, "column_no", "text", "whole", "fraction")
+        .count()
+        .selectExpr("*", f"{trimmed('text')} AS bare", "text IS NULL AND whole IS NULL AND fraction IS NULL AS is_null")
+    )
+    return values.groupBy(*exprs(*PERIOD, f"elt(column_no, {literals(RAW_COLUMNS)}) AS column_name")).agg(
+        *exprs(
+            "sum(count) AS total_rows",
+            "sum(if(is_null, count, 0)) AS null_rows",
+            "sum(if(bare = '', count, 0)) AS blank_rows",
+            "sum(if(bare <> '' AND bare <> text, count, 0)) AS padded_rows",
+            "count_if(NOT is_null) AS distinct_values",
+        )
+    )
+
+
+def reconcile_staging(raw: DataFrame) -> DataFrame:
+    """Per flight month and carrier, how many raw rows staging drops as diverted, drops as duplicates, and keeps."""
+    flights = (
+        clean(raw, details=(), also=[IS_DIVERTED])
+        .groupBy(*IDENTITY)
+        .agg(*exprs("count(*) AS versions", "count_if(is_diverted) AS diverted_versions"))
+    )
+    return flights.groupBy(*exprs("trunc(flight_date, 'month') AS flight_month", "carrier_code")).agg(
+        *exprs(
+            "sum(versions) AS raw_rows",
+            "sum(diverted_versions) AS diverted_rows",
+            "sum(greatest(versions - diverted_versions - 1, 0)) AS duplicate_rows",
+            "count_if(versions > diverted_versions) AS staged_rows",
+        )
+    )
+
+
+def disputed_flights(raw: DataFrame) -> DataFrame:
+    """The flights whose raw versions disagree on departure delay, cancellation or diversion."""
+    outcome = ("dep_delay_min", "is_cancelled", "is_diverted")
+    reported = ["depdelay AS dep_delay_min", f"{is_cancelled('cancelled')} AS is_cancelled", IS_DIVERTED, "run_id"]
+
+    def disputed(flag: str) -> str:
+        return f"min({flag}) <> max({flag})"
+
+    return (
+        clean(raw, details=(), also=reported)
+        .groupBy(*IDENTITY)
+        .agg(
+            *exprs(
+                "count(*) AS raw_rows",
+                f"count(DISTINCT struct({listed(outcome)})) AS outcomes",
+                "count(DISTINCT run_id) AS loads",
+                "min(dep_delay_min) AS min_dep_delay",
+                "max(dep_delay_min) AS max_dep_delay",
+                f"{disputed(is_delayed('dep_delay_min'))} AS delayed_disputed",
+                f"{disputed('is_cancelled')} AS cancelled_disputed",
+                f"{disputed('is_diverted')} AS diverted_disputed",
+            )
+        )
+        .where("outcomes > 1")
+    )
+
+
+def unlisted_codes(flights: DataFrame, carriers: DataFrame, airports: DataFrame) -> DataFrame:
+    """The carrier, origin and destination codes that the lookups lack, with their share of all flights."""
+    roles = "stack(3, 'carrier', carrier_code, 'origin', origin_airport_code, 'dest', dest_airport_code)"
+    used = (
+        flights.selectExpr("flight_date", f"{roles} AS (code_role, code)")
+        .groupBy("code_role", "code")
+        .agg(*exprs("count(*) AS flights", *_DATE_SPAN))
+        .selectExpr("*", f"{percent('flights', 'sum(flights) OVER (PARTITION BY code_role)')} AS share_pct")
+    )
+    known = carriers.selectExpr("'carrier' AS code_role", "carrier_code AS code").union(
+        airports.selectExpr("explode(array('origin', 'dest'))", "airport_code")
+    )
+    return (
+        used.where("code IS NOT NULL")
+        .join(known, ["code_role", "code"], "anti")
+        .selectExpr("code_role", "code AS missing_code", "flights", "share_pct", "first_flight_date", "last_flight_date")
+    )
+
+
+def competing_labels(flights: DataFrame) -> DataFrame:
+    """Every city and state spelling of the airports that have several, with the most used one marked as usual."""
+    airport = "PARTITION BY origin_airport_code"
+    usage = "departures DESC, origin_city NULLS LAST, origin_state NULLS LAST"
+    return (
+        flights.where("origin_airport_code IS NOT NULL")
+        .groupBy(*ORIGIN_LABEL)
+        .agg(*exprs("count(*) AS departures", *_DATE_SPAN))
+        .selectExpr(
+            "*", f"row_number() OVER ({airport} ORDER BY {usage}) = 1 AS is_usual", f"count(*) OVER ({airport}) AS labels"
+        )
+        .where("labels > 1")
+        .drop("labels")
+    )
