@@ -1,137 +1,138 @@
 """Knock-on delays: chains of legs that each inherit late-aircraft minutes from the leg before.
 
-A chain starts at a root, which inherits nothing. Chains are followed to any depth without iterating: a chain's result
-is an associative merge of its legs, taken first within blocks of consecutive legs and then across blocks.
+A chain is a run of consecutive inheriting legs, its followers, and the first of them carries the root as its previous
+leg. So the other legs, which are most, drop out early. Chains are followed to any depth without iterating: a chain's
+result is an associative merge of its followers, taken first within blocks of legs and then across blocks.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gateclock.analytics.rotations import AIRCRAFT_DAY
+from gateclock.analytics.rotations import AIRCRAFT_DAY, LEG_ORDER, link_legs
 from gateclock.functions.sql import exprs, listed
-from gateclock.schemas import IDENTITY
+from gateclock.schemas import CAUSE_COLUMNS, CAUSES, IDENTITY
 
 # No window or list holds more legs than this, however long a rotation is.
 LEGS_PER_BLOCK = 50_000
 
-# The causes that can start a delay, and where late-aircraft minutes go that cannot be traced to any of them.
-OWN_CAUSES = ("carrier", "weather", "nas", "security")
-ROOT_CAUSES = (*OWN_CAUSES, "untraced")
+# Where each reported cause ends up. Late-aircraft minutes that trace back to no other cause stay untraced.
+ROOT_CAUSES = {cause: cause for cause in CAUSES} | {"late_aircraft": "untraced"}
 
-_INHERITS = "is_connected AND nvl(late_aircraft_delay_min, 0) > 0 AS inherits"
+_INHERITS = "is_connected AND late_aircraft_delay_min > 0"
 
 
-def _merge_chains(legs: DataFrame, merges: Sequence[str], matters_alone: str, legs_per_block: int) -> DataFrame:
-    """One row per chain, by aggregates that work alike on legs and on merged pieces of a chain.
-
-    The aggregates can order by `leg_no`, which for a piece is that of its last leg. A root that is known to have no
-    follower is kept only where `matters_alone` holds.
-    """
-    day = listed(AIRCRAFT_DAY)
-    in_block = f"OVER (PARTITION BY {day}, block_no ORDER BY leg_no)"
-    ends_block = f"leg_no % {legs_per_block} = 0"
-    aggregates = exprs("max(leg_no) AS leg_no", *merges)
-    pieces = (
-        legs.selectExpr("*", f"(leg_no - 1) DIV {legs_per_block} AS block_no")
-        .selectExpr(
-            "*",
-            f"max(if(inherits, NULL, leg_no)) {in_block} AS root_no",
-            f"nvl(lead(inherits) {in_block}, {ends_block}) AS may_be_followed",
-        )
-        .where(f"inherits OR may_be_followed OR {matters_alone}")
-        .groupBy(*AIRCRAFT_DAY, "block_no", "root_no")
-        .agg(*aggregates)
+def _merge_adjacent(pieces: DataFrame, scope: str, merges: Sequence[str]) -> DataFrame:
+    """Merge the pieces that adjoin each other within a `scope`. A piece has so many `legs`, ending at `leg_no`."""
+    legs_skipped = f"leg_no - sum(legs) OVER (PARTITION BY {listed(AIRCRAFT_DAY)}, scope ORDER BY leg_no)"
+    return (
+        pieces.selectExpr("*", f"{scope} AS scope")
+        .selectExpr("*", f"{legs_skipped} AS legs_skipped")
+        .groupBy(*AIRCRAFT_DAY, "scope", "legs_skipped")
+        .agg(*exprs("max(leg_no) AS leg_no", "sum(legs) AS legs", *merges))
+        .drop("scope", "legs_skipped")
     )
-    # A piece without a root continues the piece that ended the block before. Only those two kinds share a window.
-    inner_piece = f"if({ends_block}, NULL, root_no)"
-    chain = f"max(root_no) OVER (PARTITION BY {day}, {inner_piece} ORDER BY leg_no)"
-    return pieces.selectExpr("*", f"{chain} AS chain_no").groupBy(*AIRCRAFT_DAY, "chain_no").agg(*aggregates)
 
 
-def chains(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
+def _merge_chains(followers: DataFrame, merges: Sequence[str], legs_per_block: int) -> DataFrame:
+    """One row per chain with its `root` and its number of `legs`, by aggregates that work alike on legs and pieces."""
+    merges = ["min_by(root, leg_no) AS root", *merges]
+    pieces = _merge_adjacent(followers.selectExpr("*", "1L AS legs"), f"(leg_no - 1) DIV {legs_per_block}", merges)
+    # Only the pieces at a block's two edges can adjoin others, so only they share a window.
+    at_edge = f"leg_no % {legs_per_block} = 0 OR (leg_no - legs) % {legs_per_block} = 0"
+    return _merge_adjacent(pieces, f"if({at_edge}, NULL, leg_no)", merges)
+
+
+def chains(flights: DataFrame, slices: int | None = None, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
     """One row per root that has followers: its identity and delay, and how far and how long the delay carried."""
-    marked = legs.selectExpr("*", _INHERITS).selectExpr(
+    legs = link_legs(flights, ["late_aircraft_delay_min"], [*LEG_ORDER, "dep_delay_min"], slices)
+    followers = legs.where(_INHERITS).selectExpr(
         *AIRCRAFT_DAY,
         "leg_no",
-        "inherits",
-        f"struct({listed(IDENTITY)}, tail_number, dep_delay_min AS root_dep_delay_min) AS root",
-        "bigint(inherits) AS knock_on_flights",
-        "if(inherits, late_aircraft_delay_min, 0) AS knock_on_min",
+        "previous AS root",
+        "late_aircraft_delay_min AS knock_on_min",
         "dest_airport_code AS last_airport_code",
     )
-    merges = (
-        "min_by(root, leg_no) AS root",
-        "sum(knock_on_flights) AS knock_on_flights",
-        "sum(knock_on_min) AS knock_on_min",
-        "max_by(last_airport_code, leg_no) AS last_airport_code",
-    )
-    return (
-        _merge_chains(marked, merges, "false", legs_per_block)
-        .where("knock_on_flights > 0")
-        .selectExpr("root.*", "knock_on_flights", "knock_on_min", "last_airport_code")
+    merges = ("sum(knock_on_min) AS knock_on_min", "max_by(last_airport_code, leg_no) AS last_airport_code")
+    return _merge_chains(followers, merges, legs_per_block).selectExpr(
+        *(f"root.{column}" if column in LEG_ORDER else column for column in IDENTITY),
+        "tail_number",
+        "root.dep_delay_min AS root_dep_delay_min",
+        "legs AS knock_on_flights",
+        "knock_on_min",
+        "last_airport_code",
     )
 
 
-def _transfer(passed_on: str, mix: Sequence[str], pending_min: str, inherited: Sequence[str]) -> str:
-    """What a stretch of a chain does with the mix of root causes that reaches it, as a struct.
+def _transfer(passed_on: str, mix: dict[str, str], pending_min: str, inherited: dict[str, str]) -> str:
+    """What a stretch of a chain does with the mix of causes that reaches it, as a struct; unnamed causes are 0.
 
-    The mix that leaves the stretch is `mix + passed_on * incoming`. The minutes that its legs inherit, by root cause,
-    are `inherited + pending_min * incoming`. Both are linear in the incoming mix, which is why stretches can be merged
-    before that mix is known. A stretch that starts at a root passes nothing on and has nothing pending.
+    The mix that leaves the stretch is `mix + passed_on * incoming`. The minutes that its legs inherit, by cause, are
+    `inherited + pending_min * incoming`. Both are linear in the incoming mix, which is why stretches can be merged
+    before that mix is known.
     """
     fields = [f"{passed_on} AS passed_on", f"{pending_min} AS pending_min"]
-    for cause, share, minutes in zip(ROOT_CAUSES, mix, inherited, strict=True):
-        fields += [f"{share} AS {cause}_mix", f"{minutes} AS {cause}_inherited"]
+    for cause in CAUSES:
+        fields += [f"{mix.get(cause, '0D')} AS {cause}_mix", f"{inherited.get(cause, '0D')} AS {cause}_inherited"]
     return f"struct({listed(fields)})"
 
 
 def _merged_transfers() -> str:
     """An aggregate that joins up the transfers of consecutive stretches."""
-    nothing = ["0D"] * len(ROOT_CAUSES)
     joined = _transfer(
         "after.passed_on * before.passed_on",
-        [f"after.{cause}_mix + after.passed_on * before.{cause}_mix" for cause in ROOT_CAUSES],
+        {cause: f"after.{cause}_mix + after.passed_on * before.{cause}_mix" for cause in CAUSES},
         "before.pending_min + after.pending_min * before.passed_on",
-        [
-            f"before.{cause}_inherited + after.{cause}_inherited + after.pending_min * before.{cause}_mix"
-            for cause in ROOT_CAUSES
-        ],
+        {
+            cause: f"before.{cause}_inherited + after.{cause}_inherited + after.pending_min * before.{cause}_mix"
+            for cause in CAUSES
+        },
     )
     in_order = "sort_array(collect_list(struct(leg_no, transfer))).transfer"
-    return f"reduce({in_order}, {_transfer('1D', nothing, '0D', nothing)}, (before, after) -> {joined})"
+    return f"reduce({in_order}, {_transfer('1D', {}, '0D', {})}, (before, after) -> {joined})"
 
 
-def root_causes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
+def root_causes(flights: DataFrame, slices: int | None = None, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
     """Five rows per month: each root cause's own minutes, and the late-aircraft minutes that trace back to it.
 
     A leg's late-aircraft minutes are shared out like the previous leg's minutes after their own reassignment.
     """
-    leg_transfer = _transfer(
-        "if(inherits, late / total, 0)",
-        [*(f"if(total > 0, {cause} / total, 0)" for cause in OWN_CAUSES), "if(total > 0, untraced / total, 1)"],
-        "if(inherits, late, 0)",
-        [*("0D" for _ in OWN_CAUSES), "untraced"],
-    )
-    marked = (
-        legs.selectExpr(
-            *AIRCRAFT_DAY,
-            "leg_no",
-            _INHERITS,
-            "greatest(late_aircraft_delay_min, 0) AS late",
-            *(f"greatest({cause}_delay_min, 0) AS {cause}" for cause in OWN_CAUSES),
+    own_causes = [cause for cause in CAUSES if cause != "late_aircraft"]
+    # A leg that inherits nothing is like one that follows a leg without minutes, so a day's are pooled into one such.
+    pooled = (
+        link_legs(flights, CAUSE_COLUMNS, CAUSE_COLUMNS, slices)
+        .groupBy(
+            *exprs(
+                "flight_date",
+                f"if({_INHERITS}, tail_number, NULL) AS tail_number",
+                f"if({_INHERITS}, leg_no, 1) AS leg_no",
+                *(f"if({_INHERITS}, greatest(previous.{cause}_delay_min, 0), 0) AS {cause}_before" for cause in CAUSES),
+            )
         )
-        .selectExpr("*", f"{' + '.join(OWN_CAUSES)} + late AS total", "if(inherits, 0, late) AS untraced")
-        .selectExpr("*", f"{leg_transfer} AS transfer")
+        .agg(*exprs(*(f"sum(greatest({cause}_delay_min, 0)) AS {cause}" for cause in CAUSES)))
+    )
+
+    def mix_of(minutes: str) -> dict[str, str]:
+        total = " + ".join(map(minutes.format, CAUSES))
+        return {c: f"nvl(try_divide({minutes.format(c)}, {total}), {int(c not in own_causes)}D)" for c in CAUSES}
+
+    own_mix = mix_of("{}")
+    followers = pooled.selectExpr(
+        *AIRCRAFT_DAY,
+        "leg_no",
+        *own_causes,
+        f"struct({listed(f'{share} AS {cause}' for cause, share in mix_of('{}_before').items())}) AS root",
+        f"{_transfer(own_mix['late_aircraft'], {c: own_mix[c] for c in own_causes}, 'late_aircraft', {})} AS transfer",
     )
-    merges = [f"{_merged_transfers()} AS transfer", *(f"sum({cause}) AS {cause}" for cause in OWN_CAUSES)]
-    # First legs stay even without minutes, so that a month without any delay still gets its rows.
-    merged = _merge_chains(marked, merges, "total > 0 OR leg_no = 1", legs_per_block)
-    rows = listed(
-        f"'{cause}', {cause if cause in OWN_CAUSES else '0D'}, transfer.{cause}_inherited" for cause in ROOT_CAUSES
+    merges = [f"{_merged_transfers()} AS transfer", *(f"sum({cause}) AS {cause}" for cause in own_causes)]
+    amounts = listed(
+        f"'{name}', {cause if cause in own_causes else '0D'}, "
+        f"transfer.{cause}_inherited + transfer.pending_min * root.{cause}"
+        for cause, name in ROOT_CAUSES.items()
     )
     return (
-        merged.selectExpr("flight_date", f"stack({len(ROOT_CAUSES)}, {rows}) AS (root_cause, direct, inherited)")
+        _merge_chains(followers, merges, legs_per_block)
+        .selectExpr("flight_date", f"stack({len(ROOT_CAUSES)}, {amounts}) AS (root_cause, direct, inherited)")
         .groupBy(*exprs("trunc(flight_date, 'month') AS flight_month", "root_cause"))
         .agg(*exprs("sum(direct) AS direct_min", "sum(inherited) AS inherited_min"))
     )

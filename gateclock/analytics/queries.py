@@ -5,11 +5,11 @@ Those that store a by-product write under `output_dir`, or under a new folder in
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.analytics import anomalies, congestion, estimates, influence, knock_on, rotations, sampling
+from gateclock.analytics import anomalies, congestion, estimates, influence, knock_on, revisions, rotations, sampling
 from gateclock.operators.queries import read_facts, read_flights
-from gateclock.operators.staging import OUTCOME, clean, stage
+from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES, clean
 from gateclock.runtime import job_folder
-from gateclock.schemas import CAUSE_COLUMNS, RAW_FLIGHTS, Table
+from gateclock.schemas import RAW_FLIGHTS, Table
 from gateclock.sources.store import Store
 from gateclock.sources.tables import read_table
 
@@ -17,24 +17,23 @@ SAMPLE_STRATA = Table("sample_strata")
 SAMPLED_FLIGHTS = Table("sampled_flights")
 
 
-def _linked_legs(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    raw = read_table(spark, data_dir, RAW_FLIGHTS)
-    return rotations.link_legs(stage(raw, OUTCOME + carry), carry, rotations.slices_needed(clean(raw, ["tail_number"])))
+def _slices(spark: SparkSession, data_dir: str) -> int | None:
+    return rotations.slices_needed(clean(read_table(spark, data_dir, RAW_FLIGHTS), ["tail_number"]))
 
 
 def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg with its aircraft's previous leg that day, showing how a late arrival carries into a departure."""
-    return _linked_legs(spark, data_dir, "dep_delay_min", "late_aircraft_delay_min")
+    return rotations.with_inbound_leg(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), _slices(spark, data_dir))
 
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight that started a chain of knock-on delays, with the chain's size."""
-    return knock_on.chains(aircraft_rotations(spark, data_dir))
+    return knock_on.chains(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), _slices(spark, data_dir))
 
 
 def root_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay minutes, with those of late aircraft reassigned to the causes that first delayed the aircraft."""
-    return knock_on.root_causes(_linked_legs(spark, data_dir, *CAUSE_COLUMNS))
+    return knock_on.root_causes(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), _slices(spark, data_dir))
 
 
 def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def volume_punctuality_link(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_delay_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports scored by the delay that they feed into the network, directly and through others."""
-    return influence.delay_influence(read_flights(spark, data_dir, ["dep_delay_min"]))
+    return influence.delay_influence(read_flights(spark, data_dir, DEPARTURE))
 
 
 def outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +61,11 @@ def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.bad_day_runs(read_flights(spark, data_dir, OUTCOME))
 
 
+def on_time_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight month's volume and on-time rate after every day of loading that revised them."""
+    return revisions.figures_by_load_day(read_table(spark, data_dir, RAW_FLIGHTS))
+
+
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and tail departure delays per airport and year."""
     return estimates.delay_percentiles(read_flights(spark, data_dir, OUTCOME))
@@ -76,7 +80,7 @@ def approx_fleet_and_routes(spark: SparkSession, data_dir: str, output_dir: str
 
 def frequent_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that account for at least one in 500 of all delayed flights."""
-    return estimates.often_delayed_routes(read_flights(spark, data_dir, ["dep_delay_min"]))
+    return estimates.often_delayed_routes(read_flights(spark, data_dir, DEPARTURE))
 
 
 def sampled_on_time_estimate(

@@ -5,6 +5,8 @@ placeholder tail number can put a large part of the table into one such day. The
 even size along their sort order, linked within each slice, and mended at the cuts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,6 @@ LEG_ORDER = ("scheduled_dep_time", "carrier_code", "flight_number", "origin_airp
 # A task with fewer legs than this is quick, however many more it has than the others.
 MIN_CROWDED_LEGS = 100_000
 
-# What a leg hands on to the next.
-_HANDOVER = "struct(origin_airport_code, dest_airport_code, arr_delay_min)"
-
 
 def slices_needed(flights: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> int | None:
     """The number of slices for `link_legs`, or None if a shuffle by aircraft and day spreads the flights evenly.
@@ -37,12 +36,12 @@ def slices_needed(flights: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS)
     return tasks if is_crowded else None
 
 
-def _link_within(legs: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _link_within(legs: DataFrame, keys: Sequence[str], handover: str) -> DataFrame:
     in_order = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(LEG_ORDER)})"
-    return legs.selectExpr("*", f"bigint(row_number() {in_order}) AS leg_no", f"lag({_HANDOVER}) {in_order} AS previous")
+    return legs.selectExpr("*", f"bigint(row_number() {in_order}) AS leg_no", f"lag({handover}) {in_order} AS previous")
 
 
-def _link_in_slices(legs: DataFrame, slices: int) -> DataFrame:
+def _link_in_slices(legs: DataFrame, slices: int, handover: str) -> DataFrame:
     keys = (*AIRCRAFT_DAY, "slice_no")
     # Range bounds come from a sample. The checkpoint fixes them for both readers below and for any retried task.
     sliced = checkpointed(
@@ -51,34 +50,41 @@ def _link_in_slices(legs: DataFrame, slices: int) -> DataFrame:
     by_slice = f"OVER (PARTITION BY {listed(AIRCRAFT_DAY)} ORDER BY slice_no)"
     cuts = (
         sliced.groupBy(*keys)
-        .agg(*exprs("count(*) AS legs", f"max_by({_HANDOVER}, struct({listed(LEG_ORDER)})) AS last_leg"))
+        .agg(*exprs("count(*) AS legs", f"max_by({handover}, struct({listed(LEG_ORDER)})) AS last_leg"))
         .selectExpr(*keys, f"sum(legs) {by_slice} - legs AS legs_before", f"lag(last_leg) {by_slice} AS leg_before")
         .where("legs_before > 0")
     )
     # Only a slice's first aircraft day can continue an earlier slice, so there are fewer cuts than slices.
     return (
-        _link_within(sliced, keys)
+        _link_within(sliced, keys, handover)
         .join(F.broadcast(cuts), list(keys), "left")
         .selectExpr(*legs.columns, "leg_no + nvl(legs_before, 0) AS leg_no", "nvl(previous, leg_before) AS previous")
     )
 
 
-def link_legs(flights: DataFrame, carry: tuple[str, ...], slices: int | None = None) -> DataFrame:
-    """One row per leg with its identity, aircraft, `leg_no`, link to the previous leg, and the columns in `carry`.
+def link_legs(flights: DataFrame, own: Sequence[str], handed_on: Sequence[str], slices: int | None = None) -> DataFrame:
+    """One row per leg with its identity, aircraft, `leg_no`, `own` columns, and those `handed_on` by the `previous`.
 
     Legs are the uncancelled flights with a tail number and a whole identity. A leg `is_connected` if it leaves from
-    where the previous one landed; only then does it have an `inbound_origin` and an `inbound_arr_delay_min`.
+    where the previous one landed.
     """
     identified = " AND ".join(f"{column} IS NOT NULL" for column in IDENTITY)
     legs = flights.where(f"NOT is_cancelled AND tail_number <> '' AND {identified}")
-    legs = legs.selectExpr(*dict.fromkeys((*IDENTITY, "tail_number", "arr_delay_min", *carry)))
-    linked = _link_within(legs, AIRCRAFT_DAY) if slices is None else _link_in_slices(legs, slices)
-    return linked.selectExpr("*", "previous.dest_airport_code <=> origin_airport_code AS is_connected").selectExpr(
+    legs = legs.selectExpr(*dict.fromkeys((*IDENTITY, "tail_number", *own, *handed_on)))
+    handover = f"struct({listed(dict.fromkeys(('dest_airport_code', *handed_on)))})"
+    linked = _link_within(legs, AIRCRAFT_DAY, handover) if slices is None else _link_in_slices(legs, slices, handover)
+    return linked.selectExpr("*", "previous.dest_airport_code <=> origin_airport_code AS is_connected")
+
+
+def with_inbound_leg(flights: DataFrame, slices: int | None = None) -> DataFrame:
+    """Every leg with its own delays and, if it is connected, where its aircraft came from and how late."""
+    own = ("dep_delay_min", "late_aircraft_delay_min")
+    return link_legs(flights, own, ["origin_airport_code", "arr_delay_min"], slices).selectExpr(
         *IDENTITY,
         "tail_number",
         "leg_no",
         "is_connected",
         "if(is_connected, previous.origin_airport_code, NULL) AS inbound_origin",
         "if(is_connected, previous.arr_delay_min, NULL) AS inbound_arr_delay_min",
-        *carry,
+        *own,
     )

@@ -9,20 +9,25 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.functions.periods import Period
+from gateclock.functions.periods import Period, choose_period
 from gateclock.operators.staging import stage
 from gateclock.plans import building, loading, monthly, reporting
-from gateclock.plans.runs import recorded_run
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality import gates
 from gateclock.quality.checks import label_tests
 from gateclock.runtime import build_session
-from gateclock.sources import folders
+from gateclock.sources import downloads, folders
 from gateclock.sources.deliveries import MIN_DATA_LINES
+from gateclock.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
 _QUERY_PACKAGES = ("operators", "plans", "sources", "quality", "reports", "analytics", "models", "streaming")
+_BUILD_MODES = {
+    "full": building.build_marts,
+    "incremental": building.refresh_marts,
+    "gated": building.publish_tested_marts,
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -45,6 +50,13 @@ def _finish(result: monthly.RunResult) -> None:
     gates.require_tests_passed(result.findings)
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Download the archives of a range of months, by default of last month."""
+    first = args.first or choose_period()
+    months = downloads.fetch_archives(spark, args.url, first, args.last or first, args.folder)
+    gates.require_files_present(months)
+
+
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one month's archives, then rebuild and test the marts."""
     archives = folders.read_archive_folder(spark, args.folder)
@@ -66,10 +78,14 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _extracts(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every CSV file that is not loaded yet."""
-    warehouse = _warehouse(spark, args)
-    extracts = loading.not_yet_audited(warehouse, folders.read_extract_folder(spark, args.folder), "extract")
-    with recorded_run(warehouse, "manual") as run:
-        loading.load_extracts(warehouse, extracts, run, args.min_lines).groupBy("status").count().show()
+    extracts = folders.read_extract_folder(spark, args.folder)
+    audit = loading.load_new_extracts(_warehouse(spark, args), extracts, "manual", args.min_lines)
+    audit.groupBy("status").count().show()
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fill a new warehouse's raw table from the files in a lake."""
+    loading.restore_from_lake(_warehouse(spark, args), Lake(spark, args.lake)).groupBy("status").count().show()
 
 
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,8 +95,7 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the marts in full, only where new loads touch them, or behind the data tests."""
-    modes = {"full": building.build_marts, "incremental": building.refresh_marts, "gated": building.publish_tested_marts}
-    modes[args.mode](_warehouse(spark, args))
+    _BUILD_MODES[args.mode](_warehouse(spark, args))
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,6 +140,11 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
+    options = add(_fetch)
+    options.add_argument("url", help="address of a month's archive, with the fields {year} and {month}")
+    options.add_argument("folder", help="folder on shared storage to save the archives in")
+    options.add_argument("--first", type=Period.parse, metavar="YYYY-MM")
+    options.add_argument("--last", type=Period.parse, metavar="YYYY-MM")
     options = add(_monthly, warehouse, files)
     options.add_argument("--year", type=int)
     options.add_argument("--month", type=int, choices=range(1, 13), metavar="MONTH")
@@ -136,8 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--steps", type=int, default=1, help="number of commits to divide the pending archives into")
     options.add_argument("--stop-after", type=int, help="end after this many commits")
     add(_extracts, warehouse, files)
+    add(_restore, warehouse).add_argument("lake", help="the lake folder of another warehouse")
     add(_lookups, warehouse).add_argument("folder", help="folder that holds the two files")
-    add(_build, warehouse).add_argument("--mode", choices=("full", "incremental", "gated"), default="full")
+    add(_build, warehouse).add_argument("--mode", choices=_BUILD_MODES, default="full")
     add(_test, warehouse).add_argument("--labels", action="store_true", help="also check the values of label columns")
     add(_reports, warehouse)
     options = add(_query)

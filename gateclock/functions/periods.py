@@ -36,6 +36,11 @@ class Period:
         """The number of months since January of year 0."""
         return self.year * 12 + self.month - 1
 
+    @property
+    def first_day(self) -> str:
+        """The first day of the month, as a constant SQL expression."""
+        return f"make_date({self.year}, {self.month}, 1)"
+
     def plus(self, months: int) -> "Period":
         year, month = divmod(self.index + months, 12)
         return Period(year, month + 1)
@@ -78,7 +83,7 @@ def in_months(day: str, months: Collection[Period | None]) -> str:
     ranges = []
     for _, members in groupby(enumerate(dated), key=lambda member: member[1].index - member[0]):
         run = [month for _, month in members]
-        ranges.append(f"{day} >= DATE'{run[0]}-01' AND {day} < DATE'{run[-1].plus(1)}-01'")
+        ranges.append(f"{day} >= {run[0].first_day} AND {day} < {run[-1].plus(1).first_day}")
     in_ranges = " OR ".join(ranges) or "false"
     return f"({day} IS NULL OR {in_ranges})" if None in months else f"({day} IS NOT NULL AND ({in_ranges}))"
 

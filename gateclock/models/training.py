@@ -7,7 +7,7 @@ vocabulary, and leaves a null or unseen code without effect.
 
 from collections.abc import Iterable
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
@@ -48,9 +48,10 @@ def fit_and_save(
     """
     labels = ", ".join(f"{label}D" for label in prior_labels)
     prior = cells.sparkSession.sql(f"SELECT explode(array({labels})) AS label, 1L AS weight")
-    cells = checkpointed(cells.unionByName(prior, allowMissingColumns=True))
-    flights = cells.selectExpr("sum(weight)").first()[0]
-    learner.setParams(weightCol="weight", regParam=ridge / flights, standardization=False, maxIter=MAX_ITERATIONS)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    Pipeline(stages=[hasher, learner]).fit(cells).save(path)
+    hashed = hasher.transform(cells.unionByName(prior, allowMissingColumns=True))
+    examples = checkpointed(hashed.select("features", "label", "weight"))
+    flights = examples.selectExpr("sum(weight)").first()[0]
+    learner.setParams(weightCol="weight", regParam=ridge / flights, standardization=False, maxIter=MAX_ITERATIONS)
+    PipelineModel([hasher, learner.fit(examples)]).save(path)
     return PipelineModel.load(path)

@@ -14,15 +14,17 @@ from gateclock.schemas import CAUSE_COLUMNS, ORIGIN_LABEL
 # The coarsest grain from which all three marts and the report pages can be summed.
 MONTHLY_GRAIN = ("flight_month", "carrier_code", *ORIGIN_LABEL)
 
-_OUTCOME_MEASURES = {
-    "total_flights": "1L",
-    "cancelled_flights": "bigint(is_cancelled)",
-    "delayed_flights": "bigint(is_delayed)",
-    "on_time_flights": f"bigint({is_on_time()})",
-    "delayed_dep_delay_min": "if(is_delayed, dep_delay_min, NULL)",
+# Each measure's value for a single flight, by the staged column without which it cannot be known.
+_MEASURES_BY_SOURCE = {
+    "is_delayed": {
+        "total_flights": "1L",
+        "delayed_flights": "bigint(is_delayed)",
+        "delayed_dep_delay_min": "if(is_delayed, dep_delay_min, NULL)",
+    },
+    "is_cancelled": {"cancelled_flights": "bigint(is_cancelled)", "on_time_flights": f"bigint({is_on_time()})"},
+    **{minutes: {f"delayed_{minutes}": f"if(is_delayed, {minutes}, NULL)"} for minutes in CAUSE_COLUMNS},
 }
-_DELAYED_CAUSE_MEASURES = {f"delayed_{minutes}": f"if(is_delayed, {minutes}, NULL)" for minutes in CAUSE_COLUMNS}
-MEASURES = (*_OUTCOME_MEASURES, *CAUSE_COLUMNS, *_DELAYED_CAUSE_MEASURES)
+MEASURES = (*(name for measures in _MEASURES_BY_SOURCE.values() for name in measures), *CAUSE_COLUMNS)
 
 ON_TIME_PCT = percent("on_time_flights", "total_flights")
 CANCELLATION_PCT = percent("cancelled_flights", "total_flights")
@@ -32,12 +34,15 @@ AVG_DELAY_MIN = ratio("delayed_dep_delay_min", "delayed_flights")
 
 
 def flight_facts(flights: DataFrame) -> DataFrame:
-    """Staged flights with their `flight_month` and measures; the cause measures only if the causes were staged."""
-    has_causes = set(CAUSE_COLUMNS) <= set(flights.columns)
-    measures = _OUTCOME_MEASURES | (_DELAYED_CAUSE_MEASURES if has_causes else {})
-    return flights.selectExpr(
-        "*", "trunc(flight_date, 'month') AS flight_month", *(f"{value} AS {name}" for name, value in measures.items())
-    )
+    """Staged flights with their `flight_month` and every measure for which the details were staged."""
+    columns = flights.columns
+    measures = [
+        f"{value} AS {name}"
+        for source, derived in _MEASURES_BY_SOURCE.items()
+        if source in columns
+        for name, value in derived.items()
+    ]
+    return flights.selectExpr("*", "trunc(flight_date, 'month') AS flight_month", *measures)
 
 
 def summed_measures(facts: DataFrame) -> list[str]:

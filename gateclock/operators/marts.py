@@ -24,7 +24,8 @@ CAUSES_WITH_SHARE = ("late_aircraft", "carrier", "weather", "nas")
 
 
 def airline_mart(facts: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Volume, punctuality and delay minutes per month and carrier. Cause totals cover all flights."""
+    """Volume and punctuality per month and carrier, and the minutes of all its flights for the causes in `facts`."""
+    causes = [minutes for minutes in CAUSE_COLUMNS if minutes in facts.columns]
     months = with_carrier(roll_up(facts, "flight_month", "carrier_code"), carriers).selectExpr(
         "flight_month",
         "carrier_code",
@@ -37,7 +38,7 @@ def airline_mart(facts: DataFrame, carriers: DataFrame) -> DataFrame:
         f"{rounded(ON_TIME_PCT, 1)} AS on_time_pct",
         f"{rounded(CANCELLATION_PCT, 2)} AS cancellation_pct",
         f"{rounded(AVG_DELAY_MIN, 1)} AS avg_delay_min_delayed",
-        *(f"{rounded(minutes)} AS total_{minutes}" for minutes in CAUSE_COLUMNS),
+        *(f"{rounded(minutes)} AS total_{minutes}" for minutes in causes),
     )
     return with_monthly_change(months)
 

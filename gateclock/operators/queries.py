@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gateclock.operators import marts
 from gateclock.operators.enrichment import enrich
 from gateclock.operators.facts import flight_facts
-from gateclock.operators.staging import DETAILS, OUTCOME, stage, stage_as_view
-from gateclock.schemas import AIRPORTS, CARRIERS, CAUSE_COLUMNS, RAW_FLIGHTS
+from gateclock.operators.staging import DETAILS, OUTCOME, OUTCOME_AND_CAUSES, stage, stage_as_view
+from gateclock.schemas import AIRPORTS, CARRIERS, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
 
 
@@ -17,9 +17,9 @@ def read_flights(spark: SparkSession, data_dir: str, details: Collection[str] =
     return stage(read_table(spark, data_dir, RAW_FLIGHTS), details)
 
 
-def read_facts(spark: SparkSession, data_dir: str, causes: bool = False) -> DataFrame:
-    """The folder's flights as facts. The cause columns are scanned only on request."""
-    return flight_facts(read_flights(spark, data_dir, OUTCOME + CAUSE_COLUMNS if causes else OUTCOME))
+def read_facts(spark: SparkSession, data_dir: str, details: Collection[str] = OUTCOME) -> DataFrame:
+    """The folder's flights as facts, with the measures that the given details allow."""
+    return flight_facts(read_flights(spark, data_dir, details))
 
 
 def stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +35,16 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly airline mart, ranked by newest month and then best on-time rate."""
-    mart = marts.airline_mart(read_facts(spark, data_dir, causes=True), read_table(spark, data_dir, CARRIERS))
+    mart = marts.airline_mart(read_facts(spark, data_dir, OUTCOME_AND_CAUSES), read_table(spark, data_dir, CARRIERS))
     return marts.ranked_newest_first(mart, "on_time_pct")
 
 
 def airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly airport mart, ranked by newest month and then highest delay rate."""
-    mart = marts.airport_mart(read_facts(spark, data_dir, causes=True), read_table(spark, data_dir, AIRPORTS))
+    mart = marts.airport_mart(read_facts(spark, data_dir, OUTCOME_AND_CAUSES), read_table(spark, data_dir, AIRPORTS))
     return marts.ranked_newest_first(mart, "delay_rate_pct")
 
 
 def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national cause mart, ranked by oldest month."""
-    return marts.ranked_oldest_first(marts.cause_mart(read_facts(spark, data_dir, causes=True)))
+    return marts.ranked_oldest_first(marts.cause_mart(read_facts(spark, data_dir, OUTCOME_AND_CAUSES)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from gateclock.functions import flights as rules
 from gateclock.functions.text import trimmed
 from gateclock.operators.dedup import keep_first
-from gateclock.schemas import IDENTITY, RAW_FIELDS, RawField
+from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, RawField
 
 STAGED_VIEW = "staged_flights"
 
@@ -15,8 +15,10 @@ STAGED_VIEW = "staged_flights"
 CLEAN_TYPES = {field.staged: field.type for field in RAW_FIELDS if field.staged} | {"is_cancelled": "boolean"}
 # The columns in which versions of one flight can differ, in the order in which they decide between versions.
 DETAILS = tuple(name for name in CLEAN_TYPES if name not in IDENTITY)
-# The details that tell whether a flight was delayed, cancelled or on time.
-OUTCOME = ("dep_delay_min", "is_cancelled")
+# The details that tell whether a flight was delayed; whether it was also cancelled or on time; and why it was late.
+DEPARTURE = ("dep_delay_min",)
+OUTCOME = (*DEPARTURE, "is_cancelled")
+OUTCOME_AND_CAUSES = (*OUTCOME, *CAUSE_COLUMNS)
 # For jobs that pass diverted rows through `clean` as well.
 IS_DIVERTED = f"NOT {rules.is_undiverted('diverted')} AS is_diverted"
 

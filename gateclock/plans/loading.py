@@ -8,50 +8,48 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.sql import listed, literal
 from gateclock.plans.runs import Run, recorded_run
-from gateclock.plans.warehouse import APPENDED_FLIGHTS, FILE_AUDIT, Warehouse
-from gateclock.runtime import cached, concurrently
+from gateclock.plans.warehouse import FILE_AUDIT, LOAD_OUTPUT, Warehouse
+from gateclock.runtime import concurrently
 from gateclock.schemas import AIRPORTS, CARRIERS, PERIOD
 from gateclock.sources.archives import as_deliveries
-from gateclock.sources.deliveries import MIN_DATA_LINES, count_records, parse_flights, validate
-from gateclock.sources.lake import LAKE_FOLDER
-from gateclock.sources.lookups import newest_edition
+from gateclock.sources.deliveries import MIN_DATA_LINES, flights_and_receipts, validate
+from gateclock.sources.lake import LAKE_FOLDER, Lake
+from gateclock.sources.lookups import newest_editions
 
 # The two kinds of file, and the column that identifies one. Their ids are independent of each other.
 ID_COLUMNS = {"archive": "archive_id", "extract": "file_id"}
 
+_PASSED_VALIDATION = "status IN ('loaded', 'bad_value')"
 
-def _audit_rows(files: DataFrame, flights: DataFrame) -> DataFrame:
-    """Each validated file's final status, lake path and counts, given the parsed records of the files that passed."""
-    described = files.selectExpr("file_id", "file_name", *PERIOD, "status", "missing_columns", "data_lines")
-    return (
-        described.join(count_records(flights), "file_id", "left")
-        .selectExpr(
-            "file_id",
-            "file_name",
-            *PERIOD,
-            "CASE WHEN status <> 'ok' THEN status WHEN bad_records > 0 THEN 'bad_value' ELSE 'loaded' END AS status",
-            "missing_columns",
-            f"if(status = 'ok', {LAKE_FOLDER} || '/' || file_name, NULL) AS lake_path",
-            "if(status = 'ok', data_lines, NULL) AS validated_rows",
-            "if(status = 'ok' AND nvl(bad_records, 0) = 0, nvl(records, 0), NULL) AS loaded_rows",
-        )
-        .selectExpr("*", "validated_rows - loaded_rows AS row_difference")
+
+def _audit_rows(receipts: DataFrame) -> DataFrame:
+    return receipts.selectExpr(
+        "file_id",
+        "file_name",
+        *PERIOD,
+        "status",
+        "missing_columns",
+        f"if({_PASSED_VALIDATION}, {LAKE_FOLDER} || '/' || file_name, NULL) AS lake_path",
+        f"if({_PASSED_VALIDATION}, data_lines, NULL) AS validated_rows",
+        "loaded_rows",
+        "data_lines - loaded_rows AS row_difference",
     )
 
 
 def _load(warehouse: Warehouse, validated: DataFrame, source: str, run: Run, land: bool) -> DataFrame:
-    """Append the records of all faultless files and audit every file, in one commit. Returns the new audit rows."""
+    """Append the records of all faultless files and audit every file, in one commit. Returns the new audit rows.
+
+    Each file is parsed once, and its records go straight from that task into the raw table.
+    """
     stamp = (f"{run.run_id}L AS run_id", f"TIMESTAMP_NTZ'{run.started_at}' AS loaded_at", f"'{source}' AS source")
+    kind = "if(receipt IS NULL, 'flights', 'receipts') AS kind"
     batch = warehouse.store("loads").begin()
-    with cached(validated) as files:
-        passed = files.where("status = 'ok'")
-        with cached(parse_flights(passed, ("file_id", *PERIOD))) as flights:
-            audit = batch.write(FILE_AUDIT, _audit_rows(files, flights).selectExpr("*", *stamp))
-            accepted = flights.join(audit.where("status = 'loaded'"), "file_id", "semi")
-            writes = [partial(batch.write, APPENDED_FLIGHTS, accepted.selectExpr("*", *stamp))]
-            if land:
-                writes.append(partial(warehouse.lake.land, passed))
-            concurrently(warehouse.spark, writes)
+    written = batch.write(LOAD_OUTPUT, flights_and_receipts(validated).selectExpr("*", *stamp, kind))
+    receipts = written.where("kind = 'receipts'").selectExpr("receipt.*")
+    steps = [partial(batch.write, FILE_AUDIT, _audit_rows(receipts).selectExpr("*", *stamp))]
+    if land:
+        steps.append(partial(warehouse.lake.land, validated, receipts.where(_PASSED_VALIDATION)))
+    audit, *_ = concurrently(warehouse.spark, steps)
     batch.commit()
     return audit
 
@@ -78,6 +76,22 @@ def not_yet_audited(warehouse: Warehouse, files: DataFrame, source: str) -> Data
     return files.join(done, id_column, "anti")
 
 
+def load_new_extracts(
+    warehouse: Warehouse, extracts: DataFrame, run_type: str, min_lines: int = MIN_DATA_LINES, land: bool = True
+) -> DataFrame:
+    """Load the extracts that are still pending, as one recorded run, and return their audit rows."""
+    with recorded_run(warehouse, run_type) as run:
+        return load_extracts(warehouse, not_yet_audited(warehouse, extracts, "extract"), run, min_lines, land)
+
+
+def restore_from_lake(warehouse: Warehouse, lake: Lake) -> DataFrame:
+    """Fill a new warehouse's raw table from a lake alone, and return the audit rows.
+
+    The lake holds only the latest delivery of each file, so the rows of superseded deliveries do not come back.
+    """
+    return load_new_extracts(warehouse, lake.deliveries(), "backfill", min_lines=0, land=False)
+
+
 def load_history(
     warehouse: Warehouse,
     archives: DataFrame,
@@ -106,7 +120,6 @@ def load_history(
 
 def replace_lookups(warehouse: Warehouse, editions: DataFrame) -> None:
     """Replace each lookup in full by its newest edition, both at once. A lookup without an edition stays."""
-    newest = {lookup: newest_edition(editions, lookup) for lookup in (CARRIERS, AIRPORTS)}
     batch = warehouse.store("lookups").begin()
-    batch.write_all({lookup: rows for lookup, rows in newest.items() if rows is not None})
+    batch.write_all(newest_editions(editions, (CARRIERS, AIRPORTS)))
     batch.commit()

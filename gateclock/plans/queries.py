@@ -16,6 +16,7 @@ from gateclock.plans.runs import recorded_run
 from gateclock.plans.warehouse import Warehouse
 from gateclock.runtime import job_folder
 from gateclock.schemas import AIRPORTS, CARRIERS, LOOKUP_FILES, PERIOD
+from gateclock.sources.deliveries import validate
 from gateclock.sources.queries import read_archives, read_extracts
 from gateclock.sources.tables import read_table
 
@@ -116,6 +117,15 @@ def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     )
 
 
+def restore_raw_from_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the delivered files, fill an empty raw table from the lake alone, and return its files and rows by period."""
+    warehouse, files = Warehouse(spark, job_folder(spark, output_dir)), read_extracts(spark, data_dir)
+    warehouse.lake.land(files, passed=validate(files).where("status = 'ok'"))
+    loading.restore_from_lake(warehouse, warehouse.lake)
+    by_period = warehouse.appended_flights().groupBy(*PERIOD)
+    return by_period.agg(*exprs("count(DISTINCT file_id) AS files_loaded", "count(*) AS stored_rows"))
+
+
 def reload_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace both lookups by their newest editions, and return the stored rows of both."""
     warehouse = _warehouse(spark, data_dir, output_dir)

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from gateclock.functions.periods import months_of
 from gateclock.operators.dedup import keep_first
 from gateclock.operators.staging import IS_DIVERTED, clean, clean_schema, version_order, with_delay_flags
 from gateclock.schemas import IDENTITY, PERIOD, RAW_COLUMNS, RAW_FLIGHTS
@@ -20,8 +19,8 @@ def merge_latest(store: Store, raw: DataFrame) -> None:
     be repeated and run in any order, and one that stops midway has changed nothing.
     """
     batch = store.begin()
-    stored = LATEST_VERSIONS.read(store, months_of(raw, "flightdate"))
-    versions = stored.unionByName(clean(raw, also=[IS_DIVERTED, "loaded_at"]))
+    arrived = clean(raw, also=[IS_DIVERTED, "loaded_at"])
+    versions = LATEST_VERSIONS.read(store, LATEST_VERSIONS.months_to_merge(store, arrived)).unionByName(arrived)
     newest_first = ["loaded_at DESC", "is_diverted", *version_order(versions)]
     LATEST_VERSIONS.write(batch, keep_first(versions, IDENTITY, newest_first))
     batch.commit()

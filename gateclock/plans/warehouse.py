@@ -5,12 +5,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.schemas import LOAD_RUNS, PERIOD, RAW_FLIGHTS, Table
+from gateclock.sources.deliveries import RECEIPT_TYPE
 from gateclock.sources.lake import Lake
 from gateclock.sources.store import Store
 from gateclock.sources.tables import read_table
 
-# The rows that loads have appended. `source` and `file_id` name the archive or extract that a row came from.
-APPENDED_FLIGHTS = Table("raw_flights", f"{RAW_FLIGHTS.schema}, source string, file_id bigint", PERIOD)
+# What loads write. The appended rows lie under `kind=flights`, by period, and `source` and `file_id` name the archive
+# or extract that each came from. The same pass leaves one receipt per file under `kind=receipts`, for the audit.
+LOAD_OUTPUT = Table(
+    "raw_flights",
+    f"{RAW_FLIGHTS.schema}, source string, file_id bigint, receipt {RECEIPT_TYPE}, kind string",
+    ("kind", *PERIOD),
+)
 
 # One row per file and load. It is committed together with the file's rows, and so also records progress.
 FILE_AUDIT = Table(
@@ -43,7 +49,7 @@ class Warehouse:
 
     def appended_flights(self) -> DataFrame:
         """The raw rows that this warehouse's loads have added, with the file that each came from."""
-        return self.store("loads").read_all(APPENDED_FLIGHTS)
+        return self.store("loads").read_all(LOAD_OUTPUT).where("kind = 'flights'").drop("kind", "receipt")
 
     def file_audit(self) -> DataFrame:
         """The outcome of every file in every load."""

@@ -62,16 +62,28 @@ def reconcile_staging(raw: DataFrame) -> DataFrame:
     )
 
 
+def _varies(value: str) -> str:
+    """An aggregate that is true if `value` is not the same in all rows where it is known."""
+    return f"min({value}) <> max({value})"
+
+
 def disputed_flights(raw: DataFrame) -> DataFrame:
-    """The flights whose raw versions disagree on departure delay, cancellation or diversion."""
+    """The flights whose raw versions disagree on departure delay, cancellation or diversion.
+
+    Few flights are disputed. A narrow pass over hashes of the identity finds the suspects, and only their versions go
+    through the distinct counts, which also clear any flight that merely shares a hash.
+    """
     outcome = ("dep_delay_min", "is_cancelled", "is_diverted")
     reported = ["depdelay AS dep_delay_min", f"{is_cancelled('cancelled')} AS is_cancelled", IS_DIVERTED, "run_id"]
-
-    def disputed(flag: str) -> str:
-        return f"min({flag}) <> max({flag})"
-
+    versions = clean(raw, details=(), also=reported).selectExpr("*", f"xxhash64({listed(IDENTITY)}) AS flight_hash")
+    flags = "int(is_cancelled) + 2 * int(is_diverted) + 4 * int(dep_delay_min IS NULL)"
+    suspects = (
+        versions.groupBy("flight_hash")
+        .agg(*exprs(f"{_varies(flags)} OR {_varies('dep_delay_min')} AS is_suspect"))
+        .where("is_suspect")
+    )
     return (
-        clean(raw, details=(), also=reported)
+        versions.join(suspects, "flight_hash", "semi")
         .groupBy(*IDENTITY)
         .agg(
             *exprs(
@@ -80,9 +92,9 @@ def disputed_flights(raw: DataFrame) -> DataFrame:
                 "count(DISTINCT run_id) AS loads",
                 "min(dep_delay_min) AS min_dep_delay",
                 "max(dep_delay_min) AS max_dep_delay",
-                f"{disputed(is_delayed('dep_delay_min'))} AS delayed_disputed",
-                f"{disputed('is_cancelled')} AS cancelled_disputed",
-                f"{disputed('is_diverted')} AS diverted_disputed",
+                f"{_varies(is_delayed('dep_delay_min'))} AS delayed_disputed",
+                f"{_varies('is_cancelled')} AS cancelled_disputed",
+                f"{_varies('is_diverted')} AS diverted_disputed",
             )
         )
         .where("outcomes > 1")

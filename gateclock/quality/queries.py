@@ -6,7 +6,7 @@ from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.operators import marts
 from gateclock.operators.facts import flight_facts, monthly_facts
 from gateclock.operators.queries import read_flights
-from gateclock.quality import arrivals, checks, diagnostics
+from gateclock.quality import arrivals, checks, consistency, diagnostics
 from gateclock.runtime import checkpointed
 from gateclock.schemas import AIRPORTS, CARRIERS, CAUSE_COLUMNS, FLIGHT_EXTRACTS, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
@@ -56,6 +56,11 @@ def restated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.disputed_flights(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
+def value_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By month and carrier, the flights whose times, delays, causes or cancellation contradict each other."""
+    return consistency.broken_rules(read_flights(spark, data_dir, CAUSE_COLUMNS))
+
+
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes missing from the lookups, with the traffic that goes unnamed because of them."""
     carriers, airports = read_table(spark, data_dir, CARRIERS), read_table(spark, data_dir, AIRPORTS)

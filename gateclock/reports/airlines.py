@@ -13,7 +13,7 @@ from gateclock.schemas import CAUSES
 
 def monthly_trend(airline_mart: DataFrame, first: Period, last: Period) -> DataFrame:
     """Each carrier's on-time rate in the months from `first` to `last`."""
-    return airline_mart.where(f"flight_month BETWEEN DATE'{first}-01' AND DATE'{last}-01'").selectExpr(
+    return airline_mart.where(f"flight_month BETWEEN {first.first_day} AND {last.first_day}").selectExpr(
         "carrier_code", "flight_month", "carrier_name", "total_flights", "on_time_pct"
     )
 
@@ -31,9 +31,42 @@ def ranking(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
+def against_rivals(facts: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Each carrier's on-time rate beside what the other carriers achieved from the same airports in the same months.
+
+    The plain ranking favours carriers that fly from easy airports. Flights without any rival are not compared.
+    """
+    known = facts.where("carrier_code <> '' AND origin_airport_code <> '' AND flight_month IS NOT NULL")
+
+    def of_rivals(count: str) -> str:
+        return f"sum({count}) OVER (PARTITION BY origin_airport_code, flight_month) - {count}"
+
+    compared = (
+        roll_up(known, "origin_airport_code", "flight_month", "carrier_code")
+        .selectExpr("*", f"{percent(of_rivals('on_time_flights'), of_rivals('total_flights'))} AS rivals_pct")
+        .where("rivals_pct IS NOT NULL")
+        .groupBy("carrier_code")
+        .agg(
+            *exprs(
+                "sum(total_flights) AS compared_flights",
+                f"{percent('sum(on_time_flights)', 'sum(total_flights)')} AS on_time_pct",
+                "sum(total_flights * rivals_pct) / sum(total_flights) AS rivals_on_time_pct",
+            )
+        )
+    )
+    return with_carrier(compared, carriers).selectExpr(
+        "carrier_code",
+        "carrier_name",
+        "compared_flights",
+        "on_time_pct",
+        "rivals_on_time_pct",
+        "on_time_pct - rivals_on_time_pct AS edge_points",
+    )
+
+
 def scorecard(airline_mart: DataFrame, as_of: Period | None = None) -> DataFrame:
     """Each carrier's latest mart row, optionally looking no further than the month `as_of`."""
-    in_reach = "flight_month IS NOT NULL" if as_of is None else f"flight_month <= DATE'{as_of}-01'"
+    in_reach = "flight_month IS NOT NULL" if as_of is None else f"flight_month <= {as_of.first_day}"
     return (
         airline_mart.where(f"carrier_code IS NOT NULL AND {in_reach}")
         .selectExpr("*", "max(flight_month) OVER (PARTITION BY carrier_code) AS latest_month")

@@ -19,11 +19,11 @@ _DEPARTURES = (
 
 
 def map_points(facts: DataFrame, airports: DataFrame) -> DataFrame:
-    """The delay rate of every origin that has coordinates."""
-    return (
-        with_airport(roll_up(facts, "origin_airport_code"), airports)
-        .where("origin_lat IS NOT NULL AND origin_lon IS NOT NULL")
-        .selectExpr("origin_airport_code", "origin_airport_name", "origin_lat", "origin_lon", *_DEPARTURES)
+    """The delay rate of every origin that has coordinates. Flights from the others are dropped ahead of staging."""
+    placed = airports.dropna(subset=["latitude", "longitude"]).selectExpr("airport_code AS origin_airport_code")
+    origins = roll_up(facts.join(placed, "origin_airport_code", "semi"), "origin_airport_code")
+    return with_airport(origins, airports).selectExpr(
+        "origin_airport_code", "origin_airport_name", "origin_lat", "origin_lon", *_DEPARTURES
     )
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.operators import marts
 from gateclock.operators.queries import read_facts, read_flights
-from gateclock.operators.staging import OUTCOME
+from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES
 from gateclock.reports import airlines, headline, monitoring, network, trends
-from gateclock.schemas import AIRPORTS, CARRIERS, CAUSE_COLUMNS, LOAD_RUNS, RAW_FLIGHTS
+from gateclock.schemas import AIRPORTS, CARRIERS, LOAD_RUNS, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
 
 
-def _airline_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.airline_mart(read_facts(spark, data_dir, causes=True), read_table(spark, data_dir, CARRIERS))
+def _airline_mart(spark: SparkSession, data_dir: str, details: Collection[str] = OUTCOME) -> DataFrame:
+    return marts.airline_mart(read_facts(spark, data_dir, details), read_table(spark, data_dir, CARRIERS))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def slicer_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delay cause's minutes and share over the whole history."""
-    return headline.cause_shares(marts.cause_mart(read_facts(spark, data_dir, causes=True)))
+    return headline.cause_shares(marts.cause_mart(read_facts(spark, data_dir, OUTCOME_AND_CAUSES)))
 
 
 def on_time_trend(
@@ -57,6 +57,11 @@ def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.ranking(read_facts(spark, data_dir), read_table(spark, data_dir, CARRIERS))
 
 
+def carrier_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each carrier's on-time rate against that of its rivals at the same airports in the same months."""
+    return airlines.against_rivals(read_facts(spark, data_dir), read_table(spark, data_dir, CARRIERS))
+
+
 def carrier_scorecard(spark: SparkSession, data_dir: str, as_of: Period | None = None) -> DataFrame:
     """Each carrier's latest month with its rates and its change from the month before."""
     return airlines.scorecard(_airline_mart(spark, data_dir), as_of)
@@ -64,7 +69,7 @@ def carrier_scorecard(spark: SparkSession, data_dir: str, as_of: Period | None =
 
 def delay_minutes_by_carrier_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay minutes by carrier and cause in long form."""
-    return airlines.minutes_by_cause(_airline_mart(spark, data_dir))
+    return airlines.minutes_by_cause(_airline_mart(spark, data_dir, OUTCOME_AND_CAUSES))
 
 
 def carrier_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +89,18 @@ def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airport_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates and delay rate of each airport that can be placed on the map."""
-    return network.map_points(read_facts(spark, data_dir), read_table(spark, data_dir, AIRPORTS))
+    return network.map_points(read_facts(spark, data_dir, DEPARTURE), read_table(spark, data_dir, AIRPORTS))
 
 
 def worst_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The `k` airports with the highest share of delayed departures."""
-    return network.most_delayed(read_facts(spark, data_dir), read_table(spark, data_dir, AIRPORTS), k)
+    return network.most_delayed(read_facts(spark, data_dir, DEPARTURE), read_table(spark, data_dir, AIRPORTS), k)
 
 
 def airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airport table over the whole history, with each airport's dominant delay cause."""
-    return network.origin_summary(read_facts(spark, data_dir, causes=True), read_table(spark, data_dir, AIRPORTS))
+    facts = read_facts(spark, data_dir, OUTCOME_AND_CAUSES)
+    return network.origin_summary(facts, read_table(spark, data_dir, AIRPORTS))
 
 
 def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +126,7 @@ def consistent_leaders(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 
 def delay_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How delays, and the part owed to late aircraft, build up over the day."""
-    return trends.hourly_build_up(read_flights(spark, data_dir, OUTCOME + CAUSE_COLUMNS))
+    return trends.hourly_build_up(read_flights(spark, data_dir, OUTCOME_AND_CAUSES))
 
 
 def data_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

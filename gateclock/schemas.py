@@ -56,6 +56,7 @@ RAW_FIELDS = (
 )
 REQUIRED_HEADERS = tuple(field.header for field in RAW_FIELDS)
 RAW_COLUMNS = tuple(field.name for field in RAW_FIELDS)
+RAW_SCHEMA = ", ".join(f"{field.name} {field.type}" for field in RAW_FIELDS)
 
 # The staged columns that tell one flight from another.
 IDENTITY = (
@@ -77,9 +78,7 @@ CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")
 CAUSE_COLUMNS = tuple(f"{cause}_delay_min" for cause in CAUSES)
 
 RAW_FLIGHTS = Table(
-    "raw_flights",
-    ", ".join(f"{field.name} {field.type}" for field in RAW_FIELDS)
-    + ", period_year int, period_month int, run_id bigint, loaded_at timestamp_ntz",
+    "raw_flights", f"{RAW_SCHEMA}, period_year int, period_month int, run_id bigint, loaded_at timestamp_ntz"
 )
 FLIGHT_ARCHIVES = Table(
     "flight_archives", "archive_id bigint, file_name string, fetched_at timestamp_ntz, zip_bytes binary"

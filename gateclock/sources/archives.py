@@ -5,14 +5,12 @@ import lzma
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gateclock.functions.periods import period_from_name
 from gateclock.schemas import PERIOD
-from gateclock.sources.files import write_files
+from gateclock.sources.files import Columns, map_files, write_files
 
 # The largest value that fits in one Spark row, with room for the other columns.
 MAX_MEMBER_BYTES = 2**31 - 2**20
@@ -36,41 +34,31 @@ def with_period(archives: DataFrame) -> DataFrame:
     return archives.selectExpr("*", *period_from_name("file_name", "zip"))
 
 
+def _first_csv(zip_bytes: bytes) -> Columns:
+    try:
+        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
+            member = next((entry for entry in archive.infolist() if entry.filename.endswith(".csv")), None)
+            if member is None:
+                return {"status": "no_csv"}
+            if member.file_size > MAX_MEMBER_BYTES:
+                return {"status": "too_large"}
+            return {"status": "ok", "member_name": member.filename, "content": archive.read(member)}
+    except _UNREADABLE:
+        return {"status": "bad_zip"}
+
+
 def extract_members(archives: DataFrame) -> DataFrame:
     """One row per archive with its period, a `status`, and the `member_name` and `content` of its first `.csv`.
 
     The status is `ok`, `no_csv`, `bad_zip` or, for a member beyond 2 GB, `too_large`. No archive fails the job.
     """
-
-    # Defined in here so that they travel with the job and executors need not have the package installed.
-    def first_csv(data: bytes) -> tuple[str, str | None, bytes | None]:
-        try:
-            with zipfile.ZipFile(io.BytesIO(data)) as archive:
-                member = next((entry for entry in archive.infolist() if entry.filename.endswith(".csv")), None)
-                if member is None:
-                    return "no_csv", None, None
-                if member.file_size > MAX_MEMBER_BYTES:
-                    return "too_large", None, None
-                return "ok", member.filename, archive.read(member)
-        except _UNREADABLE:
-            return "bad_zip", None, None
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            described = batch.drop_columns("zip_bytes")
-            # One member per output batch keeps a single unpacked file in memory at a time.
-            for row, data in enumerate(batch["zip_bytes"]):
-                status, name, content = first_csv(data.as_py())
-                yield (
-                    described.slice(row, 1)
-                    .append_column("status", pa.array([status], pa.string()))
-                    .append_column("member_name", pa.array([name], pa.string()))
-                    .append_column("content", pa.array([content], pa.binary()))
-                )
-
-    packed = archives.selectExpr("archive_id", "file_name", "fetched_at", "zip_bytes")
-    schema = packed.drop("zip_bytes").schema.add("status", "string").add("member_name", "string")
-    return with_period(packed.mapInArrow(unpack, schema.add("content", "binary")))
+    members = map_files(
+        archives.select("archive_id", "file_name", "fetched_at", "zip_bytes"),
+        lambda archive: [archive | _first_csv(archive["zip_bytes"])],
+        "archive_id bigint, file_name string, fetched_at timestamp_ntz, status string, member_name string, "
+        "content binary",
+    )
+    return with_period(members)
 
 
 def unpack_to_folder(archives: DataFrame, folder: str) -> DataFrame:

@@ -1,35 +1,34 @@
 """Delivered CSV files as a source: tolerant of their shape, strict about their values.
 
-A delivery is a row with a `file_id` and the whole file in `csv_text`. All parsing is done by built-in expressions.
+A delivery is a row with a `file_id` and the whole file in `csv_text`. Its header and size are checked by built-in
+expressions, and its records are read in the task that holds it. Nothing here shuffles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from gateclock.functions import csv_text
-from gateclock.functions.sql import exprs, listed, literals
-from gateclock.schemas import RAW_FIELDS, REQUIRED_HEADERS
+from gateclock.functions.sql import literals
+from gateclock.schemas import PERIOD, RAW_FIELDS, RAW_SCHEMA, REQUIRED_HEADERS
+from gateclock.sources.csv_records import Records, read_records, split_records
+from gateclock.sources.files import Columns, map_files
 
 # A month's file with fewer lines than this has most likely been cut short.
 MIN_DATA_LINES = 1000
 
-RECORDS_PER_BLOCK = 1000
+RECEIPT_TYPE = (
+    "struct<file_id: bigint, file_name: string, period_year: int, period_month: int, landed_at: timestamp_ntz, "
+    "status: string, missing_columns: string, data_lines: bigint, loaded_rows: bigint>"
+)
 
-# What a value must look like, by column type. The limits on digits keep numbers within the range of their type.
-_VALUE_PATTERNS = {
-    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "bigint": r"[+-]?0*[0-9]{1,18}(?:\.[0-9]+)?",
-    "double": r"[+-]?0*[0-9]{1,308}(?:\.[0-9]+)?",
-}
+_TYPES = {field.header: field.type for field in RAW_FIELDS}
 
 
-def with_header(files: DataFrame, names: Sequence[str] = REQUIRED_HEADERS) -> DataFrame:
-    """Append each file's `header`, the `positions` of `names` in it, and the `missing_columns` joined by commas."""
+def with_header(files: DataFrame) -> DataFrame:
+    """Append the names in each file's `header`, and the required `missing_columns` joined by commas."""
     return files.selectExpr("*", f"{csv_text.header_names('csv_text')} AS header").selectExpr(
-        "*",
-        f"{csv_text.positions('header', names)} AS positions",
-        f"array_join(array_except(array({literals(names)}), header), ',') AS missing_columns",
+        "*", f"array_join(array_except(array({literals(REQUIRED_HEADERS)}), header), ',') AS missing_columns"
     )
 
 
@@ -41,90 +40,91 @@ def validate(files: DataFrame, min_lines: int = MIN_DATA_LINES) -> DataFrame:
         .selectExpr(
             "*",
             f"""CASE WHEN missing_columns <> '' THEN 'missing_columns'
-                     WHEN data_lines < {min_lines} THEN 'too_few_lines'
+                     WHEN data_lines < {min_lines:d} THEN 'too_few_lines'
                      ELSE 'ok' END AS status""",
         )
     )
 
 
-def split_records(files: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
-    """One row per record of files that have `positions`: the file's `keys`, `record_no`, `is_unclosed` and `texts`.
+def for_reading(files: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and the `header` and `content` from which a task reads a file's records."""
+    return files.selectExpr(*columns, "header", "binary(make_valid_utf8(csv_text)) AS content")
 
-    Only the search for record ends is done file by file. Blocks of records are then dealt out over the cluster, so
-    the costlier work on fields is spread evenly however much one file outweighs the others.
-    """
-    size = RECORDS_PER_BLOCK
-    blocks = f"transform(sequence(0, int((size(records) - 2) DIV {size})), n -> slice(records, 2 + n * {size}, {size}))"
-    return (
-        files.selectExpr(*keys, "positions", f"{csv_text.header_and_records('csv_text')} AS records")
-        .selectExpr(*keys, "positions", f"posexplode({blocks}) AS (block_no, block)")
-        .repartition(*exprs(*keys, "block_no"))
-        .selectExpr("*", "size(block) AS block_size")
-        .selectExpr(*keys, "positions", "block_no", "block_size", "posexplode(block) AS (place, record)")
-        .selectExpr(
-            *keys,
-            "positions",
-            f"block_no * {size}L + place + 1 AS record_no",
-            f"place = block_size - 1 AND {csv_text.has_open_quote('record')} AS is_unclosed",
-            f"{csv_text.fields('record')} AS fields",
-        )
-        .selectExpr(*keys, "record_no", "is_unclosed", f"{csv_text.values_at('fields', 'positions')} AS texts")
-    )
 
+def _records(file: Columns) -> Records:
+    return read_records(file["content"], file["header"], _TYPES)
 
-def _bad_value_tests() -> dict[int, str]:
-    """By position among the required fields, a predicate that is true where the text does not fit the field's type."""
-    tests = {}
-    for place, field in enumerate(RAW_FIELDS):
-        if field.type in _VALUE_PATTERNS:
-            fits = rf"texts[{place}] RLIKE r'\A{_VALUE_PATTERNS[field.type]}\z'"
-            if field.type == "date":
-                fits += f" AND try_cast(texts[{place}] AS date) IS NOT NULL"
-            tests[place] = f"(texts[{place}] IS NOT NULL AND NOT ({fits}))"
-    return tests
 
+def _flights(records: Records) -> Columns:
+    return {header.lower(): values for header, values in records.values.items()}
 
-def _typed(text: str, column_type: str) -> str:
-    # Going through a decimal takes the halves of a clock time away from zero; a direct cast would refuse 730.00.
-    value = f"try_cast({text} AS decimal(19, 0))" if column_type == "bigint" else text
-    return f"try_cast({value} AS {column_type})"
 
+def count_records(files: DataFrame, key: str) -> DataFrame:
+    """Each file's text column `key` with its `record_count`, whatever the records hold."""
+
+    def read(file: Columns) -> Iterator[Columns]:
+        texts, is_unclosed = split_records(file["content"], file["header"], file["header"][:1])
+        yield file | {"record_count": len(texts) + is_unclosed}
+
+    return map_files(for_reading(with_header(files), key), read, f"{key} string, record_count bigint")
 
-def parse_flights(files: DataFrame, keys: Sequence[str] = ("file_id",)) -> DataFrame:
-    """One row per record of files with all required names: the file's `keys`, the typed raw columns and `is_bad`."""
-    return split_records(files, keys).selectExpr(
-        *keys,
-        *(f"{_typed(f'texts[{place}]', field.type)} AS {field.name}" for place, field in enumerate(RAW_FIELDS)),
-        f"is_unclosed OR {' OR '.join(_bad_value_tests().values())} AS is_bad",
-    )
 
+def scan_flights(files: DataFrame) -> DataFrame:
+    """The typed records, with their `file_id`, of every file that has all required names and no bad value."""
 
-def count_records(flights: DataFrame) -> DataFrame:
-    """The `records` and `bad_records` of each parsed file that has any records."""
-    return flights.groupBy("file_id").agg(*exprs("count(*) AS records", "count_if(is_bad) AS bad_records"))
+    def read(file: Columns) -> Iterator[Columns]:
+        if (records := _records(file)).is_faultless:
+            yield {"file_id": file["file_id"], **_flights(records)}
+
+    complete = with_header(files).where("missing_columns = ''")
+    return map_files(for_reading(complete, "file_id"), read, f"file_id bigint, {RAW_SCHEMA}")
 
 
 def file_faults(files: DataFrame) -> DataFrame:
-    """The files that cannot be read: `file_id`, a `fault` of `missing_columns` or `bad_value`, and a `detail`."""
-    files = with_header(files)
-    lacking = files.where("missing_columns <> ''").selectExpr(
-        "file_id", "'missing_columns' AS fault", "missing_columns AS detail"
-    )
-    spoilt = count_records(parse_flights(files.where("missing_columns = ''"))).where("bad_records > 0")
-    return lacking.union(spoilt.selectExpr("file_id", "'bad_value'", "bad_records || ' of ' || records || ' records'"))
+    """The files that `scan_flights` leaves out, each with its `fault` and a `detail`."""
 
+    def read(file: Columns) -> Iterator[Columns]:
+        if file["missing_columns"]:
+            yield file | {"fault": "missing_columns", "detail": file["missing_columns"]}
+        elif (records := _records(file)).is_unclosed:
+            yield file | {"fault": "bad_value", "detail": f"unclosed quote in record {len(records.texts) + 1}"}
+        elif records.bad_value_count:
+            yield file | {"fault": "bad_value", "detail": f"fields that are no date or number: {records.bad_value_count}"}
 
-def scan_flights(files: DataFrame, faults: DataFrame) -> DataFrame:
-    """The typed records, with their `file_id`, of all files that are not among the `faults`."""
-    return parse_flights(with_header(files.join(faults, "file_id", "anti"))).drop("is_bad")
+    described = for_reading(with_header(files), "file_id", "missing_columns")
+    return map_files(described, read, "file_id bigint, fault string, detail string")
 
 
 def bad_values(files: DataFrame) -> DataFrame:
     """One row per field that is no date or number although it should be, in files that have all required names."""
-    findings = listed(
-        f"if({test}, named_struct('column_name', '{RAW_FIELDS[place].header}', 'raw_value', texts[{place}]), NULL)"
-        for place, test in _bad_value_tests().items()
-    )
-    return split_records(with_header(files).where("missing_columns = ''")).selectExpr(
-        "file_id", "record_no", f"inline(filter(array({findings}), found -> found IS NOT NULL AND NOT is_unclosed))"
-    )
+
+    def read(file: Columns) -> Iterator[Columns]:
+        if (records := _records(file)).bad_value_count:
+            for header in REQUIRED_HEADERS:
+                found = records.with_bad_value(header)
+                yield file | {"record_no": found["record_no"], "column_name": header, "raw_value": found[header]}
+
+    complete = for_reading(with_header(files).where("missing_columns = ''"), "file_id")
+    return map_files(complete, read, "file_id bigint, record_no bigint, column_name string, raw_value string")
+
+
+def flights_and_receipts(validated: DataFrame) -> DataFrame:
+    """Everything that a load stores, from one reading of each validated file.
+
+    An accepted file gives its typed records, with its `file_id` and period. Every file also gives one row that holds
+    only a `receipt`, in which a status of `ok` has become `loaded` or `bad_value`.
+    """
+
+    def read(file: Columns) -> Iterator[Columns]:
+        receipt = file["receipt"]
+        if receipt["status"] != "ok":
+            yield {"receipt": receipt}
+        elif (records := _records(file)).is_faultless:
+            yield {key: receipt[key] for key in ("file_id", *PERIOD)} | _flights(records)
+            yield {"receipt": receipt | {"status": "loaded", "loaded_rows": len(records.texts)}}
+        else:
+            yield {"receipt": receipt | {"status": "bad_value"}}
+
+    findings = "struct(file_id, file_name, period_year, period_month, landed_at, status, missing_columns, data_lines)"
+    schema = f"file_id bigint, period_year int, period_month int, {RAW_SCHEMA}, receipt {RECEIPT_TYPE}"
+    return map_files(for_reading(validated, f"{findings} AS receipt"), read, schema)

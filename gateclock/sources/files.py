@@ -1,12 +1,49 @@
-"""Plain files on shared storage: listing folders, and writing one file per row from the executors."""
+"""Whole files: working through them one at a time on the executors, and listing and writing them on shared storage."""
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+import gateclock
+
+ROWS_PER_BATCH = 10_000
+
+# A row, or with arrays among its values several rows, by column name.
+Columns = dict[str, Any]
+
+
+def _as_batches(columns: Columns, schema: pa.Schema) -> list[pa.RecordBatch]:
+    """Single values are repeated beside arrays, and absent columns are null."""
+    arrays = {name: value for name, value in columns.items() if isinstance(value, pa.Array | pa.ChunkedArray)}
+    rows = max(map(len, arrays.values()), default=1)
+    for field in schema:
+        if field.name not in arrays:
+            arrays[field.name] = pa.repeat(pa.scalar(columns.get(field.name), field.type), rows)
+    return pa.Table.from_pydict(arrays, schema).to_batches(ROWS_PER_BATCH)
+
+
+def map_files(files: DataFrame, read: Callable[[Columns], Iterable[Columns]], schema: str) -> DataFrame:
+    """Replace each row of `files` by whatever `read` yields for it. A task works on one file at a time."""
+    # The code travels with the job, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(gateclock)
+    output = StructType.fromDDL(schema)
+    arrow_output = to_arrow_schema(output)
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in range(len(batch)):
+                for columns in read(batch.slice(place, 1).to_pylist()[0]):
+                    yield from _as_batches(columns, arrow_output)
+
+    return files.mapInArrow(read_each, output)
 
 
 def _locate(spark: SparkSession, location: str):

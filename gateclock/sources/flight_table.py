@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from gateclock.functions.periods import Period, in_months
+from gateclock.functions.periods import Period, in_months, months_of
 from gateclock.schemas import Table
 from gateclock.sources.store import Batch, Store
 
@@ -36,8 +36,13 @@ class FlightTable:
             rows = rows.where(in_months("make_date(flight_year, flight_month_no, 1)", months))
         return rows.drop(*_FOLDERS)
 
+    def months_to_merge(self, store: Store, arrived: DataFrame) -> set[Period | None]:
+        """The months whose stored flights must meet the `arrived` ones. An empty store saves the scan for them."""
+        return months_of(arrived, self.date_column) if store.committed() else set()
+
     def write(self, batch: Batch, flights: DataFrame) -> DataFrame:
         """Write the flights into their months' folders, and return them as stored."""
         day = self.date_column
         filed = flights.selectExpr("*", f"year({day}) AS flight_year", f"month({day}) AS flight_month_no")
-        return batch.write(self._table, filed).drop(*_FOLDERS)
+        # Unlike a plain repartition, rebalancing splits a crowded month over many tasks.
+        return batch.write(self._table, filed.hint("rebalance", *_FOLDERS)).drop(*_FOLDERS)

@@ -4,9 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.functions.csv_text import record_count
 from gateclock.operators.dedup import keep_first
 from gateclock.schemas import PERIOD, Table
+from gateclock.sources.deliveries import count_records
 from gateclock.sources.files import make_folder, write_files
 from gateclock.sources.store import Store
 
@@ -18,6 +18,7 @@ LAKE_INDEX = Table(
     "path string, file_id bigint, file_name string, period_year int, period_month int, landed_at timestamp_ntz",
 )
 _DESCRIPTION = ("file_id", "file_name", *PERIOD, "landed_at")
+_NEWEST_FIRST = ("landed_at DESC", "file_id DESC")
 
 # Names come from outside. One that could leave its folder, hide from listings or upset a file system is hashed.
 _STORED_NAME = r"""if(file_name RLIKE r'\A[A-Za-z0-9][A-Za-z0-9_.() -]{0,199}(?<!_)\z',
@@ -35,37 +36,38 @@ class Lake:
     def _index(self) -> Store:
         return Store(self.spark, self.root)
 
-    def land(self, files: DataFrame) -> DataFrame:
-        """Store validated deliveries, and return the index rows of those that were written.
+    def land(self, files: DataFrame, passed: DataFrame | None = None) -> DataFrame:
+        """Store deliveries, or only those described in `passed`, and return the index rows of the files written.
 
         A delivery replaces the file of the same period and name only if it landed later than the one stored there,
         so deliveries can be offered again and in any order. That choice is made without moving any file contents.
         """
         batch = self._index.begin()
-        files = files.selectExpr(f"{LAKE_FOLDER} || '/' || {_STORED_NAME} AS path", *_DESCRIPTION, "csv_text")
-        offered = files.drop("csv_text").selectExpr("*", "true AS is_new")
+        path = f"{LAKE_FOLDER} || '/' || {_STORED_NAME} AS path"
+        offered = (files if passed is None else passed).selectExpr(path, *_DESCRIPTION, "true AS is_new")
         stored = self._index.read_all(LAKE_INDEX).selectExpr("*", "false AS is_new")
-        newest = keep_first(offered.union(stored), ["path"], ["landed_at DESC", "file_id DESC", "is_new"])
+        newest = keep_first(offered.union(stored), ["path"], [*_NEWEST_FIRST, "is_new"])
         landed = batch.write(LAKE_INDEX, newest.where("is_new"))
-        contents = files.join(landed, "file_id", "semi").selectExpr("path", "binary(csv_text) AS content")
+        contents = files.join(landed, "file_id", "semi").selectExpr(path, "binary(csv_text) AS content")
         write_files(contents, self.root).write.format("noop").mode("append").save()
         batch.commit()
         return landed
 
     def deliveries(self) -> DataFrame:
         """The lake's files in the shape of delivered extracts, for loading them once more."""
-        return self._read("csv_text").drop("path")
+        return self._described(self._texts())
 
     def inventory(self) -> DataFrame:
         """The folder, name, delivery and number of records of every file, counted from the stored bytes."""
-        return self._read(f"{record_count('csv_text')} AS record_count").selectExpr(
+        return self._described(count_records(self._texts(), "path")).selectExpr(
             f"{LAKE_FOLDER} AS lake_folder", "file_name", "file_id", "record_count"
         )
 
-    def _read(self, value: str) -> DataFrame:
-        """Each file's index row with `value`, an expression over its `csv_text` that is computed before the join."""
+    def _texts(self) -> DataFrame:
         make_folder(self.spark, f"{self.root}/raw")
         files = self.spark.read.load(f"{self.root}/raw", format="binaryFile", recursiveFileLookup=True)
-        values = files.selectExpr("substring_index(path, '/', -4) AS path", "string(content) AS csv_text")
-        index = keep_first(self._index.read_all(LAKE_INDEX), ["path"], ["landed_at DESC", "file_id DESC"])
-        return index.join(values.selectExpr("path", value), "path")
+        return files.selectExpr("substring_index(path, '/', -4) AS path", "string(content) AS csv_text")
+
+    def _described(self, files: DataFrame) -> DataFrame:
+        index = keep_first(self._index.read_all(LAKE_INDEX), ["path"], _NEWEST_FIRST)
+        return index.join(files, "path").drop("path")

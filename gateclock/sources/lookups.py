@@ -1,29 +1,49 @@
 """Hand-edited CSV editions of the carrier and airport lookups as a source."""
 
+from collections.abc import Collection, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from gateclock.functions.sql import listed
 from gateclock.schemas import Table
-from gateclock.sources.deliveries import split_records, with_header
+from gateclock.sources.csv_records import split_records
+from gateclock.sources.deliveries import for_reading, with_header
+from gateclock.sources.files import Columns, map_files
 
 
-def _typed(text: str, field: StructField) -> str:
+def _typed(field: StructField) -> str:
     if field.dataType != DoubleType():
-        return text
-    number = f"try_cast({text} AS double)"
+        return field.name
+    number = f"try_cast({field.name} AS double)"
     # The cast alone would also read words such as NaN, and Java literals such as 12f.
-    return rf"if({text} RLIKE r'\A[\s0-9eE.+-]+\z' AND abs({number}) < double('inf'), {number}, NULL)"
+    is_number = rf"{field.name} RLIKE r'\A[\s0-9eE.+-]+\z' AND abs({number}) < double('inf')"
+    return f"if({is_number}, {number}, NULL) AS {field.name}"
 
 
-def newest_edition(editions: DataFrame, lookup: Table) -> DataFrame | None:
-    """The rows of the last saved edition named `<lookup>.csv`, bound by header name; None if there is no edition."""
-    own = editions.where(F.col("file_name") == f"{lookup.name}.csv")
-    edition_id = own.selectExpr("max_by(edition_id, (saved_at, edition_id))").first()[0]
-    if edition_id is None:
-        return None
+def _entries(edition: DataFrame, lookup: Table) -> DataFrame:
+    """An edition's rows, bound by header name. A coordinate that is no number becomes null."""
     schema = StructType.fromDDL(lookup.schema)
-    edition = with_header(own.where(F.col("edition_id") == edition_id), schema.names)
-    return split_records(edition, ["edition_id"]).selectExpr(
-        *(f"{_typed(f'texts[{place}]', field)} AS {field.name}" for place, field in enumerate(schema))
+    names = schema.names
+
+    def read(file: Columns) -> Iterator[Columns]:
+        texts, _ = split_records(file["content"], file["header"], names)
+        yield {name: texts[name] for name in names}
+
+    texts = map_files(for_reading(with_header(edition)), read, listed(f"{name} string" for name in names))
+    return texts.selectExpr(*map(_typed, schema))
+
+
+def newest_editions(editions: DataFrame, lookups: Collection[Table]) -> dict[Table, DataFrame]:
+    """For each lookup that has editions named `<lookup>.csv`, the rows of the one saved last."""
+    by_file_name = {f"{lookup.name}.csv": lookup for lookup in lookups}
+    newest = (
+        editions.where(F.col("file_name").isin(*by_file_name))
+        .groupBy("file_name")
+        .agg(F.expr("max_by(edition_id, (saved_at, edition_id))"))
     )
+    return {
+        by_file_name[name]: _entries(editions.where(F.col("edition_id") == edition_id), by_file_name[name])
+        for name, edition_id in newest.collect()
+    }

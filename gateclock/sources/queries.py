@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.runtime import cached, job_folder
+from gateclock.runtime import job_folder
 from gateclock.schemas import FLIGHT_ARCHIVES, FLIGHT_EXTRACTS, Table
 from gateclock.sources import deliveries
 from gateclock.sources.archives import unpack_to_folder
@@ -49,9 +49,9 @@ def tolerant_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None
     """The typed records of all readable files, in any layout. The other files go to the table `file_faults`."""
     files = read_extracts(spark, data_dir)
     quarantine = Store(spark, f"{job_folder(spark, output_dir)}/quarantine")
-    faults = quarantine.save(FILE_FAULTS, deliveries.file_faults(files))
+    quarantine.save(FILE_FAULTS, deliveries.file_faults(files))
     log.info("Files that yield no rows are listed in %s/%s", quarantine.root, FILE_FAULTS.name)
-    return deliveries.scan_flights(files, faults)
+    return deliveries.scan_flights(files)
 
 
 def quarantine_bad_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,6 +63,6 @@ def quarantine_bad_values(spark: SparkSession, data_dir: str, output_dir: str |
 def land_raw_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the files that pass validation, and list what the lake then holds."""
     lake = Lake(spark, f"{job_folder(spark, output_dir)}/lake")
-    with cached(deliveries.validate(read_extracts(spark, data_dir))) as files:
-        lake.land(files.where("status = 'ok'"))
+    files = read_extracts(spark, data_dir)
+    lake.land(files, passed=deliveries.validate(files).where("status = 'ok'"))
     return lake.inventory()

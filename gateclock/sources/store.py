@@ -100,9 +100,6 @@ class Batch:
             table = table._replace(schema=rows.schema.toDDL())
         else:
             rows = rows.to(StructType.fromDDL(table.schema))
-        if table.partition_by:
-            # Unlike a plain repartition, rebalancing splits a crowded partition over many tasks.
-            rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(self.folder(table.name))
         return self.store.scan(table, [f"batch={self.id}"])
 

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from gateclock.plans.loading import load_extracts, not_yet_audited
-from gateclock.plans.runs import recorded_run
+from gateclock.plans.loading import load_new_extracts
 from gateclock.plans.warehouse import Warehouse
 from gateclock.sources.deliveries import MIN_DATA_LINES
 from gateclock.sources.tables import spread
@@ -14,8 +13,6 @@ def ingest_new_files(warehouse: Warehouse, deliveries: DataFrame, min_lines: int
     """Validate and append a stream of deliveries. Rejections go to the file audit, which also screens out replays."""
 
     def append(files: DataFrame) -> None:
-        new_files = not_yet_audited(warehouse, spread(files, "file_id"), "extract")
-        with recorded_run(warehouse, "scheduled") as run:
-            load_extracts(warehouse, new_files, run, min_lines, land=False)
+        load_new_extracts(warehouse, spread(files, "file_id"), "scheduled", min_lines, land=False)
 
     process_available(deliveries, f"{warehouse.root}/loads/_progress", append)

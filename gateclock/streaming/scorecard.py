@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gateclock.functions.periods import in_months, months_of
+from gateclock.functions.periods import in_months
 from gateclock.operators.enrichment import with_carrier
 from gateclock.operators.facts import ON_TIME_PCT, flight_facts, roll_up
 from gateclock.operators.staging import OUTCOME, clean, clean_schema, survivors, undiverted, with_delay_flags
@@ -22,15 +22,14 @@ SCORECARD = Table(
 )
 
 
-def update_scorecard(store: Store, carriers: DataFrame, raw: DataFrame) -> None:
-    """Let `raw` compete with the counted versions, and recount the months that it touches.
+def update_scorecard(store: Store, carriers: DataFrame, arrived: DataFrame) -> None:
+    """Let the clean `arrived` versions compete with the counted ones, and recount the months that they touch.
 
     Recounting rather than adding is what makes corrections, and a batch that comes twice, come out right.
     """
     batch = store.begin()
-    arrived = undiverted(raw)
-    touched = months_of(arrived, "flightdate")
-    versions = COUNTED_VERSIONS.read(store, touched).unionByName(clean(arrived, OUTCOME))
+    touched = COUNTED_VERSIONS.months_to_merge(store, arrived)
+    versions = COUNTED_VERSIONS.read(store, touched).unionByName(arrived)
     facts = flight_facts(with_delay_flags(COUNTED_VERSIONS.write(batch, survivors(versions))))
     recounted = with_carrier(roll_up(facts, "flight_month", "carrier_code"), carriers)
     kept = store.read_latest(SCORECARD).where(f"NOT {in_months('flight_month', touched)}")
@@ -40,4 +39,5 @@ def update_scorecard(store: Store, carriers: DataFrame, raw: DataFrame) -> None:
 
 def follow_scorecard(store: Store, raw_stream: DataFrame, carriers: DataFrame) -> None:
     """Bring the stored scorecard up to date with a stream of raw rows."""
-    process_available(raw_stream, f"{store.root}/_progress", partial(update_scorecard, store, carriers))
+    arrivals = clean(undiverted(raw_stream), OUTCOME)
+    process_available(arrivals, f"{store.root}/_progress", partial(update_scorecard, store, carriers))

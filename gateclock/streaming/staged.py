@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gateclock.functions.periods import months_of
-from gateclock.operators.staging import STAGED_SCHEMA, stage
+from gateclock.operators.dedup import keep_first
+from gateclock.operators.staging import STAGED_SCHEMA, clean, undiverted, version_order, with_delay_flags
 from gateclock.schemas import IDENTITY
 from gateclock.sources.flight_table import FlightTable
 from gateclock.sources.store import Store
@@ -15,15 +14,21 @@ from gateclock.streaming.runner import process_available
 STAGED_FLIGHTS = FlightTable("staged_flights", STAGED_SCHEMA, appends=True)
 
 
-def append_unseen_flights(store: Store, raw: DataFrame) -> None:
-    """Append the flights among `raw` that the table does not hold yet. A stored flight is never changed."""
+def append_unseen_flights(store: Store, arrived: DataFrame) -> None:
+    """Append one of the clean `arrived` versions of each flight that the table lacks. A stored flight never changes.
+
+    The stored identities join the deduplication as versions that always win, which saves a shuffle for an anti-join.
+    """
     batch = store.begin()
-    seen = STAGED_FLIGHTS.read(store, months_of(raw, "flightdate"))
-    same_flight = F.expr(" AND ".join(f"arrived.{column} <=> seen.{column}" for column in IDENTITY))
-    STAGED_FLIGHTS.write(batch, stage(raw).alias("arrived").join(seen.alias("seen"), same_flight, "anti"))
+    stored = STAGED_FLIGHTS.read(store, STAGED_FLIGHTS.months_to_merge(store, arrived))
+    versions = arrived.selectExpr("*", "true AS is_new").unionByName(
+        stored.selectExpr(*IDENTITY, "false AS is_new"), allowMissingColumns=True
+    )
+    unseen = keep_first(versions, IDENTITY, ["is_new", *version_order(versions)]).where("is_new").drop("is_new")
+    STAGED_FLIGHTS.write(batch, with_delay_flags(unseen))
     batch.commit()
 
 
 def stage_arrivals(store: Store, raw_stream: DataFrame) -> None:
     """Bring the stored staged flights up to date with a stream of raw rows."""
-    process_available(raw_stream, f"{store.root}/_progress", partial(append_unseen_flights, store))
+    process_available(clean(undiverted(raw_stream)), f"{store.root}/_progress", partial(append_unseen_flights, store))
