@@ -1,50 +1,45 @@
 """Months and runs of days in which a carrier broke down. The windows see one row per month or per day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from gateclock.functions.numbers import ratio
-from gateclock.functions.sql import exprs
-from gateclock.operators.facts import flight_facts, roll_up
-from gateclock.reports.airlines import carrier_months
+from gateclock.functions.columns import sums
+from gateclock.operators.facts import carrier_months, flight_facts, roll_up
 
 
 def collapsed_months(facts: DataFrame, z_below: float = -2.5) -> DataFrame:
     """The months whose on-time rate lies far below the carrier's other months, in sample standard deviations."""
-    carrier = "OVER (PARTITION BY carrier_code)"
+    carrier = Window.partitionBy("carrier_code")
     return (
         carrier_months(facts)
-        .selectExpr(
+        .select(
             "carrier_code",
             "flight_month",
             "total_flights",
             "on_time_pct",
-            f"avg(on_time_pct) {carrier} AS mean_pct",
-            f"stddev_samp(on_time_pct) {carrier} AS stddev_pct",
+            F.avg("on_time_pct").over(carrier).alias("mean_pct"),
+            F.stddev_samp("on_time_pct").over(carrier).alias("stddev_pct"),
         )
-        .selectExpr("*", f"{ratio('on_time_pct - mean_pct', 'stddev_pct')} AS z_score")
-        .where(f"z_score < {z_below}")
+        .withColumn("z_score", F.try_divide(F.col("on_time_pct") - F.col("mean_pct"), "stddev_pct"))
+        .where(F.col("z_score") < z_below)
     )
 
 
 def bad_day_runs(flights: DataFrame) -> DataFrame:
     """Each carrier's maximal runs of consecutive days on which fewer than half of its flights were on time."""
-    known = flight_facts(flights).where("carrier_code IS NOT NULL AND flight_date IS NOT NULL")
-    # The date and the count of bad days so far advance together, so their difference is constant within a run.
-    episode = "unix_date(flight_date) - row_number() OVER (PARTITION BY carrier_code ORDER BY flight_date)"
+    carrier_day = ("carrier_code", "flight_date")
+    bad_days_so_far = F.row_number().over(Window.partitionBy("carrier_code").orderBy("flight_date"))
     return (
-        roll_up(known, "carrier_code", "flight_date")
+        roll_up(flight_facts(flights.dropna(subset=carrier_day)), *carrier_day)
         .where("2 * on_time_flights < total_flights")
-        .selectExpr("*", f"{episode} AS episode")
+        # The date and the count of bad days advance together, so their difference is constant within a run.
+        .withColumn("episode", F.unix_date("flight_date") - bad_days_so_far)
         .groupBy("carrier_code", "episode")
         .agg(
-            *exprs(
-                "min(flight_date) AS start_date",
-                "max(flight_date) AS end_date",
-                "count(*) AS episode_days",
-                "sum(total_flights) AS total_flights",
-                "sum(cancelled_flights) AS cancelled_flights",
-                "sum(delayed_flights) AS delayed_flights",
-            )
+            F.min("flight_date").alias("start_date"),
+            F.max("flight_date").alias("end_date"),
+            F.count("*").alias("episode_days"),
+            *sums("total_flights", "cancelled_flights", "delayed_flights"),
         )
         .drop("episode")
     )

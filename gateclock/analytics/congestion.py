@@ -1,70 +1,65 @@
 """How an airport's punctuality depends on its traffic, minute by minute and month by month."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gateclock.functions.clock import MINUTES_PER_DAY, minute_of_day
-from gateclock.functions.numbers import ratio
-from gateclock.functions.sql import exprs
-from gateclock.operators.facts import DELAY_RATE_PCT, ON_TIME_PCT, flight_facts, roll_up
+from gateclock.operators.facts import delay_rate_pct, flight_facts, on_time_pct, roll_up
 
 # A correlation this close to zero is floating-point noise.
 NEGLIGIBLE_CORRELATION = 1e-9
 
 
+def _day_of(moment: Column) -> Column:
+    return F.floor(moment / MINUTES_PER_DAY)
+
+
 def delay_by_crowding(flights: DataFrame, reach_min: int = 30) -> DataFrame:
     """Each origin's delay rate by the number of other departures scheduled within `reach_min` minutes of a flight.
 
     No pairs of flights are formed. Flights are counted per airport and minute, and a sliding sum runs over each
     airport's day, to which the minutes just across midnight are lent. A hub's window is no larger than any other's.
     """
-    moment = f"unix_date(flight_date) * {MINUTES_PER_DAY}L + {minute_of_day('scheduled_dep_time')}"
-    departures = flight_facts(flights).selectExpr("*", f"{moment} AS moment")
-    scheduled = departures.where("NOT is_cancelled AND origin_airport_code IS NOT NULL AND moment IS NOT NULL")
-
-    def day_of(minute: str) -> str:
-        return f"floor(({minute}) / {MINUTES_PER_DAY})"
-
-    in_reach = (
-        "OVER (PARTITION BY origin_airport_code, day ORDER BY moment"
-        f" RANGE BETWEEN {reach_min} PRECEDING AND {reach_min} FOLLOWING)"
+    day_start = F.unix_date("flight_date").cast("bigint") * MINUTES_PER_DAY
+    departures = (
+        flight_facts(flights.where("NOT is_cancelled"))
+        .withColumn("moment", day_start + minute_of_day("scheduled_dep_time"))
+        .dropna(subset=["origin_airport_code", "moment"])
     )
-    days_reached = f"sequence({day_of(f'moment - {reach_min}')}, {day_of(f'moment + {reach_min}')})"
+    moment = F.col("moment")
+    in_reach = Window.partitionBy("origin_airport_code", "day").orderBy(moment).rangeBetween(-reach_min, reach_min)
     minutes = (
-        roll_up(scheduled, "origin_airport_code", "moment")
-        .selectExpr("*", f"explode({days_reached}) AS day")
-        .selectExpr("*", f"sum(total_flights) {in_reach} - 1 AS nearby_departures")
-        .where(f"day = {day_of('moment')}")
+        roll_up(departures, "origin_airport_code", "moment")
+        .withColumn("day", F.explode(F.sequence(_day_of(moment - reach_min), _day_of(moment + reach_min))))
+        .withColumn("nearby_departures", F.sum("total_flights").over(in_reach) - 1)
+        .where(F.col("day") == _day_of(moment))
     )
-    return roll_up(minutes, "origin_airport_code", "nearby_departures").selectExpr(
-        "origin_airport_code",
-        "nearby_departures",
-        "total_flights AS flights",
-        "delayed_flights",
-        f"{DELAY_RATE_PCT} AS delay_rate_pct",
+    keys = ("origin_airport_code", "nearby_departures")
+    return roll_up(minutes, *keys).select(
+        *keys, F.col("total_flights").alias("flights"), "delayed_flights", delay_rate_pct()
     )
 
 
 def punctuality_by_volume(facts: DataFrame, min_months: int = 12) -> DataFrame:
     """Per origin, the correlation and the slope of its monthly on-time rate against its monthly departures."""
-    known = facts.where("flight_month IS NOT NULL AND origin_airport_code IS NOT NULL")
-    points = roll_up(known, "origin_airport_code", "flight_month").selectExpr(
-        "origin_airport_code", "double(total_flights) AS x", f"{ON_TIME_PCT} AS y"
-    )
-    pearson = ratio("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)")
-    fitted = points.groupBy("origin_airport_code").agg(
-        *exprs(
-            "count(*) AS month_count",
-            "avg(x) AS avg_monthly_departures",
-            f"if(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS pearson",
-            f"{ratio('covar_pop(x, y)', 'var_pop(x)')} AS slope",
-        )
-    )
+    airport_month = ("origin_airport_code", "flight_month")
+    x, y = "total_flights", "on_time_pct"
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    # The built-in `corr` raises on a constant series when ANSI mode is on.
+    pearson = F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
 
-    def unless_negligible(value: str) -> str:
-        return f"CASE WHEN abs(pearson) <= {NEGLIGIBLE_CORRELATION} THEN 0 WHEN pearson IS NOT NULL THEN {value} END"
+    def unless_negligible(value: Column) -> Column:
+        return F.when(F.abs(pearson) <= NEGLIGIBLE_CORRELATION, 0.0).when(pearson.isNotNull(), value)
 
-    return fitted.where(f"month_count >= {min_months}").selectExpr(
-        "* EXCEPT (pearson, slope)",
-        f"{unless_negligible('pearson')} AS correlation",
-        f"{unless_negligible('slope')} AS points_per_departure",
+    return (
+        roll_up(facts.dropna(subset=airport_month), *airport_month)
+        .select("*", on_time_pct())
+        .groupBy("origin_airport_code")
+        .agg(
+            F.count("*").alias("month_count"),
+            F.avg(x).alias("avg_monthly_departures"),
+            unless_negligible(pearson).alias("correlation"),
+            unless_negligible(F.try_divide(F.covar_pop(x, y), F.var_pop(x))).alias("points_per_departure"),
+        )
+        .where(F.col("month_count") >= min_months)
     )

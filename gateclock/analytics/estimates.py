@@ -1,11 +1,14 @@
 """Answers from small summaries that merge: quantile digests, distinct-count sketches and route counts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs
+from gateclock.functions.columns import any_null
+from gateclock.functions.periods import flight_month
 from gateclock.runtime import checkpointed
 from gateclock.schemas import ROUTE, Table
 
+QUANTILES = {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99}
 # A quantile's rank is off by at most one in this many flights.
 QUANTILE_ACCURACY = 2000
 
@@ -19,47 +22,40 @@ FLEET_SKETCHES = Table(
 
 def delay_percentiles(flights: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of departure delay per origin and year."""
+    delays = F.percentile_approx("dep_delay_min", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         flights.where("NOT is_cancelled")
         .dropna(subset=["flight_date", "origin_airport_code", "dep_delay_min"])
-        .groupBy(*exprs("origin_airport_code", "year(flight_date) AS flight_year"))
-        .agg(
-            *exprs(
-                "count(*) AS flights",
-                f"percentile_approx(dep_delay_min, array(0.5D, 0.9D, 0.99D), {QUANTILE_ACCURACY}) AS delays",
-            )
-        )
-        .selectExpr("* EXCEPT (delays)", "delays[0] AS p50_min", "delays[1] AS p90_min", "delays[2] AS p99_min")
+        .groupBy("origin_airport_code", F.year("flight_date").alias("flight_year"))
+        .agg(F.count("*").alias("flights"), *(delays[place].alias(name) for place, name in enumerate(QUANTILES)))
     )
 
 
 def fleet_sketches(flights: DataFrame) -> DataFrame:
     """Per carrier and month, the number of flights flown and HyperLogLog sketches of their aircraft and routes."""
-    route = "length(origin_airport_code) || ':' || origin_airport_code || dest_airport_code"
+    route = F.when(~any_null(ROUTE), F.xxhash64(*ROUTE))
     return (
-        flights.where("NOT is_cancelled AND flight_date IS NOT NULL AND carrier_code IS NOT NULL")
-        .groupBy(*exprs("carrier_code", "trunc(flight_date, 'month') AS flight_month"))
+        flights.where("NOT is_cancelled")
+        .dropna(subset=["flight_date", "carrier_code"])
+        .groupBy("carrier_code", flight_month())
         .agg(
-            *exprs(
-                "count(*) AS flights",
-                f"hll_sketch_agg(nullif(tail_number, ''), {SKETCH_BITS}) AS aircraft",
-                f"hll_sketch_agg({route}, {SKETCH_BITS}) AS routes",
-            )
+            F.count("*").alias("flights"),
+            F.hll_sketch_agg(F.nullif("tail_number", F.lit("")), SKETCH_BITS).alias("aircraft"),
+            F.hll_sketch_agg(route, SKETCH_BITS).alias("routes"),
         )
     )
 
 
 def fleet_by_year(sketches: DataFrame) -> DataFrame:
     """Each carrier's distinct aircraft and routes per year, and over all years under a null year."""
+    keys = ["carrier_code", "flight_year"]
     return (
-        sketches.selectExpr("*", "explode(array(year(flight_month), NULL)) AS flight_year")
-        .groupBy("carrier_code", "flight_year")
+        sketches.withColumn("flight_year", F.year("flight_month"))
+        .groupingSets([keys, ["carrier_code"]], *keys)
         .agg(
-            *exprs(
-                "sum(flights) AS flights",
-                "hll_sketch_estimate(hll_union_agg(aircraft)) AS aircraft_estimate",
-                "hll_sketch_estimate(hll_union_agg(routes)) AS route_estimate",
-            )
+            F.sum("flights").alias("flights"),
+            F.hll_sketch_estimate(F.hll_union_agg("aircraft")).alias("aircraft_estimate"),
+            F.hll_sketch_estimate(F.hll_union_agg("routes")).alias("route_estimate"),
         )
     )
 
@@ -69,7 +65,9 @@ def often_delayed_routes(flights: DataFrame, min_share: float = 0.002) -> DataFr
 
     There are so few routes beside flights that exact partial counts are as small as a sketch, so the error is nil.
     """
-    delayed = flights.where("is_delayed AND origin_airport_code IS NOT NULL AND dest_airport_code IS NOT NULL")
-    routes = checkpointed(delayed.groupBy(*ROUTE).agg(*exprs("count(*) AS delayed_estimate")))
-    total = routes.selectExpr("nvl(sum(delayed_estimate), 0)").first()[0]
-    return routes.selectExpr("*", f"{total}L AS all_delayed_flights").where(f"delayed_estimate >= {min_share} * {total}")
+    delayed = flights.where("is_delayed").dropna(subset=ROUTE)
+    routes = checkpointed(delayed.groupBy(*ROUTE).agg(F.count("*").alias("delayed_estimate")))
+    total = routes.agg(F.sum("delayed_estimate")).scalar()
+    return routes.withColumn("all_delayed_flights", total).where(
+        F.col("delayed_estimate") / F.col("all_delayed_flights") >= min_share
+    )

@@ -1,74 +1,98 @@
-"""Which airports feed delay into the network: weighted PageRank against the direction of the delayed flights."""
+"""Which airports feed delay into the network: weighted PageRank against the direction of the delayed flights.
+
+Flights are summed per route once, and only routes take part in the iteration. The airports are dealt into as many
+blocks as it takes to bound the links per block. In each pass, a join carries the scores across blocks, and every block
+then settles the flow among its own airports in one task (block Jacobi). A network that fits one block needs one pass.
+"""
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs
+from gateclock.functions.text import has_text
+from gateclock.operators.totals import counted_as, totals_by
 from gateclock.runtime import checkpointed
 from gateclock.schemas import ROUTE
 
-# Iterations between two checkpoints, at each of which convergence is tested.
-STEPS_PER_CHECKPOINT = 8
+LINKS_PER_BLOCK = 500_000
+
 
-LINKS_PER_TASK = 500_000
+def _delay_by_route(flights: DataFrame) -> DataFrame:
+    origin, dest = map(F.col, ROUTE)
+    delayed = flights.where(F.col("is_delayed") & has_text(origin) & has_text(dest) & (origin != dest))
+    return delayed.groupBy(origin.alias("taker"), dest.alias("giver")).agg(F.sum("dep_delay_min").alias("minutes"))
 
 
 def _delay_balance(routes: DataFrame) -> DataFrame:
-    ends = "stack(2, origin_airport_code, minutes, 0D, dest_airport_code, 0D, minutes) AS (airport_code, sent, received)"
-    return (
-        routes.selectExpr(ends)
-        .groupBy("airport_code")
-        .agg(*exprs("sum(sent) AS exported_delay_min", "sum(received) AS imported_delay_min"))
-    )
+    outgoing = routes.select("taker", "minutes").toDF("airport_code", "exported_delay_min")
+    incoming = routes.select("giver", "minutes").toDF("airport_code", "imported_delay_min")
+    return totals_by(["airport_code"], outgoing, incoming.select("*", counted_as("links"))).fillna(0)
 
 
-def _links(routes: DataFrame, airports: DataFrame) -> DataFrame:
-    """The `share` of its score that a `giver` passes to a `taker`.
+def _links(routes: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
+    """The `share` of its score that a destination, the `giver`, passes to an origin, the `taker`."""
+    givers = airports.select(F.col("airport_code").alias("giver"), "imported_delay_min")
+    share = damping * F.col("minutes") / F.col("imported_delay_min")
+    return routes.join(givers, "giver").select("giver", "taker", share.alias("share"))
 
-    Every airport also has a link of no weight to itself, which keeps it in the result and carries its own state.
-    """
-    share = "minutes / sum(minutes) OVER (PARTITION BY dest_airport_code)"
-    flown = routes.selectExpr(
-        "dest_airport_code AS giver", "origin_airport_code AS taker", f"{share} AS share", "false AS is_dead_end"
+
+def _next_scores(scores: DataFrame, links: DataFrame, restart: float, blocks: int, steps: int) -> DataFrame:
+    """One pass: each airport's new `score` beside its `earlier_score`, if all airports are fed `restart` from outside."""
+
+    def block_of(airport: str) -> Column:
+        return F.pmod(F.xxhash64(airport), blocks)
+
+    def settle(airports: pa.Table, inner_links: pa.Table) -> pa.Table:
+        givers, takers = (pc.index_in(inner_links[end], airports["airport_code"]).to_numpy() for end in ("giver", "taker"))
+        shares = inner_links["share"].to_numpy()
+        settled = inflow = airports["inflow"].to_numpy()
+        for _ in range(steps):
+            settled = inflow + np.bincount(takers, shares * settled[givers], len(airports))
+        return airports.select(["airport_code", "earlier_score"]).append_column("score", pa.array(settled))
+
+    is_inner = block_of("giver") == block_of("taker")
+    received = (
+        links.where(~is_inner)
+        .join(scores, F.col("giver") == F.col("airport_code"))
+        .groupBy(F.col("taker").alias("airport_code"))
+        .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
+    )
+    fed = scores.join(received, "airport_code", "left").select(
+        "airport_code", F.col("score").alias("earlier_score"), (F.zeroifnull("received") + restart).alias("inflow")
     )
-    return flown.union(airports.selectExpr("airport_code", "airport_code", "0D", "imported_delay_min = 0"))
+    by_block = fed.groupBy(block_of("airport_code")).cogroup(links.where(is_inner).groupBy(block_of("taker")))
+    return by_block.applyInArrow(settle, "airport_code string, earlier_score double, score double")
 
 
-def delay_influence(flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def delay_influence(
+    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, links_per_block: int = LINKS_PER_BLOCK
+) -> DataFrame:
     """Each airport's exported and imported delay minutes, and its `influence`; the influences add up to 1.
 
-    Flights are summed per route once, and the iteration joins only routes. It ends when the scores have moved by less
-    than `tolerance` in total between two checkpoints.
+    The passes end when the scores have moved by less than `tolerance` of their sum.
     """
-    delayed = flights.where(
-        "is_delayed AND origin_airport_code <> '' AND dest_airport_code NOT IN ('', origin_airport_code)"
-    )
-    routes = checkpointed(delayed.groupBy(*ROUTE).agg(*exprs("sum(dep_delay_min) AS minutes")))
-    airports = _delay_balance(routes)
-    links = checkpointed(_links(routes, airports))
-    link_count, airport_count = links.selectExpr("count(*)", "count_if(giver = taker)").first()
+    routes = checkpointed(_delay_by_route(flights))
+    airports = checkpointed(_delay_balance(routes))
+    airport_count, link_count = airports.agg(F.count("*"), F.sum("links")).first()
     if airport_count == 0:
-        return airports.selectExpr("*", "0D AS influence")
-
-    tasks = math.ceil(link_count / LINKS_PER_TASK)
-    links = links.coalesce(tasks).hint("merge")
-    scores = links.where("giver = taker").selectExpr("giver", f"1 / {airport_count} AS score")
-    total, at_dead_ends, moved = 1.0, 0.0, math.inf
-    while moved > tolerance * total:
-        # Restarts and dead ends both feed all airports evenly. Their sum only scales the fixed point, so it can be
-        # held constant between checkpoints, and the scores are normalised once at the end.
-        even_feed = ((1 - damping) * total + damping * at_dead_ends) / airport_count
-        step = exprs(
-            f"{even_feed!r}D + {damping!r}D * sum(share * score) AS score",
-            "max(if(giver = taker, earlier_score, 0)) AS earlier_score",
-            "bool_or(is_dead_end) AS gives_nothing",
-        )
-        scores = scores.selectExpr("giver", "score", "score AS earlier_score").coalesce(tasks)
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = links.join(scores, "giver").groupBy("taker").agg(*step).withColumnRenamed("taker", "giver")
-        scores = checkpointed(scores)
-        total, at_dead_ends, moved = scores.selectExpr(
-            "sum(score)", "sum(if(gives_nothing, score, 0))", "sum(abs(score - earlier_score))"
+        return airports.drop("links").withColumn("influence", F.lit(0.0))
+
+    links = _links(routes, airports, damping)
+    blocks = math.ceil(link_count / links_per_block)
+    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
+    scored, restart = airports.withColumn("score", F.lit(0.0)), 1.0
+    while True:
+        scores = _next_scores(scored.select("airport_code", "score"), links, restart, blocks, steps)
+        scored = checkpointed(airports.join(scores, "airport_code"))
+        score = F.col("score")
+        # What is not passed along a link feeds all airports evenly: a part of every score, and all of a dead end's.
+        unlinked = F.when(F.col("links") == 0, score).otherwise((1 - damping) * score)
+        total, restart, moved = scored.agg(
+            F.sum(score), F.avg(unlinked), F.sum(F.abs(score - F.col("earlier_score")))
         ).first()
-    return airports.join(scores.selectExpr("giver AS airport_code", f"score / {total!r}D AS influence"), "airport_code")
+        if blocks == 1 or moved <= tolerance * total:
+            return scored.select(*airports.drop("links").columns, (score / total).alias("influence"))

@@ -1,138 +1,150 @@
 """Knock-on delays: chains of legs that each inherit late-aircraft minutes from the leg before.
 
-A chain is a run of consecutive inheriting legs, its followers, and the first of them carries the root as its previous
-leg. So the other legs, which are most, drop out early. Chains are followed to any depth without iterating: a chain's
-result is an associative merge of its followers, taken first within blocks of legs and then across blocks.
+A chain is a run of consecutive inheriting legs, its *followers*, and the first of them carries the *root* as its
+previous leg. So the other legs, which are most, drop out early. Chains are followed to any depth without iterating: a
+chain's result is an associative merge of its followers, taken first within blocks of legs and then across blocks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gateclock.analytics.rotations import AIRCRAFT_DAY, LEG_ORDER, link_legs
-from gateclock.functions.sql import exprs, listed
-from gateclock.schemas import CAUSE_COLUMNS, CAUSES, IDENTITY
+from gateclock.analytics.rotations import AIRCRAFT_DAY, LEG_ORDER
+from gateclock.functions.columns import added
+from gateclock.functions.periods import flight_month
+from gateclock.operators.totals import counted_as, totals_by
+from gateclock.schemas import CAUSES, IDENTITY
 
-# No window or list holds more legs than this, however long a rotation is.
+# No list holds more legs than this, however long a rotation is.
 LEGS_PER_BLOCK = 50_000
 
-# Where each reported cause ends up. Late-aircraft minutes that trace back to no other cause stay untraced.
-ROOT_CAUSES = {cause: cause for cause in CAUSES} | {"late_aircraft": "untraced"}
+_LATE = "late_aircraft"
 
-_INHERITS = "is_connected AND late_aircraft_delay_min > 0"
 
+def _inherits() -> Column:
+    return F.col("is_connected") & (F.zeroifnull("late_aircraft_delay_min") > 0)
 
-def _merge_adjacent(pieces: DataFrame, scope: str, merges: Sequence[str]) -> DataFrame:
+
+def _merge_adjacent(pieces: DataFrame, scope: Column, merges: Mapping[str, Column]) -> DataFrame:
     """Merge the pieces that adjoin each other within a `scope`. A piece has so many `legs`, ending at `leg_no`."""
-    legs_skipped = f"leg_no - sum(legs) OVER (PARTITION BY {listed(AIRCRAFT_DAY)}, scope ORDER BY leg_no)"
+    legs_so_far = F.sum("legs").over(Window.partitionBy(*AIRCRAFT_DAY, "scope").orderBy("leg_no"))
+    merges = {"leg_no": F.max("leg_no"), "legs": F.sum("legs"), "root": F.min_by("root", "leg_no"), **merges}
     return (
-        pieces.selectExpr("*", f"{scope} AS scope")
-        .selectExpr("*", f"{legs_skipped} AS legs_skipped")
+        pieces.withColumn("scope", scope)
+        .withColumn("legs_skipped", F.col("leg_no") - legs_so_far)
         .groupBy(*AIRCRAFT_DAY, "scope", "legs_skipped")
-        .agg(*exprs("max(leg_no) AS leg_no", "sum(legs) AS legs", *merges))
-        .drop("scope", "legs_skipped")
+        .agg(*(merge.alias(name) for name, merge in merges.items()))
     )
 
 
-def _merge_chains(followers: DataFrame, merges: Sequence[str], legs_per_block: int) -> DataFrame:
+def _merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int) -> DataFrame:
     """One row per chain with its `root` and its number of `legs`, by aggregates that work alike on legs and pieces."""
-    merges = ["min_by(root, leg_no) AS root", *merges]
-    pieces = _merge_adjacent(followers.selectExpr("*", "1L AS legs"), f"(leg_no - 1) DIV {legs_per_block}", merges)
-    # Only the pieces at a block's two edges can adjoin others, so only they share a window.
-    at_edge = f"leg_no % {legs_per_block} = 0 OR (leg_no - legs) % {legs_per_block} = 0"
-    return _merge_adjacent(pieces, f"if({at_edge}, NULL, leg_no)", merges)
+    last_leg, leg_before = F.col("leg_no"), F.col("leg_no") - F.col("legs")
+    pieces = _merge_adjacent(followers.select("*", counted_as("legs")), F.floor(leg_before / legs_per_block), merges)
+    # Only the pieces at a block's two edges can adjoin others, so only they share a scope.
+    is_inside_block = (last_leg % legs_per_block != 0) & (leg_before % legs_per_block != 0)
+    return _merge_adjacent(pieces, F.when(is_inside_block, last_leg), merges)
 
 
-def chains(flights: DataFrame, slices: int | None = None, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
+def chains(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
     """One row per root that has followers: its identity and delay, and how far and how long the delay carried."""
-    legs = link_legs(flights, ["late_aircraft_delay_min"], [*LEG_ORDER, "dep_delay_min"], slices)
-    followers = legs.where(_INHERITS).selectExpr(
+    root = F.struct(*(F.col(f"previous_{name}").alias(name) for name in (*LEG_ORDER, "dep_delay_min")))
+    followers = legs.where(_inherits()).select(
         *AIRCRAFT_DAY,
         "leg_no",
-        "previous AS root",
-        "late_aircraft_delay_min AS knock_on_min",
-        "dest_airport_code AS last_airport_code",
+        root.alias("root"),
+        F.col("late_aircraft_delay_min").alias("knock_on_min"),
+        F.col("dest_airport_code").alias("last_airport_code"),
     )
-    merges = ("sum(knock_on_min) AS knock_on_min", "max_by(last_airport_code, leg_no) AS last_airport_code")
-    return _merge_chains(followers, merges, legs_per_block).selectExpr(
-        *(f"root.{column}" if column in LEG_ORDER else column for column in IDENTITY),
+    merges = {"knock_on_min": F.sum("knock_on_min"), "last_airport_code": F.max_by("last_airport_code", "leg_no")}
+    return _merge_chains(followers, merges, legs_per_block).select(
+        *(f"root.{name}" if name in LEG_ORDER else name for name in IDENTITY),
         "tail_number",
-        "root.dep_delay_min AS root_dep_delay_min",
-        "legs AS knock_on_flights",
-        "knock_on_min",
-        "last_airport_code",
+        F.col("root.dep_delay_min").alias("root_dep_delay_min"),
+        F.col("legs").alias("knock_on_flights"),
+        *merges,
     )
 
 
-def _transfer(passed_on: str, mix: dict[str, str], pending_min: str, inherited: dict[str, str]) -> str:
-    """What a stretch of a chain does with the mix of causes that reaches it, as a struct; unnamed causes are 0.
+def _by_cause(amount: Callable[[str], Column]) -> Column:
+    """A struct with one amount for each of the five causes. Amounts that add up to 1 are called a *mix*."""
+    return F.struct(*(amount(cause).alias(cause) for cause in CAUSES))
+
+
+def _all_late_aircraft(amount: Column) -> Column:
+    return _by_cause(lambda cause: amount if cause == _LATE else F.lit(0.0))
+
+
+def _reported_minutes(prefix: str = "") -> Column:
+    return _by_cause(lambda cause: F.greatest(f"{prefix}{cause}_delay_min", F.lit(0.0)))
+
+
+def _mix(minutes: Column) -> Column:
+    """Each cause's share of the minutes. Without any minutes, nothing explains why the aircraft was late."""
+    total = added(minutes[cause] for cause in CAUSES)
+    return F.when(total > 0, _by_cause(lambda cause: minutes[cause] / total)).otherwise(_all_late_aircraft(F.lit(1.0)))
+
+
+def _traced(amounts: Column, mix: Column) -> Column:
+    """`amounts` with their late-aircraft part shared out like the `mix` of the leg before."""
+    return _by_cause(lambda cause: (0 if cause == _LATE else amounts[cause]) + amounts[_LATE] * mix[cause])
+
 
-    The mix that leaves the stretch is `mix + passed_on * incoming`. The minutes that its legs inherit, by cause, are
-    `inherited + pending_min * incoming`. Both are linear in the incoming mix, which is why stretches can be merged
-    before that mix is known.
+def _stretch(mix: Column, inherited: Column) -> Column:
+    """Consecutive followers, summed up by the `mix` of the last and the minutes that they all `inherited`.
+
+    Both are traced back to the start of the stretch, so their late-aircraft part is what comes from before it.
     """
-    fields = [f"{passed_on} AS passed_on", f"{pending_min} AS pending_min"]
-    for cause in CAUSES:
-        fields += [f"{mix.get(cause, '0D')} AS {cause}_mix", f"{inherited.get(cause, '0D')} AS {cause}_inherited"]
-    return f"struct({listed(fields)})"
-
-
-def _merged_transfers() -> str:
-    """An aggregate that joins up the transfers of consecutive stretches."""
-    joined = _transfer(
-        "after.passed_on * before.passed_on",
-        {cause: f"after.{cause}_mix + after.passed_on * before.{cause}_mix" for cause in CAUSES},
-        "before.pending_min + after.pending_min * before.passed_on",
-        {
-            cause: f"before.{cause}_inherited + after.{cause}_inherited + after.pending_min * before.{cause}_mix"
-            for cause in CAUSES
-        },
+    return F.struct(mix.alias("mix"), inherited.alias("inherited"))
+
+
+def _joined(before: Column, after: Column) -> Column:
+    """Two adjoining stretches as one. This is associative, which is why blocks can be merged on their own."""
+    inherited_after = _traced(after["inherited"], before["mix"])
+    inherited = _by_cause(lambda cause: before["inherited"][cause] + inherited_after[cause])
+    return _stretch(_traced(after["mix"], before["mix"]), inherited)
+
+
+def _per_root_cause(rows: DataFrame, *amounts: str) -> DataFrame:
+    """Columns of amounts by cause, summed per month, as five rows. What remains of late aircraft is untraced."""
+    months = rows.groupBy(flight_month()).agg(
+        *(F.sum(F.col(name)[cause]).alias(f"{name}_{cause}") for name in amounts for cause in CAUSES)
     )
-    in_order = "sort_array(collect_list(struct(leg_no, transfer))).transfer"
-    return f"reduce({in_order}, {_transfer('1D', {}, '0D', {})}, (before, after) -> {joined})"
+    cells = [
+        cell
+        for cause in CAUSES
+        for cell in (F.lit("untraced" if cause == _LATE else cause), *(f"{name}_{cause}" for name in amounts))
+    ]
+    return months.select("flight_month", F.stack(F.lit(len(CAUSES)), *cells).alias("root_cause", *amounts))
 
 
-def root_causes(flights: DataFrame, slices: int | None = None, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
+def root_causes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
     """Five rows per month: each root cause's own minutes, and the late-aircraft minutes that trace back to it.
 
     A leg's late-aircraft minutes are shared out like the previous leg's minutes after their own reassignment.
     """
-    own_causes = [cause for cause in CAUSES if cause != "late_aircraft"]
-    # A leg that inherits nothing is like one that follows a leg without minutes, so a day's are pooled into one such.
-    pooled = (
-        link_legs(flights, CAUSE_COLUMNS, CAUSE_COLUMNS, slices)
-        .groupBy(
-            *exprs(
-                "flight_date",
-                f"if({_INHERITS}, tail_number, NULL) AS tail_number",
-                f"if({_INHERITS}, leg_no, 1) AS leg_no",
-                *(f"if({_INHERITS}, greatest(previous.{cause}_delay_min, 0), 0) AS {cause}_before" for cause in CAUSES),
-            )
-        )
-        .agg(*exprs(*(f"sum(greatest({cause}_delay_min, 0)) AS {cause}" for cause in CAUSES)))
+    legs = legs.withColumns({"minutes": _reported_minutes(), "previous_minutes": _reported_minutes("previous_")})
+    minutes = F.col("minutes")
+    reported = legs.withColumns(
+        {
+            "direct_min": minutes.withField(_LATE, F.lit(0.0)),
+            "inherited_min": _all_late_aircraft(F.when(_inherits(), 0.0).otherwise(minutes[_LATE])),
+        }
     )
-
-    def mix_of(minutes: str) -> dict[str, str]:
-        total = " + ".join(map(minutes.format, CAUSES))
-        return {c: f"nvl(try_divide({minutes.format(c)}, {total}), {int(c not in own_causes)}D)" for c in CAUSES}
-
-    own_mix = mix_of("{}")
-    followers = pooled.selectExpr(
+    followers = legs.where(_inherits()).select(
         *AIRCRAFT_DAY,
         "leg_no",
-        *own_causes,
-        f"struct({listed(f'{share} AS {cause}' for cause, share in mix_of('{}_before').items())}) AS root",
-        f"{_transfer(own_mix['late_aircraft'], {c: own_mix[c] for c in own_causes}, 'late_aircraft', {})} AS transfer",
+        _mix(F.col("previous_minutes")).alias("root"),
+        _stretch(_mix(minutes), _all_late_aircraft(minutes[_LATE])).alias("stretch"),
     )
-    merges = [f"{_merged_transfers()} AS transfer", *(f"sum({cause}) AS {cause}" for cause in own_causes)]
-    amounts = listed(
-        f"'{name}', {cause if cause in own_causes else '0D'}, "
-        f"transfer.{cause}_inherited + transfer.pending_min * root.{cause}"
-        for cause, name in ROOT_CAUSES.items()
+    in_order = F.sort_array(F.collect_list(F.struct("leg_no", "stretch")))["stretch"]
+    no_legs = _stretch(_all_late_aircraft(F.lit(1.0)), _all_late_aircraft(F.lit(0.0)))
+    traced = _merge_chains(followers, {"stretch": F.reduce(in_order, no_legs, _joined)}, legs_per_block).withColumn(
+        "inherited_min", _traced(F.col("stretch.inherited"), F.col("root"))
     )
-    return (
-        _merge_chains(followers, merges, legs_per_block)
-        .selectExpr("flight_date", f"stack({len(ROOT_CAUSES)}, {amounts}) AS (root_cause, direct, inherited)")
-        .groupBy(*exprs("trunc(flight_date, 'month') AS flight_month", "root_cause"))
-        .agg(*exprs("sum(direct) AS direct_min", "sum(inherited) AS inherited_min"))
+    return totals_by(
+        ["flight_month", "root_cause"],
+        _per_root_cause(reported, "direct_min", "inherited_min"),
+        _per_root_cause(traced, "inherited_min"),
     )

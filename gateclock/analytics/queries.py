@@ -6,8 +6,8 @@ Those that store a by-product write under `output_dir`, or under a new folder in
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.analytics import anomalies, congestion, estimates, influence, knock_on, revisions, rotations, sampling
-from gateclock.operators.queries import read_facts, read_flights
-from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES, clean
+from gateclock.operators.inputs import read_facts, read_flights
+from gateclock.operators.staging import DEPARTURE, OUTCOME
 from gateclock.runtime import job_folder
 from gateclock.schemas import RAW_FLIGHTS, Table
 from gateclock.sources.store import Store
@@ -17,23 +17,23 @@ SAMPLE_STRATA = Table("sample_strata")
 SAMPLED_FLIGHTS = Table("sampled_flights")
 
 
-def _slices(spark: SparkSession, data_dir: str) -> int | None:
-    return rotations.slices_needed(clean(read_table(spark, data_dir, RAW_FLIGHTS), ["tail_number"]))
+def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rotations.linked_legs(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
 def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg with its aircraft's previous leg that day, showing how a late arrival carries into a departure."""
-    return rotations.with_inbound_leg(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), _slices(spark, data_dir))
+    return rotations.with_inbound_leg(_legs(spark, data_dir))
 
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight that started a chain of knock-on delays, with the chain's size."""
-    return knock_on.chains(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), _slices(spark, data_dir))
+    return knock_on.chains(_legs(spark, data_dir))
 
 
 def root_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay minutes, with those of late aircraft reassigned to the causes that first delayed the aircraft."""
-    return knock_on.root_causes(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), _slices(spark, data_dir))
+    return knock_on.root_causes(_legs(spark, data_dir))
 
 
 def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +88,7 @@ def sampled_on_time_estimate(
 ) -> DataFrame:
     """Store one in `one_in` of each carrier's flights with their weights, and estimate on-time rates from them."""
     raw = read_table(spark, data_dir, RAW_FLIGHTS)
-    batch = Store(spark, f"{job_folder(spark, output_dir)}/sample").begin()
-    strata = batch.write(SAMPLE_STRATA, sampling.plan_strata(raw, one_in, seed))
-    sample = batch.write(SAMPLED_FLIGHTS, sampling.draw_sample(raw, strata, seed))
-    batch.commit()
+    with Store(spark, f"{job_folder(spark, output_dir)}/sample").begin() as batch:
+        strata = batch.write(SAMPLE_STRATA, sampling.plan_strata(raw, one_in, seed))
+        sample = batch.write(SAMPLED_FLIGHTS, sampling.draw_sample(raw, strata, seed))
     return sampling.on_time_estimate(sample)

@@ -1,30 +1,28 @@
 """How a month's published figures moved as late rows and corrections came in."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gateclock.functions.flights import is_on_time
-from gateclock.functions.sql import exprs, listed
-from gateclock.operators.dedup import keep_first
-from gateclock.operators.facts import ON_TIME_PCT
+from gateclock.functions.periods import flight_month
+from gateclock.operators.dedup import keep_first, window_by
+from gateclock.operators.facts import on_time_pct
 from gateclock.operators.staging import OUTCOME, clean, undiverted, version_order, with_delay_flags
-from gateclock.schemas import IDENTITY
+from gateclock.schemas import IDENTITY, ROUTE
 
 
 def _counted_versions(raw: DataFrame) -> DataFrame:
-    """Every version that was ever the staged one: from its `load_day` until it was `displaced_on`, if ever.
+    """Every version that was ever the staged one: from the day it was `loaded_on` until it was `displaced_on`.
 
     Each day's best version is picked first, so a flight's window holds at most one row per day of loading.
     """
-    versions = clean(undiverted(raw), OUTCOME, also=["date(loaded_at) AS load_day"])
+    versions = clean(undiverted(raw), OUTCOME, also=["loaded_at"]).withColumn("loaded_on", F.to_date("loaded_at"))
     order = version_order(versions)
-    better_versions = (
-        f"PARTITION BY xxhash64({listed(IDENTITY)}), {listed(IDENTITY)} ORDER BY {listed(order)}, load_day"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
+    better_versions = window_by(IDENTITY).orderBy(*order, "loaded_on").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keep_first(versions, [*IDENTITY, "load_day"], order)
-        .selectExpr("*", f"min(load_day) OVER ({better_versions}) AS displaced_on")
-        .where("displaced_on IS NULL OR load_day < displaced_on")
+        keep_first(versions, [*IDENTITY, "loaded_on"], order, cluster_by=ROUTE)
+        .withColumn("displaced_on", F.min("loaded_on").over(better_versions))
+        .where("displaced_on IS NULL OR loaded_on < displaced_on")
     )
 
 
@@ -34,23 +32,17 @@ def figures_by_load_day(raw: DataFrame) -> DataFrame:
     This equals rebuilding the marts as of every day, but takes one pass: a version adds its counts on the day it is
     loaded and takes them back on the day it is displaced.
     """
-    so_far = "OVER (PARTITION BY flight_month ORDER BY changed_on)"
+    sign = F.when(F.col("event") == "loaded_on", 1).otherwise(-1)
+    so_far = Window.partitionBy("flight_month").orderBy("changed_on")
     return (
         with_delay_flags(_counted_versions(raw))
-        .selectExpr("*", "stack(2, load_day, 1L, displaced_on, -1L) AS (changed_on, sign)")
-        .where("changed_on IS NOT NULL")
-        .groupBy(*exprs("trunc(flight_date, 'month') AS flight_month", "changed_on"))
-        .agg(*exprs("sum(sign) AS added_flights", f"sum(if({is_on_time()}, sign, 0)) AS added_on_time"))
+        .unpivot([flight_month(), is_on_time().alias("on_time")], ["loaded_on", "displaced_on"], "event", "changed_on")
+        .where(F.isnotnull("changed_on"))
+        .groupBy("flight_month", "changed_on")
+        .agg(F.sum(sign).alias("added_flights"), F.sum(sign * F.col("on_time").cast("int")).alias("added_on_time"))
         .where("added_flights <> 0 OR added_on_time <> 0")
-        .selectExpr(
-            "*", f"sum(added_flights) {so_far} AS total_flights", f"sum(added_on_time) {so_far} AS on_time_flights"
-        )
-        .selectExpr(
-            "flight_month",
-            "changed_on",
-            "added_flights",
-            "total_flights",
-            f"{ON_TIME_PCT} AS on_time_pct",
-            f"{ON_TIME_PCT} - lag({ON_TIME_PCT}) {so_far} AS revision_points",
-        )
+        .withColumn("total_flights", F.sum("added_flights").over(so_far))
+        .withColumn("on_time_flights", F.sum("added_on_time").over(so_far))
+        .select("flight_month", "changed_on", "added_flights", "total_flights", on_time_pct())
+        .withColumn("revision_points", F.col("on_time_pct") - F.lag("on_time_pct").over(so_far))
     )

@@ -7,84 +7,107 @@ even size along their sort order, linked within each slice, and mended at the cu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs, listed
+from gateclock.functions.text import has_text
+from gateclock.operators.staging import OUTCOME_AND_CAUSES, clean, stage
 from gateclock.runtime import checkpointed
-from gateclock.schemas import IDENTITY
+from gateclock.schemas import CAUSE_COLUMNS, IDENTITY
 
 AIRCRAFT_DAY = ("tail_number", "flight_date")
 LEG_ORDER = ("scheduled_dep_time", "carrier_code", "flight_number", "origin_airport_code", "dest_airport_code")
+# What is known of a leg and, as `previous_<column>`, of the leg before it. Spark drops what a query does not use.
+LEG_COLUMNS = (*LEG_ORDER, "dep_delay_min", "arr_delay_min", *CAUSE_COLUMNS)
 
 # A task with fewer legs than this is quick, however many more it has than the others.
 MIN_CROWDED_LEGS = 100_000
 
 
-def slices_needed(flights: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> int | None:
-    """The number of slices for `link_legs`, or None if a shuffle by aircraft and day spreads the flights evenly.
+def slices_needed(raw: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> int | None:
+    """The number of slices for `link_legs`, or None if a shuffle by aircraft and day spreads the rows evenly.
 
-    Reads only the tail number and the date, and is as well served by rows that are not yet deduplicated.
+    Reads only the tail number and the date, and shuffles one count per task.
     """
-    tasks = int(flights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_task = (
-        flights.where("tail_number <> '' AND flight_date IS NOT NULL")
-        .groupBy(F.expr(f"pmod(hash({listed(AIRCRAFT_DAY)}), {tasks})"))
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fullest, in_all = (
+        clean(raw, ["tail_number"])
+        .where(has_text("tail_number") & F.isnotnull("flight_date"))
+        .groupBy(F.pmod(F.hash(*AIRCRAFT_DAY), tasks))
         .count()
+        .agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count")))
+        .first()
     )
-    is_crowded = per_task.selectExpr(f"max(count) > greatest({min_crowded_legs}, 2 * sum(count) / {tasks})").first()[0]
-    return tasks if is_crowded else None
+    return tasks if fullest > max(min_crowded_legs, 2 * in_all / tasks) else None
 
 
-def _link_within(legs: DataFrame, keys: Sequence[str], handover: str) -> DataFrame:
-    in_order = f"OVER (PARTITION BY {listed(keys)} ORDER BY {listed(LEG_ORDER)})"
-    return legs.selectExpr("*", f"bigint(row_number() {in_order}) AS leg_no", f"lag({handover}) {in_order} AS previous")
+def _link_within(legs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*LEG_ORDER)
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in LEG_COLUMNS}
+    return legs.withColumns({"leg_no": F.row_number().over(in_order).cast("bigint"), **previous})
 
 
-def _link_in_slices(legs: DataFrame, slices: int, handover: str) -> DataFrame:
-    keys = (*AIRCRAFT_DAY, "slice_no")
+def _link_in_slices(legs: DataFrame, slices: int) -> DataFrame:
+    keys = [*AIRCRAFT_DAY, "slice_no"]
     # Range bounds come from a sample. The checkpoint fixes them for both readers below and for any retried task.
     sliced = checkpointed(
-        legs.repartitionByRange(slices, *AIRCRAFT_DAY, *LEG_ORDER).selectExpr("*", "spark_partition_id() AS slice_no")
+        legs.repartitionByRange(slices, *AIRCRAFT_DAY, *LEG_ORDER).withColumn("slice_no", F.spark_partition_id())
     )
-    by_slice = f"OVER (PARTITION BY {listed(AIRCRAFT_DAY)} ORDER BY slice_no)"
+    by_slice = Window.partitionBy(*AIRCRAFT_DAY).orderBy("slice_no")
     cuts = (
         sliced.groupBy(*keys)
-        .agg(*exprs("count(*) AS legs", f"max_by({handover}, struct({listed(LEG_ORDER)})) AS last_leg"))
-        .selectExpr(*keys, f"sum(legs) {by_slice} - legs AS legs_before", f"lag(last_leg) {by_slice} AS leg_before")
+        .agg(F.count("*").alias("legs"), F.max(F.struct(*LEG_COLUMNS)).alias("last_leg"))
+        .select(
+            *keys,
+            (F.sum("legs").over(by_slice) - F.col("legs")).alias("legs_before"),
+            F.lag("last_leg").over(by_slice).alias("leg_before"),
+        )
         .where("legs_before > 0")
     )
+    opens_slice = F.col("leg_no") == 1
+    mended = {
+        f"previous_{name}": F.when(opens_slice, F.col("leg_before")[name]).otherwise(F.col(f"previous_{name}"))
+        for name in LEG_COLUMNS
+    }
     # Only a slice's first aircraft day can continue an earlier slice, so there are fewer cuts than slices.
     return (
-        _link_within(sliced, keys, handover)
-        .join(F.broadcast(cuts), list(keys), "left")
-        .selectExpr(*legs.columns, "leg_no + nvl(legs_before, 0) AS leg_no", "nvl(previous, leg_before) AS previous")
+        _link_within(sliced, keys)
+        .join(F.broadcast(cuts), keys, "left")
+        .withColumns({"leg_no": F.col("leg_no") + F.zeroifnull("legs_before"), **mended})
+        .drop("slice_no", "legs_before", "leg_before")
     )
 
 
-def link_legs(flights: DataFrame, own: Sequence[str], handed_on: Sequence[str], slices: int | None = None) -> DataFrame:
-    """One row per leg with its identity, aircraft, `leg_no`, `own` columns, and those `handed_on` by the `previous`.
+def link_legs(flights: DataFrame, slices: int | None) -> DataFrame:
+    """One row per leg with its `leg_no`, its own columns and those of the previous leg.
 
     Legs are the uncancelled flights with a tail number and a whole identity. A leg `is_connected` if it leaves from
     where the previous one landed.
     """
-    identified = " AND ".join(f"{column} IS NOT NULL" for column in IDENTITY)
-    legs = flights.where(f"NOT is_cancelled AND tail_number <> '' AND {identified}")
-    legs = legs.selectExpr(*dict.fromkeys((*IDENTITY, "tail_number", *own, *handed_on)))
-    handover = f"struct({listed(dict.fromkeys(('dest_airport_code', *handed_on)))})"
-    linked = _link_within(legs, AIRCRAFT_DAY, handover) if slices is None else _link_in_slices(legs, slices, handover)
-    return linked.selectExpr("*", "previous.dest_airport_code <=> origin_airport_code AS is_connected")
-
-
-def with_inbound_leg(flights: DataFrame, slices: int | None = None) -> DataFrame:
-    """Every leg with its own delays and, if it is connected, where its aircraft came from and how late."""
-    own = ("dep_delay_min", "late_aircraft_delay_min")
-    return link_legs(flights, own, ["origin_airport_code", "arr_delay_min"], slices).selectExpr(
+    legs = (
+        flights.where(~F.col("is_cancelled") & has_text("tail_number"))
+        .dropna(subset=IDENTITY)
+        .select(*AIRCRAFT_DAY, *LEG_COLUMNS)
+    )
+    linked = _link_within(legs, AIRCRAFT_DAY) if slices is None else _link_in_slices(legs, slices)
+    return linked.withColumn("is_connected", F.equal_null("previous_dest_airport_code", "origin_airport_code"))
+
+
+def linked_legs(raw: DataFrame) -> DataFrame:
+    """Stage the raw rows and link their legs, in slices only if some aircraft day is crowded."""
+    return link_legs(stage(raw, OUTCOME_AND_CAUSES), slices_needed(raw))
+
+
+def with_inbound_leg(legs: DataFrame) -> DataFrame:
+    """Every linked leg with its own delays and, if it is connected, where its aircraft came from and how late."""
+    connected = F.col("is_connected")
+    return legs.select(
         *IDENTITY,
         "tail_number",
         "leg_no",
         "is_connected",
-        "if(is_connected, previous.origin_airport_code, NULL) AS inbound_origin",
-        "if(is_connected, previous.arr_delay_min, NULL) AS inbound_arr_delay_min",
-        *own,
+        F.when(connected, F.col("previous_origin_airport_code")).alias("inbound_origin"),
+        F.when(connected, F.col("previous_arr_delay_min")).alias("inbound_arr_delay_min"),
+        "dep_delay_min",
+        "late_aircraft_delay_min",
     )

@@ -5,12 +5,11 @@ tickets would put all its flights in one task. Tickets are instead grouped into
 lot show which lots win whole, and only one lot per carrier needs to be cut.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.flights import is_on_time
 from gateclock.functions.numbers import percent
-from gateclock.functions.sql import exprs, listed
 from gateclock.operators.staging import clean, stage, survivors, undiverted, with_delay_flags
 from gateclock.schemas import IDENTITY
 
@@ -18,31 +17,24 @@ LOT_BITS = 16
 
 
 def _with_tickets(flights: DataFrame, seed: int) -> DataFrame:
-    ticket = f"xxhash64({seed}L, {listed(IDENTITY)})"
-    return flights.selectExpr("*", f"{ticket} AS ticket", f"shiftright({ticket}, {64 - LOT_BITS}) AS lot")
+    ticket = F.xxhash64(F.lit(seed).cast("bigint"), *IDENTITY)
+    return flights.withColumn("ticket", ticket).withColumn("lot", F.shiftright("ticket", 64 - LOT_BITS))
 
 
 def plan_strata(raw: DataFrame, one_in: int, seed: int) -> DataFrame:
     """One row per carrier: its flights, its sample size, the `last_lot` drawn from and the `places` left for it."""
-    carrier = "PARTITION BY carrier_code"
+    carrier = Window.partitionBy("carrier_code")
     return (
         _with_tickets(stage(raw, details=()), seed)
         .groupBy("carrier_code", "lot")
-        .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER ({carrier} ORDER BY lot) - count AS in_lower_lots",
-            f"sum(count) OVER ({carrier}) AS total_flights",
-        )
-        .selectExpr("*", f"(total_flights + {one_in - 1}) DIV {one_in} AS sample_size")
-        .where("in_lower_lots < sample_size AND sample_size <= in_lower_lots + count")
-        .selectExpr(
-            "carrier_code AS stratum",
-            "total_flights",
-            "sample_size",
-            "lot AS last_lot",
-            "sample_size - in_lower_lots AS places",
-        )
+        .agg(F.count("*").alias("in_lot"))
+        .withColumn("in_lower_lots", F.sum("in_lot").over(carrier.orderBy("lot")) - F.col("in_lot"))
+        .withColumn("total_flights", F.sum("in_lot").over(carrier))
+        .withColumn("sample_size", F.ceil(F.col("total_flights") / one_in))
+        .withColumn("places", F.col("sample_size") - F.col("in_lower_lots"))
+        .where("places BETWEEN 1 AND in_lot")
+        .select("carrier_code", "total_flights", "sample_size", "lot", "places")
+        .withColumnsRenamed({"carrier_code": "stratum", "lot": "last_lot"})
     )
 
 
@@ -52,12 +44,13 @@ def draw_sample(raw: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
     All versions of a flight hold the same ticket, so the losing lots are dropped before the deduplicating shuffle.
     """
     versions = _with_tickets(clean(undiverted(raw)), seed)
-    in_winning_lots = versions.join(strata, F.expr("carrier_code <=> stratum AND lot <= last_lot"))
-    place = f"row_number() OVER (PARTITION BY carrier_code, lot ORDER BY ticket, {listed(IDENTITY)})"
+    in_winning_lots = versions.join(strata, F.equal_null("carrier_code", "stratum")).where("lot <= last_lot")
+    by_ticket = Window.partitionBy("carrier_code", "lot").orderBy("ticket", *IDENTITY)
     return (
         with_delay_flags(survivors(in_winning_lots))
-        .selectExpr("*", f"{place} AS place", "total_flights / sample_size AS weight")
+        .withColumn("place", F.row_number().over(by_ticket))
         .where("lot < last_lot OR place <= places")
+        .withColumn("weight", F.col("total_flights") / F.col("sample_size"))
         .drop("ticket", "lot", "stratum", "sample_size", "last_lot", "places", "place")
     )
 
@@ -65,7 +58,6 @@ def draw_sample(raw: DataFrame, strata: DataFrame, seed: int) -> DataFrame:
 def on_time_estimate(sample: DataFrame) -> DataFrame:
     """Each carrier's on-time rate as the sample shows it."""
     return sample.groupBy("carrier_code", "total_flights").agg(
-        *exprs(
-            "count(*) AS sampled_flights", f"{percent(f'count_if({is_on_time()})', 'count(*)')} AS on_time_pct_estimate"
-        )
+        F.count("*").alias("sampled_flights"),
+        percent(F.count_if(is_on_time()), F.count("*")).alias("on_time_pct_estimate"),
     )

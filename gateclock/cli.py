@@ -5,24 +5,25 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gateclock.catalog import named_queries
 from gateclock.functions.periods import Period, choose_period
 from gateclock.operators.staging import stage
 from gateclock.plans import building, loading, monthly, reporting
+from gateclock.plans.views import register_views
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality import gates
 from gateclock.quality.checks import label_tests
 from gateclock.runtime import build_session
 from gateclock.sources import downloads, folders
+from gateclock.sources.archives import ARCHIVES
 from gateclock.sources.deliveries import MIN_DATA_LINES
 from gateclock.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
-_QUERY_PACKAGES = ("operators", "plans", "sources", "quality", "reports", "analytics", "models", "streaming")
 _BUILD_MODES = {
     "full": building.build_marts,
     "incremental": building.refresh_marts,
@@ -30,17 +31,6 @@ _BUILD_MODES = {
 }
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The entry points of all `queries` modules by name, without their helpers for reading."""
-    modules = (import_module(f"gateclock.{package}.queries") for package in _QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith(("_", "read_"))
-    }
-
-
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.base)
 
@@ -73,7 +63,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every archive that is not loaded yet. Safe to stop and start again."""
     warehouse, archives = _warehouse(spark, args), folders.read_archive_folder(spark, args.folder)
     loading.load_history(warehouse, archives, args.steps, args.stop_after, args.min_lines)
-    warehouse.file_audit().where("source = 'archive'").groupBy("status").count().show()
+    warehouse.file_audit(ARCHIVES).groupBy("status").count().show()
 
 
 def _extracts(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -101,12 +91,12 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the data tests on the staged flights and the published marts."""
     warehouse = _warehouse(spark, args)
-    flights, marts = stage(warehouse.raw_flights()), building.published_marts(warehouse)
-    findings = building.check_marts(flights, marts)
+    raw, marts = warehouse.raw_flights(), building.published_marts(warehouse)
+    findings = building.check_marts(raw, marts)
     findings.show(truncate=False)
     gates.require_tests_passed(findings)
     if args.labels:
-        gates.require_accepted_values(label_tests(flights, marts.airport))
+        gates.require_accepted_values(label_tests(stage(raw), marts.airport))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,13 +104,25 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     reporting.refresh_reports(_warehouse(spark, args)).show(truncate=False)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one query over a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data_dir)
+def _show_or_save(result: DataFrame, args: argparse.Namespace) -> None:
     if args.save:
-        result.write.parquet(args.save)
+        result.write.format(args.format).option("header", True).save(args.save)
     else:
-        result.show(truncate=40)
+        result.show(args.rows, truncate=40)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over views of the warehouse's raw, staged and enriched flights, marts and audits."""
+    register_views(_warehouse(spark, args))
+    _show_or_save(spark.sql(args.statement), args)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one query over a folder of input tables."""
+    query = named_queries()[args.name]
+    stores_tables = "output_dir" in inspect.signature(query).parameters
+    options = {"output_dir": args.output_dir} if stores_tables else {}
+    _show_or_save(query(spark, args.data_dir, **options), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,6 +135,10 @@ def _parser() -> argparse.ArgumentParser:
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument("folder", help="folder of files whose names end in _YEAR_MONTH and the extension")
     files.add_argument("--min-lines", type=int, default=MIN_DATA_LINES, help="fewest data lines of a valid file")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--rows", type=int, default=20, help="number of rows to show")
+    result.add_argument("--save", help="write the result to this new folder instead of showing it")
+    result.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="format to save in")
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
@@ -161,10 +167,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_build, warehouse).add_argument("--mode", choices=_BUILD_MODES, default="full")
     add(_test, warehouse).add_argument("--labels", action="store_true", help="also check the values of label columns")
     add(_reports, warehouse)
-    options = add(_query)
+    add(_sql, warehouse, result).add_argument("statement")
+    options = add(_query, result)
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     options.add_argument("data_dir", help="folder of input tables")
-    options.add_argument("--save", help="write the result as Parquet to this new folder instead of showing it")
+    options.add_argument("--output-dir", help="where a query that stores tables keeps them and its progress")
     return parser
 
 

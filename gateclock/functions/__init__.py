@@ -1,5 +1 @@
-"""Scalar rules, written as functions from SQL text to SQL text.
-
-The fragments fit `selectExpr`, `where`, `F.expr` and `spark.sql` alike, and run as built-in expressions in the JVM.
-Unlike a chain of `Column` calls, a fragment reaches the JVM in one call, which keeps wide projections quick to plan.
-"""
+"""Scalar rules as column expressions. All of them are made of built-in functions, and so run inside the JVM."""

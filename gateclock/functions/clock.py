@@ -1,13 +1,27 @@
-"""Local clock times, which are reported as the number hhmm."""
+"""Local clock times, which are reported as the number hhmm, and timestamps."""
+
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gateclock.functions.columns import ColumnOrName, as_column
 
 MINUTES_PER_DAY = 1440
 
 
-def minute_of_day(hhmm: str) -> str:
+def minute_of_day(hhmm: ColumnOrName) -> Column:
     """Minutes since the start of the day, with 2400 as 1440; null for impossible times such as 975."""
-    return f"if({hhmm} >= 0 AND {hhmm} <= 2400 AND {hhmm} % 100 < 60, {hhmm} DIV 100 * 60 + {hhmm} % 100, NULL)"
+    hhmm = as_column(hhmm)
+    hours, minutes = F.floor(hhmm / 100), hhmm % 100
+    return F.when(hhmm.between(0, 2400) & (minutes < 60), hours * 60 + minutes)
 
 
-def hour_of_day(hhmm: str) -> str:
+def hour_of_day(hhmm: ColumnOrName) -> Column:
     """The hour from 0 to 23, with 2400 as 0; null for impossible times."""
-    return f"int({minute_of_day(hhmm)} DIV 60 % 24)"
+    return (minute_of_day(hhmm) / 60).cast("int") % 24
+
+
+def timestamp(moment: date) -> Column:
+    """A date or a naive datetime as a constant `timestamp_ntz`. `F.lit` would shift it by the local time zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")

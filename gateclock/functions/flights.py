@@ -2,7 +2,10 @@
 
 from collections.abc import Mapping
 
-from gateclock.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gateclock.functions.columns import ColumnOrName, all_of, as_column, first_match
 from gateclock.functions.text import trimmed
 
 # A flight is delayed when it leaves more than this many minutes late.
@@ -16,61 +19,60 @@ DELAY_CATEGORIES = (*CATEGORY_BOUNDS, OPEN_CATEGORY)
 # What the reported cancellation codes stand for.
 CANCELLATION_REASONS = {"A": "Carrier", "B": "Weather", "C": "National Air System", "D": "Security"}
 
-# Labels of the causes that can dominate an airport, in the order in which they win ties.
-DOMINANT_CAUSE_LABELS = {
-    "late_aircraft": "Late aircraft",
-    "carrier": "Carrier",
-    "weather": "Weather",
-    "nas": "NAS / ATC",
+# Labels of the causes that can dominate an airport, in the order in which they win ties, and their minutes.
+DOMINANT_CAUSES = {
+    "Late aircraft": "late_aircraft_delay_min",
+    "Carrier": "carrier_delay_min",
+    "Weather": "weather_delay_min",
+    "NAS / ATC": "nas_delay_min",
 }
 
 
-def is_undiverted(flag: str) -> str:
-    """True if the diversion flag is 0 or missing, in a form that Parquet can filter by."""
-    return f"({flag} IS NULL OR {flag} = 0)"
+def is_undiverted(flag: ColumnOrName) -> Column:
+    """True if the diversion flag is 0 or missing, in a form that Parquet can filter by; never null."""
+    return F.isnull(flag) | (as_column(flag) == 0)
 
 
-def is_cancelled(flag: str) -> str:
+def is_cancelled(flag: ColumnOrName) -> Column:
     """True only for a cancellation flag of 1; never null."""
-    return f"({flag} <=> 1)"
+    return as_column(flag).eqNullSafe(1)
 
 
-def is_delayed(dep_delay: str, after_min: float = DELAYED_AFTER_MIN) -> str:
+def is_delayed(dep_delay: ColumnOrName, after_min: float = DELAYED_AFTER_MIN) -> Column:
     """True if the departure delay is above `after_min`; never null."""
-    return f"coalesce({dep_delay} > {after_min}, false)"
+    return F.coalesce(as_column(dep_delay) > after_min, F.lit(False))
 
 
-def is_on_time(delayed: str = "is_delayed", cancelled: str = "is_cancelled") -> str:
+def is_on_time(delayed: ColumnOrName = "is_delayed", cancelled: ColumnOrName = "is_cancelled") -> Column:
     """True for a flight that is neither delayed nor cancelled, whatever its delay category."""
-    return f"(NOT ({delayed} OR {cancelled}))"
+    return ~(as_column(delayed) | as_column(cancelled))
 
 
-def delay_category(dep_delay: str, bounds: Mapping[str, float] = CATEGORY_BOUNDS) -> str:
+def delay_category(dep_delay: ColumnOrName, bounds: Mapping[str, float] = CATEGORY_BOUNDS) -> Column:
     """The first category whose bound holds the departure delay. An unknown delay counts as none."""
-    branches = " ".join(f"WHEN nvl({dep_delay}, 0) <= {bound} THEN {literal(name)}" for name, bound in bounds.items())
-    return f"CASE {branches} ELSE {literal(OPEN_CATEGORY)} END"
+    minutes = F.zeroifnull(dep_delay)
+    return first_match({category: minutes <= bound for category, bound in bounds.items()}, OPEN_CATEGORY)
 
 
-def cancellation_code(code: str) -> str:
+def cancellation_code(code: ColumnOrName) -> Column:
     """The trimmed code, null if blank."""
-    return f"nullif({trimmed(code)}, '')"
+    return F.nullif(trimmed(code), F.lit(""))
 
 
-def cancellation_reason(code: str) -> str:
+def cancellation_reason(code: ColumnOrName) -> Column:
     """The reason that a cancellation code stands for, null for any other code."""
-    branches = " ".join(f"WHEN {literal(key)} THEN {literal(name)}" for key, name in CANCELLATION_REASONS.items())
-    return f"CASE {code} {branches} END"
+    code = as_column(code)
+    return first_match({reason: code == letter for letter, reason in CANCELLATION_REASONS.items()})
 
 
-def dominant_cause(minutes: str = "{}_delay_min") -> str:
-    """The label of the first cause with at least as many minutes as every cause after it.
+def dominant_cause() -> Column:
+    """For rows of summed cause minutes, the label of the first cause that no later cause exceeds.
 
-    `minutes` is the pattern of the columns that hold each cause's sum. The comparisons are pairwise because an
-    unknown sum must fail them, whereas `greatest` would skip it.
+    The comparisons are pairwise because an unknown sum must fail them, whereas `greatest` would skip it.
     """
-    causes = list(DOMINANT_CAUSE_LABELS)
-    branches = []
-    for place, cause in enumerate(causes[:-1]):
-        leads = " AND ".join(f"{minutes.format(cause)} >= {minutes.format(rival)}" for rival in causes[place + 1 :])
-        branches.append(f"WHEN {leads} THEN {literal(DOMINANT_CAUSE_LABELS[cause])}")
-    return f"CASE {' '.join(branches)} ELSE {literal(DOMINANT_CAUSE_LABELS[causes[-1]])} END"
+    *labels, last_label = DOMINANT_CAUSES
+    minutes = [F.col(name) for name in DOMINANT_CAUSES.values()]
+    leads = {
+        label: all_of(minutes[place] >= rival for rival in minutes[place + 1 :]) for place, label in enumerate(labels)
+    }
+    return first_match(leads, last_label)

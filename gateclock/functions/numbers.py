@@ -1,22 +1,37 @@
-"""Rounding and ratios."""
+"""Rounding, percentages and weighted means."""
 
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
-def rounded(value: str, decimals: int = 0) -> str:
+from gateclock.functions.columns import ColumnOrName, as_column
+
+
+def rounded(value: Column, decimals: int) -> Column:
     """`value` scaled by a power of ten, with halves taken away from zero, and scaled back.
 
     Spark's `round(x, n)` works on the double's shortest decimal form and so takes 1.005 up although the double lies
     below the half. Scaling first gives the answer of engines that work on the binary value.
     """
-    if decimals == 0:
-        return f"round({value})"
-    return f"(round(({value}) * {10**decimals}) / {10**decimals})"
+    scale = 10**decimals
+    return F.round(value * scale) / scale
+
+
+def clamped(value: Column, least: float, greatest: float) -> Column:
+    """`value`, which must not be null, or the nearer bound if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+
+
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """`part` as a percentage of `whole`, null where that is 0. Dividing first decides the last digit of some ties."""
+    return F.try_divide(part, whole) * 100
 
 
-def ratio(part: str, whole: str) -> str:
-    """`part / whole` as a double, null where `whole` is 0."""
-    return f"try_divide({part}, {whole})"
+def share_of_group(count: str, *keys: str) -> Column:
+    """A row's `count` as a percentage of all rows with the same `keys`. Meant for rows that are already aggregated."""
+    return percent(count, F.sum(count).over(Window.partitionBy(*keys)))
 
 
-def percent(part: str, whole: str) -> str:
-    """`part` as a percentage of `whole`. Dividing before multiplying decides the last digit of some ties."""
-    return f"({ratio(part, whole)} * 100)"
+def weighted_mean(value: ColumnOrName, weight: ColumnOrName, over: WindowSpec | None = None) -> Column:
+    """The weighted mean of `value`, as an aggregate or `over` a window; null if the weights add up to 0."""
+    weighted, weights = F.sum(as_column(value) * as_column(weight)), F.sum(weight)
+    return F.try_divide(weighted, weights) if over is None else F.try_divide(weighted.over(over), weights.over(over))

@@ -1,14 +1,14 @@
 """Calendar months: choosing the month of a run, and predicates that let scans skip the other months."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# True for a raw row whose flight is dated before the period under which it was loaded.
-REPORTED_LATE = "year(flightdate) * 12 + month(flightdate) < period_year * 12L + period_month"
+from gateclock.functions.columns import ColumnOrName, any_of, as_column
 
 
 @dataclass(frozen=True, order=True)
@@ -36,20 +36,26 @@ class Period:
         """The number of months since January of year 0."""
         return self.year * 12 + self.month - 1
 
-    @property
-    def first_day(self) -> str:
-        """The first day of the month, as a constant SQL expression."""
-        return f"make_date({self.year}, {self.month}, 1)"
-
     def plus(self, months: int) -> "Period":
+        """The month that lies so many months later, or earlier."""
         year, month = divmod(self.index + months, 12)
         return Period(year, month + 1)
 
+    def first_day(self) -> Column:
+        """The first day of the month, as a constant column."""
+        return F.make_date(F.lit(self.year), F.lit(self.month), F.lit(1))
+
+
+# Some months, among which None stands for the rows without a date.
+Months = Collection[Period | None]
 
 # The history that the reports cover unless they are given another range.
 FIRST_PERIOD = Period(2019, 1)
 LAST_PERIOD = Period(2025, 12)
 
+# With more separate date ranges than this, a scan gains less from them than testing each row against them costs.
+MAX_PUSHED_RANGES = 50
+
 
 def choose_period(year: int | str | None = None, month: int | str | None = None, anchor: date | None = None) -> Period:
     """The month given by both `year` and `month`, or else the month before `anchor`, which defaults to today."""
@@ -59,45 +65,66 @@ def choose_period(year: int | str | None = None, month: int | str | None = None,
     return Period(anchor.year, anchor.month).plus(-1)
 
 
+def flight_month(day: ColumnOrName = "flight_date") -> Column:
+    """The first day of the date's month, named `flight_month`."""
+    return F.trunc(day, "month").alias("flight_month")
+
+
+def _month_index(day: ColumnOrName) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def is_reported_late() -> Column:
+    """True for a raw row whose flight is dated before the period under which it was loaded."""
+    return _month_index("flightdate") < F.col("period_year").cast("bigint") * 12 + F.col("period_month") - 1
+
+
+def period_from_name(file_name: ColumnOrName, extension: str) -> dict[str, Column]:
+    """The two period columns, from a name that ends in `_YEAR_MONTH.<extension>`; null for any other name."""
+    ending = rf"_([0-9]{{4}})_([0-9]{{1,2}})\.{extension}\z"
+    return {
+        "period_year": F.regexp_extract(file_name, ending, 1).try_cast("int"),
+        "period_month": F.regexp_extract(file_name, ending, 2).try_cast("int"),
+    }
+
+
 def period_range(spark: SparkSession, first: Period, last: Period) -> DataFrame:
     """One row of `period_year` and `period_month` for each month from `first` to `last`."""
     months = spark.range(first.index, last.index + 1, numPartitions=1)
     return months.selectExpr("int(id DIV 12) AS period_year", "int(id % 12 + 1) AS period_month")
 
 
-def period_between(first: Period, last: Period) -> str:
+def period_between(first: Period, last: Period) -> Column:
     """True where the period columns name a real month from `first` to `last`. Prunes folders and row groups."""
-    return (
-        "period_month >= 1 AND period_month <= 12"
-        f" AND (period_year > {first.year} OR period_year = {first.year} AND period_month >= {first.month})"
-        f" AND (period_year < {last.year} OR period_year = {last.year} AND period_month <= {last.month})"
-    )
+    year, month = F.col("period_year"), F.col("period_month")
+    from_first = (year > first.year) | ((year == first.year) & (month >= first.month))
+    through_last = (year < last.year) | ((year == last.year) & (month <= last.month))
+    return month.between(1, 12) & from_first & through_last
+
+
+def _unbroken_ranges(months: list[Period]) -> Iterator[tuple[Period, Period]]:
+    """The first and last month of each run of neighbours among sorted months."""
+    for _, members in groupby(enumerate(months), key=lambda member: member[1].index - member[0]):
+        run = [month for _, month in members]
+        yield run[0], run[-1]
 
 
-def in_months(day: str, months: Collection[Period | None]) -> str:
-    """True where `day` lies in one of `months`, among which None stands for undated rows; never null.
+def in_months(day: ColumnOrName, months: Months) -> Column:
+    """True where `day` lies in one of `months`; never null.
 
     Neighbouring months merge into date ranges, which Parquet can test against its row group statistics.
     """
+    day = as_column(day)
     dated = sorted(set(months) - {None})
-    ranges = []
-    for _, members in groupby(enumerate(dated), key=lambda member: member[1].index - member[0]):
-        run = [month for _, month in members]
-        ranges.append(f"{day} >= {run[0].first_day} AND {day} < {run[-1].plus(1).first_day}")
-    in_ranges = " OR ".join(ranges) or "false"
-    return f"({day} IS NULL OR {in_ranges})" if None in months else f"({day} IS NOT NULL AND ({in_ranges}))"
+    ranges = list(_unbroken_ranges(dated))
+    if 0 < len(ranges) <= MAX_PUSHED_RANGES:
+        is_among = any_of((day >= first.first_day()) & (day < last.plus(1).first_day()) for first, last in ranges)
+    else:
+        is_among = _month_index(day).isin([month.index for month in dated])
+    return day.isNull() | is_among if None in months else day.isNotNull() & is_among
 
 
-def months_of(rows: DataFrame, day: str) -> set[Period | None]:
+def months_of(rows: DataFrame, day: ColumnOrName) -> set[Period | None]:
     """The months in which `day` falls, with None for undated rows. The calendar bounds the size of the answer."""
-    months = rows.selectExpr(f"year({day})", f"month({day})").distinct().collect()
+    months = rows.select(F.year(day), F.month(day)).distinct().collect()
     return {None if year is None else Period(year, month) for year, month in months}
-
-
-def period_from_name(file_name: str, extension: str) -> list[str]:
-    """The two period columns, from a name that ends in `_YEAR_MONTH.<extension>`; null for any other name."""
-    ending = rf"r'_([0-9]{{4}})_([0-9]{{1,2}})\.{extension}\z'"
-    return [
-        f"try_cast(regexp_extract({file_name}, {ending}, 1) AS int) AS period_year",
-        f"try_cast(regexp_extract({file_name}, {ending}, 2) AS int) AS period_month",
-    ]

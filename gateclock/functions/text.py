@@ -1,14 +1,27 @@
 """Text cleaning."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from gateclock.functions.columns import ColumnOrName, as_column
+
 # The code points that have the Unicode property White_Space.
 _CODE_POINTS = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _CODE_POINTS))
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """`text` without white space at either end; the built-in `trim` leaves tabs and no-break spaces.
 
-    Nearly all values begin and end with a visible ASCII character, and skip the slower search of the set.
+    Trimming by a set of characters costs several times as much as reading the column. Nearly all values begin and end
+    with a visible ASCII character, and these skip it.
     """
-    unpadded = f"{text} >= '!' AND {text} <= '~' AND substr(binary({text}), -1) BETWEEN X'21' AND X'7E'"
-    return f"if({unpadded}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+    text = as_column(text)
+    last_byte = F.substr(text.cast("binary"), F.lit(-1))
+    is_unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def has_text(text: ColumnOrName) -> Column:
+    """A filter that keeps the values which are neither null nor empty."""
+    return as_column(text) != ""

@@ -2,46 +2,62 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs
-from gateclock.models.training import SCHEDULE_FEATURES, fit_and_save, with_features
+from gateclock.functions.numbers import clamped
+from gateclock.models.training import fit_and_save, with_categories
 from gateclock.schemas import IDENTITY
 
-FEATURES = SCHEDULE_FEATURES | {
-    "dest": "dest_airport_code",
-    "distance_band": "floor(log2(distance_miles))",
-    "departure_band": "delay_category",
-}
 RIDGE = 5000.0
 
-# The flights whose departure and arrival are known.
-HAS_LABEL = "NOT is_cancelled AND flight_date IS NOT NULL AND dep_delay_min IS NOT NULL AND arr_delay_min IS NOT NULL"
-
 # Rare long holds would pull a least-squares fit away from the typical flight, so they count as this many minutes.
 MAX_LEARNT_CHANGE_MIN = 20
 
 
+def _features() -> dict[str, Column]:
+    """What sets a flight's schedule padding, its taxi times and its reason to hurry."""
+    return {
+        "carrier": F.col("carrier_code"),
+        "origin": F.col("origin_airport_code"),
+        "dest": F.col("dest_airport_code"),
+        "distance_band": F.floor(F.log2("distance_miles")),
+        "departure_band": F.col("delay_category"),
+    }
+
+
+def labelled(flights: DataFrame) -> DataFrame:
+    """The flights that left and whose departure and arrival delays are known."""
+    return flights.where("NOT is_cancelled AND dep_delay_min IS NOT NULL AND arr_delay_min IS NOT NULL")
+
+
 def train(flights: DataFrame, path: str) -> PipelineModel:
     """Learn from labelled flights, save the model at `path`, and return the saved copy."""
-    change = f"least(greatest(arr_delay_min - dep_delay_min, -{MAX_LEARNT_CHANGE_MIN}), {MAX_LEARNT_CHANGE_MIN})"
-    cells = with_features(flights, FEATURES).groupBy(*FEATURES)
-    return fit_and_save(
-        cells.agg(*exprs(f"avg({change}) AS label", "count(*) AS weight")), FEATURES, LinearRegression(), [0], RIDGE, path
+    features = _features()
+    change = clamped(F.col("arr_delay_min") - F.col("dep_delay_min"), -MAX_LEARNT_CHANGE_MIN, MAX_LEARNT_CHANGE_MIN)
+    cells = (
+        with_categories(flights, features)
+        .groupBy(*features)
+        .agg(F.avg(change).alias("label"), F.count("*").alias("weight"))
     )
+    return fit_and_save(cells, features, LinearRegression(), path, prior_labels=[0.0], ridge=RIDGE)
 
 
 def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
     """Each flight's identity and actual delays with its `predicted_arr_delay_min`."""
-    return model.transform(with_features(flights, FEATURES)).selectExpr(
-        *IDENTITY, "dep_delay_min", "arr_delay_min", "dep_delay_min + prediction AS predicted_arr_delay_min"
-    )
+    predicted = (F.col("dep_delay_min") + F.col("prediction")).alias("predicted_arr_delay_min")
+    scored = model.transform(with_categories(flights, _features()))
+    return scored.select(*IDENTITY, "dep_delay_min", "arr_delay_min", predicted)
 
 
 def quality(scores: DataFrame) -> DataFrame:
     """One row: the model's mean absolute error beside that of taking the departure delay unchanged."""
-    return scores.selectExpr(
-        "count(*) AS scored_flights",
-        "avg(abs(predicted_arr_delay_min - arr_delay_min)) AS model_error_min",
-        "avg(abs(dep_delay_min - arr_delay_min)) AS baseline_error_min",
+
+    def error(guess: str) -> Column:
+        return F.avg(F.abs(F.col(guess) - F.col("arr_delay_min")))
+
+    return scores.agg(
+        F.count("*").alias("scored_flights"),
+        error("predicted_arr_delay_min").alias("model_error_min"),
+        error("dep_delay_min").alias("baseline_error_min"),
     )

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs
+from gateclock.functions.columns import added
 from gateclock.runtime import checkpointed, concurrently
 from gateclock.schemas import CAUSES
 
@@ -16,12 +17,12 @@ SHARES = tuple(f"{cause}_share" for cause in CAUSES)
 def cause_mixes(flights: DataFrame) -> DataFrame:
     """Each origin's delay minutes as shares of the five causes. Origins without any minutes have no mix."""
     return (
-        flights.where("origin_airport_code IS NOT NULL")
+        flights.where(F.isnotnull("origin_airport_code"))
         .groupBy("origin_airport_code")
-        .agg(*exprs(*(f"sum(greatest({cause}_delay_min, 0)) AS {cause}" for cause in CAUSES)))
-        .selectExpr("*", f"{' + '.join(CAUSES)} AS total")
+        .agg(*(F.sum(F.greatest(f"{cause}_delay_min", F.lit(0))).alias(cause) for cause in CAUSES))
+        .withColumn("total", added(CAUSES))
         .where("total > 0")
-        .selectExpr("origin_airport_code", *(f"{cause} / total AS {cause}_share" for cause in CAUSES))
+        .select("origin_airport_code", *(F.try_divide(cause, "total").alias(f"{cause}_share") for cause in CAUSES))
     )
 
 
@@ -29,7 +30,7 @@ def cluster_mixes(mixes: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Append `cluster_id`. Of several seeded starts, the fit that uses the most clusters and is tightest wins."""
     mixes = checkpointed(mixes)
     if mixes.isEmpty():
-        return mixes.selectExpr("*", "0 AS cluster_id")
+        return mixes.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mixes)
 
     def fit(seed: int) -> tuple[tuple[int, float], KMeansModel]:
@@ -44,5 +45,5 @@ def cluster_mixes(mixes: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of airports and mean shares."""
-    means = (f"avg({share}) AS {share}" for share in SHARES)
-    return clustered.groupBy("cluster_id").agg(*exprs("count(*) AS airports", *means))
+    means = (F.avg(share).alias(share) for share in SHARES)
+    return clustered.groupBy("cluster_id").agg(F.count("*").alias("airports"), *means)

@@ -3,31 +3,48 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gateclock.functions.numbers import ratio
-from gateclock.functions.sql import exprs
-from gateclock.models.training import SCHEDULE_FEATURES, fit_and_save, with_features
+from gateclock.functions.clock import hour_of_day
+from gateclock.functions.numbers import weighted_mean
+from gateclock.models.training import fit_and_save, with_categories
 from gateclock.schemas import IDENTITY
 
-FEATURES = SCHEDULE_FEATURES | {"weekday": "weekday(flight_date)"}
 RIDGE = 10.0
+PROBABILITY_BINS = 10_000
 
-# The flights whose departure is known.
-HAS_LABEL = "NOT is_cancelled AND flight_date IS NOT NULL AND dep_delay_min IS NOT NULL"
 
-PROBABILITY_BINS = 10_000
+def _features() -> dict[str, Column]:
+    """What is known as soon as a flight is scheduled."""
+    return {
+        "carrier": F.col("carrier_code"),
+        "origin": F.col("origin_airport_code"),
+        "month": F.month("flight_date"),
+        "weekday": F.weekday("flight_date"),
+        "hour": hour_of_day("scheduled_dep_time"),
+    }
+
+
+def labelled(flights: DataFrame) -> DataFrame:
+    """The flights that left and whose departure delay is known."""
+    return flights.where("NOT is_cancelled AND dep_delay_min IS NOT NULL")
 
 
 def train(flights: DataFrame, path: str) -> PipelineModel:
     """Learn from labelled flights, save the model at `path`, and return the saved copy."""
-    cells = with_features(flights, FEATURES).groupBy(*exprs(*FEATURES, "double(is_delayed) AS label"))
-    return fit_and_save(cells.agg(*exprs("count(*) AS weight")), FEATURES, LogisticRegression(), [0, 1], RIDGE, path)
+    features = _features()
+    cells = (
+        with_categories(flights, features)
+        .groupBy(*features, F.col("is_delayed").cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
+    )
+    return fit_and_save(cells, features, LogisticRegression(), path, prior_labels=[0.0, 1.0], ridge=RIDGE)
 
 
 def score(model: PipelineModel, flights: DataFrame) -> DataFrame:
     """Each flight's identity and label with its `delay_probability`."""
-    scored = model.transform(with_features(flights, FEATURES))
+    scored = model.transform(with_categories(flights, _features()))
     return scored.select(*IDENTITY, "is_delayed", vector_to_array("probability")[1].alias("delay_probability"))
 
 
@@ -36,19 +53,19 @@ def quality(scores: DataFrame) -> DataFrame:
 
     The curve is taken over a fixed number of probability bins, so the scored flights are never sorted.
     """
-    bins = scores.groupBy(*exprs(f"floor(delay_probability * {PROBABILITY_BINS}) AS bin")).agg(
-        *exprs(
-            "count_if(is_delayed) AS delayed",
-            "count_if(NOT is_delayed) AS others",
-            "sum(delay_probability) AS probability",
-            "sum(pow(delay_probability - int(is_delayed), 2)) AS squared_error",
-        )
+    probability, delayed = F.col("delay_probability"), F.col("is_delayed")
+    bins = scores.groupBy(F.floor(probability * PROBABILITY_BINS).alias("bin")).agg(
+        F.count("*").alias("flights"),
+        F.count_if(delayed).alias("delayed"),
+        F.count_if(~delayed).alias("others"),
+        F.avg(probability).alias("probability"),
+        F.avg((probability - delayed.cast("int")) ** 2).alias("squared_error"),
     )
-    flights = "sum(delayed + others)"
-    return bins.selectExpr("*", "sum(others) OVER (ORDER BY bin) - others / 2 AS others_below").selectExpr(
-        f"nvl({flights}, 0) AS scored_flights",
-        f"{ratio('sum(delayed * others_below)', 'double(sum(delayed)) * sum(others)')} AS area_under_roc",
-        f"{ratio('sum(probability)', flights)} AS mean_probability",
-        f"{ratio('sum(delayed)', flights)} AS delayed_share",
-        f"{ratio('sum(squared_error)', flights)} AS brier_score",
+    others_below = F.sum("others").over(Window.orderBy("bin")) - F.col("others") / 2
+    return bins.withColumn("others_below", others_below).agg(
+        F.zeroifnull(F.sum("flights")).alias("scored_flights"),
+        F.try_divide(weighted_mean("others_below", "delayed"), F.sum("others")).alias("area_under_roc"),
+        weighted_mean("probability", "flights").alias("mean_probability"),
+        F.try_divide(F.sum("delayed"), F.sum("flights")).alias("delayed_share"),
+        weighted_mean("squared_error", "flights").alias("brier_score"),
     )

@@ -4,49 +4,51 @@ The season is pooled over all carriers, because one carrier's months are too noi
 year, so that a slump or a year of chaos does not carry into the forecast.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gateclock.functions.numbers import percent, ratio
-from gateclock.functions.sql import exprs
-from gateclock.reports.airlines import carrier_months
+from gateclock.functions.numbers import clamped, weighted_mean
+from gateclock.operators.facts import carrier_months, pooled_on_time_pct
 from gateclock.runtime import checkpointed
 
 
-def _weighted_mean(value: str, over: str = "") -> str:
-    return ratio(f"sum(({value}) * total_flights) {over}", f"sum(total_flights) {over}")
+def _decomposed(months: DataFrame) -> DataFrame:
+    """Each carrier month's rate as its year's rate over all carriers, the month's `season` and an `edge`."""
+    same_year, same_season = Window.partitionBy(F.year("flight_month")), Window.partitionBy("month_no")
+    above_year = F.col("on_time_pct") - F.col("year_pct")
+    return (
+        months.withColumn("month_no", F.month("flight_month"))
+        .withColumn("year_pct", weighted_mean("on_time_pct", "total_flights", over=same_year))
+        .withColumn("season", weighted_mean(above_year, "total_flights", over=same_season))
+        .withColumn("edge", above_year - F.col("season"))
+    )
 
 
 def forecast_year(facts: DataFrame, year: int, min_months: int = 24) -> DataFrame:
     """Twelve forecast months for each carrier with enough history before `year`, beside a baseline and the outcome."""
     months = checkpointed(carrier_months(facts))
-    history = (
-        months.where(f"year(flight_month) < {year}")
-        .selectExpr("*", "month(flight_month) AS month_no")
-        .selectExpr("*", f"{_weighted_mean('on_time_pct', 'OVER (PARTITION BY year(flight_month))')} AS year_pct")
-        .selectExpr("*", f"{_weighted_mean('on_time_pct - year_pct', 'OVER (PARTITION BY month_no)')} AS season")
-    )
-    seasons = history.groupBy("month_no").agg(*exprs("avg(season) AS season"))
+    history = _decomposed(months.where(F.year("flight_month") < year))
+    seasons = history.groupBy("month_no").agg(F.max("season").alias("season"))
     carriers = history.groupBy("carrier_code").agg(
-        *exprs(
-            "count(*) AS months",
-            "median(year_pct) AS typical_year_pct",
-            f"{_weighted_mean('on_time_pct - year_pct - season')} AS edge",
-            f"{percent('sum(on_time_flights)', 'sum(total_flights)')} AS baseline_on_time_pct",
-        )
+        F.count("*").alias("months"),
+        F.median("year_pct").alias("typical_year_pct"),
+        weighted_mean("edge", "total_flights").alias("edge"),
+        pooled_on_time_pct().alias("baseline_on_time_pct"),
     )
+    forecast = F.col("typical_year_pct") + F.zeroifnull("season") + F.col("edge")
     return (
-        carriers.where(f"months >= {min_months}")
-        .selectExpr("*", "explode(sequence(1, 12)) AS month_no")
+        carriers.where(F.col("months") >= min_months)
+        .withColumn("month_no", F.explode(F.sequence(F.lit(1), F.lit(12))))
         .join(seasons, "month_no", "left")
-        .selectExpr("*", f"make_date({year}, month_no, 1) AS flight_month")
+        .withColumn("flight_month", F.make_date(F.lit(year), "month_no", F.lit(1)))
         .join(months, ["carrier_code", "flight_month"], "left")
-        .selectExpr(
+        .select(
             "carrier_code",
             "flight_month",
-            "least(greatest(typical_year_pct + nvl(season, 0) + edge, 0), 100) AS forecast_on_time_pct",
+            clamped(forecast, 0, 100).alias("forecast_on_time_pct"),
             "baseline_on_time_pct",
-            "nvl(total_flights, 0) AS actual_flights",
-            "on_time_pct AS actual_on_time_pct",
+            F.zeroifnull("total_flights").alias("actual_flights"),
+            F.col("on_time_pct").alias("actual_on_time_pct"),
         )
     )
 
@@ -54,11 +56,11 @@ def forecast_year(facts: DataFrame, year: int, min_months: int = 24) -> DataFram
 def quality(forecast: DataFrame) -> DataFrame:
     """One row: the mean absolute errors of forecast and baseline in points, weighted by the flights flown."""
 
-    def error(guess: str) -> str:
-        return ratio(f"sum(abs({guess} - actual_on_time_pct) * actual_flights)", "sum(actual_flights)")
+    def error(guess: str) -> Column:
+        return weighted_mean(F.abs(F.col(guess) - F.col("actual_on_time_pct")), "actual_flights")
 
-    return forecast.selectExpr(
-        "nvl(sum(actual_flights), 0) AS scored_flights",
-        f"{error('forecast_on_time_pct')} AS model_error_points",
-        f"{error('baseline_on_time_pct')} AS baseline_error_points",
+    return forecast.agg(
+        F.zeroifnull(F.sum("actual_flights")).alias("scored_flights"),
+        error("forecast_on_time_pct").alias("model_error_points"),
+        error("baseline_on_time_pct").alias("baseline_error_points"),
     )

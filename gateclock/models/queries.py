@@ -10,10 +10,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.models import arrival_delay, cause_clusters, delay_risk, forecast
-from gateclock.operators.queries import read_facts, read_flights
-from gateclock.operators.staging import OUTCOME
+from gateclock.models.training import split_at
+from gateclock.operators.inputs import read_facts, read_flights
+from gateclock.operators.staging import OUTCOME, OUTCOME_AND_CAUSES
 from gateclock.runtime import job_folder
-from gateclock.schemas import CAUSE_COLUMNS, Table
+from gateclock.schemas import Table
 from gateclock.sources.store import Batch, Store
 
 log = logging.getLogger(__name__)
@@ -30,15 +31,10 @@ def _begin(spark: SparkSession, output_dir: str | None, name: str) -> Batch:
     return Store(spark, f"{job_folder(spark, output_dir)}/{name}").begin()
 
 
-def _split_at(flights: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
-    """The flights before and from `year`. The filters reach the scan, so each flight is staged only once."""
-    return flights.where(f"flight_date < DATE'{year}-01-01'"), flights.where(f"flight_date >= DATE'{year}-01-01'")
-
-
 def _publish(batch: Batch, scores: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    stored = batch.write(SCORES, scores)
-    quality = batch.write(QUALITY, measure(stored))
-    batch.commit()
+    with batch:
+        stored = batch.write(SCORES, scores)
+        quality = batch.write(QUALITY, measure(stored))
     log.info("Quality of %s: %s", batch.store.root, quality.first().asDict())
     return stored
 
@@ -47,7 +43,7 @@ def delay_risk_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """The probability of a late departure for every flight from `year` on, by a model of the earlier flights."""
-    earlier, later = _split_at(read_flights(spark, data_dir, OUTCOME).where(delay_risk.HAS_LABEL), year)
+    earlier, later = split_at(delay_risk.labelled(read_flights(spark, data_dir, OUTCOME)), year)
     batch = _begin(spark, output_dir, "delay_risk")
     model = delay_risk.train(earlier, batch.folder("model"))
     return _publish(batch, delay_risk.score(model, later), delay_risk.quality)
@@ -57,7 +53,7 @@ def arrival_delay_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = HELD_OUT_YEAR
 ) -> DataFrame:
     """The predicted arrival delay of every flight from `year` on, by a model of the earlier flights."""
-    earlier, later = _split_at(read_flights(spark, data_dir).where(arrival_delay.HAS_LABEL), year)
+    earlier, later = split_at(arrival_delay.labelled(read_flights(spark, data_dir)), year)
     batch = _begin(spark, output_dir, "arrival_delay")
     model = arrival_delay.train(earlier, batch.folder("model"))
     return _publish(batch, arrival_delay.score(model, later), arrival_delay.quality)
@@ -73,9 +69,8 @@ def on_time_forecast(
 
 def airport_cause_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each airport's mix of delay causes and its cluster. The clusters' sizes and mean shares are stored too."""
-    mixes = cause_clusters.cause_mixes(read_flights(spark, data_dir, CAUSE_COLUMNS))
-    batch = _begin(spark, output_dir, "cause_clusters")
-    clustered = batch.write(SCORES, cause_clusters.cluster_mixes(mixes))
-    batch.write(CLUSTER_PROFILES, cause_clusters.cluster_profiles(clustered))
-    batch.commit()
+    mixes = cause_clusters.cause_mixes(read_flights(spark, data_dir, OUTCOME_AND_CAUSES))
+    with _begin(spark, output_dir, "cause_clusters") as batch:
+        clustered = batch.write(SCORES, cause_clusters.cluster_mixes(mixes))
+        batch.write(CLUSTER_PROFILES, cause_clusters.cluster_profiles(clustered))
     return clustered

@@ -1,57 +1,58 @@
-"""What the two flight-level models share: features from the schedule, and fitting on weighted cells.
+"""What the two flight-level models share: categories as features, and fitting on weighted cells.
 
-All features are categories. Flights that agree on them are one weighted row, a cell, so the optimiser's repeated
-passes run over the variety of the schedule and not over the number of flights. Hashing the categories needs no
-vocabulary, and leaves a null or unseen code without effect.
+Flights that agree on all features are one weighted row, a *cell*, so the optimiser's repeated passes run over the
+variety of the schedule and not over the number of flights. Hashing the categories needs no vocabulary, and leaves a
+null or unseen code without effect.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.clock import hour_of_day
 from gateclock.runtime import checkpointed
 
-# Known as soon as a flight is scheduled.
-SCHEDULE_FEATURES = {
-    "carrier": "carrier_code",
-    "origin": "origin_airport_code",
-    "month": "month(flight_date)",
-    "hour": hour_of_day("scheduled_dep_time"),
-}
-
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 20
 
 
-def with_features(flights: DataFrame, features: dict[str, str]) -> DataFrame:
-    """Append each feature as a text column."""
-    return flights.selectExpr("*", *(f"string({value}) AS {name}" for name, value in features.items()))
+def split_at(flights: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
+    """The dated flights before and from `year`. The filters reach the scan, so each flight is staged only once."""
+    is_earlier = F.col("flight_date") < date(year, 1, 1)
+    return flights.where(is_earlier), flights.where(~is_earlier)
+
+
+def with_categories(flights: DataFrame, features: Mapping[str, Column]) -> DataFrame:
+    """Append each feature as a text column, which the hasher takes for a category."""
+    return flights.withColumns({name: value.cast("string") for name, value in features.items()})
 
 
 def fit_and_save(
     cells: DataFrame,
     features: Iterable[str],
     learner: LogisticRegression | LinearRegression,
-    prior_labels: Iterable[float],
-    ridge: float,
     path: str,
+    *,
+    prior_labels: Sequence[float],
+    ridge: float,
 ) -> PipelineModel:
     """Fit `learner` to cells with a `label` and a `weight`, save the model at `path`, and return the saved copy.
 
     `prior_labels` count as one featureless flight each, which keeps the fit defined on empty or one-sided history.
     `ridge` is the penalty on the summed loss, so it matters for rare categories and fades as flights accumulate.
     """
-    labels = ", ".join(f"{label}D" for label in prior_labels)
-    prior = cells.sparkSession.sql(f"SELECT explode(array({labels})) AS label, 1L AS weight")
+    prior = cells.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(prior_labels))).alias("label"), F.lit(1).alias("weight")
+    )
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
     hashed = hasher.transform(cells.unionByName(prior, allowMissingColumns=True))
     examples = checkpointed(hashed.select("features", "label", "weight"))
-    flights = examples.selectExpr("sum(weight)").first()[0]
+    (flights,) = examples.agg(F.sum("weight")).first()
     learner.setParams(weightCol="weight", regParam=ridge / flights, standardization=False, maxIter=MAX_ITERATIONS)
     PipelineModel([hasher, learner.fit(examples)]).save(path)
     return PipelineModel.load(path)

@@ -1,19 +1,32 @@
 """One row per key."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import listed
+from gateclock.functions.columns import ColumnOrName
 
 
-def keep_first(rows: DataFrame, keys: Iterable[str], order: Iterable[str]) -> DataFrame:
-    """The first whole row of each key by the SQL sort terms in `order`. Null keys equal each other.
+def window_by(keys: Sequence[str], cluster_by: Sequence[str] = ()) -> WindowSpec:
+    """A window over each key that is quick to sort for when nearly every row has a key of its own.
+
+    Sorts compare a cached prefix of their first term before they touch the rows. A date or a code would tie on it all
+    the time, so a hash of the keys leads. Its upper half comes from the keys in `cluster_by`: rows that agree on these
+    lie together in the shuffle files, which then compress far better.
+    """
+    prefix = F.xxhash64(*keys)
+    if cluster_by:
+        prefix = F.shiftleft(F.xxhash64(*cluster_by), 32).bitwiseOR(F.shiftrightunsigned(prefix, 32))
+    return Window.partitionBy(prefix, *keys)
+
+
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], cluster_by: Sequence[str] = ()
+) -> DataFrame:
+    """The first whole row of each key by `order`. Null keys equal each other; `cluster_by` is a part of `keys`.
 
     Spark applies the limit on both sides of the shuffle, so a key with very many copies sends one row per map task.
-    The hash leads the partition key because sorts compare a cached prefix of their first term before they touch the
-    rows, and a date or a code would tie on it nearly every time.
     """
-    key = listed(keys)
-    place = f"row_number() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {listed(order)})"
-    return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
+    place = F.row_number().over(window_by(keys, cluster_by).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -10,25 +10,22 @@ from typing import Literal
 from pyspark.sql import DataFrame
 
 
-def _look_up(rows: DataFrame, lookup: DataFrame, code: str) -> DataFrame:
-    lookup = lookup.withColumnRenamed(code, "_code")
-    return rows.join(lookup, rows[code] == lookup["_code"], "left").drop("_code")
+def _look_up(rows: DataFrame, code: str, entries: DataFrame, names: list[str]) -> DataFrame:
+    """Append, under `names`, the other columns of the entry whose first column holds the row's `code`."""
+    entries = entries.toDF("_code", *names)
+    return rows.join(entries, rows[code] == entries["_code"], "left").drop("_code")
 
 
 def with_carrier(rows: DataFrame, carriers: DataFrame) -> DataFrame:
     """Append `carrier_name` and `carrier_group`."""
-    return _look_up(rows, carriers.selectExpr("carrier_code", "carrier_name", "carrier_group"), "carrier_code")
+    names = ["carrier_name", "carrier_group"]
+    return _look_up(rows, "carrier_code", carriers.select("carrier_code", *names), names)
 
 
 def with_airport(rows: DataFrame, airports: DataFrame, role: Literal["origin", "dest"] = "origin") -> DataFrame:
     """Append the name, latitude and longitude of the airport in the given role."""
-    lookup = airports.selectExpr(
-        f"airport_code AS {role}_airport_code",
-        f"airport_name AS {role}_airport_name",
-        f"latitude AS {role}_lat",
-        f"longitude AS {role}_lon",
-    )
-    return _look_up(rows, lookup, f"{role}_airport_code")
+    entries = airports.select("airport_code", "airport_name", "latitude", "longitude")
+    return _look_up(rows, f"{role}_airport_code", entries, [f"{role}_airport_name", f"{role}_lat", f"{role}_lon"])
 
 
 def with_route_ends(rows: DataFrame, airports: DataFrame) -> DataFrame:

@@ -1,61 +1,103 @@
 """Additive measures, from which all marts and reports are derived.
 
-"Facts" are rows that carry these measures. A single flight is a fact, and so is any sum of flights, so a report runs
+*Facts* are rows that carry these measures. A single flight is a fact, and so is any sum of flights, so a report runs
 unchanged on staged flights or on the stored monthly facts. Rates are always ratios of sums, never means of rates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from gateclock.functions.columns import ColumnOrName, built_once, sums
 from gateclock.functions.flights import is_on_time
-from gateclock.functions.numbers import percent, ratio
-from gateclock.functions.sql import exprs
+from gateclock.functions.numbers import percent
+from gateclock.functions.periods import flight_month
 from gateclock.schemas import CAUSE_COLUMNS, ORIGIN_LABEL
 
 # The coarsest grain from which all three marts and the report pages can be summed.
 MONTHLY_GRAIN = ("flight_month", "carrier_code", *ORIGIN_LABEL)
 
-# Each measure's value for a single flight, by the staged column without which it cannot be known.
-_MEASURES_BY_SOURCE = {
-    "is_delayed": {
-        "total_flights": "1L",
-        "delayed_flights": "bigint(is_delayed)",
-        "delayed_dep_delay_min": "if(is_delayed, dep_delay_min, NULL)",
-    },
-    "is_cancelled": {"cancelled_flights": "bigint(is_cancelled)", "on_time_flights": f"bigint({is_on_time()})"},
-    **{minutes: {f"delayed_{minutes}": f"if(is_delayed, {minutes}, NULL)"} for minutes in CAUSE_COLUMNS},
-}
-MEASURES = (*(name for measures in _MEASURES_BY_SOURCE.values() for name in measures), *CAUSE_COLUMNS)
-
-ON_TIME_PCT = percent("on_time_flights", "total_flights")
-CANCELLATION_PCT = percent("cancelled_flights", "total_flights")
-DELAY_RATE_PCT = percent("delayed_flights", "total_flights")
-# The mean departure delay of the delayed flights.
-AVG_DELAY_MIN = ratio("delayed_dep_delay_min", "delayed_flights")
+COUNTS = ("total_flights", "cancelled_flights", "delayed_flights", "on_time_flights")
+# Minutes by cause over all flights, and the departure delay and the minutes by cause over the delayed flights.
+MINUTES = (*CAUSE_COLUMNS, *(f"delayed_{minutes}" for minutes in ("dep_delay_min", *CAUSE_COLUMNS)))
+
+
+@built_once
+def _measures_by_source() -> dict[str, dict[str, Column]]:
+    """Each measure's value for a single flight, by the staged column without which it cannot be known."""
+    delayed = F.col("is_delayed")
+    return {
+        "flight_date": {"total_flights": F.lit(1).cast("bigint")},
+        "is_delayed": {"delayed_flights": delayed.cast("bigint")},
+        "is_cancelled": {
+            "cancelled_flights": F.col("is_cancelled").cast("bigint"),
+            "on_time_flights": is_on_time().cast("bigint"),
+        },
+        **{name: {f"delayed_{name}": F.when(delayed, F.col(name))} for name in ("dep_delay_min", *CAUSE_COLUMNS)},
+    }
+
+
+@built_once
+def _measure_sums() -> dict[str, Column]:
+    return dict(zip((*COUNTS, *MINUTES), sums(*COUNTS, *MINUTES)))
 
 
 def flight_facts(flights: DataFrame) -> DataFrame:
     """Staged flights with their `flight_month` and every measure for which the details were staged."""
-    columns = flights.columns
-    measures = [
-        f"{value} AS {name}"
-        for source, derived in _MEASURES_BY_SOURCE.items()
-        if source in columns
-        for name, value in derived.items()
-    ]
-    return flights.selectExpr("*", "trunc(flight_date, 'month') AS flight_month", *measures)
+    staged = flights.columns
+    columns = {"flight_month": flight_month()}
+    for source, measures in _measures_by_source().items():
+        if source in staged:
+            columns |= measures
+    return flights.withColumns(columns)
 
 
-def summed_measures(facts: DataFrame) -> list[str]:
-    """Aggregates that add up each measure present in `facts` under its own name."""
-    columns = facts.columns
-    return [f"sum({name}) AS {name}" for name in MEASURES if name in columns]
+def summed_measures(facts: DataFrame) -> list[Column]:
+    """Aggregates that add up each measure present in `facts`. Spark drops those that a query does not use."""
+    present = facts.columns
+    return [total for name, total in _measure_sums().items() if name in present]
 
 
-def roll_up(facts: DataFrame, *keys: str) -> DataFrame:
-    """The facts summed by `keys`, which are column names or aliased expressions."""
-    return facts.groupBy(*exprs(*keys)).agg(*exprs(*summed_measures(facts)))
+def roll_up(facts: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The facts summed by `keys`. Every task sums its own rows first, so a hot key costs no more than any other."""
+    return facts.groupBy(*keys).agg(*summed_measures(facts))
 
 
 def monthly_facts(flights: DataFrame) -> DataFrame:
     """Staged flights summed by month, carrier and origin label."""
     return roll_up(flight_facts(flights), *MONTHLY_GRAIN)
+
+
+def carrier_months(facts: DataFrame) -> DataFrame:
+    """The facts of each known carrier and month, with the unrounded `on_time_pct`."""
+    keys = ["carrier_code", "flight_month"]
+    return roll_up(facts.dropna(subset=keys), *keys).select("*", on_time_pct())
+
+
+def on_time_pct() -> Column:
+    """The share of a fact's flights, cancelled ones included, that were on time."""
+    return percent("on_time_flights", "total_flights").alias("on_time_pct")
+
+
+def on_time_rank() -> Column:
+    """A fact's rank by on-time rate among all facts, which are ranked in one task. Equal rates share a rank."""
+    return F.rank().over(Window.orderBy(F.desc(on_time_pct()))).cast("bigint").alias("on_time_rank")
+
+
+def pooled_on_time_pct() -> Column:
+    """An aggregate: the on-time rate of a group of facts, in which every flight weighs the same."""
+    return percent(F.sum("on_time_flights"), F.sum("total_flights"))
+
+
+def cancellation_pct() -> Column:
+    """The share of a fact's flights that were cancelled."""
+    return percent("cancelled_flights", "total_flights").alias("cancellation_pct")
+
+
+def delay_rate_pct() -> Column:
+    """The share of a fact's flights, cancelled ones included, that were delayed."""
+    return percent("delayed_flights", "total_flights").alias("delay_rate_pct")
+
+
+def avg_delay_min() -> Column:
+    """The mean departure delay of a fact's delayed flights, null without any."""
+    return F.try_divide("delayed_dep_delay_min", "delayed_flights").alias("avg_delay_min")

@@ -1,12 +1,13 @@
 """The three monthly marts, and the order in which they are presented."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gateclock.functions.columns import added
 from gateclock.functions.flights import dominant_cause
 from gateclock.functions.numbers import percent, rounded
 from gateclock.operators.enrichment import with_airport, with_carrier
-from gateclock.operators.facts import AVG_DELAY_MIN, CANCELLATION_PCT, DELAY_RATE_PCT, ON_TIME_PCT, roll_up
+from gateclock.operators.facts import COUNTS, avg_delay_min, cancellation_pct, delay_rate_pct, on_time_pct, roll_up
 from gateclock.runtime import checkpointed
 from gateclock.schemas import CAUSE_COLUMNS, ORIGIN_LABEL
 
@@ -26,72 +27,73 @@ CAUSES_WITH_SHARE = ("late_aircraft", "carrier", "weather", "nas")
 def airline_mart(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     """Volume and punctuality per month and carrier, and the minutes of all its flights for the causes in `facts`."""
     causes = [minutes for minutes in CAUSE_COLUMNS if minutes in facts.columns]
-    months = with_carrier(roll_up(facts, "flight_month", "carrier_code"), carriers).selectExpr(
+    months = with_carrier(roll_up(facts, "flight_month", "carrier_code"), carriers).select(
         "flight_month",
         "carrier_code",
         "carrier_name",
         "carrier_group",
-        "total_flights",
-        "cancelled_flights",
-        "delayed_flights",
-        "on_time_flights",
-        f"{rounded(ON_TIME_PCT, 1)} AS on_time_pct",
-        f"{rounded(CANCELLATION_PCT, 2)} AS cancellation_pct",
-        f"{rounded(AVG_DELAY_MIN, 1)} AS avg_delay_min_delayed",
-        *(f"{rounded(minutes)} AS total_{minutes}" for minutes in causes),
+        *COUNTS,
+        rounded(on_time_pct(), 1).alias("on_time_pct"),
+        rounded(cancellation_pct(), 2).alias("cancellation_pct"),
+        rounded(avg_delay_min(), 1).alias("avg_delay_min_delayed"),
+        *(F.round(minutes).alias(f"total_{minutes}") for minutes in causes),
     )
     return with_monthly_change(months)
 
 
 def with_monthly_change(airline_months: DataFrame) -> DataFrame:
     """Set the change in on-time points against the carrier's previous row, across months without flights."""
-    previous = "lag(on_time_pct) OVER (PARTITION BY carrier_code ORDER BY flight_month NULLS FIRST)"
-    return airline_months.withColumn("on_time_pct_mom_change", F.expr(rounded(f"on_time_pct - {previous}", 1)))
+    history = Window.partitionBy("carrier_code").orderBy(F.asc_nulls_first("flight_month"))
+    change = F.col("on_time_pct") - F.lag("on_time_pct").over(history)
+    return airline_months.withColumn("on_time_pct_mom_change", rounded(change, 1))
 
 
 def airport_mart(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """Departures, delays and the dominant cause per month and origin label."""
-    return with_airport(roll_up(facts, "flight_month", *ORIGIN_LABEL), airports).selectExpr(
+    return with_airport(roll_up(facts, "flight_month", *ORIGIN_LABEL), airports).select(
         "flight_month",
         *ORIGIN_COLUMNS,
-        "total_flights AS total_departures",
-        "delayed_flights AS delayed_departures",
-        f"{rounded(DELAY_RATE_PCT, 1)} AS delay_rate_pct",
-        f"{rounded(AVG_DELAY_MIN, 1)} AS avg_delay_min",
-        f"{dominant_cause()} AS dominant_delay_cause",
+        F.col("total_flights").alias("total_departures"),
+        F.col("delayed_flights").alias("delayed_departures"),
+        rounded(delay_rate_pct(), 1).alias("delay_rate_pct"),
+        rounded(avg_delay_min(), 1).alias("avg_delay_min"),
+        dominant_cause().alias("dominant_delay_cause"),
     )
 
 
 def cause_mart(facts: DataFrame) -> DataFrame:
     """Whole minutes by cause of each month's delayed flights, with their total and shares."""
-    months = roll_up(facts.where("delayed_flights > 0"), "flight_month").selectExpr(
-        "flight_month", *(f"{rounded(f'delayed_{minutes}')} AS {minutes}" for minutes in CAUSE_COLUMNS)
-    )
-    shares = {cause: percent(f"{cause}_delay_min", "total_delay_min") for cause in CAUSES_WITH_SHARE}
-    return months.selectExpr("*", f"{' + '.join(CAUSE_COLUMNS)} AS total_delay_min").selectExpr(
-        "*", *(f"{rounded(share, 1)} AS {cause}_pct" for cause, share in shares.items())
+    shares = {f"{cause}_pct": percent(f"{cause}_delay_min", "total_delay_min") for cause in CAUSES_WITH_SHARE}
+    return (
+        roll_up(facts.where("delayed_flights > 0"), "flight_month")
+        .select("flight_month", *(F.round(f"delayed_{minutes}").alias(minutes) for minutes in CAUSE_COLUMNS))
+        .withColumn("total_delay_min", added(CAUSE_COLUMNS))
+        .withColumns({name: rounded(share, 1) for name, share in shares.items()})
     )
 
 
 def ranked_newest_first(mart: DataFrame, rate: str) -> DataFrame:
     """Append `sort_rank`: newest month first, then highest `rate`, with ties sharing a rank.
 
-    Each month is ranked on its own and shifted by the rows of all newer months, so only one count per month meets in
-    a single task. The mart is checkpointed because both halves read it.
+    Each month is ranked on its own and shifted by the rows of all newer months. So only one count per calendar month
+    meets in a single task and is broadcast. The mart is checkpointed because both halves read it.
     """
     mart = checkpointed(mart)
+    newer_months = Window.orderBy(F.desc_nulls_last("_month")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        mart.groupBy(F.expr("flight_month AS _month"))
+        mart.groupBy(F.col("flight_month").alias("_month"))
         .count()
-        .selectExpr("_month", "sum(count) OVER (ORDER BY _month DESC NULLS LAST) - count AS _rows_before")
+        .select("_month", F.zeroifnull(F.sum("count").over(newer_months)).alias("_rows_before"))
     )
+    rank_in_month = F.rank().over(Window.partitionBy("flight_month").orderBy(F.desc(rate)))
     return (
-        mart.join(F.broadcast(offsets), F.expr("flight_month <=> _month"))
-        .selectExpr("*", f"_rows_before + rank() OVER (PARTITION BY flight_month ORDER BY {rate} DESC) AS sort_rank")
+        mart.join(F.broadcast(offsets), F.equal_null("flight_month", "_month"))
+        .withColumn("sort_rank", F.col("_rows_before") + rank_in_month)
         .drop("_month", "_rows_before")
     )
 
 
 def ranked_oldest_first(months: DataFrame) -> DataFrame:
-    """Append `sort_rank` to a table with one row per month."""
-    return months.selectExpr("*", "bigint(row_number() OVER (ORDER BY flight_month NULLS FIRST)) AS sort_rank")
+    """Append `sort_rank` to a table with one row per calendar month."""
+    oldest_first = Window.orderBy(F.asc_nulls_first("flight_month"))
+    return months.withColumn("sort_rank", F.row_number().over(oldest_first).cast("bigint"))

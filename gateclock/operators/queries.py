@@ -1,27 +1,15 @@
 """Entry points for the model layers, over a folder of input tables."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.operators import marts
 from gateclock.operators.enrichment import enrich
-from gateclock.operators.facts import flight_facts
-from gateclock.operators.staging import DETAILS, OUTCOME, OUTCOME_AND_CAUSES, stage, stage_as_view
+from gateclock.operators.inputs import read_facts, read_flights
+from gateclock.operators.staging import OUTCOME_AND_CAUSES, stage_as_view
 from gateclock.schemas import AIRPORTS, CARRIERS, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
 
 
-def read_flights(spark: SparkSession, data_dir: str, details: Collection[str] = DETAILS) -> DataFrame:
-    """The folder's staged flights, with at least the given details."""
-    return stage(read_table(spark, data_dir, RAW_FLIGHTS), details)
-
-
-def read_facts(spark: SparkSession, data_dir: str, details: Collection[str] = OUTCOME) -> DataFrame:
-    """The folder's flights as facts, with the measures that the given details allow."""
-    return flight_facts(read_flights(spark, data_dir, details))
-
-
 def stage_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean row per undiverted flight, also offered as the view `staged_flights`."""
     return stage_as_view(read_table(spark, data_dir, RAW_FLIGHTS))

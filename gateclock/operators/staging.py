@@ -1,37 +1,31 @@
-"""Staging: from the append-only raw table to one clean row per flight."""
+"""Staging: from the append-only raw table to one clean row per flight.
 
-from collections.abc import Collection, Mapping
+A raw row that has been cast, trimmed and renamed is a *version* of its flight. The six identity columns say which
+flight that is, and the other columns are its *details*. Of a flight's undiverted versions, the least by its details
+survives, so the result does not depend on the order of the rows or on how often they were loaded.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gateclock.functions import flights as rules
+from gateclock.functions.columns import ColumnOrName, any_null, built_once
 from gateclock.functions.text import trimmed
 from gateclock.operators.dedup import keep_first
-from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, RawField
+from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, ROUTE, RawField
 
 STAGED_VIEW = "staged_flights"
 
 # Types of the staged columns that come straight from a raw field, in their output order.
 CLEAN_TYPES = {field.staged: field.type for field in RAW_FIELDS if field.staged} | {"is_cancelled": "boolean"}
-# The columns in which versions of one flight can differ, in the order in which they decide between versions.
+# All details, in the order in which they decide between versions.
 DETAILS = tuple(name for name in CLEAN_TYPES if name not in IDENTITY)
 # The details that tell whether a flight was delayed; whether it was also cancelled or on time; and why it was late.
 DEPARTURE = ("dep_delay_min",)
 OUTCOME = (*DEPARTURE, "is_cancelled")
 OUTCOME_AND_CAUSES = (*OUTCOME, *CAUSE_COLUMNS)
-# For jobs that pass diverted rows through `clean` as well.
-IS_DIVERTED = f"NOT {rules.is_undiverted('diverted')} AS is_diverted"
-
-
-def _cleaned(field: RawField) -> str:
-    value = f"CAST({field.name} AS {field.type})"
-    if field.staged == "is_cancelled":
-        return rules.is_cancelled(value)
-    if field.staged == "cancellation_code":
-        return rules.cancellation_code(value)
-    if field.type == "string" and field.staged != "flight_number":
-        return trimmed(value)
-    return value
 
 
 def columns_deciding(details: Collection[str]) -> list[str]:
@@ -51,28 +45,58 @@ def clean_schema(details: Collection[str] = DETAILS) -> str:
 STAGED_SCHEMA = f"{clean_schema()}, is_delayed boolean, delay_category string"
 
 
+def _cleaned(field: RawField) -> Column:
+    value = F.col(field.name).cast(field.type)
+    if field.staged == "is_cancelled":
+        return rules.is_cancelled(value)
+    if field.staged == "cancellation_code":
+        return rules.cancellation_code(value)
+    if field.type == "string" and field.staged != "flight_number":
+        return trimmed(value)
+    return value
+
+
+@built_once
+def _clean_columns() -> dict[str, Column]:
+    columns = {field.staged: _cleaned(field) for field in RAW_FIELDS if field.staged}
+    columns["is_diverted"] = ~rules.is_undiverted("diverted")
+    return {name: column.alias(name) for name, column in columns.items()}
+
+
+@built_once
+def _ascending_details() -> dict[str, Column]:
+    return {name: F.asc_nulls_last(name) for name in DETAILS}
+
+
 def undiverted(raw: DataFrame) -> DataFrame:
     """The raw rows of flights that were not diverted."""
     return raw.where(rules.is_undiverted("diverted"))
 
 
+def lacks_any(identity_columns: Collection[str]) -> Column:
+    """True for the raw rows of flights in which one of these identity columns is null. Parquet can filter by it."""
+    return any_null(field.name for field in RAW_FIELDS if field.staged in identity_columns)
+
+
 def clean(raw: DataFrame, details: Collection[str] = DETAILS, also: Collection[str] = ()) -> DataFrame:
-    """Every raw row, cast, trimmed and renamed, followed by the expressions over raw columns in `also`."""
-    wanted = columns_deciding(details)
-    columns = [f"{_cleaned(field)} AS {field.staged}" for field in RAW_FIELDS if field.staged in wanted]
-    return raw.selectExpr(*columns, *also)
+    """Every raw row as a version. `also` names more columns to keep: clean ones, raw ones or `is_diverted`."""
+    columns = _clean_columns()
+    return raw.select(*(columns.get(name, name) for name in (*columns_deciding(details), *also)))
 
 
-def version_order(versions: DataFrame) -> list[str]:
-    """Sort terms that put a flight's surviving version first, whatever the order of the input."""
-    columns = versions.columns
-    return [f"{name} ASC NULLS LAST" for name in DETAILS if name in columns]
+def version_order(versions: DataFrame) -> list[Column]:
+    """The sort order that puts a flight's surviving version first."""
+    present = versions.columns
+    return [ascending for name, ascending in _ascending_details().items() if name in present]
 
 
-def survivors(versions: DataFrame) -> DataFrame:
-    """One clean row per flight identity: the least by its details."""
-    order = version_order(versions)
-    return keep_first(versions, IDENTITY, order) if order else versions.dropDuplicates(list(IDENTITY))
+def survivors(versions: DataFrame, prefer: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """One version per flight: the first by the sort terms in `prefer`, and among those the least by its details."""
+    order = [*prefer, *version_order(versions)]
+    if not order:
+        return versions.dropDuplicates(list(IDENTITY))
+    # A route's flights repeat the same codes and place names. Kept together, they shuffle in half the bytes.
+    return keep_first(versions, IDENTITY, order, cluster_by=(*ROUTE, "carrier_code"))
 
 
 def with_delay_flags(
@@ -81,10 +105,11 @@ def with_delay_flags(
     category_bounds: Mapping[str, float] = rules.CATEGORY_BOUNDS,
 ) -> DataFrame:
     """Set `is_delayed` and `delay_category` from the departure delay. Staged flights can be flagged anew with it."""
-    return flights.drop("is_delayed", "delay_category").selectExpr(
-        "*",
-        f"{rules.is_delayed('dep_delay_min', delayed_after_min)} AS is_delayed",
-        f"{rules.delay_category('dep_delay_min', category_bounds)} AS delay_category",
+    return flights.withColumns(
+        {
+            "is_delayed": rules.is_delayed("dep_delay_min", delayed_after_min),
+            "delay_category": rules.delay_category("dep_delay_min", category_bounds),
+        }
     )
 
 

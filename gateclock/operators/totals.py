@@ -1,11 +1,15 @@
 """Control totals across tables."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs
+
+def counted_as(name: str) -> Column:
+    """A column of ones, which `totals_by` turns into a count of rows."""
+    return F.lit(1).cast("bigint").alias(name)
 
 
 def totals_by(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
@@ -14,10 +18,10 @@ def totals_by(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
     One aggregation over the union does the work of full outer joins, and treats a null key like any other.
     Counts (bigint) are 0 where their table lacks the key; other sums are null there.
     """
-    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-    sums = [
-        f"nvl(sum({name}), 0) AS {name}" if column_type == "bigint" else f"sum({name}) AS {name}"
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    totals = [
+        (F.zeroifnull(F.sum(name)) if column_type == "bigint" else F.sum(name)).alias(name)
         for name, column_type in rows.dtypes
         if name not in keys
     ]
-    return rows.groupBy(*keys).agg(*exprs(*sums))
+    return rows.groupBy(*keys).agg(*totals)

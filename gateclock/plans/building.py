@@ -4,33 +4,36 @@ A build shuffles the flights once, into the monthly facts, and derives the three
 build are committed together, so readers never see marts of different ages.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from gateclock.functions.flights import is_undiverted
-from gateclock.functions.periods import Period, in_months, months_of
-from gateclock.functions.sql import listed
-from gateclock.operators.facts import MEASURES, monthly_facts
+from gateclock.functions.periods import Months, in_months, months_of
+from gateclock.operators.facts import COUNTS, MINUTES, monthly_facts
 from gateclock.operators.marts import CAUSES_WITH_SHARE, airline_mart, airport_mart, cause_mart, with_monthly_change
-from gateclock.operators.staging import STAGED_SCHEMA, stage, stage_as_view
+from gateclock.operators.staging import OUTCOME_AND_CAUSES, STAGED_SCHEMA, stage, stage_as_view, undiverted
 from gateclock.plans.warehouse import Warehouse
-from gateclock.quality.checks import model_tests, split_off_incomplete
+from gateclock.quality.checks import complete_rows, incomplete_flights, model_tests
 from gateclock.quality.gates import require_tests_passed
 from gateclock.schemas import AIRPORTS, CARRIERS, CAUSE_COLUMNS, Table
 from gateclock.sources.store import Batch
 
+
+def _typed(names: Iterable[str], column_type: str) -> str:
+    return ", ".join(f"{name} {column_type}" for name in names)
+
+
 MONTHLY_FACTS = Table(
     "monthly_facts",
     "flight_month date, carrier_code string, origin_airport_code string, origin_city string, origin_state string, "
-    + listed(f"{name} {'bigint' if name.endswith('_flights') else 'double'}" for name in MEASURES),
+    f"{_typed(COUNTS, 'bigint')}, {_typed(MINUTES, 'double')}",
 )
 AIRLINE_MART = Table(
     "airline_performance",
-    "flight_month date, carrier_code string, carrier_name string, carrier_group string, total_flights bigint, "
-    "cancelled_flights bigint, delayed_flights bigint, on_time_flights bigint, on_time_pct double, "
-    "cancellation_pct double, avg_delay_min_delayed double, "
-    f"{listed(f'total_{minutes} double' for minutes in CAUSE_COLUMNS)}, on_time_pct_mom_change double",
+    f"flight_month date, carrier_code string, carrier_name string, carrier_group string, {_typed(COUNTS, 'bigint')}, "
+    "on_time_pct double, cancellation_pct double, avg_delay_min_delayed double, "
+    + _typed([*(f"total_{minutes}" for minutes in CAUSE_COLUMNS), "on_time_pct_mom_change"], "double"),
 )
 AIRPORT_MART = Table(
     "airport_delays",
@@ -40,8 +43,8 @@ AIRPORT_MART = Table(
 )
 CAUSE_MART = Table(
     "delay_causes",
-    f"flight_month date, {listed(f'{minutes} double' for minutes in CAUSE_COLUMNS)}, total_delay_min double, "
-    + listed(f"{cause}_pct double" for cause in CAUSES_WITH_SHARE),
+    "flight_month date, "
+    + _typed([*CAUSE_COLUMNS, "total_delay_min", *(f"{cause}_pct" for cause in CAUSES_WITH_SHARE)], "double"),
 )
 # The loads whose rows a build has taken in.
 APPLIED_LOADS = Table("applied_loads", "run_id bigint, loaded_at timestamp_ntz")
@@ -59,12 +62,23 @@ class Marts(NamedTuple):
     cause: DataFrame
 
 
+BUILT_TABLES = (MONTHLY_FACTS, AIRLINE_MART, AIRPORT_MART, CAUSE_MART)
+
+
 def published_marts(warehouse: Warehouse) -> Marts:
     """The tables of the latest committed build."""
     build = warehouse.store("marts").latest_batch()
     if build is None:
         raise FileNotFoundError(f"No marts have been built in {warehouse.root}")
-    return Marts(*map(build.read, (MONTHLY_FACTS, AIRLINE_MART, AIRPORT_MART, CAUSE_MART)))
+    return Marts(*map(build.read, BUILT_TABLES))
+
+
+def _facts_of(raw: DataFrame) -> DataFrame:
+    return monthly_facts(stage(raw, OUTCOME_AND_CAUSES))
+
+
+def _loads_in(raw: DataFrame) -> DataFrame:
+    return raw.select(_LOAD).distinct()
 
 
 def _marts_from(warehouse: Warehouse, facts: DataFrame) -> dict[Table, DataFrame]:
@@ -78,43 +92,42 @@ def _marts_from(warehouse: Warehouse, facts: DataFrame) -> dict[Table, DataFrame
 def build_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> Marts:
     """Replace the marts by a build from `raw`, by default the whole raw table, and expose the staged view."""
     raw = warehouse.raw_flights() if raw is None else raw
-    batch = warehouse.store("marts").begin()
-    facts, _ = batch.write_all(
-        {MONTHLY_FACTS: monthly_facts(stage_as_view(raw)), APPLIED_LOADS: raw.selectExpr(*_LOAD).distinct()}
-    )
-    marts = Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
-    batch.commit()
-    return marts
+    stage_as_view(raw)
+    with warehouse.store("marts").begin() as batch:
+        facts, _ = batch.write_all({MONTHLY_FACTS: _facts_of(raw), APPLIED_LOADS: _loads_in(raw)})
+        return Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
 
 
-def check_marts(flights: DataFrame, marts: Marts) -> DataFrame:
-    """Run the nine data tests now, and return their findings as a table that costs nothing to read again."""
-    findings = model_tests(flights, marts.airline, marts.airport, marts.cause)
-    return flights.sparkSession.createDataFrame(findings.toArrow(), findings.schema).coalesce(1)
+def check_marts(raw: DataFrame, marts: Marts) -> DataFrame:
+    """Run the nine data tests on a build from `raw` now. Their nine findings then cost nothing to read again."""
+    findings = model_tests(incomplete_flights(raw, details=()), marts.airline, marts.airport, marts.cause)
+    return raw.sparkSession.createDataFrame(findings.toArrow(), findings.schema).coalesce(1)
 
 
 def publish_tested_marts(warehouse: Warehouse) -> tuple[Marts, DataFrame]:
     """Build the marts without the flights that lack a key, and publish them only if the data tests then pass.
 
-    Returns the marts and the quarantined flights. A failed test raises, and readers keep the earlier build.
+    Returns the marts and the quarantined flights. A failed test raises, and readers keep the earlier build. No load
+    counts as applied, because some flights are left out; a later `refresh_marts` would take them all in.
     """
     raw = warehouse.raw_flights()
-    complete, incomplete = split_off_incomplete(stage(raw))
-    batch = warehouse.store("marts").begin()
-    facts, quarantined = batch.write_all({MONTHLY_FACTS: monthly_facts(complete), QUARANTINED_FLIGHTS: incomplete})
-    marts = Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
-    require_tests_passed(check_marts(complete, marts))
-    batch.commit()
+    complete = complete_rows(raw)
+    with warehouse.store("marts").begin() as batch:
+        facts, quarantined = batch.write_all(
+            {MONTHLY_FACTS: _facts_of(complete), QUARANTINED_FLIGHTS: incomplete_flights(raw)}
+        )
+        marts = Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
+        require_tests_passed(check_marts(complete, marts))
     return marts, quarantined
 
 
-def _with_months_replaced(build: Batch, table: Table, rebuilt: DataFrame, is_touched: str) -> DataFrame:
-    rows = build.read(table).where(f"NOT {is_touched}").unionByName(rebuilt)
+def _with_months_replaced(build: Batch, table: Table, rebuilt: DataFrame, is_touched: Column) -> DataFrame:
+    rows = build.read(table).where(~is_touched).unionByName(rebuilt)
     # A rebuilt month also changes what the carrier's next row is compared with.
     return with_monthly_change(rows) if table == AIRLINE_MART else rows
 
 
-def refresh_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> set[Period | None]:
+def refresh_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> Months:
     """Rebuild only the flight months that loads since the last build touch, and return those months.
 
     The result equals a full build, because all versions of a flight fall in the same month. The other months' flights
@@ -123,21 +136,19 @@ def refresh_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> set[Per
     raw = warehouse.raw_flights() if raw is None else raw
     store = warehouse.store("marts")
     batch = store.begin()
-    build = store.latest_batch() or batch
-    new_rows = raw.join(build.read(APPLIED_LOADS), _LOAD, "anti")
-    touched = months_of(new_rows.where(is_undiverted("diverted")), "flightdate")
+    # Without an earlier build, the new batch stands in for it: it is empty, so every load is new.
+    earlier = store.latest_batch() or batch
+    touched = months_of(undiverted(raw).join(earlier.read(APPLIED_LOADS), _LOAD, "anti"), "flightdate")
     if not touched:
         return touched
 
     is_touched = in_months("flight_month", touched)
-    rebuilt_facts = monthly_facts(stage(raw.where(in_months("flightdate", touched)), CAUSE_COLUMNS))
-    facts, _ = batch.write_all(
-        {
-            MONTHLY_FACTS: _with_months_replaced(build, MONTHLY_FACTS, rebuilt_facts, is_touched),
-            APPLIED_LOADS: raw.selectExpr(*_LOAD).distinct(),
-        }
-    )
-    rebuilt = _marts_from(warehouse, facts.where(is_touched))
-    batch.write_all({table: _with_months_replaced(build, table, rows, is_touched) for table, rows in rebuilt.items()})
-    batch.commit()
+
+    def replacing(rebuilt: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
+        return {table: _with_months_replaced(earlier, table, rows, is_touched) for table, rows in rebuilt.items()}
+
+    with batch:
+        rebuilt_facts = _facts_of(raw.where(in_months("flightdate", touched)))
+        facts, _ = batch.write_all(replacing({MONTHLY_FACTS: rebuilt_facts}) | {APPLIED_LOADS: _loads_in(raw)})
+        batch.write_all(replacing(_marts_from(warehouse, facts.where(is_touched))))
     return touched

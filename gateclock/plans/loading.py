@@ -3,77 +3,63 @@
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.functions.sql import listed, literal
 from gateclock.plans.runs import Run, recorded_run
 from gateclock.plans.warehouse import FILE_AUDIT, LOAD_OUTPUT, Warehouse
 from gateclock.runtime import concurrently
-from gateclock.schemas import AIRPORTS, CARRIERS, PERIOD
-from gateclock.sources.archives import as_deliveries
-from gateclock.sources.deliveries import MIN_DATA_LINES, flights_and_receipts, validate
-from gateclock.sources.lake import LAKE_FOLDER, Lake
+from gateclock.schemas import AIRPORTS, CARRIERS
+from gateclock.sources.archives import ARCHIVES
+from gateclock.sources.deliveries import EXTRACTS, MIN_DATA_LINES, FileKind, flights_and_receipts
+from gateclock.sources.lake import Lake, lake_folder
 from gateclock.sources.lookups import newest_editions
 
-# The two kinds of file, and the column that identifies one. Their ids are independent of each other.
-ID_COLUMNS = {"archive": "archive_id", "extract": "file_id"}
 
-_PASSED_VALIDATION = "status IN ('loaded', 'bad_value')"
+def _passed_validation() -> Column:
+    return F.col("status").isin("loaded", "bad_value")
 
 
-def _audit_rows(receipts: DataFrame) -> DataFrame:
-    return receipts.selectExpr(
-        "file_id",
-        "file_name",
-        *PERIOD,
-        "status",
-        "missing_columns",
-        f"if({_PASSED_VALIDATION}, {LAKE_FOLDER} || '/' || file_name, NULL) AS lake_path",
-        f"if({_PASSED_VALIDATION}, data_lines, NULL) AS validated_rows",
-        "loaded_rows",
-        "data_lines - loaded_rows AS row_difference",
+def _audit_rows(receipts: DataFrame, run: Run) -> DataFrame:
+    passed = _passed_validation()
+    return receipts.withColumns(
+        {
+            **run.load_columns(),
+            "lake_path": F.when(passed, F.concat_ws("/", lake_folder(), "file_name")),
+            "validated_rows": F.when(passed, F.col("data_lines")),
+            "row_difference": F.col("data_lines") - F.col("loaded_rows"),
+        }
     )
 
 
-def _load(warehouse: Warehouse, validated: DataFrame, source: str, run: Run, land: bool) -> DataFrame:
+def load_files(
+    warehouse: Warehouse, files: DataFrame, kind: FileKind, run: Run, min_lines: int = MIN_DATA_LINES, land: bool = True
+) -> DataFrame:
     """Append the records of all faultless files and audit every file, in one commit. Returns the new audit rows.
 
-    Each file is parsed once, and its records go straight from that task into the raw table.
+    A file loads wholly or not at all, and nothing is deduplicated. Each file is parsed once, and its records go
+    straight from that task into the raw table. With `land`, the valid files are in the lake before their rows show.
     """
-    stamp = (f"{run.run_id}L AS run_id", f"TIMESTAMP_NTZ'{run.started_at}' AS loaded_at", f"'{source}' AS source")
-    kind = "if(receipt IS NULL, 'flights', 'receipts') AS kind"
-    batch = warehouse.store("loads").begin()
-    written = batch.write(LOAD_OUTPUT, flights_and_receipts(validated).selectExpr("*", *stamp, kind))
-    receipts = written.where("kind = 'receipts'").selectExpr("receipt.*")
-    steps = [partial(batch.write, FILE_AUDIT, _audit_rows(receipts).selectExpr("*", *stamp))]
-    if land:
-        steps.append(partial(warehouse.lake.land, validated, receipts.where(_PASSED_VALIDATION)))
-    audit, *_ = concurrently(warehouse.spark, steps)
-    batch.commit()
+    output = flights_and_receipts(files, kind, min_lines).withColumns(
+        {
+            **run.load_columns(),
+            "source": F.lit(kind.name),
+            "part": F.when(F.isnull("receipt"), "flights").otherwise("receipts"),
+        }
+    )
+    with warehouse.store("loads").begin() as batch:
+        receipts = batch.write(LOAD_OUTPUT, output).where("part = 'receipts'").select("source", "receipt.*")
+        steps = [partial(batch.write, FILE_AUDIT, _audit_rows(receipts, run))]
+        if land:
+            steps.append(partial(warehouse.lake.land, files, receipts.where(_passed_validation()), kind))
+        audit, *_ = concurrently(warehouse.spark, steps)
     return audit
 
 
-def load_extracts(
-    warehouse: Warehouse, extracts: DataFrame, run: Run, min_lines: int = MIN_DATA_LINES, land: bool = True
-) -> DataFrame:
-    """Load each delivered CSV wholly or not at all, and return the audit rows. Nothing is deduplicated."""
-    return _load(warehouse, validate(extracts, min_lines), "extract", run, land)
-
-
-def load_archives(
-    warehouse: Warehouse, archives: DataFrame, run: Run, min_lines: int = MIN_DATA_LINES, land: bool = True
-) -> DataFrame:
-    """Unpack each archive and load its CSV like an extract. A fault in unpacking becomes the audit status."""
-    validated = validate(as_deliveries(archives), min_lines).withColumn("status", F.expr("nvl(unpack_fault, status)"))
-    return _load(warehouse, validated, "archive", run, land)
-
-
-def not_yet_audited(warehouse: Warehouse, files: DataFrame, source: str) -> DataFrame:
-    """The archives or extracts that no committed load has dealt with."""
-    id_column = ID_COLUMNS[source]
-    done = warehouse.file_audit().where(f"source = {literal(source)}").selectExpr(f"file_id AS {id_column}")
-    return files.join(done, id_column, "anti")
+def pending(warehouse: Warehouse, files: DataFrame, kind: FileKind) -> DataFrame:
+    """The files that no committed load has dealt with."""
+    audited = warehouse.file_audit(kind).select("file_id").toDF(kind.id_column)
+    return files.join(audited, kind.id_column, "anti")
 
 
 def load_new_extracts(
@@ -81,7 +67,7 @@ def load_new_extracts(
 ) -> DataFrame:
     """Load the extracts that are still pending, as one recorded run, and return their audit rows."""
     with recorded_run(warehouse, run_type) as run:
-        return load_extracts(warehouse, not_yet_audited(warehouse, extracts, "extract"), run, min_lines, land)
+        return load_files(warehouse, pending(warehouse, extracts, EXTRACTS), EXTRACTS, run, min_lines, land)
 
 
 def restore_from_lake(warehouse: Warehouse, lake: Lake) -> DataFrame:
@@ -92,6 +78,17 @@ def restore_from_lake(warehouse: Warehouse, lake: Lake) -> DataFrame:
     return load_new_extracts(warehouse, lake.deliveries(), "backfill", min_lines=0, land=False)
 
 
+def _id_ranges(archives: DataFrame, count: int) -> list[tuple[int, int]]:
+    """At most `count` inclusive ranges of ids that hold all the archives, about equally many each."""
+    cuts = F.percentile_approx("archive_id", [(step + 1) / count for step in range(count)])
+    least, greatest, cuts = archives.agg(F.min("archive_id"), F.max("archive_id"), cuts).first()
+    if least is None:
+        return []
+    # The cuts have passed through doubles, so among very large ids they can lie just outside the real range.
+    ends = sorted({*(min(max(cut, least), greatest) for cut in cuts[:-1]), greatest})
+    return [(before + 1, last) for before, last in pairwise([least - 1, *ends])]
+
+
 def load_history(
     warehouse: Warehouse,
     archives: DataFrame,
@@ -105,21 +102,14 @@ def load_history(
     However the job ends, a new start loses only the step that was under way, and none of that step's rows show.
     Steps are ranges of archive ids, so each scans only its part of a table that is stored in id order.
     """
-    pending = not_yet_audited(warehouse, archives, "archive")
-    quantiles = listed(f"double({step / steps})" for step in range(1, steps + 1))
-    last_ids = pending.selectExpr(f"percentile_approx(archive_id, array({quantiles}))").first()[0]
-    if last_ids is None:
-        return
-    id_ranges = list(pairwise([None, *sorted(set(last_ids))[:-1], None]))
-    for after, through in id_ranges[:stop_after]:
-        step = pending if after is None else pending.where(f"archive_id > {after}")
-        step = step if through is None else step.where(f"archive_id <= {through}")
+    waiting = pending(warehouse, archives, ARCHIVES)
+    for first_id, last_id in _id_ranges(waiting, steps)[:stop_after]:
         with recorded_run(warehouse, "backfill") as run:
-            load_archives(warehouse, step, run, min_lines, land)
+            step = waiting.where(F.col("archive_id").between(first_id, last_id))
+            load_files(warehouse, step, ARCHIVES, run, min_lines, land)
 
 
 def replace_lookups(warehouse: Warehouse, editions: DataFrame) -> None:
     """Replace each lookup in full by its newest edition, both at once. A lookup without an edition stays."""
-    batch = warehouse.store("lookups").begin()
-    batch.write_all(newest_editions(editions, (CARRIERS, AIRPORTS)))
-    batch.commit()
+    with warehouse.store("lookups").begin() as batch:
+        batch.write_all(newest_editions(editions, (CARRIERS, AIRPORTS)))

@@ -6,16 +6,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateclock.functions.columns import first_match
 from gateclock.functions.periods import Period, choose_period, period_between, period_range
-from gateclock.functions.sql import exprs
-from gateclock.operators.staging import stage
 from gateclock.plans.building import Marts, build_marts, check_marts
-from gateclock.plans.loading import load_archives
+from gateclock.plans.loading import load_files
 from gateclock.plans.runs import Run, recorded_run
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality.gates import DataCheckError
 from gateclock.schemas import PERIOD, Table
-from gateclock.sources.archives import with_period
+from gateclock.sources.archives import ARCHIVES, with_period
 from gateclock.sources.deliveries import MIN_DATA_LINES
 
 PERIOD_AUDIT = Table(
@@ -41,20 +40,19 @@ class RunResult(NamedTuple):
 
 def period_outcomes(file_audit: DataFrame, first: Period, last: Period) -> DataFrame:
     """One row per month of the range with its archive counts, rows loaded and status."""
-    loaded = file_audit.groupBy(*PERIOD).agg(
-        *exprs("count(*) AS found", "count_if(status <> 'loaded') AS rejected", "sum(loaded_rows) AS loaded")
-    )
+    counts = {
+        "archives_found": F.count("*"),
+        "archives_rejected": F.count_if(F.col("status") != "loaded"),
+        "rows_loaded": F.sum("loaded_rows"),
+    }
+    audited = file_audit.groupBy(*PERIOD).agg(*(count.alias(name) for name, count in counts.items()))
+    found, rejected = F.col("archives_found"), F.col("archives_rejected")
+    status = first_match({"missing": found == 0, "failed": rejected == found, "partial": rejected > 0}, "loaded")
     return (
         period_range(file_audit.sparkSession, first, last)
-        .join(loaded, list(PERIOD), "left")
-        .selectExpr(
-            *PERIOD,
-            """CASE WHEN found IS NULL THEN 'missing' WHEN rejected = found THEN 'failed'
-                    WHEN rejected > 0 THEN 'partial' ELSE 'loaded' END AS status""",
-            "nvl(found, 0) AS archives_found",
-            "nvl(rejected, 0) AS archives_rejected",
-            "nvl(loaded, 0) AS rows_loaded",
-        )
+        .join(audited, list(PERIOD), "left")
+        .fillna(0, list(counts))
+        .select(*PERIOD, status.alias("status"), *counts)
     )
 
 
@@ -64,7 +62,7 @@ def _build_and_test(warehouse: Warehouse, run: Run, periods: DataFrame) -> RunRe
     run.task = "build"
     marts = build_marts(warehouse, raw)
     run.task = "test"
-    findings = run.attachments[TEST_RESULTS] = check_marts(stage(raw, details=()), marts)
+    findings = run.attachments[TEST_RESULTS] = check_marts(raw, marts)
     run.failed = not findings.where("NOT passed").isEmpty()
     return RunResult(run, periods, marts, findings)
 
@@ -86,7 +84,7 @@ def run_month(
     conf = {} if year is None or month is None else {"year": period.year, "month": period.month}
     own = archives.where(F.col("file_name").endswith(f"_{period.year}_{period.month}.zip"))
     with recorded_run(warehouse, "manual" if conf else "scheduled", conf, anchor) as run:
-        audit = load_archives(warehouse, own, run, min_lines)
+        audit = load_files(warehouse, own, ARCHIVES, run, min_lines)
         periods = run.attachments[PERIOD_AUDIT] = period_outcomes(audit, period, period)
         run.task = "validate"
         if audit.where("status = 'loaded'").isEmpty():
@@ -102,6 +100,6 @@ def backfill(
         raise ValueError(f"The range from {first} to {last} holds no month")
     in_range = with_period(archives).where(period_between(first, last))
     with recorded_run(warehouse, "backfill", {"first": str(first), "last": str(last)}) as run:
-        audit = load_archives(warehouse, in_range, run, min_lines)
+        audit = load_files(warehouse, in_range, ARCHIVES, run, min_lines)
         periods = run.attachments[PERIOD_AUDIT] = period_outcomes(audit, first, last)
         return _build_and_test(warehouse, run, periods)

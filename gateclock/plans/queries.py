@@ -5,20 +5,21 @@ Each works on the warehouse at `output_dir`, or on a new one in the cluster's sh
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateclock.functions.periods import Period, in_months, period_between
-from gateclock.functions.sql import exprs
-from gateclock.operators.totals import totals_by
+from gateclock.functions.clock import timestamp
+from gateclock.functions.columns import first_match
+from gateclock.functions.periods import Period, flight_month, in_months, period_between
+from gateclock.operators.totals import counted_as, totals_by
 from gateclock.plans import building, loading, monthly, reporting, upkeep
 from gateclock.plans.runs import recorded_run
 from gateclock.plans.warehouse import Warehouse
 from gateclock.runtime import job_folder
 from gateclock.schemas import AIRPORTS, CARRIERS, LOOKUP_FILES, PERIOD
-from gateclock.sources.deliveries import validate
-from gateclock.sources.queries import read_archives, read_extracts
-from gateclock.sources.tables import read_table
+from gateclock.sources.archives import ARCHIVES
+from gateclock.sources.deliveries import EXTRACTS
+from gateclock.sources.tables import read_archives, read_extracts, read_table
 
 # Rows loaded from this day on count as new for the jobs that bring a stored table up to date.
 NEW_LOADS_FROM = date(2025, 1, 1)
@@ -28,8 +29,8 @@ def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Wa
     return Warehouse(spark, job_folder(spark, output_dir), base_dir=data_dir)
 
 
-def _loaded_before(day: date) -> str:
-    return f"loaded_at < TIMESTAMP_NTZ'{day}'"
+def _loaded_before(day: date) -> Column:
+    return F.col("loaded_at") < timestamp(day)
 
 
 def monthly_load_run(
@@ -55,12 +56,11 @@ def backfill_range(
     """Load a range of months in one job, and return each month's outcome with its raw rows and mart flights."""
     warehouse = _warehouse(spark, data_dir, output_dir)
     result = monthly.backfill(warehouse, read_archives(spark, data_dir), first, last)
+    mart_months = result.marts.airline.select(F.year("flight_month"), F.month("flight_month"), "total_flights")
     stored = totals_by(
         PERIOD,
-        warehouse.raw_flights().where(period_between(first, last)).selectExpr(*PERIOD, "1L AS raw_rows"),
-        result.marts.airline.selectExpr(
-            "year(flight_month) AS period_year", "month(flight_month) AS period_month", "total_flights AS mart_flights"
-        ),
+        warehouse.raw_flights().where(period_between(first, last)).select(*PERIOD, counted_as("raw_rows")),
+        mart_months.toDF(*PERIOD, "mart_flights"),
     )
     return result.periods.join(stored, list(PERIOD), "left").fillna(0, ["raw_rows", "mart_flights"])
 
@@ -72,15 +72,16 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | No
     loading.load_history(warehouse, archives, steps=2, stop_after=1, land=False)
     loading.load_history(warehouse, archives, land=False)
     stored = (
-        warehouse.appended_flights()
-        .groupBy("source", "file_id")
-        .agg(*exprs("count(*) AS stored_rows", "sum(depdelay) AS dep_delay_sum"))
+        warehouse.appended_flights(ARCHIVES)
+        .groupBy("file_id")
+        .agg(F.count("*").alias("stored_rows"), F.sum("depdelay").alias("dep_delay_sum"))
     )
     return (
-        warehouse.file_audit()
-        .where("source = 'archive'")
-        .join(stored, ["source", "file_id"], "left")
-        .selectExpr("file_id AS archive_id", *PERIOD, "status", "nvl(stored_rows, 0) AS stored_rows", "dep_delay_sum")
+        warehouse.file_audit(ARCHIVES)
+        .select("file_id", *PERIOD, "status")
+        .join(stored, "file_id", "left")
+        .fillna(0, "stored_rows")
+        .withColumnRenamed("file_id", "archive_id")
     )
 
 
@@ -88,16 +89,20 @@ def append_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Append every acceptable CSV to the raw table, and return each period's rows before, loaded and after."""
     warehouse = _warehouse(spark, data_dir, output_dir)
     with recorded_run(warehouse, "manual") as run:
-        audit = loading.load_extracts(warehouse, read_extracts(spark, data_dir), run, land=False)
-    periods = totals_by(
-        PERIOD,
-        warehouse.raw_flights().selectExpr(
-            *PERIOD, f"bigint(run_id <> {run.run_id}) AS rows_before", "1L AS rows_after", "depdelay AS dep_delay_sum"
-        ),
-        audit.where("status = 'loaded'").selectExpr(*PERIOD, "1L AS files_loaded", "loaded_rows AS rows_loaded"),
+        audit = loading.load_files(warehouse, read_extracts(spark, data_dir), EXTRACTS, run, land=False)
+    stored = warehouse.raw_flights().select(
+        *PERIOD,
+        (F.col("run_id") != run.run_id).cast("bigint").alias("rows_before"),
+        counted_as("rows_after"),
+        F.col("depdelay").alias("dep_delay_sum"),
     )
-    return periods.where("rows_after > 0").selectExpr(
-        *PERIOD, "rows_before", "files_loaded", "rows_loaded", "rows_after", "dep_delay_sum"
+    loaded = audit.where("status = 'loaded'").select(
+        *PERIOD, counted_as("files_loaded"), F.col("loaded_rows").alias("rows_loaded")
+    )
+    return (
+        totals_by(PERIOD, stored, loaded)
+        .where("rows_after > 0")
+        .select(*PERIOD, "rows_before", "files_loaded", "rows_loaded", "rows_after", "dep_delay_sum")
     )
 
 
@@ -105,25 +110,21 @@ def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Land and load the delivered CSV files, and return the rows that this added to the stored audit."""
     warehouse = _warehouse(spark, data_dir, output_dir)
     with recorded_run(warehouse, "manual") as run:
-        audit = loading.load_extracts(warehouse, read_extracts(spark, data_dir), run)
-    return audit.selectExpr(
-        "file_id",
-        *PERIOD,
-        "CASE status WHEN 'loaded' THEN 'loaded' WHEN 'bad_value' THEN 'load_failed' ELSE 'rejected' END AS status",
-        "lake_path",
-        "validated_rows",
-        "loaded_rows",
-        "row_difference",
+        audit = loading.load_files(warehouse, read_extracts(spark, data_dir), EXTRACTS, run)
+    status = F.col("status")
+    outcome = first_match({"loaded": status == "loaded", "load_failed": status == "bad_value"}, otherwise="rejected")
+    return audit.select(
+        "file_id", *PERIOD, outcome.alias("status"), "lake_path", "validated_rows", "loaded_rows", "row_difference"
     )
 
 
 def restore_raw_from_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the delivered files, fill an empty raw table from the lake alone, and return its files and rows by period."""
-    warehouse, files = Warehouse(spark, job_folder(spark, output_dir)), read_extracts(spark, data_dir)
-    warehouse.lake.land(files, passed=validate(files).where("status = 'ok'"))
+    """Land the delivered files, refill an empty raw table from the lake, and count its files and rows by period."""
+    warehouse = Warehouse(spark, job_folder(spark, output_dir))
+    warehouse.lake.land_valid(read_extracts(spark, data_dir))
     loading.restore_from_lake(warehouse, warehouse.lake)
     by_period = warehouse.appended_flights().groupBy(*PERIOD)
-    return by_period.agg(*exprs("count(DISTINCT file_id) AS files_loaded", "count(*) AS stored_rows"))
+    return by_period.agg(F.count_distinct("file_id").alias("files_loaded"), F.count("*").alias("stored_rows"))
 
 
 def reload_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -132,7 +133,7 @@ def reload_lookups(spark: SparkSession, data_dir: str, output_dir: str | None =
     loading.replace_lookups(warehouse, read_table(spark, data_dir, LOOKUP_FILES))
     carriers, airports = (
         warehouse.lookup(table)
-        .selectExpr(f"'{table.name}' AS lookup_name", "*")
+        .select(F.lit(table.name).alias("lookup_name"), "*")
         .withColumnsRenamed({f"{entry}_code": "entry_code", f"{entry}_name": "entry_name"})
         for table, entry in ((CARRIERS, "carrier"), (AIRPORTS, "airport"))
     )
@@ -142,40 +143,37 @@ def reload_lookups(spark: SparkSession, data_dir: str, output_dir: str | None =
 def materialize_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and store the three marts, and return their control totals per flight month."""
     marts = building.build_marts(_warehouse(spark, data_dir, output_dir))
+    month = "flight_month"
     return totals_by(
-        ["flight_month"],
-        marts.airline.selectExpr(
-            "flight_month", "1L AS airline_rows", "total_flights", "delayed_flights", "on_time_flights"
-        ),
-        marts.airport.selectExpr("flight_month", "1L AS airport_rows", "total_departures", "delayed_departures"),
-        marts.cause.selectExpr("flight_month", "1L AS cause_rows", "total_delay_min"),
+        [month],
+        marts.airline.select(month, counted_as("airline_rows"), "total_flights", "delayed_flights", "on_time_flights"),
+        marts.airport.select(month, counted_as("airport_rows"), "total_departures", "delayed_departures"),
+        marts.cause.select(month, counted_as("cause_rows"), "total_delay_min"),
     )
 
 
 def gated_mart_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish marts that pass the data tests, and return each month's quarantined and published flights."""
     marts, quarantined = building.publish_tested_marts(_warehouse(spark, data_dir, output_dir))
-    return totals_by(
-        ["flight_month"],
-        quarantined.selectExpr("trunc(flight_date, 'month') AS flight_month", "1L AS quarantined_flights"),
-        marts.airline.selectExpr(
-            "flight_month", "total_flights AS published_flights", "on_time_flights AS published_on_time_flights"
-        ),
+    published = marts.airline.select(
+        "flight_month",
+        F.col("total_flights").alias("published_flights"),
+        F.col("on_time_flights").alias("published_on_time_flights"),
     )
+    return totals_by(["flight_month"], quarantined.select(flight_month(), counted_as("quarantined_flights")), published)
 
 
 def incremental_mart_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: date = NEW_LOADS_FROM
 ) -> DataFrame:
-    """Build the marts from the earlier loads and refresh them with the rest.
+    """Build the marts from the earlier loads, and refresh only the months that the other loads touch.
 
     Returns the stored airline mart, with `month_touched` on the months that the refresh rebuilt.
     """
     warehouse = _warehouse(spark, data_dir, output_dir)
     building.build_marts(warehouse, warehouse.raw_flights().where(_loaded_before(new_from)))
     touched = building.refresh_marts(warehouse)
-    airline = building.published_marts(warehouse).airline
-    return airline.withColumn("month_touched", F.expr(in_months("flight_month", touched)))
+    return building.published_marts(warehouse).airline.withColumn("month_touched", in_months("flight_month", touched))
 
 
 def upsert_latest_flights(
@@ -185,7 +183,7 @@ def upsert_latest_flights(
     warehouse = _warehouse(spark, data_dir, output_dir)
     store, raw = warehouse.store("current"), warehouse.raw_flights()
     upkeep.merge_latest(store, raw.where(_loaded_before(new_from)))
-    upkeep.merge_latest(store, raw.where(f"NOT {_loaded_before(new_from)}"))
+    upkeep.merge_latest(store, raw.where(~_loaded_before(new_from)))
     return upkeep.current_flights(store)
 
 
@@ -194,12 +192,12 @@ def compact_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None
     warehouse = _warehouse(spark, data_dir, output_dir)
     raw = warehouse.raw_flights()
     compacted = upkeep.compact(warehouse.store("compacted"), raw)
-    month = "trunc(flightdate, 'month') AS flight_month"
-    in_own_period = "year(flightdate) <=> period_year AND month(flightdate) <=> period_month"
+    month = flight_month("flightdate")
+    in_own_period = F.equal_null(F.year(month), "period_year") & F.equal_null(F.month(month), "period_month")
     return totals_by(
         ["flight_month"],
-        raw.selectExpr(month, "1L AS rows_before"),
-        compacted.selectExpr(month, "1L AS rows_after", f"bigint(NOT ({in_own_period})) AS rows_refiled"),
+        raw.select(month, counted_as("rows_before")),
+        compacted.select(month, counted_as("rows_after"), (~in_own_period).cast("bigint").alias("rows_refiled")),
     )
 
 

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.plans.building import Marts, build_marts
@@ -51,15 +52,13 @@ def refresh_reports(warehouse: Warehouse, first: Period = FIRST_PERIOD, last: Pe
     raw = warehouse.raw_flights()
     pages = report_pages(warehouse, raw, build_marts(warehouse, raw), first, last)
     entries = [(page, name) for page, tables in pages.items() for name in tables]
-    batch = warehouse.store("reports").begin()
-    stored = batch.write_all({Table(name): pages[page][name] for page, name in entries})
-    counts = (
-        rows.selectExpr(f"'{page}' AS page", f"'{name}' AS table_name", "count(*) AS row_count")
-        for (page, name), rows in zip(entries, stored)
-    )
-    contents = batch.write(REPORT_CONTENTS, reduce(DataFrame.union, counts).coalesce(1))
-    batch.commit()
-    return contents
+    with warehouse.store("reports").begin() as batch:
+        stored = batch.write_all({Table(name): pages[page][name] for page, name in entries})
+        counts = (
+            rows.agg(F.lit(page).alias("page"), F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+            for (page, name), rows in zip(entries, stored)
+        )
+        return batch.write(REPORT_CONTENTS, reduce(DataFrame.union, counts).coalesce(1))
 
 
 def stored_report(warehouse: Warehouse, name: str) -> DataFrame:

@@ -7,8 +7,10 @@ from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from gateclock.functions.clock import timestamp
 from gateclock.plans.warehouse import Warehouse
 from gateclock.schemas import LOAD_RUNS, Table
 
@@ -21,6 +23,9 @@ def _now() -> datetime:
 class Run:
     """A run in progress. The job keeps `task` current, so that a failure is put down to the right step."""
 
+    run_type: str
+    conf: dict = field(default_factory=dict)
+    anchor: date | None = None
     started_at: datetime = field(default_factory=_now)
     task: str = "load"
     failed: bool = False
@@ -36,32 +41,39 @@ class Run:
     def status(self) -> str:
         return "failed" if self.failed else "success"
 
+    def load_columns(self) -> dict[str, Column]:
+        """What marks a stored row as loaded by this run."""
+        return {"run_id": F.lit(self.run_id), "loaded_at": timestamp(self.started_at)}
+
+
+def _record(warehouse: Warehouse, run: Run) -> None:
+    row = {
+        "run_id": run.run_id,
+        "run_type": run.run_type,
+        "conf": json.dumps(run.conf),
+        "interval_start": datetime.combine(run.anchor, time()) if run.anchor else run.started_at,
+        "started_at": run.started_at,
+        "ended_at": _now(),
+        "run_status": run.status,
+        "failed_task": run.task if run.failed else None,
+    }
+    outcome = {"run_id": F.lit(run.run_id), "run_status": F.lit(run.status)}
+    tables = {table: rows.withColumns(outcome) for table, rows in run.attachments.items()}
+    tables[LOAD_RUNS] = warehouse.spark.createDataFrame(pa.Table.from_pylist([row]), LOAD_RUNS.schema)
+    with warehouse.store("runs").begin() as batch:
+        batch.write_all(tables)
+
 
 @contextmanager
 def recorded_run(
     warehouse: Warehouse, run_type: str, conf: dict | None = None, anchor: date | None = None
 ) -> Iterator[Run]:
     """Append a row to the warehouse's `load_runs` when the block ends, also if it raises."""
-    run = Run()
+    run = Run(run_type, conf or {}, anchor)
     try:
         yield run
     except BaseException:
         run.failed = True
         raise
     finally:
-        record = {
-            "run_id": run.run_id,
-            "run_type": run_type,
-            "conf": json.dumps(conf or {}),
-            "interval_start": datetime.combine(anchor, time()) if anchor else run.started_at,
-            "started_at": run.started_at,
-            "ended_at": _now(),
-            "run_status": run.status,
-            "failed_task": run.task if run.failed else None,
-        }
-        stamp = (f"{run.run_id}L AS run_id", f"'{run.status}' AS run_status")
-        tables = {table: rows.selectExpr(*stamp, "*") for table, rows in run.attachments.items()}
-        tables[LOAD_RUNS] = warehouse.spark.createDataFrame(pa.Table.from_pylist([record]), LOAD_RUNS.schema)
-        batch = warehouse.store("runs").begin()
-        batch.write_all(tables)
-        batch.commit()
+        _record(warehouse, run)

@@ -1,10 +1,11 @@
 """Tables derived from the raw table flight by flight: the current version of each flight, and a compacted copy."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gateclock.operators.dedup import keep_first
-from gateclock.operators.staging import IS_DIVERTED, clean, clean_schema, version_order, with_delay_flags
-from gateclock.schemas import IDENTITY, PERIOD, RAW_COLUMNS, RAW_FLIGHTS
+from gateclock.operators.staging import clean, clean_schema, survivors, with_delay_flags
+from gateclock.schemas import PERIOD, RAW_COLUMNS, RAW_FLIGHTS
 from gateclock.sources.flight_table import FlightTable
 from gateclock.sources.store import Store
 
@@ -18,12 +19,11 @@ def merge_latest(store: Store, raw: DataFrame) -> None:
     A withdrawn flight stays as a hidden row, so that a replayed older load cannot bring it back. Merges can therefore
     be repeated and run in any order, and one that stops midway has changed nothing.
     """
-    batch = store.begin()
-    arrived = clean(raw, also=[IS_DIVERTED, "loaded_at"])
-    versions = LATEST_VERSIONS.read(store, LATEST_VERSIONS.months_to_merge(store, arrived)).unionByName(arrived)
-    newest_first = ["loaded_at DESC", "is_diverted", *version_order(versions)]
-    LATEST_VERSIONS.write(batch, keep_first(versions, IDENTITY, newest_first))
-    batch.commit()
+    arrived = clean(raw, also=["is_diverted", "loaded_at"])
+    with store.begin() as batch:
+        stored = LATEST_VERSIONS.read(store, LATEST_VERSIONS.months_to_merge(store, arrived))
+        latest = survivors(stored.unionByName(arrived), prefer=[F.desc("loaded_at"), F.asc("is_diverted")])
+        LATEST_VERSIONS.write(batch, latest)
 
 
 def current_flights(store: Store) -> DataFrame:
@@ -34,7 +34,7 @@ def current_flights(store: Store) -> DataFrame:
 
 def compact(store: Store, raw: DataFrame) -> DataFrame:
     """Store the first-loaded copy of each distinct raw row under its flight month, and return the new table."""
-    batch = store.begin()
-    compacted = COMPACTED_FLIGHTS.write(batch, keep_first(raw, RAW_COLUMNS, ["loaded_at", *PERIOD, "run_id"]))
-    batch.commit()
-    return compacted
+    first_loaded = ["loaded_at", *PERIOD, "run_id"]
+    distinct = keep_first(raw, RAW_COLUMNS, first_loaded, cluster_by=["origin", "dest", "reporting_airline"])
+    with store.begin() as batch:
+        return COMPACTED_FLIGHTS.write(batch, distinct)

@@ -5,17 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.schemas import LOAD_RUNS, PERIOD, RAW_FLIGHTS, Table
-from gateclock.sources.deliveries import RECEIPT_TYPE
+from gateclock.sources.deliveries import RECEIPT_TYPE, FileKind
 from gateclock.sources.lake import Lake
 from gateclock.sources.store import Store
 from gateclock.sources.tables import read_table
 
-# What loads write. The appended rows lie under `kind=flights`, by period, and `source` and `file_id` name the archive
-# or extract that each came from. The same pass leaves one receipt per file under `kind=receipts`, for the audit.
+# What loads write. The appended rows lie under `part=flights`, by period, and `source` and `file_id` name the archive
+# or extract that each came from. The same pass leaves one receipt per file under `part=receipts`, for the audit.
 LOAD_OUTPUT = Table(
     "raw_flights",
-    f"{RAW_FLIGHTS.schema}, source string, file_id bigint, receipt {RECEIPT_TYPE}, kind string",
-    ("kind", *PERIOD),
+    f"{RAW_FLIGHTS.schema}, source string, file_id bigint, receipt {RECEIPT_TYPE}, part string",
+    ("part", *PERIOD),
 )
 
 # One row per file and load. It is committed together with the file's rows, and so also records progress.
@@ -27,6 +27,10 @@ FILE_AUDIT = Table(
 )
 
 
+def _of_kind(rows: DataFrame, kind: FileKind | None) -> DataFrame:
+    return rows if kind is None else rows.where(rows["source"] == kind.name)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A folder on shared storage that holds everything the jobs write.
@@ -47,13 +51,14 @@ class Warehouse:
         """A group of tables that are committed together."""
         return Store(self.spark, f"{self.root}/{name}")
 
-    def appended_flights(self) -> DataFrame:
-        """The raw rows that this warehouse's loads have added, with the file that each came from."""
-        return self.store("loads").read_all(LOAD_OUTPUT).where("kind = 'flights'").drop("kind", "receipt")
+    def appended_flights(self, kind: FileKind | None = None) -> DataFrame:
+        """The raw rows that this warehouse's loads have added, or those from one kind of file, with their `file_id`."""
+        output = self.store("loads").read_all(LOAD_OUTPUT)
+        return _of_kind(output.where("part = 'flights'").drop("part", "receipt"), kind)
 
-    def file_audit(self) -> DataFrame:
-        """The outcome of every file in every load."""
-        return self.store("loads").read_all(FILE_AUDIT)
+    def file_audit(self, kind: FileKind | None = None) -> DataFrame:
+        """The outcome of every file, or of every file of one kind, in every load."""
+        return _of_kind(self.store("loads").read_all(FILE_AUDIT), kind)
 
     def raw_flights(self) -> DataFrame:
         """The whole raw table as of now."""

@@ -1,11 +1,12 @@
 """What has been delivered: which months have files, and in which layouts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gateclock.functions.csv_text import header_names
 from gateclock.functions.periods import Period, period_between, period_range
-from gateclock.functions.sql import exprs, literals
-from gateclock.schemas import PERIOD, REQUIRED_HEADERS
-from gateclock.sources.deliveries import with_header
+from gateclock.schemas import PERIOD
+from gateclock.sources.deliveries import required_headers
 
 
 def files_per_period(files: DataFrame, first: Period, last: Period) -> DataFrame:
@@ -13,39 +14,40 @@ def files_per_period(files: DataFrame, first: Period, last: Period) -> DataFrame
     delivered = (
         files.where(period_between(first, last))
         .groupBy(*PERIOD)
-        .agg(*exprs("count(*) AS deliveries", "count(DISTINCT file_name) AS names", "max(landed_at) AS last_landed_at"))
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.count_distinct("file_name").alias("file_names"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
     )
     return (
         period_range(files.sparkSession, first, last)
         .join(delivered, list(PERIOD), "left")
-        .selectExpr(
-            *PERIOD,
-            "nvl(deliveries, 0) AS deliveries",
-            "nvl(names, 0) AS file_names",
-            "last_landed_at",
-            "deliveries IS NOT NULL AS is_present",
-        )
+        .fillna(0, ["deliveries", "file_names"])
+        .withColumn("is_present", F.col("deliveries") > 0)
     )
 
 
 def header_layouts(files: DataFrame) -> DataFrame:
     """One row per distinct header, with how it departs from the required columns."""
-    required = f"array({literals(REQUIRED_HEADERS)})"
+    required = required_headers()
+    required_names = F.filter("header", lambda name: F.array_contains(required, name))
+    extra_names = F.filter("header", lambda name: (name != "") & ~F.array_contains(required, name))
     return (
-        with_header(files)
-        .groupBy(*exprs("array_join(header, ',') AS layout"))
+        files.withColumn("header", header_names("csv_text"))
+        .groupBy(F.array_join("header", ",").alias("layout"))
         .agg(
-            *exprs(
-                "count(*) AS deliveries",
-                "min(landed_at) AS first_landed_at",
-                "max(landed_at) AS last_landed_at",
-                "min(header) AS header",
-            )
+            F.count("*").alias("deliveries"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.min("header").alias("header"),
         )
-        .selectExpr(
-            "* EXCEPT (header)",
-            f"bigint(size(array_except({required}, header))) AS missing_names",
-            f"bigint(size(filter(header, name -> name <> '' AND NOT array_contains({required}, name)))) AS extra_names",
-            f"filter(header, name -> array_contains({required}, name)) = {required} AS in_required_order",
+        .withColumns(
+            {
+                "missing_names": F.size(F.array_except(required, "header")).cast("bigint"),
+                "extra_names": F.size(extra_names).cast("bigint"),
+                "in_required_order": required_names == required,
+            }
         )
+        .drop("header")
     )

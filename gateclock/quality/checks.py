@@ -4,61 +4,56 @@ from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.flights import CANCELLATION_REASONS, DELAY_CATEGORIES, DOMINANT_CAUSE_LABELS
-from gateclock.functions.sql import exprs, listed, literal, literals
+from gateclock.functions.columns import any_of
+from gateclock.functions.flights import CANCELLATION_REASONS, DELAY_CATEGORIES, DOMINANT_CAUSES
+from gateclock.operators.staging import DETAILS, lacks_any, stage
 
 # The columns without which a staged flight cannot be placed in the marts.
 REQUIRED_FLIGHT_COLUMNS = ("flight_date", "carrier_code", "origin_airport_code", "dest_airport_code")
 
 
-def any_null(columns: Collection[str]) -> str:
-    """True where at least one of the columns is null."""
-    return "(" + " OR ".join(f"{column} IS NULL" for column in columns) + ")"
-
-
 def _findings(counts: DataFrame, table: str, check: str) -> DataFrame:
     """Turn one row of failure counts, named for their columns, into one finding per column."""
-    return counts.unpivot([], None, "column_name", "failures").selectExpr(
-        f"{literal(table)} AS table_name",
+    return counts.unpivot([], None, "column_name", "failures").select(
+        F.lit(table).alias("table_name"),
         "column_name",
-        f"{literal(check)} AS check_name",
+        F.lit(check).alias("check_name"),
         "failures",
-        "failures = 0 AS passed",
+        (F.col("failures") == 0).alias("passed"),
     )
 
 
 def not_null(rows: DataFrame, table: str, columns: Collection[str]) -> DataFrame:
-    """One finding per column that counts its nulls.
-
-    Only offending rows are aggregated. On staged flights that filter reaches the scan, ahead of the deduplication.
-    """
-    counts = rows.where(any_null(columns)).selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in columns))
-    return _findings(counts, table, "not_null")
+    """One finding per column that counts its nulls, from a single pass."""
+    return _findings(rows.agg(*(F.count_if(F.isnull(name)).alias(name) for name in columns)), table, "not_null")
 
 
 def unique(rows: DataFrame, table: str, column: str) -> DataFrame:
     """One finding that counts the non-null values which occur more than once."""
-    repeated = rows.where(f"{column} IS NOT NULL").groupBy(column).count().where("count > 1")
-    return _findings(repeated.selectExpr(f"count(*) AS {column}"), table, "unique")
+    repeated = rows.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
+    return _findings(repeated.agg(F.count("*").alias(column)), table, "unique")
 
 
 def accepted_values(rows: DataFrame, table: str, allowed: Mapping[str, Collection[str]]) -> DataFrame:
     """Every non-null value found in the columns of `allowed`, with its `row_count` and whether it is `accepted`."""
-    is_allowed = " OR ".join(
-        f"column_name = {literal(column)} AND found_value IN ({literals(values)})" for column, values in allowed.items()
-    )
+    name, value = F.col("column_name"), F.col("found_value")
+    is_allowed = any_of((name == column) & value.isin(*values) for column, values in allowed.items())
     return (
         rows.unpivot([], list(allowed), "column_name", "found_value")
-        .where("found_value IS NOT NULL")
-        .groupBy("column_name", "found_value")
-        .agg(*exprs("count(*) AS row_count"))
-        .selectExpr(f"{literal(table)} AS table_name", "*", f"{is_allowed} AS accepted")
+        .where(value.isNotNull())
+        .groupBy(name, value)
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(table).alias("table_name"), "*", is_allowed.alias("accepted"))
     )
 
 
 def model_tests(flights: DataFrame, airline: DataFrame, airport: DataFrame, cause: DataFrame) -> DataFrame:
-    """The nine findings on the keys of the staged flights and the three marts."""
+    """The nine findings on the keys of the staged flights and the three marts.
+
+    The `incomplete_flights` give the same findings as all flights would, at a fraction of the cost.
+    """
     findings = [
         not_null(flights, "stage_flights", REQUIRED_FLIGHT_COLUMNS),
         not_null(airline, "airline_performance", ["flight_month", "carrier_code"]),
@@ -72,15 +67,18 @@ def model_tests(flights: DataFrame, airline: DataFrame, airport: DataFrame, caus
 def label_tests(flights: DataFrame, airport: DataFrame) -> DataFrame:
     """The values of the three label columns in the staged flights and the airport mart."""
     flight_labels = {"cancellation_code": CANCELLATION_REASONS.keys(), "delay_category": DELAY_CATEGORIES}
-    airport_labels = {"dominant_delay_cause": DOMINANT_CAUSE_LABELS.values()}
-    return accepted_values(flights, "stage_flights", flight_labels).union(
-        accepted_values(airport, "airport_delays", airport_labels)
-    )
+    in_flights = accepted_values(flights, "stage_flights", flight_labels)
+    in_mart = accepted_values(airport, "airport_delays", {"dominant_delay_cause": DOMINANT_CAUSES.keys()})
+    return in_flights.union(in_mart)
+
+
+def complete_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows of the flights that have all required columns."""
+    return raw.where(~lacks_any(REQUIRED_FLIGHT_COLUMNS))
 
 
-def split_off_incomplete(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flights that have all required columns, and the others with the names of their `failed_columns`."""
-    incomplete = any_null(REQUIRED_FLIGHT_COLUMNS)
-    names = listed(f"if({column} IS NULL, '{column}', NULL)" for column in REQUIRED_FLIGHT_COLUMNS)
-    set_aside = flights.where(incomplete).selectExpr("*", f"array_compact(array({names})) AS failed_columns")
-    return flights.where(f"NOT {incomplete}"), set_aside
+def incomplete_flights(raw: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
+    """The other flights, staged, with the names of their `failed_columns`. Only their rows are cleaned and shuffled."""
+    names = F.array(*(F.when(F.isnull(column), column) for column in REQUIRED_FLIGHT_COLUMNS))
+    flights = stage(raw.where(lacks_any(REQUIRED_FLIGHT_COLUMNS)), details)
+    return flights.withColumn("failed_columns", F.array_compact(names))

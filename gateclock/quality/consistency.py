@@ -3,52 +3,57 @@
 The key tests pass a flight whose delay contradicts its clock times, and the marts then count it as reported.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from gateclock.functions.clock import MINUTES_PER_DAY, minute_of_day
+from gateclock.functions.columns import added, any_of
 from gateclock.functions.flights import cancellation_reason
 from gateclock.functions.numbers import percent
-from gateclock.functions.sql import exprs
+from gateclock.functions.periods import flight_month
 from gateclock.schemas import CAUSE_COLUMNS
 
 # Carriers must give the causes of an arrival that is at least this many minutes late.
 CAUSES_DUE_FROM_MIN = 15
 
-_CLOCK_TIMES = ("scheduled_dep_time", "actual_dep_time", "scheduled_arr_time", "actual_arr_time")
-_ALL_CAUSES = "(" + " + ".join(f"nvl({minutes}, 0)" for minutes in CAUSE_COLUMNS) + ")"
+# Each has a clock time, `<event>_time`, from which the rules take `<event>_minute`.
+_EVENTS = ("scheduled_dep", "actual_dep", "scheduled_arr", "actual_arr")
 
 
-def _off_the_clock(end: str) -> str:
+def _off_the_clock(end: str) -> Column:
     """True if the delay at one end differs by a minute or more from what the clock times say, whole days aside."""
-    gap = f"actual_{end}_minute - scheduled_{end}_minute - {end}_delay_min"
-    return f"pmod({gap}, {MINUTES_PER_DAY}) BETWEEN 1 AND {MINUTES_PER_DAY - 1}"
-
-
-# What breaks each rule. A rule that cannot be decided for lack of values is not broken.
-VIOLATIONS = {
-    "impossible_clock_time": " OR ".join(
-        f"{time} IS NOT NULL AND {time.replace('_time', '_minute')} IS NULL" for time in _CLOCK_TIMES
-    ),
-    "departure_delay_off_the_clock": _off_the_clock("dep"),
-    "arrival_delay_off_the_clock": _off_the_clock("arr"),
-    "causes_do_not_add_up": f"arr_delay_min >= {CAUSES_DUE_FROM_MIN} AND abs({_ALL_CAUSES} - arr_delay_min) >= 1",
-    "causes_without_late_arrival": f"arr_delay_min < {CAUSES_DUE_FROM_MIN} AND {_ALL_CAUSES} <> 0",
-    "flown_without_departure_delay": "NOT is_cancelled AND dep_delay_min IS NULL",
-    "cancelled_but_arrived": "is_cancelled AND actual_arr_time IS NOT NULL",
-    "cancelled_without_reason": f"is_cancelled AND {cancellation_reason('cancellation_code')} IS NULL",
-    "reason_without_cancellation": "NOT is_cancelled AND cancellation_code IS NOT NULL",
-}
+    gap = F.col(f"actual_{end}_minute") - F.col(f"scheduled_{end}_minute") - F.col(f"{end}_delay_min")
+    return F.pmod(gap, MINUTES_PER_DAY).between(1, MINUTES_PER_DAY - 1)
+
+
+def _violations() -> dict[str, Column]:
+    """What breaks each rule. A rule that cannot be decided for lack of values is not broken."""
+    cancelled, arr_delay = F.col("is_cancelled"), F.col("arr_delay_min")
+    causes_are_due = arr_delay >= CAUSES_DUE_FROM_MIN
+    all_causes = added(map(F.zeroifnull, CAUSE_COLUMNS))
+    is_impossible = (F.isnotnull(f"{event}_time") & F.isnull(f"{event}_minute") for event in _EVENTS)
+    return {
+        "impossible_clock_time": any_of(is_impossible),
+        "departure_delay_off_the_clock": _off_the_clock("dep"),
+        "arrival_delay_off_the_clock": _off_the_clock("arr"),
+        "causes_do_not_add_up": causes_are_due & (F.abs(all_causes - arr_delay) >= 1),
+        "causes_without_late_arrival": ~causes_are_due & (all_causes != 0),
+        "flown_without_departure_delay": ~cancelled & F.isnull("dep_delay_min"),
+        "cancelled_but_arrived": cancelled & F.isnotnull("actual_arr_time"),
+        "cancelled_without_reason": cancelled & cancellation_reason("cancellation_code").isNull(),
+        "reason_without_cancellation": ~cancelled & F.isnotnull("cancellation_code"),
+    }
 
 
 def broken_rules(flights: DataFrame) -> DataFrame:
     """One row per flight month, carrier and broken rule, with the number and share of the flights that break it."""
     keys = ["flight_month", "carrier_code"]
-    minutes = (f"{minute_of_day(time)} AS {time.replace('_time', '_minute')}" for time in _CLOCK_TIMES)
+    violations = _violations()
     return (
-        flights.selectExpr("*", "trunc(flight_date, 'month') AS flight_month", *minutes)
-        .groupBy(*keys)
-        .agg(*exprs("count(*) AS total_flights", *(f"count_if({test}) AS {rule}" for rule, test in VIOLATIONS.items())))
-        .unpivot([*keys, "total_flights"], None, "rule", "violations")
+        flights.withColumns({f"{event}_minute": minute_of_day(f"{event}_time") for event in _EVENTS})
+        .groupBy(flight_month(), "carrier_code")
+        .agg(F.count("*").alias("total_flights"), *(F.count_if(test).alias(rule) for rule, test in violations.items()))
+        .unpivot([*keys, "total_flights"], list(violations), "rule", "violations")
         .where("violations > 0")
-        .selectExpr(*keys, "rule", "violations", f"{percent('violations', 'total_flights')} AS share_pct")
+        .select(*keys, "rule", "violations", percent("violations", "total_flights").alias("share_pct"))
     )

@@ -1,7 +1,9 @@
 """Gates: each takes the findings of a check and stops the job if any of them is a failure."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+# An error message names this many failures, and counts the rest.
 MAX_NAMED_FAILURES = 120
 
 
@@ -9,9 +11,9 @@ class DataCheckError(ValueError):
     """The data failed a check."""
 
 
-def _refuse(failures: DataFrame, what: str, description: str) -> None:
-    """Raise if there are `failures`, naming them by the SQL expression `description`."""
-    described = failures.selectExpr(f"{description} AS description").orderBy("description")
+def _refuse(failures: DataFrame, what: str, description: Column) -> None:
+    """Raise if there are `failures`, naming each by its `description`."""
+    described = failures.select(description.alias("description")).orderBy("description")
     named = [row.description for row in described.take(MAX_NAMED_FAILURES + 1)]
     if len(named) > MAX_NAMED_FAILURES:
         named[-1] = f"and {failures.count() - MAX_NAMED_FAILURES} more"
@@ -21,23 +23,25 @@ def _refuse(failures: DataFrame, what: str, description: str) -> None:
 
 def require_valid_files(validated: DataFrame) -> None:
     """Fail if validation rejected a file, and say why."""
-    reason = "if(status = 'missing_columns', 'lacks ' || missing_columns, 'has only ' || data_lines || ' data lines')"
-    _refuse(validated.where("status <> 'ok'"), "Rejected files", f"'file ' || file_id || ' ' || {reason}")
+    lacks_columns = F.format_string("file %d lacks %s", "file_id", "missing_columns")
+    is_short = F.format_string("file %d has only %d data lines", "file_id", "data_lines")
+    reason = F.when(F.col("status") == "missing_columns", lacks_columns).otherwise(is_short)
+    _refuse(validated.where("status <> 'ok'"), "Rejected files", reason)
 
 
 def require_files_present(periods: DataFrame) -> None:
     """Fail if an expected month has no file, and name the months."""
-    month = "format_string('%04d-%02d', period_year, period_month)"
+    month = F.format_string("%04d-%02d", "period_year", "period_month")
     _refuse(periods.where("NOT is_present"), "Months without a file", month)
 
 
 def require_tests_passed(findings: DataFrame) -> None:
     """Fail if a not-null or uniqueness test found anything."""
-    test = "format_string('%s on %s.%s (%d)', check_name, table_name, column_name, failures)"
+    test = F.format_string("%s on %s.%s (%d)", "check_name", "table_name", "column_name", "failures")
     _refuse(findings.where("NOT passed"), "Failed data tests", test)
 
 
 def require_accepted_values(values: DataFrame) -> None:
     """Fail if a label column holds a value that is not allowed."""
-    value = """format_string('"%s" in %s.%s (%d)', found_value, table_name, column_name, row_count)"""
+    value = F.format_string('"%s" in %s.%s (%d)', "found_value", "table_name", "column_name", "row_count")
     _refuse(values.where("NOT accepted"), "Values not accepted", value)

@@ -5,18 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.operators import marts
 from gateclock.operators.facts import flight_facts, monthly_facts
-from gateclock.operators.queries import read_flights
-from gateclock.quality import arrivals, checks, consistency, diagnostics
+from gateclock.operators.inputs import read_flights
+from gateclock.operators.staging import OUTCOME_AND_CAUSES
+from gateclock.quality import arrivals, checks, consistency, naming, raw_data
 from gateclock.runtime import checkpointed
-from gateclock.schemas import AIRPORTS, CARRIERS, CAUSE_COLUMNS, FLIGHT_EXTRACTS, RAW_FLIGHTS
+from gateclock.schemas import AIRPORTS, CARRIERS, FLIGHT_EXTRACTS, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the models and run their nine key tests. `gates.require_tests_passed` enforces the result."""
-    facts = checkpointed(monthly_facts(read_flights(spark, data_dir, CAUSE_COLUMNS)))
+    facts = checkpointed(monthly_facts(read_flights(spark, data_dir, OUTCOME_AND_CAUSES)))
     return checks.model_tests(
-        read_flights(spark, data_dir, details=()),
+        checks.incomplete_flights(read_table(spark, data_dir, RAW_FLIGHTS), details=()),
         marts.airline_mart(facts, read_table(spark, data_dir, CARRIERS)),
         marts.airport_mart(facts, read_table(spark, data_dir, AIRPORTS)),
         marts.cause_mart(facts),
@@ -25,7 +26,7 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of the three label columns. `gates.require_accepted_values` enforces the result."""
-    flights = read_flights(spark, data_dir, CAUSE_COLUMNS)
+    flights = read_flights(spark, data_dir, OUTCOME_AND_CAUSES)
     return checks.label_tests(flights, marts.airport_mart(flight_facts(flights), read_table(spark, data_dir, AIRPORTS)))
 
 
@@ -43,30 +44,30 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, padding and variety of each raw column per loaded month."""
-    return diagnostics.column_profile(read_table(spark, data_dir, RAW_FLIGHTS))
+    return raw_data.column_profile(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
 def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw row went in staging, by flight month and carrier."""
-    return diagnostics.reconcile_staging(read_table(spark, data_dir, RAW_FLIGHTS))
+    return raw_data.reconcile_staging(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
 def restated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights for which the choice of surviving version changes the marts."""
-    return diagnostics.disputed_flights(read_table(spark, data_dir, RAW_FLIGHTS))
+    return raw_data.disputed_flights(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
 def value_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month and carrier, the flights whose times, delays, causes or cancellation contradict each other."""
-    return consistency.broken_rules(read_flights(spark, data_dir, CAUSE_COLUMNS))
+    return consistency.broken_rules(read_flights(spark, data_dir, OUTCOME_AND_CAUSES))
 
 
 def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes missing from the lookups, with the traffic that goes unnamed because of them."""
     carriers, airports = read_table(spark, data_dir, CARRIERS), read_table(spark, data_dir, AIRPORTS)
-    return diagnostics.unlisted_codes(read_flights(spark, data_dir, details=()), carriers, airports)
+    return naming.unlisted_codes(read_flights(spark, data_dir, details=()), carriers, airports)
 
 
 def split_airport_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports whose several spellings split their rows in the airport mart."""
-    return diagnostics.competing_labels(read_flights(spark, data_dir, ["origin_city", "origin_state"]))
+    return naming.competing_labels(read_flights(spark, data_dir, ["origin_city", "origin_state"]))

@@ -1,33 +1,41 @@
 """Reports on carriers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from gateclock.functions.flights import cancellation_reason
-from gateclock.functions.numbers import percent
-from gateclock.functions.periods import Period
-from gateclock.functions.sql import exprs
+from gateclock.functions.numbers import percent, share_of_group, weighted_mean
+from gateclock.functions.periods import Period, flight_month
+from gateclock.functions.text import has_text
 from gateclock.operators.enrichment import with_carrier
-from gateclock.operators.facts import ON_TIME_PCT, flight_facts, roll_up
+from gateclock.operators.facts import (
+    carrier_months,
+    flight_facts,
+    on_time_pct,
+    on_time_rank,
+    pooled_on_time_pct,
+    roll_up,
+)
 from gateclock.schemas import CAUSES
 
 
 def monthly_trend(airline_mart: DataFrame, first: Period, last: Period) -> DataFrame:
     """Each carrier's on-time rate in the months from `first` to `last`."""
-    return airline_mart.where(f"flight_month BETWEEN {first.first_day} AND {last.first_day}").selectExpr(
-        "carrier_code", "flight_month", "carrier_name", "total_flights", "on_time_pct"
-    )
+    in_range = airline_mart.where(F.col("flight_month").between(first.first_day(), last.first_day()))
+    return in_range.select("carrier_code", "flight_month", "carrier_name", "total_flights", "on_time_pct")
 
 
 def ranking(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     """Carriers ranked by their on-time rate over all flights. The ranking sees one row per carrier."""
-    return with_carrier(roll_up(facts.where("carrier_code <> ''"), "carrier_code"), carriers).selectExpr(
+    by_carrier = with_carrier(roll_up(facts, "carrier_code").where(has_text("carrier_code")), carriers)
+    return by_carrier.select(
         "carrier_code",
         "carrier_name",
         "carrier_group",
         "total_flights",
         "on_time_flights",
-        f"{ON_TIME_PCT} AS on_time_pct",
-        f"bigint(rank() OVER (ORDER BY {ON_TIME_PCT} DESC)) AS on_time_rank",
+        on_time_pct(),
+        on_time_rank(),
     )
 
 
@@ -36,42 +44,42 @@ def against_rivals(facts: DataFrame, carriers: DataFrame) -> DataFrame:
 
     The plain ranking favours carriers that fly from easy airports. Flights without any rival are not compared.
     """
-    known = facts.where("carrier_code <> '' AND origin_airport_code <> '' AND flight_month IS NOT NULL")
+    market = ("origin_airport_code", "flight_month")
 
-    def of_rivals(count: str) -> str:
-        return f"sum({count}) OVER (PARTITION BY origin_airport_code, flight_month) - {count}"
+    def of_rivals(count: str) -> Column:
+        return F.sum(count).over(Window.partitionBy(*market)) - F.col(count)
 
+    known = facts.where(has_text("carrier_code") & has_text("origin_airport_code") & F.isnotnull("flight_month"))
     compared = (
-        roll_up(known, "origin_airport_code", "flight_month", "carrier_code")
-        .selectExpr("*", f"{percent(of_rivals('on_time_flights'), of_rivals('total_flights'))} AS rivals_pct")
-        .where("rivals_pct IS NOT NULL")
+        roll_up(known, *market, "carrier_code")
+        .withColumn("rivals_pct", percent(of_rivals("on_time_flights"), of_rivals("total_flights")))
+        .where(F.isnotnull("rivals_pct"))
         .groupBy("carrier_code")
         .agg(
-            *exprs(
-                "sum(total_flights) AS compared_flights",
-                f"{percent('sum(on_time_flights)', 'sum(total_flights)')} AS on_time_pct",
-                "sum(total_flights * rivals_pct) / sum(total_flights) AS rivals_on_time_pct",
-            )
+            F.sum("total_flights").alias("compared_flights"),
+            pooled_on_time_pct().alias("on_time_pct"),
+            weighted_mean("rivals_pct", "total_flights").alias("rivals_on_time_pct"),
         )
     )
-    return with_carrier(compared, carriers).selectExpr(
+    return with_carrier(compared, carriers).select(
         "carrier_code",
         "carrier_name",
         "compared_flights",
         "on_time_pct",
         "rivals_on_time_pct",
-        "on_time_pct - rivals_on_time_pct AS edge_points",
+        (F.col("on_time_pct") - F.col("rivals_on_time_pct")).alias("edge_points"),
     )
 
 
 def scorecard(airline_mart: DataFrame, as_of: Period | None = None) -> DataFrame:
     """Each carrier's latest mart row, optionally looking no further than the month `as_of`."""
-    in_reach = "flight_month IS NOT NULL" if as_of is None else f"flight_month <= {as_of.first_day}"
+    months = airline_mart.dropna(subset=["carrier_code", "flight_month"])
+    if as_of is not None:
+        months = months.where(F.col("flight_month") <= as_of.first_day())
     return (
-        airline_mart.where(f"carrier_code IS NOT NULL AND {in_reach}")
-        .selectExpr("*", "max(flight_month) OVER (PARTITION BY carrier_code) AS latest_month")
+        months.withColumn("latest_month", F.max("flight_month").over(Window.partitionBy("carrier_code")))
         .where("flight_month = latest_month")
-        .selectExpr(
+        .select(
             "carrier_code",
             "carrier_name",
             "carrier_group",
@@ -89,65 +97,49 @@ def minutes_by_cause(airline_mart: DataFrame) -> DataFrame:
     """Five rows per carrier with its delay minutes by cause over all months."""
     return (
         airline_mart.groupBy("carrier_code", "carrier_name")
-        .agg(*exprs(*(f"sum(total_{cause}_delay_min) AS {cause}" for cause in CAUSES)))
-        .unpivot(["carrier_code", "carrier_name"], None, "cause", "delay_min")
-        .selectExpr("carrier_code", "cause", "carrier_name", "delay_min")
+        .agg(*(F.sum(f"total_{cause}_delay_min").alias(cause) for cause in CAUSES))
+        .unpivot(["carrier_code", "carrier_name"], CAUSES, "cause", "delay_min")
+        .select("carrier_code", "cause", "carrier_name", "delay_min")
     )
 
 
-def carrier_months(facts: DataFrame) -> DataFrame:
-    """The facts of each known carrier and month, with the unrounded `on_time_pct`."""
-    known = facts.where("carrier_code IS NOT NULL AND flight_month IS NOT NULL")
-    return roll_up(known, "carrier_code", "flight_month").selectExpr("*", f"{ON_TIME_PCT} AS on_time_pct")
-
-
 def worst_months(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     """Each carrier's least punctual month, the earliest among equals, and its gap to the carrier's overall rate."""
     worst = (
         carrier_months(facts)
         .groupBy("carrier_code")
         .agg(
-            *exprs(
-                "min(struct(on_time_pct, flight_month, total_flights)) AS worst",
-                f"{percent('sum(on_time_flights)', 'sum(total_flights)')} AS overall_on_time_pct",
-            )
+            F.min(F.struct("on_time_pct", "flight_month", "total_flights")).alias("worst"),
+            pooled_on_time_pct().alias("overall_on_time_pct"),
         )
     )
-    return with_carrier(worst, carriers).selectExpr(
+    return with_carrier(worst, carriers).select(
         "carrier_code",
         "carrier_name",
-        "worst.flight_month AS worst_month",
-        "worst.total_flights AS month_flights",
-        "worst.on_time_pct AS month_on_time_pct",
+        F.col("worst.flight_month").alias("worst_month"),
+        F.col("worst.total_flights").alias("month_flights"),
+        F.col("worst.on_time_pct").alias("month_on_time_pct"),
         "overall_on_time_pct",
-        "worst.on_time_pct - overall_on_time_pct AS gap_points",
+        (F.col("worst.on_time_pct") - F.col("overall_on_time_pct")).alias("gap_points"),
     )
 
 
 def cancellations_by_reason(flights: DataFrame) -> DataFrame:
     """Each carrier's monthly cancellations by decoded reason, with the reason's share."""
-    keys = (
-        "trunc(flight_date, 'month') AS flight_month",
-        "carrier_code",
-        f"{cancellation_reason('cancellation_code')} AS cancellation_reason",
-    )
-    all_reasons = "sum(cancelled_flights) OVER (PARTITION BY flight_month, carrier_code)"
     return (
         flights.where("is_cancelled")
-        .groupBy(*exprs(*keys))
-        .agg(*exprs("count(*) AS cancelled_flights"))
-        .selectExpr("*", f"{percent('cancelled_flights', all_reasons)} AS share_pct")
+        .groupBy(flight_month(), "carrier_code", cancellation_reason("cancellation_code").alias("cancellation_reason"))
+        .agg(F.count("*").alias("cancelled_flights"))
+        .withColumn("share_pct", share_of_group("cancelled_flights", "flight_month", "carrier_code"))
     )
 
 
 def category_mix(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     """How each carrier group's flights of a month spread over the delay categories."""
     by_carrier = roll_up(flight_facts(flights), "flight_month", "carrier_code", "delay_category")
-    keys = ("flight_month", "carrier_group", "delay_category")
-    all_categories = "sum(total_flights) OVER (PARTITION BY flight_month, carrier_group)"
-    return roll_up(with_carrier(by_carrier, carriers), *keys).selectExpr(
-        *keys,
-        "total_flights AS flights",
-        "cancelled_flights",
-        f"{percent('total_flights', all_categories)} AS share_pct",
+    return (
+        with_carrier(by_carrier, carriers)
+        .groupBy("flight_month", "carrier_group", "delay_category")
+        .agg(F.sum("total_flights").alias("flights"), F.sum("cancelled_flights").alias("cancelled_flights"))
+        .withColumn("share_pct", share_of_group("flights", "flight_month", "carrier_group"))
     )

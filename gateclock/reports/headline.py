@@ -2,25 +2,26 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gateclock.functions.columns import added
 from gateclock.functions.numbers import percent
-from gateclock.functions.sql import exprs
-from gateclock.operators.facts import AVG_DELAY_MIN, CANCELLATION_PCT, ON_TIME_PCT, roll_up, summed_measures
+from gateclock.operators.facts import avg_delay_min, cancellation_pct, on_time_pct, roll_up, summed_measures
 from gateclock.schemas import CAUSES
 
-_KPIS = (
-    "nvl(total_flights, 0) AS total_flights",
-    f"{ON_TIME_PCT} AS on_time_pct",
-    f"{AVG_DELAY_MIN} AS avg_delay_min",
-    f"{CANCELLATION_PCT} AS cancellation_pct",
-)
+SLICERS = ("carrier_code", "origin_state")
+# What a cube over the slicers groups by, in the order of its grouping ids.
+SLICE_LEVELS = ("carrier_state", "carrier", "state", "all")
+
+
+def _headline_figures() -> list[Column]:
+    return [F.zeroifnull("total_flights").alias("total_flights"), on_time_pct(), avg_delay_min(), cancellation_pct()]
 
 
 def sliced(rows: DataFrame, carriers: Collection[str] = (), states: Collection[str] = ()) -> DataFrame:
     """Narrow flights or facts, ahead of any report, to some carriers and origin states. No choice means all."""
-    for column, chosen in (("carrier_code", carriers), ("origin_state", states)):
+    for column, chosen in zip(SLICERS, (carriers, states)):
         if chosen:
             rows = rows.where(F.col(column).isin(*chosen))
     return rows
@@ -28,24 +29,22 @@ def sliced(rows: DataFrame, carriers: Collection[str] = (), states: Collection[s
 
 def kpis(facts: DataFrame, *keys: str) -> DataFrame:
     """Flights, on-time rate, mean delay and cancellation rate by `keys`; a single row without keys."""
-    return roll_up(facts, *keys).selectExpr(*keys, *_KPIS)
+    return roll_up(facts, *keys).select(*keys, *_headline_figures())
 
 
 def kpis_by_slicer(facts: DataFrame) -> DataFrame:
     """The headline figures by carrier and state, by either alone, and overall."""
-    slicers = ("carrier_code", "origin_state")
-    level = "elt(int(grouping_id()) + 1, 'carrier_state', 'carrier', 'state', 'all') AS slice_level"
+    level = F.lit(list(SLICE_LEVELS))[F.grouping_id()].alias("slice_level")
     # A cube copies its input once per level, so it is taken over the sums rather than over the facts.
-    cube = roll_up(facts, *slicers).cube(*slicers).agg(*exprs(level, *summed_measures(facts)))
-    return cube.selectExpr("slice_level", *slicers, *_KPIS)
+    cube = roll_up(facts, *SLICERS).cube(*SLICERS).agg(level, *summed_measures(facts))
+    return cube.select("slice_level", *SLICERS, *_headline_figures())
 
 
 def cause_shares(cause_mart: DataFrame) -> DataFrame:
     """Five rows: each cause's minutes over all months of the cause mart, and its share."""
-    totals = cause_mart.selectExpr(*(f"sum({cause}_delay_min) AS {cause}" for cause in CAUSES))
-    all_causes = " + ".join(f"nvl({cause}, 0)" for cause in CAUSES)
     return (
-        totals.selectExpr("*", f"{all_causes} AS all_causes")
-        .unpivot("all_causes", None, "cause", "delay_min")
-        .selectExpr("cause", "delay_min", f"{percent('delay_min', 'all_causes')} AS share_pct")
+        cause_mart.agg(*(F.sum(f"{cause}_delay_min").alias(cause) for cause in CAUSES))
+        .withColumn("all_causes", added(map(F.zeroifnull, CAUSES)))
+        .unpivot("all_causes", CAUSES, "cause", "delay_min")
+        .select("cause", "delay_min", percent("delay_min", "all_causes").alias("share_pct"))
     )

@@ -1,78 +1,85 @@
 """Reports on the loads themselves: what is stored, and what each run was for and did."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from gateclock.functions.numbers import percent
-from gateclock.functions.periods import REPORTED_LATE
-from gateclock.functions.sql import exprs
-from gateclock.operators.facts import roll_up
+from gateclock.functions.columns import any_null, first_match
+from gateclock.functions.periods import is_reported_late
+from gateclock.operators.facts import pooled_on_time_pct, roll_up
 from gateclock.schemas import PERIOD
 
 
 def coverage_kpis(facts: DataFrame) -> DataFrame:
     """One row: the number of flight months and flights, the on-time rate and the latest month."""
-    return roll_up(facts, "flight_month").selectExpr(
-        "count(flight_month) AS months_loaded",
-        "nvl(sum(total_flights), 0) AS total_rows",
-        f"{percent('sum(on_time_flights)', 'sum(total_flights)')} AS on_time_pct",
-        "max(flight_month) AS last_updated",
+    return roll_up(facts, "flight_month").agg(
+        F.count("flight_month").alias("months_loaded"),
+        F.zeroifnull(F.sum("total_flights")).alias("total_rows"),
+        pooled_on_time_pct().alias("on_time_pct"),
+        F.max("flight_month").alias("last_updated"),
     )
 
 
 def rows_per_period(raw: DataFrame) -> DataFrame:
     """Each period's raw rows, the loads that brought them, and how many are late or undated."""
     return raw.groupBy(*PERIOD).agg(
-        *exprs(
-            "count(*) AS raw_rows",
-            "count(DISTINCT run_id) AS loads",
-            f"count_if({REPORTED_LATE}) AS late_rows",
-            "count_if(flightdate IS NULL) AS undated_rows",
-        )
+        F.count("*").alias("raw_rows"),
+        F.count_distinct("run_id").alias("loads"),
+        F.count_if(is_reported_late()).alias("late_rows"),
+        F.count_if(F.isnull("flightdate")).alias("undated_rows"),
     )
 
 
 def runs_newest_first(runs: DataFrame, raw: DataFrame) -> DataFrame:
     """Every run with its duration and the raw rows that it appended. The ranking sees one row per run."""
-    return runs.join(raw.groupBy("run_id").count(), "run_id", "left").selectExpr(
+    newest_first = Window.orderBy(F.desc("started_at"), F.desc("run_id"))
+    return runs.join(raw.groupBy("run_id").count(), "run_id", "left").select(
         "run_id",
         "run_type",
         "run_status",
         "failed_task",
         "started_at",
-        "bigint(ended_at - started_at) AS duration_seconds",
-        "nvl(count, 0) AS rows_loaded",
-        "bigint(row_number() OVER (ORDER BY started_at DESC, run_id DESC)) AS sort_rank",
+        F.timestamp_diff("SECOND", "started_at", "ended_at").alias("duration_seconds"),
+        F.zeroifnull("count").alias("rows_loaded"),
+        F.row_number().over(newest_first).cast("bigint").alias("sort_rank"),
+    )
+
+
+def _period_settings(conf: str) -> Column:
+    """The `year` and `month` of a JSON object as variants, which keep a JSON null apart from an absent key."""
+    # The JSON reader stops after the first value; the brackets make it notice anything that follows the object.
+    objects = F.from_json(
+        F.concat(F.lit("["), conf, F.lit("]")),
+        "array<struct<year: variant, month: variant>>",
+        {"allowSingleQuotes": "false"},
     )
+    return F.when(F.size(objects) == 1, objects[0])
 
 
-def _whole_number(setting: str) -> str:
+def _whole_number(setting: Column) -> Column:
     """A JSON integer or string of digits, up to nine digits long, as a number; null for any other JSON value."""
-    text = f"try_cast({setting} AS string)"
-    shape = f"schema_of_variant({setting}) || ' ' || {text}"
-    return rf"if({shape} RLIKE r'\A(?:BIGINT -?|STRING )[0-9]{{1,9}}\z', try_cast({text} AS int), NULL)"
+    json_type, text = F.schema_of_variant(setting), setting.try_cast("string")
+    is_integer = (json_type == "BIGINT") & text.rlike(r"\A-?[0-9]{1,9}\z")
+    is_digits = (json_type == "STRING") & text.rlike(r"\A[0-9]{1,9}\z")
+    return F.when(is_integer | is_digits, text.try_cast("int"))
 
 
 def run_periods(runs: DataFrame) -> DataFrame:
     """The period of each run: from its settings if they name both year and month, else before its interval's start."""
-    # The JSON reader stops after the first value; the brackets make it notice anything that follows the object.
-    objects = "from_json('[' || conf || ']', 'array<struct<year: variant, month: variant>>', {options})".format(
-        options="map('allowSingleQuotes', 'false')"
-    )
+    sources = {"anchor": any_null(["settings.year", "settings.month"]), "invalid": any_null(["year", "month"])}
+    source, month_before = F.col("period_source"), F.add_months("interval_start", -1)
+
+    def by_source(configured: str, anchored: Column) -> Column:
+        return F.when(source == "conf", F.col(configured)).when(source == "anchor", anchored)
+
     return (
-        runs.selectExpr("run_id", "add_months(date(interval_start), -1) AS anchored", f"{objects} AS objects")
-        .selectExpr("*", "if(size(objects) = 1, objects[0], NULL) AS settings")
-        .selectExpr("*", f"{_whole_number('settings.year')} AS year", f"{_whole_number('settings.month')} AS month")
-        .selectExpr(
-            "*",
-            """CASE WHEN settings.year IS NULL OR settings.month IS NULL THEN 'anchor'
-                    WHEN year IS NULL OR month IS NULL THEN 'invalid'
-                    ELSE 'conf' END AS period_source""",
-        )
-        .selectExpr(
+        runs.withColumn("settings", _period_settings("conf"))
+        .withColumns({key: _whole_number(F.col("settings")[key]) for key in ("year", "month")})
+        .withColumn("period_source", first_match(sources, otherwise="conf"))
+        .select(
             "run_id",
             "period_source",
-            "CASE period_source WHEN 'conf' THEN year WHEN 'anchor' THEN year(anchored) END AS period_year",
-            "CASE period_source WHEN 'conf' THEN month WHEN 'anchor' THEN month(anchored) END AS period_month",
+            by_source("year", F.year(month_before)).alias("period_year"),
+            by_source("month", F.month(month_before)).alias("period_month"),
         )
     )
 
@@ -80,12 +87,13 @@ def run_periods(runs: DataFrame) -> DataFrame:
 def stored_per_run_period(runs: DataFrame, raw: DataFrame) -> DataFrame:
     """Each run's period, with the count and date span of all raw rows stored under that period."""
     stored = raw.groupBy(*PERIOD).agg(
-        *exprs("count(*) AS raw_rows", "min(flightdate) AS first_flight_date", "max(flightdate) AS last_flight_date")
+        F.count("*").alias("raw_rows"),
+        F.min("flightdate").alias("first_flight_date"),
+        F.max("flightdate").alias("last_flight_date"),
     )
     return (
         run_periods(runs)
         .join(stored, list(PERIOD), "left")
-        .selectExpr(
-            "run_id", "period_source", *PERIOD, "nvl(raw_rows, 0) AS raw_rows", "first_flight_date", "last_flight_date"
-        )
+        .select("run_id", "period_source", *stored.columns)
+        .fillna(0, "raw_rows")
     )

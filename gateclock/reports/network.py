@@ -1,51 +1,67 @@
 """Reports on airports and routes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.flights import dominant_cause
-from gateclock.functions.numbers import ratio
-from gateclock.functions.sql import exprs, listed
+from gateclock.functions.numbers import weighted_mean
+from gateclock.functions.text import has_text
 from gateclock.operators.enrichment import with_airport, with_route_ends
-from gateclock.operators.facts import AVG_DELAY_MIN, DELAY_RATE_PCT, ON_TIME_PCT, flight_facts, roll_up
+from gateclock.operators.facts import avg_delay_min, delay_rate_pct, flight_facts, pooled_on_time_pct, roll_up
 from gateclock.operators.marts import ORIGIN_COLUMNS
 from gateclock.schemas import ORIGIN_LABEL, ROUTE
 
-_DEPARTURES = (
-    "total_flights AS total_departures",
-    "delayed_flights AS delayed_departures",
-    f"{DELAY_RATE_PCT} AS delay_rate_pct",
-)
+
+def _departures() -> list[Column]:
+    return [
+        F.col("total_flights").alias("total_departures"),
+        F.col("delayed_flights").alias("delayed_departures"),
+        delay_rate_pct(),
+    ]
 
 
 def map_points(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """The delay rate of every origin that has coordinates. Flights from the others are dropped ahead of staging."""
-    placed = airports.dropna(subset=["latitude", "longitude"]).selectExpr("airport_code AS origin_airport_code")
+    placed = airports.dropna(subset=["latitude", "longitude"]).select("airport_code").toDF("origin_airport_code")
     origins = roll_up(facts.join(placed, "origin_airport_code", "semi"), "origin_airport_code")
-    return with_airport(origins, airports).selectExpr(
-        "origin_airport_code", "origin_airport_name", "origin_lat", "origin_lon", *_DEPARTURES
+    return with_airport(origins, airports).select(
+        "origin_airport_code", "origin_airport_name", "origin_lat", "origin_lon", *_departures()
     )
 
 
 def most_delayed(facts: DataFrame, airports: DataFrame, k: int = 10) -> DataFrame:
     """The `k` origins with the highest share of delayed departures; equal rates go by code."""
-    origins = roll_up(facts.where("origin_airport_code <> ''"), "origin_airport_code")
+    origins = roll_up(facts, "origin_airport_code").where(has_text("origin_airport_code"))
+    worst_first = (F.desc("delay_rate_pct"), "origin_airport_code")
     return (
         with_airport(origins, airports)
-        .selectExpr("origin_airport_code", "origin_airport_name", *_DEPARTURES)
-        .orderBy(F.desc("delay_rate_pct"), "origin_airport_code")
+        .select("origin_airport_code", "origin_airport_name", *_departures())
+        .orderBy(*worst_first)
         .limit(k)
-        .selectExpr("*", "bigint(row_number() OVER (ORDER BY delay_rate_pct DESC, origin_airport_code)) AS worst_rank")
+        .withColumn("worst_rank", F.row_number().over(Window.orderBy(*worst_first)).cast("bigint"))
     )
 
 
 def origin_summary(facts: DataFrame, airports: DataFrame) -> DataFrame:
     """Each origin label over all time. The dominant cause comes from all its minutes, not from its months' labels."""
-    return with_airport(roll_up(facts, *ORIGIN_LABEL), airports).selectExpr(
-        *ORIGIN_COLUMNS,
-        *_DEPARTURES,
-        f"{AVG_DELAY_MIN} AS avg_delay_min",
-        f"{dominant_cause()} AS dominant_delay_cause",
+    return with_airport(roll_up(facts, *ORIGIN_LABEL), airports).select(
+        *ORIGIN_COLUMNS, *_departures(), avg_delay_min(), dominant_cause().alias("dominant_delay_cause")
+    )
+
+
+def _arrival_histogram(flights: DataFrame) -> DataFrame:
+    """Facts per route, carrier and arrival `delay`, with how many of the route's arrivals come `so_far` and `in_all`."""
+    delay = F.when(~F.col("is_cancelled"), F.col("arr_delay_min")).alias("delay")
+    by_delay = Window.partitionBy(*ROUTE).orderBy("delay", "carrier_code")
+
+    def arrivals_through(end: int) -> Column:
+        return F.sum("arrivals").over(by_delay.rowsBetween(Window.unboundedPreceding, end))
+
+    return (
+        roll_up(flight_facts(flights), *ROUTE, "carrier_code", delay)
+        .withColumn("arrivals", F.nvl2("delay", "total_flights", F.lit(0)))
+        .withColumn("so_far", arrivals_through(Window.currentRow))
+        .withColumn("in_all", arrivals_through(Window.unboundedFollowing))
     )
 
 
@@ -54,36 +70,18 @@ def route_summary(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
     The median is read off a count per distinct delay, so a busy route weighs no more in the window than a quiet one.
     """
-    facts = flight_facts(flights.where("origin_airport_code IS NOT NULL AND dest_airport_code IS NOT NULL"))
-    in_order = f"PARTITION BY {listed(ROUTE)} ORDER BY delay, carrier_code ROWS BETWEEN UNBOUNDED PRECEDING"
-    histogram = (
-        roll_up(facts, *ROUTE, "carrier_code", "if(is_cancelled, NULL, arr_delay_min) AS delay")
-        .selectExpr("*", "if(delay IS NULL, 0, total_flights) AS arrivals")
-        .selectExpr(
-            "*",
-            f"sum(arrivals) OVER ({in_order} AND CURRENT ROW) AS so_far",
-            f"sum(arrivals) OVER ({in_order} AND UNBOUNDED FOLLOWING) AS in_all",
+    delay, so_far, half = F.col("delay"), F.col("so_far"), F.col("in_all") / 2
+    lower_middle, upper_middle = F.min(F.when(so_far >= half, delay)), F.min(F.when(so_far > half, delay))
+    routes = (
+        _arrival_histogram(flights.dropna(subset=ROUTE))
+        .groupBy(*ROUTE)
+        .agg(
+            F.sum("total_flights").alias("total_flights"),
+            F.count_distinct("carrier_code").alias("carrier_count"),
+            pooled_on_time_pct().alias("on_time_pct"),
+            weighted_mean(delay, "arrivals").alias("avg_arr_delay_min"),
+            ((lower_middle + upper_middle) / 2).alias("median_arr_delay_min"),
         )
     )
-    routes = histogram.groupBy(*ROUTE).agg(
-        *exprs(
-            "sum(total_flights) AS total_flights",
-            "sum(on_time_flights) AS on_time_flights",
-            "count(DISTINCT carrier_code) AS carrier_count",
-            f"{ratio('sum(delay * arrivals)', 'sum(arrivals)')} AS avg_arr_delay_min",
-            "min(if(2 * so_far >= in_all, delay, NULL)) AS lower_middle",
-            "min(if(2 * so_far > in_all, delay, NULL)) AS upper_middle",
-        )
-    )
-    return with_route_ends(routes, airports).selectExpr(
-        *ROUTE,
-        "origin_lat",
-        "origin_lon",
-        "dest_lat",
-        "dest_lon",
-        "total_flights",
-        "carrier_count",
-        f"{ON_TIME_PCT} AS on_time_pct",
-        "avg_arr_delay_min",
-        "(lower_middle + upper_middle) / 2 AS median_arr_delay_min",
-    )
+    figures = routes.drop(*ROUTE).columns
+    return with_route_ends(routes, airports).select(*ROUTE, "origin_lat", "origin_lon", "dest_lat", "dest_lon", *figures)

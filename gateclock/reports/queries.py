@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.operators import marts
-from gateclock.operators.queries import read_facts, read_flights
+from gateclock.operators.inputs import read_facts, read_flights
 from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES
 from gateclock.reports import airlines, headline, monitoring, network, trends
 from gateclock.schemas import AIRPORTS, CARRIERS, LOAD_RUNS, RAW_FLIGHTS

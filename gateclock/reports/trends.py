@@ -1,74 +1,80 @@
 """Reports on how punctuality moves over the years, the months and the day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from gateclock.functions.clock import hour_of_day
+from gateclock.functions.columns import added
 from gateclock.functions.numbers import percent
-from gateclock.functions.sql import exprs
-from gateclock.operators.facts import AVG_DELAY_MIN, DELAY_RATE_PCT, ON_TIME_PCT, flight_facts, roll_up
+from gateclock.functions.text import has_text
+from gateclock.operators.facts import avg_delay_min, delay_rate_pct, flight_facts, on_time_pct, on_time_rank, roll_up
 from gateclock.schemas import CAUSE_COLUMNS
 
-_DATED = "flight_month IS NOT NULL"
-_YEAR = "year(flight_month) AS flight_year"
+
+def _dated(facts: DataFrame) -> DataFrame:
+    return facts.where(F.isnotnull("flight_month")).withColumn("flight_year", F.year("flight_month"))
 
 
 def year_over_year(facts: DataFrame) -> DataFrame:
     """Each month's volume and on-time rate against the same month a year earlier, if that had flights."""
-    a_year_earlier = (
-        "OVER (PARTITION BY month(flight_month) ORDER BY year(flight_month) RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    )
+    a_year_earlier = Window.partitionBy(F.month("flight_month")).orderBy(F.year("flight_month")).rangeBetween(-1, -1)
     return (
-        roll_up(facts.where(_DATED), "flight_month")
-        .selectExpr("flight_month", "total_flights", f"{ON_TIME_PCT} AS on_time_pct")
-        .selectExpr("*", f"max(struct(total_flights, on_time_pct)) {a_year_earlier} AS prior")
-        .selectExpr(
-            "* EXCEPT (prior)",
-            "prior.total_flights AS prior_flights",
-            "prior.on_time_pct AS prior_on_time_pct",
-            f"{percent('total_flights - prior.total_flights', 'prior.total_flights')} AS volume_change_pct",
-            "on_time_pct - prior.on_time_pct AS on_time_change_points",
+        roll_up(_dated(facts), "flight_month")
+        .select(
+            "flight_month",
+            "total_flights",
+            on_time_pct(),
+            F.max("total_flights").over(a_year_earlier).alias("prior_flights"),
+            F.max(on_time_pct()).over(a_year_earlier).alias("prior_on_time_pct"),
         )
+        .withColumn("volume_change_pct", percent(F.col("total_flights") - F.col("prior_flights"), "prior_flights"))
+        .withColumn("on_time_change_points", F.col("on_time_pct") - F.col("prior_on_time_pct"))
     )
 
 
 def ranked_years(facts: DataFrame) -> DataFrame:
     """Calendar years ranked by their on-time rate."""
-    return roll_up(facts.where(_DATED), _YEAR).selectExpr(
-        "flight_year",
-        "total_flights",
-        "on_time_flights",
-        f"{ON_TIME_PCT} AS on_time_pct",
-        f"bigint(rank() OVER (ORDER BY {ON_TIME_PCT} DESC)) AS on_time_rank",
-    )
+    years = roll_up(_dated(facts), "flight_year")
+    return years.select("flight_year", "total_flights", "on_time_flights", on_time_pct(), on_time_rank())
 
 
 def years_at_the_top(facts: DataFrame, k: int = 3) -> DataFrame:
     """How often a carrier was among a year's `k` most punctual, and an airport among its `k` longest delayed."""
-    entities = "stack(2, 'carrier', carrier_code, 'airport', origin_airport_code) AS (entity_type, entity_code)"
-    by_entity = facts.where(_DATED).selectExpr("*", entities).where("entity_code <> ''")
+    entities = {"carrier_code": "carrier", "origin_airport_code": "airport"}
+    years = roll_up(_dated(facts), "flight_year", *entities)
+    by_entity = (
+        years.withColumnsRenamed(entities)
+        .unpivot(years.drop(*entities).columns, list(entities.values()), "entity_type", "entity_code")
+        .where(has_text("entity_code"))
+    )
+    score = F.when(F.col("entity_type") == "carrier", on_time_pct()).otherwise(avg_delay_min())
+    highest_first = Window.partitionBy("entity_type", "flight_year").orderBy(F.desc("score"))
     return (
-        roll_up(by_entity, "entity_type", "entity_code", _YEAR)
-        .selectExpr("*", f"if(entity_type = 'carrier', {ON_TIME_PCT}, {AVG_DELAY_MIN}) AS score")
-        .where("score IS NOT NULL")
-        .selectExpr("*", "bigint(rank() OVER (PARTITION BY entity_type, flight_year ORDER BY score DESC)) AS place")
+        roll_up(by_entity, "entity_type", "entity_code", "flight_year")
+        .withColumn("score", score)
+        .where(F.isnotnull("score"))
+        .withColumn("place", F.rank().over(highest_first).cast("bigint"))
         .groupBy("entity_type", "entity_code")
-        .agg(*exprs(f"count_if(place <= {k}) AS years_in_top", "count(*) AS years_ranked", "min(place) AS best_rank"))
+        .agg(
+            F.count_if(F.col("place") <= k).alias("years_in_top"),
+            F.count("*").alias("years_ranked"),
+            F.min("place").alias("best_rank"),
+        )
         .where("years_in_top > 0")
     )
 
 
 def hourly_build_up(flights: DataFrame) -> DataFrame:
     """The delay rate by scheduled hour, and how much of the delayed flights' minutes is owed to late aircraft."""
-    all_causes = " + ".join(f"nvl(delayed_{minutes}, 0)" for minutes in CAUSE_COLUMNS)
     return (
-        roll_up(flight_facts(flights), f"{hour_of_day('scheduled_dep_time')} AS dep_hour")
-        .selectExpr(
+        roll_up(flight_facts(flights), hour_of_day("scheduled_dep_time").alias("dep_hour"))
+        .select(
             "dep_hour",
             "total_flights",
             "delayed_flights",
-            f"{DELAY_RATE_PCT} AS delay_rate_pct",
-            "nvl(delayed_late_aircraft_delay_min, 0) AS late_aircraft_min",
-            f"{all_causes} AS all_cause_min",
+            delay_rate_pct(),
+            F.zeroifnull("delayed_late_aircraft_delay_min").alias("late_aircraft_min"),
+            added(F.zeroifnull(f"delayed_{minutes}") for minutes in CAUSE_COLUMNS).alias("all_cause_min"),
         )
-        .selectExpr("*", f"{percent('late_aircraft_min', 'all_cause_min')} AS late_aircraft_pct")
+        .withColumn("late_aircraft_pct", percent("late_aircraft_min", "all_cause_min"))
     )

@@ -72,6 +72,8 @@ ROUTE = ("origin_airport_code", "dest_airport_code")
 ORIGIN_LABEL = ("origin_airport_code", "origin_city", "origin_state")
 # The month that a file or a load is for, which is not always the month of its flights.
 PERIOD = ("period_year", "period_month")
+# What describes a delivered file, apart from its text.
+DELIVERY_COLUMNS = ("file_id", "file_name", *PERIOD, "landed_at")
 
 # The causes to which delay minutes are attributed; "nas" is the national air system.
 CAUSES = ("carrier", "weather", "nas", "security", "late_aircraft")

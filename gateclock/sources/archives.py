@@ -7,9 +7,11 @@ import zipfile
 import zlib
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gateclock.functions.periods import period_from_name
 from gateclock.schemas import PERIOD
+from gateclock.sources.deliveries import FileKind
 from gateclock.sources.files import Columns, map_files, write_files
 
 # The largest value that fits in one Spark row, with room for the other columns.
@@ -31,7 +33,7 @@ _UNREADABLE = (
 
 def with_period(archives: DataFrame) -> DataFrame:
     """Append the period that an archive's name ends in. Filters on it need not read the archive's bytes."""
-    return archives.selectExpr("*", *period_from_name("file_name", "zip"))
+    return archives.withColumns(period_from_name("file_name", "zip"))
 
 
 def _first_csv(zip_bytes: bytes) -> Columns:
@@ -63,15 +65,15 @@ def extract_members(archives: DataFrame) -> DataFrame:
 
 def unpack_to_folder(archives: DataFrame, folder: str) -> DataFrame:
     """Receipts that, once computed, have put each archive's CSV in `folder` as `flights_YYYY_MM_<archive id>.csv`."""
-    month = "if(period_year IS NULL, 'undated', format_string('%04d_%02d', period_year, period_month))"
-    members = extract_members(archives).selectExpr(
+    month = F.when(F.isnull("period_year"), "undated").otherwise(F.format_string("%04d_%02d", *PERIOD))
+    members = extract_members(archives).select(
         "archive_id",
         *PERIOD,
         "status",
         "member_name",
-        "bigint(octet_length(content)) AS csv_bytes",
-        "sha2(content, 256) AS csv_sha256",
-        f"if(status = 'ok', format_string('flights_%s_%d.csv', {month}, archive_id), NULL) AS path",
+        F.octet_length("content").cast("bigint").alias("csv_bytes"),
+        F.sha2("content", 256).alias("csv_sha256"),
+        F.when(F.col("status") == "ok", F.format_string("flights_%s_%d.csv", month, "archive_id")).alias("path"),
         "content",
     )
     return write_files(members, folder)
@@ -82,11 +84,15 @@ def as_deliveries(archives: DataFrame) -> DataFrame:
 
     A file takes its archive's name, so that a refetched archive replaces its earlier copy in the lake.
     """
-    return extract_members(archives).selectExpr(
-        "archive_id AS file_id",
-        r"regexp_replace(file_name, r'\.zip\z', '.csv') AS file_name",
+    fault = F.when(F.isnull("period_year"), "bad_name").otherwise(F.nullif("status", F.lit("ok")))
+    return extract_members(archives).select(
+        F.col("archive_id").alias("file_id"),
+        F.regexp_replace("file_name", r"\.zip\z", ".csv").alias("file_name"),
         *PERIOD,
-        "fetched_at AS landed_at",
-        "string(content) AS csv_text",
-        "if(period_year IS NULL, 'bad_name', nullif(status, 'ok')) AS unpack_fault",
+        F.col("fetched_at").alias("landed_at"),
+        F.col("content").cast("string").alias("csv_text"),
+        fault.alias("unpack_fault"),
     )
+
+
+ARCHIVES = FileKind("archive", "archive_id", as_deliveries)

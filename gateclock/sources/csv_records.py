@@ -6,7 +6,7 @@ header and stand or fall as a whole, which a task that holds the file can decide
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -93,18 +93,20 @@ class Records:
     values: dict[str, pa.Array]
     is_unclosed: bool
 
-    @property
-    def bad_value_count(self) -> int:
-        return sum(column.null_count - self.texts[name].null_count for name, column in self.values.items())
+    def bad_values(self) -> Iterator[tuple[str, pa.Table]]:
+        """Each column that has bad values, with the `record_no` and the text of each."""
+        for name, values in self.values.items():
+            if values.null_count > self.texts[name].null_count:
+                is_bad = pc.and_(self.texts[name].is_valid(), values.is_null())
+                yield name, self.texts.select(["record_no", name]).filter(is_bad)
 
     @property
-    def is_faultless(self) -> bool:
-        return not (self.is_unclosed or self.bad_value_count)
-
-    def with_bad_value(self, name: str) -> pa.Table:
-        """The `record_no` and the text of each bad value in one column."""
-        is_bad = pc.and_(self.texts[name].is_valid(), self.values[name].is_null())
-        return self.texts.select(["record_no", name]).filter(is_bad)
+    def fault(self) -> str | None:
+        """Why the file cannot be loaded, or None if it can."""
+        faults = [f"{len(found)} bad in {name}" for name, found in self.bad_values()]
+        if self.is_unclosed:
+            faults.append(f"unclosed quote in record {len(self.texts) + 1}")
+        return ", ".join(faults) or None
 
 
 def read_records(text: bytes, header: list[str], types: Mapping[str, str]) -> Records:

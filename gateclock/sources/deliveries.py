@@ -1,16 +1,19 @@
 """Delivered CSV files as a source: tolerant of their shape, strict about their values.
 
-A delivery is a row with a `file_id` and the whole file in `csv_text`. Its header and size are checked by built-in
+A *delivery* is a row with a `file_id` and the whole file in `csv_text`. Its header and size are checked by built-in
 expressions, and its records are read in the task that holds it. Nothing here shuffles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions import csv_text
-from gateclock.functions.sql import literals
-from gateclock.schemas import PERIOD, RAW_FIELDS, RAW_SCHEMA, REQUIRED_HEADERS
+from gateclock.functions.columns import ColumnOrName, first_match
+from gateclock.functions.csv_text import data_lines, header_names
+from gateclock.functions.text import has_text
+from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, RAW_FIELDS, RAW_SCHEMA, REQUIRED_HEADERS
 from gateclock.sources.csv_records import Records, read_records, split_records
 from gateclock.sources.files import Columns, map_files
 
@@ -25,30 +28,46 @@ RECEIPT_TYPE = (
 _TYPES = {field.header: field.type for field in RAW_FIELDS}
 
 
+class FileKind(NamedTuple):
+    """A form in which flight files arrive. The ids of different kinds are independent of each other."""
+
+    name: str
+    id_column: str
+    # Turns such files into deliveries, with an `unpack_fault` on those that hold nothing to validate.
+    unpack: Callable[[DataFrame], DataFrame]
+
+
+EXTRACTS = FileKind("extract", "file_id", lambda files: files.withColumn("unpack_fault", F.lit(None)))
+
+
+def required_headers() -> Column:
+    """The required names in their order, as a constant array."""
+    return F.lit(list(REQUIRED_HEADERS))
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Append the names in each file's `header`, and the required `missing_columns` joined by commas."""
-    return files.selectExpr("*", f"{csv_text.header_names('csv_text')} AS header").selectExpr(
-        "*", f"array_join(array_except(array({literals(REQUIRED_HEADERS)}), header), ',') AS missing_columns"
-    )
+    missing = F.array_join(F.array_except(required_headers(), "header"), ",")
+    return files.withColumn("header", header_names("csv_text")).withColumn("missing_columns", missing)
 
 
 def validate(files: DataFrame, min_lines: int = MIN_DATA_LINES) -> DataFrame:
     """Append the header columns, `data_lines` and a `status`: `missing_columns`, `too_few_lines` or `ok`."""
+    faults = {"missing_columns": has_text("missing_columns"), "too_few_lines": F.col("data_lines") < min_lines}
     return (
         with_header(files)
-        .selectExpr("*", f"{csv_text.data_lines('csv_text')} AS data_lines")
-        .selectExpr(
-            "*",
-            f"""CASE WHEN missing_columns <> '' THEN 'missing_columns'
-                     WHEN data_lines < {min_lines:d} THEN 'too_few_lines'
-                     ELSE 'ok' END AS status""",
-        )
+        .withColumn("data_lines", data_lines("csv_text"))
+        .withColumn("status", first_match(faults, otherwise="ok"))
     )
 
 
-def for_reading(files: DataFrame, *columns: str) -> DataFrame:
+def for_reading(files: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The given columns, and the `header` and `content` from which a task reads a file's records."""
-    return files.selectExpr(*columns, "header", "binary(make_valid_utf8(csv_text)) AS content")
+    return files.select(*columns, "header", F.make_valid_utf8("csv_text").cast("binary").alias("content"))
+
+
+def _with_all_columns(files: DataFrame) -> DataFrame:
+    return for_reading(with_header(files).where("missing_columns = ''"), "file_id")
 
 
 def _records(file: Columns) -> Records:
@@ -73,11 +92,11 @@ def scan_flights(files: DataFrame) -> DataFrame:
     """The typed records, with their `file_id`, of every file that has all required names and no bad value."""
 
     def read(file: Columns) -> Iterator[Columns]:
-        if (records := _records(file)).is_faultless:
-            yield {"file_id": file["file_id"], **_flights(records)}
+        records = _records(file)
+        if records.fault is None:
+            yield file | _flights(records)
 
-    complete = with_header(files).where("missing_columns = ''")
-    return map_files(for_reading(complete, "file_id"), read, f"file_id bigint, {RAW_SCHEMA}")
+    return map_files(_with_all_columns(files), read, f"file_id bigint, {RAW_SCHEMA}")
 
 
 def file_faults(files: DataFrame) -> DataFrame:
@@ -86,10 +105,8 @@ def file_faults(files: DataFrame) -> DataFrame:
     def read(file: Columns) -> Iterator[Columns]:
         if file["missing_columns"]:
             yield file | {"fault": "missing_columns", "detail": file["missing_columns"]}
-        elif (records := _records(file)).is_unclosed:
-            yield file | {"fault": "bad_value", "detail": f"unclosed quote in record {len(records.texts) + 1}"}
-        elif records.bad_value_count:
-            yield file | {"fault": "bad_value", "detail": f"fields that are no date or number: {records.bad_value_count}"}
+        elif detail := _records(file).fault:
+            yield file | {"fault": "bad_value", "detail": detail}
 
     described = for_reading(with_header(files), "file_id", "missing_columns")
     return map_files(described, read, "file_id bigint, fault string, detail string")
@@ -99,32 +116,31 @@ def bad_values(files: DataFrame) -> DataFrame:
     """One row per field that is no date or number although it should be, in files that have all required names."""
 
     def read(file: Columns) -> Iterator[Columns]:
-        if (records := _records(file)).bad_value_count:
-            for header in REQUIRED_HEADERS:
-                found = records.with_bad_value(header)
-                yield file | {"record_no": found["record_no"], "column_name": header, "raw_value": found[header]}
+        for header, found in _records(file).bad_values():
+            yield file | {"record_no": found["record_no"], "column_name": header, "raw_value": found[header]}
 
-    complete = for_reading(with_header(files).where("missing_columns = ''"), "file_id")
-    return map_files(complete, read, "file_id bigint, record_no bigint, column_name string, raw_value string")
+    schema = "file_id bigint, record_no bigint, column_name string, raw_value string"
+    return map_files(_with_all_columns(files), read, schema)
 
 
-def flights_and_receipts(validated: DataFrame) -> DataFrame:
-    """Everything that a load stores, from one reading of each validated file.
+def flights_and_receipts(files: DataFrame, kind: FileKind, min_lines: int = MIN_DATA_LINES) -> DataFrame:
+    """Everything that a load stores, from one unpacking, validation and reading of each file.
 
     An accepted file gives its typed records, with its `file_id` and period. Every file also gives one row that holds
-    only a `receipt`, in which a status of `ok` has become `loaded` or `bad_value`.
+    only a `receipt`, whose status is `loaded` or names the first fault found.
     """
 
     def read(file: Columns) -> Iterator[Columns]:
         receipt = file["receipt"]
         if receipt["status"] != "ok":
             yield {"receipt": receipt}
-        elif (records := _records(file)).is_faultless:
+        elif (records := _records(file)).fault:
+            yield {"receipt": receipt | {"status": "bad_value"}}
+        else:
             yield {key: receipt[key] for key in ("file_id", *PERIOD)} | _flights(records)
             yield {"receipt": receipt | {"status": "loaded", "loaded_rows": len(records.texts)}}
-        else:
-            yield {"receipt": receipt | {"status": "bad_value"}}
 
-    findings = "struct(file_id, file_name, period_year, period_month, landed_at, status, missing_columns, data_lines)"
+    validated = validate(kind.unpack(files), min_lines).withColumn("status", F.coalesce("unpack_fault", "status"))
+    receipt = F.struct(*DELIVERY_COLUMNS, "status", "missing_columns", "data_lines").alias("receipt")
     schema = f"file_id bigint, period_year int, period_month int, {RAW_SCHEMA}, receipt {RECEIPT_TYPE}"
-    return map_files(for_reading(validated, f"{findings} AS receipt"), read, schema)
+    return map_files(for_reading(validated, receipt), read, schema)

@@ -4,12 +4,12 @@ A flight's identity includes its date, so all its versions meet in one month's f
 therefore reads and writes only the months that new rows touch.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.periods import Period, in_months, months_of
+from gateclock.functions.periods import Months, in_months, months_of
 from gateclock.schemas import Table
 from gateclock.sources.store import Batch, Store
 
@@ -29,20 +29,20 @@ class FlightTable:
     def _table(self) -> Table:
         return Table(self.name, f"{self.schema}, flight_year int, flight_month_no int", _FOLDERS)
 
-    def read(self, store: Store, months: Collection[Period | None] | None = None) -> DataFrame:
+    def read(self, store: Store, months: Months | None = None) -> DataFrame:
         """The stored flights, or only those of some months."""
         rows = store.read_all(self._table) if self.appends else store.read_latest_partitions(self._table)
         if months is not None:
-            rows = rows.where(in_months("make_date(flight_year, flight_month_no, 1)", months))
+            rows = rows.where(in_months(F.make_date(*_FOLDERS, F.lit(1)), months))
         return rows.drop(*_FOLDERS)
 
-    def months_to_merge(self, store: Store, arrived: DataFrame) -> set[Period | None]:
+    def months_to_merge(self, store: Store, arrived: DataFrame) -> Months:
         """The months whose stored flights must meet the `arrived` ones. An empty store saves the scan for them."""
         return months_of(arrived, self.date_column) if store.committed() else set()
 
     def write(self, batch: Batch, flights: DataFrame) -> DataFrame:
         """Write the flights into their months' folders, and return them as stored."""
         day = self.date_column
-        filed = flights.selectExpr("*", f"year({day}) AS flight_year", f"month({day}) AS flight_month_no")
+        filed = flights.withColumns({"flight_year": F.year(day), "flight_month_no": F.month(day)})
         # Unlike a plain repartition, rebalancing splits a crowded month over many tasks.
         return batch.write(self._table, filed.hint("rebalance", *_FOLDERS)).drop(*_FOLDERS)

@@ -1,40 +1,40 @@
 """Folders of ZIP or CSV files, read into the same shapes as the input tables that hold whole files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gateclock.functions.periods import period_from_name
+from gateclock.schemas import DELIVERY_COLUMNS
 
 
-def _read_folder(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """A file's id depends on its path, size and time, so it is stable until the file is delivered anew."""
+def _read_folder(spark: SparkSession, folder: str, pattern: str, content_type: str) -> DataFrame:
+    """Each file's id, name, time in UTC and content. The id stays the same until the file is delivered anew."""
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(path, length, modificationTime) AS id",
-        "substring_index(path, '/', -1) AS file_name",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01') AS modified_at",
-        "content",
+    return files.select(
+        F.xxhash64("path", "length", "modificationTime"),
+        F.substring_index("path", "/", -1),
+        F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"),
+        F.col("content").cast(content_type),
     )
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The `.zip` files under `folder`, with the columns of `flight_archives`."""
-    return _read_folder(spark, folder, "*.zip").toDF("archive_id", "file_name", "fetched_at", "zip_bytes")
+    return _read_folder(spark, folder, "*.zip", "binary").toDF("archive_id", "file_name", "fetched_at", "zip_bytes")
 
 
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files under `folder` whose names end in `_YEAR_MONTH.csv`, with the columns of `flight_extracts`."""
-    extracts = _read_folder(spark, folder, "*.csv").selectExpr(
-        "id AS file_id",
-        "file_name",
-        *period_from_name("file_name", "csv"),
-        "modified_at AS landed_at",
-        "string(content) AS csv_text",
+    return (
+        _read_folder(spark, folder, "*.csv", "string")
+        .toDF("file_id", "file_name", "landed_at", "csv_text")
+        .withColumns(period_from_name("file_name", "csv"))
+        .where(F.isnotnull("period_year"))
+        .select(*DELIVERY_COLUMNS, "csv_text")
     )
-    return extracts.where("period_year IS NOT NULL")
 
 
 def read_lookup_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files `carriers.csv` and `airports.csv` under `folder`, with the columns of `lookup_files`."""
-    return _read_folder(spark, folder, "{carriers,airports}.csv").selectExpr(
-        "id AS edition_id", "file_name", "modified_at AS saved_at", "string(content) AS csv_text"
-    )
+    editions = _read_folder(spark, folder, "{carriers,airports}.csv", "string")
+    return editions.toDF("edition_id", "file_name", "saved_at", "csv_text")

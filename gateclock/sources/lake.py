@@ -2,27 +2,39 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gateclock.operators.dedup import keep_first
-from gateclock.schemas import PERIOD, Table
-from gateclock.sources.deliveries import count_records
+from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, Table
+from gateclock.sources.deliveries import EXTRACTS, MIN_DATA_LINES, FileKind, count_records, validate
 from gateclock.sources.files import make_folder, write_files
 from gateclock.sources.store import Store
 
-LAKE_FOLDER = "format_string('raw/year=%04d/month=%02d', period_year, period_month)"
-
 # Which delivery each file in the lake holds. The newest row of a path is the valid one.
 LAKE_INDEX = Table(
     "lake_index",
     "path string, file_id bigint, file_name string, period_year int, period_month int, landed_at timestamp_ntz",
 )
-_DESCRIPTION = ("file_id", "file_name", *PERIOD, "landed_at")
-_NEWEST_FIRST = ("landed_at DESC", "file_id DESC")
 
-# Names come from outside. One that could leave its folder, hide from listings or upset a file system is hashed.
-_STORED_NAME = r"""if(file_name RLIKE r'\A[A-Za-z0-9][A-Za-z0-9_.() -]{0,199}(?<!_)\z',
-                      file_name, '~' || sha2(file_name, 256) || '.csv')"""
+# Names come from outside. Any other could leave its folder, hide from listings or upset a file system.
+_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.() -]{0,199}(?<!_)\z"
+
+
+def lake_folder() -> Column:
+    """The folder of a file's period, relative to the lake."""
+    return F.format_string("raw/year=%04d/month=%02d", *PERIOD).alias("lake_folder")
+
+
+def _stored_path() -> Column:
+    """Where a delivery is stored: under its own name if that is safe, and otherwise under a hash of it."""
+    name = F.col("file_name")
+    stored_name = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.format_string("~%s.csv", F.sha2(name, 256)))
+    return F.concat_ws("/", lake_folder(), stored_name).alias("path")
+
+
+def _newest_per_path(entries: DataFrame, *tie_breakers: str) -> DataFrame:
+    return keep_first(entries, ["path"], [F.desc("landed_at"), F.desc("file_id"), *tie_breakers])
 
 
 @dataclass(frozen=True)
@@ -36,21 +48,25 @@ class Lake:
     def _index(self) -> Store:
         return Store(self.spark, self.root)
 
-    def land(self, files: DataFrame, passed: DataFrame | None = None) -> DataFrame:
-        """Store deliveries, or only those described in `passed`, and return the index rows of the files written.
+    def land_valid(self, extracts: DataFrame, min_lines: int = MIN_DATA_LINES) -> DataFrame:
+        """Validate delivered CSV files and land those that pass."""
+        return self.land(extracts, validate(extracts, min_lines).where("status = 'ok'"))
+
+    def land(self, files: DataFrame, passed: DataFrame, kind: FileKind = EXTRACTS) -> DataFrame:
+        """Store those `files` whose deliveries are described in `passed`. Returns the index rows of what was written.
 
         A delivery replaces the file of the same period and name only if it landed later than the one stored there,
-        so deliveries can be offered again and in any order. That choice is made without moving any file contents.
+        so deliveries can be offered again and in any order. That choice is made on the descriptions alone, and only
+        the winners are unpacked.
         """
-        batch = self._index.begin()
-        path = f"{LAKE_FOLDER} || '/' || {_STORED_NAME} AS path"
-        offered = (files if passed is None else passed).selectExpr(path, *_DESCRIPTION, "true AS is_new")
-        stored = self._index.read_all(LAKE_INDEX).selectExpr("*", "false AS is_new")
-        newest = keep_first(offered.union(stored), ["path"], [*_NEWEST_FIRST, "is_new"])
-        landed = batch.write(LAKE_INDEX, newest.where("is_new"))
-        contents = files.join(landed, "file_id", "semi").selectExpr(path, "binary(csv_text) AS content")
-        write_files(contents, self.root).write.format("noop").mode("append").save()
-        batch.commit()
+        with self._index.begin() as batch:
+            offered = passed.select(_stored_path(), *DELIVERY_COLUMNS).withColumn("is_new", F.lit(True))
+            stored = self._index.read_all(LAKE_INDEX).withColumn("is_new", F.lit(False))
+            landed = batch.write(LAKE_INDEX, _newest_per_path(offered.unionByName(stored), "is_new").where("is_new"))
+
+            winners = files.join(landed.select("file_id").toDF(kind.id_column), kind.id_column, "semi")
+            contents = kind.unpack(winners).select(_stored_path(), F.col("csv_text").cast("binary").alias("content"))
+            write_files(contents, self.root).write.format("noop").mode("append").save()
         return landed
 
     def deliveries(self) -> DataFrame:
@@ -59,15 +75,13 @@ class Lake:
 
     def inventory(self) -> DataFrame:
         """The folder, name, delivery and number of records of every file, counted from the stored bytes."""
-        return self._described(count_records(self._texts(), "path")).selectExpr(
-            f"{LAKE_FOLDER} AS lake_folder", "file_name", "file_id", "record_count"
-        )
+        counted = self._described(count_records(self._texts(), "path"))
+        return counted.select(lake_folder(), "file_name", "file_id", "record_count")
 
     def _texts(self) -> DataFrame:
         make_folder(self.spark, f"{self.root}/raw")
         files = self.spark.read.load(f"{self.root}/raw", format="binaryFile", recursiveFileLookup=True)
-        return files.selectExpr("substring_index(path, '/', -4) AS path", "string(content) AS csv_text")
+        return files.select(F.substring_index("path", "/", -4), F.col("content").cast("string")).toDF("path", "csv_text")
 
     def _described(self, files: DataFrame) -> DataFrame:
-        index = keep_first(self._index.read_all(LAKE_INDEX), ["path"], _NEWEST_FIRST)
-        return index.join(files, "path").drop("path")
+        return _newest_per_path(self._index.read_all(LAKE_INDEX)).join(files, "path").drop("path")

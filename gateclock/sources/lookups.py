@@ -1,25 +1,26 @@
 """Hand-edited CSV editions of the carrier and airport lookups as a source."""
 
+import math
 from collections.abc import Collection, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from gateclock.functions.sql import listed
 from gateclock.schemas import Table
 from gateclock.sources.csv_records import split_records
 from gateclock.sources.deliveries import for_reading, with_header
 from gateclock.sources.files import Columns, map_files
 
 
-def _typed(field: StructField) -> str:
+def _typed(field: StructField) -> Column:
+    text = F.col(field.name)
     if field.dataType != DoubleType():
-        return field.name
-    number = f"try_cast({field.name} AS double)"
+        return text
+    number = text.try_cast("double")
     # The cast alone would also read words such as NaN, and Java literals such as 12f.
-    is_number = rf"{field.name} RLIKE r'\A[\s0-9eE.+-]+\z' AND abs({number}) < double('inf')"
-    return f"if({is_number}, {number}, NULL) AS {field.name}"
+    is_number = text.rlike(r"\A[\s0-9eE.+-]+\z") & (F.abs(number) < math.inf)
+    return F.when(is_number, number).alias(field.name)
 
 
 def _entries(edition: DataFrame, lookup: Table) -> DataFrame:
@@ -31,8 +32,8 @@ def _entries(edition: DataFrame, lookup: Table) -> DataFrame:
         texts, _ = split_records(file["content"], file["header"], names)
         yield {name: texts[name] for name in names}
 
-    texts = map_files(for_reading(with_header(edition)), read, listed(f"{name} string" for name in names))
-    return texts.selectExpr(*map(_typed, schema))
+    texts = map_files(for_reading(with_header(edition)), read, ", ".join(f"{name} string" for name in names))
+    return texts.select(*map(_typed, schema))
 
 
 def newest_editions(editions: DataFrame, lookups: Collection[Table]) -> dict[Table, DataFrame]:
@@ -41,7 +42,7 @@ def newest_editions(editions: DataFrame, lookups: Collection[Table]) -> dict[Tab
     newest = (
         editions.where(F.col("file_name").isin(*by_file_name))
         .groupBy("file_name")
-        .agg(F.expr("max_by(edition_id, (saved_at, edition_id))"))
+        .agg(F.max_by("edition_id", F.struct("saved_at", "edition_id")))
     )
     return {
         by_file_name[name]: _entries(editions.where(F.col("edition_id") == edition_id), by_file_name[name])

@@ -13,7 +13,7 @@ from gateclock.sources import deliveries
 from gateclock.sources.archives import unpack_to_folder
 from gateclock.sources.lake import Lake
 from gateclock.sources.store import Store
-from gateclock.sources.tables import read_table, spread
+from gateclock.sources.tables import read_archives, read_extracts
 
 log = logging.getLogger(__name__)
 
@@ -22,16 +22,6 @@ FILE_FAULTS = Table("file_faults")
 BAD_VALUES = Table("bad_values")
 
 
-def read_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's delivered CSV files, ready for work on their whole texts."""
-    return spread(read_table(spark, data_dir, FLIGHT_EXTRACTS), "file_id")
-
-
-def read_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's downloaded archives, ready for unpacking."""
-    return spread(read_table(spark, data_dir, FLIGHT_ARCHIVES), "archive_id")
-
-
 def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put every archive's CSV into the `landing` folder, and return each archive's status, size and checksum."""
     folder = job_folder(spark, output_dir)
@@ -63,6 +53,5 @@ def quarantine_bad_values(spark: SparkSession, data_dir: str, output_dir: str |
 def land_raw_lake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the files that pass validation, and list what the lake then holds."""
     lake = Lake(spark, f"{job_folder(spark, output_dir)}/lake")
-    files = read_extracts(spark, data_dir)
-    lake.land(files, passed=deliveries.validate(files).where("status = 'ok'"))
+    lake.land_valid(read_extracts(spark, data_dir))
     return lake.inventory()

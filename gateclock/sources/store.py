@@ -48,10 +48,8 @@ class Store:
 
     def save(self, table: Table, rows: DataFrame) -> DataFrame:
         """Commit a batch of one table, and return its rows as stored."""
-        batch = self.begin()
-        stored = batch.write(table, rows)
-        batch.commit()
-        return stored
+        with self.begin() as batch:
+            return batch.write(table, rows)
 
     def read_all(self, table: Table) -> DataFrame:
         """The rows of every batch."""
@@ -70,9 +68,12 @@ class Store:
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in the given folders, which are relative to the table's own."""
         base = f"{self.root}/{table.name}"
-        reader = self.spark.read if table.schema is None else self.spark.read.schema(table.schema)
         if not folders:
-            return reader.parquet()
+            if table.schema is None:
+                raise FileNotFoundError(f"Nothing has been committed to {base}")
+            # The limit tells the optimiser that there are no rows, so unions and joins with them fall away.
+            return self.spark.createDataFrame([], table.schema).limit(0)
+        reader = self.spark.read if table.schema is None else self.spark.read.schema(table.schema)
         return reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders)).drop("batch")
 
     def _folders(self, table: Table, partition_levels: int = 0) -> list[str]:
@@ -85,11 +86,18 @@ class Store:
 
 @dataclass(frozen=True)
 class Batch:
-    """Tables that become visible together."""
+    """Tables that become visible together. As a context manager, it commits unless the block raises."""
 
     store: Store
     id: str
 
+    def __enter__(self) -> "Batch":
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        if error_type is None:
+            self.commit()
+
     def folder(self, name: str) -> str:
         """Where the batch keeps the table, or the other output, of that name."""
         return f"{self.store.root}/{name}/batch={self.id}"
@@ -99,7 +107,8 @@ class Batch:
         if table.schema is None:
             table = table._replace(schema=rows.schema.toDDL())
         else:
-            rows = rows.to(StructType.fromDDL(table.schema))
+            declared = StructType.fromDDL(table.schema)
+            rows = rows.selectExpr(*declared.names).to(declared)
         rows.write.partitionBy(*table.partition_by).parquet(self.folder(table.name))
         return self.store.scan(table, [f"batch={self.id}"])
 

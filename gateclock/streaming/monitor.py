@@ -1,11 +1,13 @@
 """Watching arriving raw rows for missing keys, unknown carriers and late reports."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.functions.periods import REPORTED_LATE
-from gateclock.functions.sql import exprs
+from gateclock.functions.columns import sums
+from gateclock.functions.periods import is_reported_late
 from gateclock.functions.text import trimmed
-from gateclock.quality.checks import any_null
+from gateclock.operators.staging import lacks_any
+from gateclock.quality.checks import REQUIRED_FLIGHT_COLUMNS
 from gateclock.schemas import Table
 from gateclock.sources.store import Store
 from gateclock.streaming.runner import process_available
@@ -18,28 +20,25 @@ LOAD_MONITOR = Table(
 
 
 def _counts_by_day_and_carrier(raw: DataFrame) -> DataFrame:
-    return raw.groupBy(*exprs("date(loaded_at) AS load_day", f"{trimmed('reporting_airline')} AS carrier_code")).agg(
-        *exprs(
-            "count(*) AS raw_rows",
-            f"count_if({any_null(['flightdate', 'reporting_airline', 'origin', 'dest'])}) AS null_key_rows",
-            f"count_if({REPORTED_LATE}) AS late_rows",
-            "min(flightdate) AS oldest_flight_date",
-        )
+    keys = (F.to_date("loaded_at").alias("load_day"), trimmed("reporting_airline").alias("carrier_code"))
+    return raw.groupBy(*keys).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(lacks_any(REQUIRED_FLIGHT_COLUMNS)).alias("null_key_rows"),
+        F.count_if(is_reported_late()).alias("late_rows"),
+        F.min("flightdate").alias("oldest_flight_date"),
     )
 
 
 def _daily_figures(counts: DataFrame, carriers: DataFrame) -> DataFrame:
+    listed = carriers.select("carrier_code", F.lit(True).alias("is_listed")).distinct()
+    is_unknown = F.isnotnull("carrier_code") & F.isnull("is_listed")
     return (
-        counts.join(carriers.selectExpr("carrier_code", "true AS is_listed").distinct(), "carrier_code", "left")
+        counts.join(listed, "carrier_code", "left")
         .groupBy("load_day")
         .agg(
-            *exprs(
-                "sum(raw_rows) AS raw_rows",
-                "sum(null_key_rows) AS null_key_rows",
-                "sum(if(carrier_code IS NOT NULL AND is_listed IS NULL, raw_rows, 0)) AS unknown_carrier_rows",
-                "sum(late_rows) AS late_rows",
-                "min(oldest_flight_date) AS oldest_flight_date",
-            )
+            *sums("raw_rows", "null_key_rows", "late_rows"),
+            F.sum(F.when(is_unknown, F.col("raw_rows")).otherwise(0)).alias("unknown_carrier_rows"),
+            F.min("oldest_flight_date").alias("oldest_flight_date"),
         )
     )
 

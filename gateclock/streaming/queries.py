@@ -4,11 +4,12 @@ Called again with the same `output_dir`, each goes on from its saved progress an
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gateclock.functions.sql import exprs
 from gateclock.plans.warehouse import Warehouse
 from gateclock.runtime import job_folder
 from gateclock.schemas import CARRIERS, FLIGHT_EXTRACTS, PERIOD, RAW_FLIGHTS
+from gateclock.sources.deliveries import EXTRACTS
 from gateclock.sources.store import Store
 from gateclock.sources.tables import read_table, stream_table
 from gateclock.streaming.file_ingest import ingest_new_files
@@ -23,18 +24,12 @@ def incremental_file_ingest(
     """Append each new delivery to the raw table once, and return what the table holds of each accepted file."""
     warehouse = Warehouse(spark, job_folder(spark, output_dir))
     ingest_new_files(warehouse, stream_table(spark, data_dir, FLIGHT_EXTRACTS, files_per_batch))
-    return (
-        warehouse.appended_flights()
-        .where("source = 'extract'")
-        .groupBy("file_id", *PERIOD)
-        .agg(
-            *exprs(
-                "count(*) AS stored_rows",
-                "min(flightdate) AS first_flight_date",
-                "max(flightdate) AS last_flight_date",
-                "sum(depdelay) AS dep_delay_sum",
-            )
-        )
+    by_file = warehouse.appended_flights(EXTRACTS).groupBy("file_id", *PERIOD)
+    return by_file.agg(
+        F.count("*").alias("stored_rows"),
+        F.min("flightdate").alias("first_flight_date"),
+        F.max("flightdate").alias("last_flight_date"),
+        F.sum("depdelay").alias("dep_delay_sum"),
     )
 
 

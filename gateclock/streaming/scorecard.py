@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gateclock.functions.periods import in_months
 from gateclock.operators.enrichment import with_carrier
-from gateclock.operators.facts import ON_TIME_PCT, flight_facts, roll_up
+from gateclock.operators.facts import flight_facts, on_time_pct, roll_up
 from gateclock.operators.staging import OUTCOME, clean, clean_schema, survivors, undiverted, with_delay_flags
 from gateclock.schemas import Table
 from gateclock.sources.flight_table import FlightTable
@@ -27,14 +27,13 @@ def update_scorecard(store: Store, carriers: DataFrame, arrived: DataFrame) -> N
 
     Recounting rather than adding is what makes corrections, and a batch that comes twice, come out right.
     """
-    batch = store.begin()
-    touched = COUNTED_VERSIONS.months_to_merge(store, arrived)
-    versions = COUNTED_VERSIONS.read(store, touched).unionByName(arrived)
-    facts = flight_facts(with_delay_flags(COUNTED_VERSIONS.write(batch, survivors(versions))))
-    recounted = with_carrier(roll_up(facts, "flight_month", "carrier_code"), carriers)
-    kept = store.read_latest(SCORECARD).where(f"NOT {in_months('flight_month', touched)}")
-    batch.write(SCORECARD, kept.union(recounted.selectExpr("*", f"{ON_TIME_PCT} AS on_time_pct").to(kept.schema)))
-    batch.commit()
+    with store.begin() as batch:
+        touched = COUNTED_VERSIONS.months_to_merge(store, arrived)
+        counted = COUNTED_VERSIONS.write(batch, survivors(COUNTED_VERSIONS.read(store, touched).unionByName(arrived)))
+        months = roll_up(flight_facts(with_delay_flags(counted)), "flight_month", "carrier_code")
+        kept = store.read_latest(SCORECARD).where(~in_months("flight_month", touched))
+        recounted = with_carrier(months, carriers).select("*", on_time_pct()).select(kept.columns)
+        batch.write(SCORECARD, kept.union(recounted))
 
 
 def follow_scorecard(store: Store, raw_stream: DataFrame, carriers: DataFrame) -> None:

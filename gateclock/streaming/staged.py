@@ -3,9 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gateclock.operators.dedup import keep_first
-from gateclock.operators.staging import STAGED_SCHEMA, clean, undiverted, version_order, with_delay_flags
+from gateclock.operators.staging import STAGED_SCHEMA, clean, survivors, undiverted, with_delay_flags
 from gateclock.schemas import IDENTITY
 from gateclock.sources.flight_table import FlightTable
 from gateclock.sources.store import Store
@@ -19,14 +19,12 @@ def append_unseen_flights(store: Store, arrived: DataFrame) -> None:
 
     The stored identities join the deduplication as versions that always win, which saves a shuffle for an anti-join.
     """
-    batch = store.begin()
-    stored = STAGED_FLIGHTS.read(store, STAGED_FLIGHTS.months_to_merge(store, arrived))
-    versions = arrived.selectExpr("*", "true AS is_new").unionByName(
-        stored.selectExpr(*IDENTITY, "false AS is_new"), allowMissingColumns=True
-    )
-    unseen = keep_first(versions, IDENTITY, ["is_new", *version_order(versions)]).where("is_new").drop("is_new")
-    STAGED_FLIGHTS.write(batch, with_delay_flags(unseen))
-    batch.commit()
+    with store.begin() as batch:
+        stored = STAGED_FLIGHTS.read(store, STAGED_FLIGHTS.months_to_merge(store, arrived))
+        seen = stored.select(*IDENTITY, F.lit(True).alias("is_stored"))
+        versions = arrived.withColumn("is_stored", F.lit(False)).unionByName(seen, allowMissingColumns=True)
+        unseen = survivors(versions, prefer=[F.desc("is_stored")]).where("NOT is_stored")
+        STAGED_FLIGHTS.write(batch, with_delay_flags(unseen))
 
 
 def stage_arrivals(store: Store, raw_stream: DataFrame) -> None:

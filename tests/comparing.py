@@ -1,6 +1,7 @@
 """Comparing Spark results with expected rows and with the SQL definitions."""
 
 import math
+from collections import defaultdict
 from functools import cache
 
 import duckdb
@@ -20,6 +21,14 @@ def without(rows, *columns):
     return [{column: value for column, value in row.items() if column not in columns} for row in rows]
 
 
+def grouped(rows, key):
+    """The rows in lists by the value of the function `key`."""
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
 @cache
 def defined_rows(name, data_dir):
     """The rows of a SQL definition, as DuckDB computes them."""

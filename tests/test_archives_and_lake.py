@@ -51,13 +51,18 @@ def test_lake_holds_the_latest_valid_delivery_of_each_name(spark, data_dir):
     assert_same_rows(queries.land_raw_lake(spark, data_dir), list(latest.values()))
 
 
+def land(lake, rows):
+    files = frame(lake.spark, "flight_extracts", rows)
+    return lake.land(files, passed=files)
+
+
 def test_a_redelivery_replaces_only_its_own_file_and_only_if_newer(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     first = [extract(1, "h\nold", "a.csv"), extract(2, "h\r\nother\r\n", "b.csv")]
     newer = extract(3, "h\nnew\nrows", "a.csv", landed_at=NOON + timedelta(1))
-    assert lake.land(frame(spark, "flight_extracts", first)).count() == 2
-    assert lake.land(frame(spark, "flight_extracts", [newer])).count() == 1
-    assert lake.land(frame(spark, "flight_extracts", [*first, newer])).count() == 0
+    assert land(lake, first).count() == 2
+    assert land(lake, [newer]).count() == 1
+    assert land(lake, [*first, newer]).count() == 0
     assert files_under(tmp_path / "raw") == {
         "year=2023/month=06/a.csv": b"h\nnew\nrows",
         "year=2023/month=06/b.csv": b"h\r\nother\r\n",
@@ -70,7 +75,7 @@ def test_no_file_name_escapes_its_folder_hides_or_changes_the_bytes(spark, tmp_p
     names = ["../../../up.csv", "/abs.csv", "_hidden.csv", ".dot", "a:b.csv", "", "x" * 300, "a b.csv", "plain.csv.gz"]
     rows = [extract(number, f"h\n{number}", name) for number, name in enumerate(names)]
     lake = Lake(spark, str(tmp_path / "a lake"))
-    lake.land(frame(spark, "flight_extracts", rows))
+    land(lake, rows)
     stored = files_under(tmp_path / "a lake/raw/year=2023/month=06")
     assert sorted(stored.values()) == sorted(row["csv_text"].encode() for row in rows)
     assert_same_rows(lake.deliveries(), rows)

@@ -5,10 +5,11 @@ from collections import defaultdict
 
 import pytest
 
-from gateclock.functions import csv_text
 from gateclock.quality.queries import header_drift
 from gateclock.schemas import REQUIRED_HEADERS
 from gateclock.sources import deliveries, queries
+from gateclock.sources.csv_records import split_records
+from gateclock.sources.files import ROWS_PER_BATCH
 from gateclock.sources.store import Store
 from tests.builders import BYTE_ORDER_MARK, csv_of, extract, flight, flights, frame, read_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -65,39 +66,40 @@ def test_header_layouts(spark, data_dir):
     assert_same_rows(header_drift(spark, data_dir), expected)
 
 
-def test_random_text_splits_as_in_the_standard_library(spark):
-    # Made-up noise from the characters that matter to CSV.
+def noise(count):
+    """Made-up texts from the characters that matter to CSV."""
     chance = random.Random(7)
-    alphabet = ['"', '"', '""', ",", ",", "\n", "\r", "\r\n", "a", "é", " ", "\\", "\N{LINE SEPARATOR}", BYTE_ORDER_MARK]
-    texts = ["".join(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(4000)]
-    unquoted_fields = f"transform({csv_text.fields('record')}, field -> {csv_text.unquoted('field')})"
-    split = (
-        frame(spark, "flight_extracts", [extract(number, text) for number, text in enumerate(texts)])
-        .selectExpr("csv_text", f"slice({csv_text.header_and_records('csv_text')}, 2, 99) AS records")
-        .selectExpr(
-            "csv_text",
-            f"{csv_text.header_names('csv_text')} AS header",
-            f"{csv_text.data_lines('csv_text')} AS data_lines",
-            f"transform(records, record -> {unquoted_fields}) AS records",
-            f"exists(records, record -> {csv_text.has_open_quote('record')}) AS is_unclosed",
-        )
-    )
-    for row in rows_of(split):
+    marks = ['"', '"', '""', ",", ",", "\n", "\r", "\r\n", "a", "é", " ", "\\", "\N{LINE SEPARATOR}", BYTE_ORDER_MARK]
+    return ["".join(chance.choices(marks, k=chance.randrange(25))) for _ in range(count)]
+
+
+def test_headers_and_lines_of_random_text_are_as_in_the_standard_library(spark):
+    files = frame(spark, "flight_extracts", [extract(number, text) for number, text in enumerate(noise(4000))])
+    for row in rows_of(deliveries.validate(files)):
         plain = PlainFile(row["csv_text"])
-        closed_records = row["records"][:-1] if row["is_unclosed"] else row["records"]
-        found = (row["header"], row["data_lines"], row["is_unclosed"], closed_records)
-        assert found == (plain.header or [""], plain.data_lines, plain.is_unclosed, plain.records), row["csv_text"]
+        assert (row["header"], row["data_lines"]) == (plain.header or [""], plain.data_lines), row["csv_text"]
+
+
+def test_records_of_random_text_are_as_in_the_standard_library():
+    header = ["a", "b", "c"]
+    for text in (f"a,b,c\n{body}" for body in noise(4000)):
+        plain = PlainFile(text)
+        expected = [
+            dict.fromkeys(header) | {name: field or None for name, field in zip(header, record)} | {"record_no": number}
+            for number, record in enumerate(plain.records, start=1)
+        ]
+        records, is_unclosed = split_records(text.encode(), header, header)
+        assert (records.sort_by("record_no").to_pylist(), is_unclosed) == (expected, plain.is_unclosed), text
 
 
-def parse(spark, rows):
-    files = deliveries.with_header(frame(spark, "flight_extracts", [extract(1, csv_of(rows))]))
-    return deliveries.parse_flights(files)
+def file_of(spark, rows):
+    return frame(spark, "flight_extracts", [extract(1, csv_of(rows))])
 
 
 def test_clock_times_take_halves_away_from_zero(spark):
     expected = {"0730": 730, "730.00": 730, "+730.5": 731, "-0.5": -1, "0.49999999999999999999": 0}
-    parsed = parse(spark, [flight(crsdeptime=text, tail_number=text) for text in expected])
-    assert {row.tail_number: row.crsdeptime for row in parsed.collect() if not row.is_bad} == expected
+    scanned = deliveries.scan_flights(file_of(spark, [flight(crsdeptime=text, tail_number=text) for text in expected]))
+    assert {row.tail_number: row.crsdeptime for row in scanned.collect()} == expected
 
 
 @pytest.mark.parametrize(
@@ -109,19 +111,19 @@ def test_clock_times_take_halves_away_from_zero(spark):
     ],
 )
 def test_values_that_a_cast_might_let_through_are_bad(spark, column, texts):
-    parsed = parse(spark, [flight(**{column: text}) for text in texts])
-    assert [row.is_bad for row in parsed.select("is_bad").collect()] == [True] * len(texts)
+    found = deliveries.bad_values(file_of(spark, [flight(**{column: text}) for text in texts]))
+    assert [row.raw_value for row in found.orderBy("record_no").collect()] == texts
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     remark = 'a "long", long\r\nremark ' * 50_000
-    assert parse(spark, [flight(origincityname=remark)]).first().origincityname == remark
+    assert deliveries.scan_flights(file_of(spark, [flight(origincityname=remark)])).first().origincityname == remark
 
 
-def test_records_are_numbered_across_blocks(spark):
-    rows = flights(2 * deliveries.RECORDS_PER_BLOCK + 1)
-    spoilt = [1, deliveries.RECORDS_PER_BLOCK, deliveries.RECORDS_PER_BLOCK + 1, len(rows)]
+def test_a_file_of_several_batches_is_read_and_numbered_whole(spark):
+    rows = flights(2 * ROWS_PER_BATCH + 1)
+    assert deliveries.scan_flights(file_of(spark, rows)).distinct().count() == len(rows)
+    spoilt = [1, ROWS_PER_BATCH, ROWS_PER_BATCH + 1, len(rows)]
     for number in spoilt:
         rows[number - 1]["distance"] = "far"
-    found = deliveries.bad_values(frame(spark, "flight_extracts", [extract(1, csv_of(rows))]))
-    assert sorted(row.record_no for row in found.collect()) == spoilt
+    assert sorted(row.record_no for row in deliveries.bad_values(file_of(spark, rows)).collect()) == spoilt

@@ -6,7 +6,7 @@ import pytest
 
 from gateclock.plans import loading, queries
 from gateclock.plans.warehouse import Warehouse
-from gateclock.sources.queries import read_archives
+from gateclock.sources.tables import read_archives
 from gateclock.sources.store import Batch
 from tests.builders import read_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -73,7 +73,22 @@ def test_a_second_load_keeps_the_first_ones_audit_and_rows(spark, awkward_dir, t
     assert [row["count"] for row in warehouse.file_audit().groupBy("run_id").count().collect()] == [len(files)] * 2
     records = [record for row in files for record in PlainFile(row["csv_text"]).loaded_rows]
     assert_same_rows(warehouse.raw_flights().select(*records[0]), records * 2)
-    assert len(list(tmp_path.glob("loads/raw_flights/*/period_year=2023/period_month=6"))) == 2
+    assert len(list(tmp_path.glob("loads/raw_flights/*/part=flights/period_year=2023/period_month=6"))) == 2
+
+
+def test_a_raw_table_restored_from_the_lake_holds_the_latest_deliveries(spark, data_dir):
+    in_lake, restored = {}, defaultdict(list)
+    for row in sorted(read_rows(data_dir, "flight_extracts"), key=lambda row: (row["landed_at"], row["file_id"])):
+        if PlainFile(row["csv_text"]).validation == "ok":
+            in_lake[period_of(row), row["file_name"]] = PlainFile(row["csv_text"])
+    for (period, _), file in in_lake.items():
+        if file.loaded_rows:
+            restored[period].append(len(file.loaded_rows))
+    expected = [
+        {"period_year": year, "period_month": month, "files_loaded": len(sizes), "stored_rows": sum(sizes)}
+        for (year, month), sizes in restored.items()
+    ]
+    assert_same_rows(queries.restore_raw_from_lake(spark, data_dir), expected)
 
 
 def expected_history(data_dir):

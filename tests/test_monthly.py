@@ -8,7 +8,7 @@ import pytest
 from gateclock.plans import monthly, queries
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality.gates import DataCheckError
-from gateclock.sources.queries import read_archives
+from gateclock.sources.tables import read_archives
 from tests.builders import flight, read_rows, write_tables
 from tests.comparing import assert_same_rows, defined_rows, without
 from tests.plain_files import PlainArchive

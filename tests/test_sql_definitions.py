@@ -2,7 +2,7 @@
 
 import pytest
 
-from gateclock.cli import named_queries
+from gateclock.catalog import named_queries
 from gateclock.definitions import defined_names
 from tests.comparing import assert_same_rows, defined_rows
 
