@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.text import has_text
 from gateclock.operators.totals import counted_as, totals_by
-from gateclock.runtime import checkpointed
+from gateclock.runtime import checkpointed, ship_code_with_tasks
 from gateclock.schemas import ROUTE
 
 LINKS_PER_BLOCK = 500_000
 
 
 def _delay_by_route(flights: DataFrame) -> DataFrame:
+    """Delay minutes per route. Its destination is the `giver` of a part of its score, and its origin the `taker`."""
     origin, dest = map(F.col, ROUTE)
     delayed = flights.where(F.col("is_delayed") & has_text(origin) & has_text(dest) & (origin != dest))
     return delayed.groupBy(origin.alias("taker"), dest.alias("giver")).agg(F.sum("dep_delay_min").alias("minutes"))
@@ -33,39 +34,30 @@ def _delay_balance(routes: DataFrame) -> DataFrame:
     return totals_by(["airport_code"], outgoing, incoming.select("*", counted_as("links"))).fillna(0)
 
 
-def _links(routes: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that a destination, the `giver`, passes to an origin, the `taker`."""
-    givers = airports.select(F.col("airport_code").alias("giver"), "imported_delay_min")
-    share = damping * F.col("minutes") / F.col("imported_delay_min")
-    return routes.join(givers, "giver").select("giver", "taker", share.alias("share"))
+def _settled(airports: pa.Table, links: pa.Table, steps: int) -> pa.Table:
+    """One block's airports with the `score` that their `inflow` gives them once it has spread along its links."""
+    givers, takers = (pc.index_in(links[end], airports["airport_code"]).to_numpy() for end in ("giver", "taker"))
+    shares = links["share"].to_numpy()
+    scores = inflow = airports["inflow"].to_numpy()
+    for _ in range(steps):
+        scores = inflow + np.bincount(takers, shares * scores[givers], len(airports))
+    return airports.append_column("score", pa.array(scores))
 
 
-def _next_scores(scores: DataFrame, links: DataFrame, restart: float, blocks: int, steps: int) -> DataFrame:
-    """One pass: each airport's new `score` beside its `earlier_score`, if all airports are fed `restart` from outside."""
+def _one_pass(fed: DataFrame, scores: DataFrame, links: DataFrame, blocks: int, steps: int) -> DataFrame:
+    """The `fed` airports with their next `score`, after the `scores` of other blocks have added to their `inflow`."""
 
     def block_of(airport: str) -> Column:
         return F.pmod(F.xxhash64(airport), blocks)
 
-    def settle(airports: pa.Table, inner_links: pa.Table) -> pa.Table:
-        givers, takers = (pc.index_in(inner_links[end], airports["airport_code"]).to_numpy() for end in ("giver", "taker"))
-        shares = inner_links["share"].to_numpy()
-        settled = inflow = airports["inflow"].to_numpy()
-        for _ in range(steps):
-            settled = inflow + np.bincount(takers, shares * settled[givers], len(airports))
-        return airports.select(["airport_code", "earlier_score"]).append_column("score", pa.array(settled))
-
     is_inner = block_of("giver") == block_of("taker")
-    received = (
-        links.where(~is_inner)
-        .join(scores, F.col("giver") == F.col("airport_code"))
-        .groupBy(F.col("taker").alias("airport_code"))
-        .agg(F.sum(F.col("share") * F.col("score")).alias("received"))
-    )
-    fed = scores.join(received, "airport_code", "left").select(
-        "airport_code", F.col("score").alias("earlier_score"), (F.zeroifnull("received") + restart).alias("inflow")
-    )
+    if blocks > 1:
+        crossing = links.where(~is_inner).join(scores, F.col("giver") == F.col("airport_code"))
+        received = crossing.select("taker", F.col("share") * F.col("score")).toDF("airport_code", "inflow")
+        fed = totals_by(["airport_code"], fed, received)
     by_block = fed.groupBy(block_of("airport_code")).cogroup(links.where(is_inner).groupBy(block_of("taker")))
-    return by_block.applyInArrow(settle, "airport_code string, earlier_score double, score double")
+    ship_code_with_tasks()
+    return by_block.applyInArrow(lambda left, right: _settled(left, right, steps), f"{fed.schema.toDDL()}, score double")
 
 
 def delay_influence(
@@ -81,18 +73,20 @@ def delay_influence(
     if airport_count == 0:
         return airports.drop("links").withColumn("influence", F.lit(0.0))
 
-    links = _links(routes, airports, damping)
+    givers = airports.select("airport_code", "imported_delay_min").toDF("giver", "all_minutes")
+    share = damping * F.col("minutes") / F.col("all_minutes")
+    links = routes.join(givers, "giver").select("giver", "taker", share.alias("share"))
     blocks = math.ceil(link_count / links_per_block)
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    scored, restart = airports.withColumn("score", F.lit(0.0)), 1.0
+
+    score = F.col("score")
+    # What is not passed along a link feeds all airports evenly: a part of every score, and all of a dead end's.
+    unlinked = F.when(F.col("links") == 0, score).otherwise((1 - damping) * score)
+    progress = (F.sum(score), F.avg(unlinked), F.sum(F.abs(score - F.col("earlier_score"))))
+    scores, even_feed = airports.withColumn("score", F.lit(0.0)), 1.0
     while True:
-        scores = _next_scores(scored.select("airport_code", "score"), links, restart, blocks, steps)
-        scored = checkpointed(airports.join(scores, "airport_code"))
-        score = F.col("score")
-        # What is not passed along a link feeds all airports evenly: a part of every score, and all of a dead end's.
-        unlinked = F.when(F.col("links") == 0, score).otherwise((1 - damping) * score)
-        total, restart, moved = scored.agg(
-            F.sum(score), F.avg(unlinked), F.sum(F.abs(score - F.col("earlier_score")))
-        ).first()
+        fed = scores.select(*airports.columns, score.alias("earlier_score"), F.lit(even_feed).alias("inflow"))
+        scores = checkpointed(_one_pass(fed, scores, links, blocks, steps))
+        total, even_feed, moved = scores.agg(*progress).first()
         if blocks == 1 or moved <= tolerance * total:
-            return scored.select(*airports.drop("links").columns, (score / total).alias("influence"))
+            return scores.select(*airports.columns, (score / total).alias("influence")).drop("links")

@@ -53,11 +53,11 @@ def first_match(conditions: Mapping[str, Column], otherwise: str | None = None)
     return choice.otherwise(otherwise)
 
 
-def built_once(build: Callable[[], T]) -> Callable[[], T]:
-    """Keep the columns that `build` returns for the life of the Spark application.
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the expressions that `build` returns, by its hashable arguments, for the life of the Spark application.
 
     Every operation on a column is a call into the JVM. For the wide projections that nearly all jobs start with,
-    these calls add up to about half a second. Only expressions are kept, never data.
+    these calls add up to about a second. Only expressions are kept, never data.
     """
-    for_context = lru_cache(maxsize=1)(lambda _context: build())
-    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+    for_context = lru_cache(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: for_context(SparkContext.getOrCreate(), *arguments))

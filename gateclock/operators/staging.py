@@ -68,6 +68,14 @@ def _ascending_details() -> dict[str, Column]:
     return {name: F.asc_nulls_last(name) for name in DETAILS}
 
 
+@built_once
+def _delay_flags(delayed_after_min: float, category_bounds: tuple[tuple[str, float], ...]) -> dict[str, Column]:
+    return {
+        "is_delayed": rules.is_delayed("dep_delay_min", delayed_after_min),
+        "delay_category": rules.delay_category("dep_delay_min", dict(category_bounds)),
+    }
+
+
 def undiverted(raw: DataFrame) -> DataFrame:
     """The raw rows of flights that were not diverted."""
     return raw.where(rules.is_undiverted("diverted"))
@@ -105,12 +113,7 @@ def with_delay_flags(
     category_bounds: Mapping[str, float] = rules.CATEGORY_BOUNDS,
 ) -> DataFrame:
     """Set `is_delayed` and `delay_category` from the departure delay. Staged flights can be flagged anew with it."""
-    return flights.withColumns(
-        {
-            "is_delayed": rules.is_delayed("dep_delay_min", delayed_after_min),
-            "delay_category": rules.delay_category("dep_delay_min", category_bounds),
-        }
-    )
+    return flights.withColumns(_delay_flags(delayed_after_min, tuple(category_bounds.items())))
 
 
 def stage(raw: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:

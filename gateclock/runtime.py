@@ -6,18 +6,30 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+import gateclock
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# The jobs give the same results in any session. These settings only make them quieter and quicker to plan.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column operation takes several times as long as the operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run generates more classes than the default cache holds, and its steps share most of them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 
 def build_session(app_name: str = "gateclock", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session in UTC with the web UI off. Master and sizing come from `spark-submit` or from `settings`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
+    """A session with the defaults above. Master and sizing come from `spark-submit` or from `settings`."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +59,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_code_with_tasks() -> None:
+    """Send the package's functions along with the tasks that call them, so executors need not have it installed."""
+    cloudpickle.register_pickle_by_value(gateclock)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

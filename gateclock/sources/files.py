@@ -7,12 +7,11 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import gateclock
+from gateclock.runtime import ship_code_with_tasks
 
 ROWS_PER_BATCH = 10_000
 
@@ -32,8 +31,7 @@ def _as_batches(columns: Columns, schema: pa.Schema) -> list[pa.RecordBatch]:
 
 def map_files(files: DataFrame, read: Callable[[Columns], Iterable[Columns]], schema: str) -> DataFrame:
     """Replace each row of `files` by whatever `read` yields for it. A task works on one file at a time."""
-    # The code travels with the job, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(gateclock)
+    ship_code_with_tasks()
     output = StructType.fromDDL(schema)
     arrow_output = to_arrow_schema(output)
 
@@ -48,7 +46,7 @@ def map_files(files: DataFrame, read: Callable[[Columns], Iterable[Columns]], sc
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path for a location, resolved as Spark's own readers would."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 

@@ -14,10 +14,10 @@ def spark(tmp_path_factory):
         "gateclock-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            # The tests run many tiny jobs, on which the optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.driver.memory": "3g",
+            # The tests run many tiny jobs, which fill the code cache and would each clear large memory pages.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
