@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gateclock.analytics.rotations import AIRCRAFT_DAY, LEG_ORDER
 from gateclock.functions.columns import added
 from gateclock.functions.periods import flight_month
-from gateclock.operators.totals import counted_as, totals_by
+from gateclock.operators.totals import counted_as
 from gateclock.schemas import CAUSES, IDENTITY
 
 # No list holds more legs than this, however long a rotation is.
@@ -76,19 +76,22 @@ def _all_late_aircraft(amount: Column) -> Column:
     return _by_cause(lambda cause: amount if cause == _LATE else F.lit(0.0))
 
 
-def _reported_minutes(prefix: str = "") -> Column:
-    return _by_cause(lambda cause: F.greatest(f"{prefix}{cause}_delay_min", F.lit(0.0)))
+def _minutes(column: str) -> Column:
+    """Reported minutes, with null and negative ones as 0."""
+    return F.greatest(column, F.lit(0.0))
 
 
 def _mix(minutes: Column) -> Column:
     """Each cause's share of the minutes. Without any minutes, nothing explains why the aircraft was late."""
-    total = added(minutes[cause] for cause in CAUSES)
-    return F.when(total > 0, _by_cause(lambda cause: minutes[cause] / total)).otherwise(_all_late_aircraft(F.lit(1.0)))
+    parts = {cause: minutes[cause] for cause in CAUSES}
+    total = added(parts.values())
+    return F.when(total > 0, _by_cause(lambda cause: parts[cause] / total)).otherwise(_all_late_aircraft(F.lit(1.0)))
 
 
 def _traced(amounts: Column, mix: Column) -> Column:
     """`amounts` with their late-aircraft part shared out like the `mix` of the leg before."""
-    return _by_cause(lambda cause: (0 if cause == _LATE else amounts[cause]) + amounts[_LATE] * mix[cause])
+    late = amounts[_LATE]
+    return _by_cause(lambda cause: late * mix[cause] + (0 if cause == _LATE else amounts[cause]))
 
 
 def _stretch(mix: Column, inherited: Column) -> Column:
@@ -101,50 +104,54 @@ def _stretch(mix: Column, inherited: Column) -> Column:
 
 def _joined(before: Column, after: Column) -> Column:
     """Two adjoining stretches as one. This is associative, which is why blocks can be merged on their own."""
-    inherited_after = _traced(after["inherited"], before["mix"])
-    inherited = _by_cause(lambda cause: before["inherited"][cause] + inherited_after[cause])
-    return _stretch(_traced(after["mix"], before["mix"]), inherited)
+    earlier, later = before["inherited"], _traced(after["inherited"], before["mix"])
+    return _stretch(_traced(after["mix"], before["mix"]), _by_cause(lambda cause: earlier[cause] + later[cause]))
 
 
-def _per_root_cause(rows: DataFrame, *amounts: str) -> DataFrame:
-    """Columns of amounts by cause, summed per month, as five rows. What remains of late aircraft is untraced."""
-    months = rows.groupBy(flight_month()).agg(
-        *(F.sum(F.col(name)[cause]).alias(f"{name}_{cause}") for name in amounts for cause in CAUSES)
+def _single_leg_stretches(legs: DataFrame) -> DataFrame:
+    """Each follower's own `minutes`, its `stretch`, and as its `root` the mix of the leg before.
+
+    A leg that inherits nothing is like one that follows a leg without minutes, so a day's are pooled into one such.
+    """
+    inherits, minutes = _inherits(), F.col("minutes")
+    previous_minutes = _by_cause(lambda cause: _minutes(f"previous_{cause}_delay_min"))
+    return (
+        legs.groupBy(
+            "flight_date",
+            F.when(inherits, F.col("tail_number")).alias("tail_number"),
+            F.when(inherits, F.col("leg_no")).otherwise(1).alias("leg_no"),
+            F.when(inherits, previous_minutes).alias("previous_minutes"),
+        )
+        .agg(_by_cause(lambda cause: F.sum(_minutes(f"{cause}_delay_min"))).alias("minutes"))
+        .withColumn("root", _mix(F.col("previous_minutes")))
+        .withColumn("stretch", _stretch(_mix(minutes), _all_late_aircraft(minutes[_LATE])))
     )
-    cells = [
-        cell
-        for cause in CAUSES
-        for cell in (F.lit("untraced" if cause == _LATE else cause), *(f"{name}_{cause}" for name in amounts))
-    ]
-    return months.select("flight_month", F.stack(F.lit(len(CAUSES)), *cells).alias("root_cause", *amounts))
 
 
 def root_causes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
     """Five rows per month: each root cause's own minutes, and the late-aircraft minutes that trace back to it.
 
-    A leg's late-aircraft minutes are shared out like the previous leg's minutes after their own reassignment.
+    A leg's late-aircraft minutes are shared out like the previous leg's minutes after their own reassignment. Those
+    that are still put down to a late aircraft at the root of their chain are `untraced`.
     """
-    legs = legs.withColumns({"minutes": _reported_minutes(), "previous_minutes": _reported_minutes("previous_")})
-    minutes = F.col("minutes")
-    reported = legs.withColumns(
-        {
-            "direct_min": minutes.withField(_LATE, F.lit(0.0)),
-            "inherited_min": _all_late_aircraft(F.when(_inherits(), 0.0).otherwise(minutes[_LATE])),
-        }
-    )
-    followers = legs.where(_inherits()).select(
-        *AIRCRAFT_DAY,
-        "leg_no",
-        _mix(F.col("previous_minutes")).alias("root"),
-        _stretch(_mix(minutes), _all_late_aircraft(minutes[_LATE])).alias("stretch"),
-    )
     in_order = F.sort_array(F.collect_list(F.struct("leg_no", "stretch")))["stretch"]
     no_legs = _stretch(_all_late_aircraft(F.lit(1.0)), _all_late_aircraft(F.lit(0.0)))
-    traced = _merge_chains(followers, {"stretch": F.reduce(in_order, no_legs, _joined)}, legs_per_block).withColumn(
-        "inherited_min", _traced(F.col("stretch.inherited"), F.col("root"))
+    merges = {
+        "stretch": F.reduce(in_order, no_legs, _joined),
+        "minutes": _by_cause(lambda cause: F.sum(f"minutes.{cause}")),
+    }
+    causes = (
+        F.struct(
+            F.lit("untraced" if cause == _LATE else cause).alias("root_cause"),
+            (F.lit(0.0) if cause == _LATE else F.sum(f"minutes.{cause}")).alias("direct_min"),
+            F.sum(f"inherited.{cause}").alias("inherited_min"),
+        )
+        for cause in CAUSES
     )
-    return totals_by(
-        ["flight_month", "root_cause"],
-        _per_root_cause(reported, "direct_min", "inherited_min"),
-        _per_root_cause(traced, "inherited_min"),
+    return (
+        _merge_chains(_single_leg_stretches(legs), merges, legs_per_block)
+        .withColumn("inherited", _traced(F.col("stretch.inherited"), F.col("root")))
+        .groupBy(flight_month())
+        .agg(F.array(*causes).alias("causes"))
+        .select("flight_month", F.inline("causes"))
     )

@@ -7,7 +7,7 @@ even size along their sort order, linked within each slice, and mended at the cu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.text import has_text
@@ -25,20 +25,23 @@ MIN_CROWDED_LEGS = 100_000
 
 
 def slices_needed(raw: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> int | None:
-    """The number of slices for `link_legs`, or None if a shuffle by aircraft and day spreads the rows evenly.
+    """The number of slices for `link_legs`, or None if a shuffle by aircraft and day spreads the flights evenly.
 
-    Reads only the tail number and the date, and shuffles one count per task.
+    Counting rows takes two columns and usually settles it. Only if they look crowded are distinct flights counted,
+    because mere copies of a flight are gone before the legs are linked.
     """
     tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fullest, in_all = (
+    by_task = (
         clean(raw, ["tail_number"])
         .where(has_text("tail_number") & F.isnotnull("flight_date"))
         .groupBy(F.pmod(F.hash(*AIRCRAFT_DAY), tasks))
-        .count()
-        .agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count")))
-        .first()
     )
-    return tasks if fullest > max(min_crowded_legs, 2 * in_all / tasks) else None
+
+    def is_crowded(size: Column) -> bool:
+        fullest, in_all = by_task.agg(size.alias("size")).agg(F.max("size"), F.sum("size")).first()
+        return fullest is not None and fullest > max(min_crowded_legs, 2 * in_all / tasks)
+
+    return tasks if is_crowded(F.count("*")) and is_crowded(F.approx_count_distinct(F.xxhash64(*IDENTITY))) else None
 
 
 def _link_within(legs: DataFrame, keys: Sequence[str]) -> DataFrame:

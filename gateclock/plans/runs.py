@@ -1,6 +1,7 @@
 """The record that a load leaves of itself, whether it succeeds or fails."""
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -14,6 +15,8 @@ from gateclock.functions.clock import timestamp
 from gateclock.plans.warehouse import Warehouse
 from gateclock.schemas import LOAD_RUNS, Table
 
+log = logging.getLogger(__name__)
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
@@ -62,6 +65,7 @@ def _record(warehouse: Warehouse, run: Run) -> None:
     tables[LOAD_RUNS] = warehouse.spark.createDataFrame(pa.Table.from_pylist([row]), LOAD_RUNS.schema)
     with warehouse.store("runs").begin() as batch:
         batch.write_all(tables)
+    log.info("Run %d (%s) ended in its %s step with status %s", run.run_id, run.run_type, run.task, run.status)
 
 
 @contextmanager

@@ -1,16 +1,19 @@
 """Entry points for the data tests and diagnostics, over a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.operators import marts
 from gateclock.operators.facts import flight_facts, monthly_facts
 from gateclock.operators.inputs import read_flights
 from gateclock.operators.staging import OUTCOME_AND_CAUSES
-from gateclock.quality import arrivals, checks, consistency, naming, raw_data
+from gateclock.quality import arrivals, checks, consistency, naming, previews, raw_data
 from gateclock.runtime import checkpointed
-from gateclock.schemas import AIRPORTS, CARRIERS, FLIGHT_EXTRACTS, RAW_FLIGHTS
-from gateclock.sources.tables import read_table
+from gateclock.schemas import AIRPORTS, CARRIERS, FLIGHT_EXTRACTS, LOOKUP_FILES, RAW_FLIGHTS
+from gateclock.sources.deliveries import scan_flights
+from gateclock.sources.lookups import newest_editions
+from gateclock.sources.tables import read_extracts, read_table
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +74,21 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_airport_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airports whose several spellings split their rows in the airport mart."""
     return naming.competing_labels(read_flights(spark, data_dir, ["origin_city", "origin_state"]))
+
+
+def delivery_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each readable delivered file, how many of its records are new, repeat a stored row or correct one."""
+    records = scan_flights(read_extracts(spark, data_dir))
+    return previews.overlap_with_stored(records, read_table(spark, data_dir, RAW_FLIGHTS))
+
+
+def lookup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that reloading the lookups would add, drop or change, each with the flights that it describes."""
+    current = {lookup: read_table(spark, data_dir, lookup) for lookup in (CARRIERS, AIRPORTS)}
+    reloaded = current | newest_editions(read_table(spark, data_dir, LOOKUP_FILES), current.keys())
+    carriers, airports = (
+        previews.changed_entries(rows, reloaded[lookup]).withColumn("lookup_name", F.lit(lookup.name))
+        for lookup, rows in current.items()
+    )
+    in_use = previews.flights_per_entry(read_flights(spark, data_dir, details=()))
+    return carriers.union(airports).join(in_use, ["lookup_name", "entry_code"], "left").fillna(0, "flights")

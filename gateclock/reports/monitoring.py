@@ -38,7 +38,7 @@ def runs_newest_first(runs: DataFrame, raw: DataFrame) -> DataFrame:
         "run_status",
         "failed_task",
         "started_at",
-        F.timestamp_diff("SECOND", "started_at", "ended_at").alias("duration_seconds"),
+        (F.col("ended_at") - F.col("started_at")).cast("bigint").alias("duration_seconds"),
         F.zeroifnull("count").alias("rows_loaded"),
         F.row_number().over(newest_first).cast("bigint").alias("sort_rank"),
     )

@@ -24,13 +24,18 @@ def incremental_file_ingest(
     """Append each new delivery to the raw table once, and return what the table holds of each accepted file."""
     warehouse = Warehouse(spark, job_folder(spark, output_dir))
     ingest_new_files(warehouse, stream_table(spark, data_dir, FLIGHT_EXTRACTS, files_per_batch))
-    by_file = warehouse.appended_flights(EXTRACTS).groupBy("file_id", *PERIOD)
-    return by_file.agg(
-        F.count("*").alias("stored_rows"),
-        F.min("flightdate").alias("first_flight_date"),
-        F.max("flightdate").alias("last_flight_date"),
-        F.sum("depdelay").alias("dep_delay_sum"),
+    accepted = warehouse.file_audit(EXTRACTS).where("status = 'loaded'").select("file_id", *PERIOD)
+    stored = (
+        warehouse.appended_flights(EXTRACTS)
+        .groupBy("file_id")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.min("flightdate").alias("first_flight_date"),
+            F.max("flightdate").alias("last_flight_date"),
+            F.sum("depdelay").alias("dep_delay_sum"),
+        )
     )
+    return accepted.join(stored, "file_id", "left").fillna(0, "stored_rows")
 
 
 def stream_staged_flights(

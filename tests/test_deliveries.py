@@ -115,6 +115,11 @@ def test_values_that_a_cast_might_let_through_are_bad(spark, column, texts):
     assert [row.raw_value for row in found.orderBy("record_no").collect()] == texts
 
 
+def test_the_first_of_two_columns_with_one_name_is_read(spark):
+    text = csv_of([flight(origin="FIRST", other="SECOND")], (*REQUIRED_HEADERS, "Other")).replace("Other", "Origin")
+    assert deliveries.scan_flights(frame(spark, "flight_extracts", [extract(1, text)])).first().origin == "FIRST"
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     remark = 'a "long", long\r\nremark ' * 50_000
     assert deliveries.scan_flights(file_of(spark, [flight(origincityname=remark)])).first().origincityname == remark

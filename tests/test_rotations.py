@@ -9,7 +9,7 @@ from gateclock.analytics import knock_on, rotations
 from gateclock.operators.inputs import read_flights
 from gateclock.schemas import CAUSES, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
-from tests.builders import RAW_CAUSES, awkward_flights, flight, write_tables
+from tests.builders import RAW_CAUSES, awkward_flights, flight, frame, write_tables
 from tests.comparing import assert_same_rows, defined_rows, grouped
 
 
@@ -41,6 +41,7 @@ def test_slices_are_used_only_if_one_task_would_be_crowded(spark, crowded_dir, s
     assert rotations.slices_needed(crowded, min_crowded_legs=100) == 8
     assert rotations.slices_needed(even, min_crowded_legs=100) is None
     assert rotations.slices_needed(crowded) is None
+    assert rotations.slices_needed(frame(spark, "raw_flights", [flight()] * 1000), min_crowded_legs=100) is None
 
 
 def test_legs_are_linked_across_slices(sliced_legs, crowded_dir):

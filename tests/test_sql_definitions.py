@@ -1,16 +1,27 @@
-"""Every query that has a SQL definition returns that definition's rows."""
+"""Every query that has a SQL definition returns that definition's rows, on sample, awkward and empty tables."""
+
+from functools import partial
 
 import pytest
 
 from gateclock.catalog import named_queries
 from gateclock.definitions import defined_names
+from gateclock.runtime import concurrently
 from tests.comparing import assert_same_rows, defined_rows
 
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
-def test_query_matches_its_definition(spark, data_dir, name):
+def compare(spark, name, data_dir):
     result, expected = QUERIES[name](spark, data_dir), defined_rows(name, data_dir)
-    assert_same_rows(result, expected)
-    assert all(list(row) == result.columns for row in expected[:1])
+    try:
+        assert_same_rows(result, expected)
+        assert all(list(row) == result.columns for row in expected[:1])
+    except AssertionError as mismatch:
+        mismatch.add_note(f"Input tables: {data_dir}")
+        raise
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
+def test_query_matches_its_definition(spark, sample_dir, awkward_dir, empty_dir, name):
+    concurrently(spark, [partial(compare, spark, name, folder) for folder in (sample_dir, awkward_dir, empty_dir)])

@@ -35,7 +35,8 @@ def check_monitor(result, data_dir):
 def check_ingested(result, data_dir):
     expected = []
     for file in read_rows(data_dir, "flight_extracts"):
-        if rows := PlainFile(file["csv_text"]).loaded_rows:
+        if PlainFile(file["csv_text"]).status == "loaded":
+            rows = PlainFile(file["csv_text"]).rows
             days = [row["flightdate"] for row in rows if row["flightdate"]]
             expected.append(
                 {
