@@ -56,8 +56,9 @@ def _one_pass(fed: DataFrame, scores: DataFrame, links: DataFrame, blocks: int,
         received = crossing.select("taker", F.col("share") * F.col("score")).toDF("airport_code", "inflow")
         fed = totals_by(["airport_code"], fed, received)
     by_block = fed.groupBy(block_of("airport_code")).cogroup(links.where(is_inner).groupBy(block_of("taker")))
+    schema = f"{fed.schema.toDDL()}, score double"
     ship_code_with_tasks()
-    return by_block.applyInArrow(lambda left, right: _settled(left, right, steps), f"{fed.schema.toDDL()}, score double")
+    return by_block.applyInArrow(lambda airports, inner_links: _settled(airports, inner_links, steps), schema)
 
 
 def delay_influence(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.catalog import named_queries
 from gateclock.functions.periods import Period, choose_period
+from gateclock.operators.facts import flight_facts
 from gateclock.operators.staging import stage
 from gateclock.plans import building, loading, monthly, reporting
 from gateclock.plans.views import register_views
@@ -49,14 +50,15 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _monthly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load one month's archives, then rebuild and test the marts."""
-    archives = folders.read_archive_folder(spark, args.folder)
-    _finish(monthly.run_month(_warehouse(spark, args), archives, args.year, args.month, args.anchor, args.min_lines))
+    warehouse, archives = _warehouse(spark, args), folders.read_archive_folder(spark, args.folder)
+    month = (args.year, args.month, args.anchor)
+    _finish(monthly.run_month(warehouse, archives, *month, args.min_lines, args.incremental))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archives of a range of months, then rebuild and test the marts."""
-    archives = folders.read_archive_folder(spark, args.folder)
-    _finish(monthly.backfill(_warehouse(spark, args), archives, args.first, args.last, args.min_lines))
+    warehouse, archives = _warehouse(spark, args), folders.read_archive_folder(spark, args.folder)
+    _finish(monthly.backfill(warehouse, archives, args.first, args.last, args.min_lines, args.incremental))
 
 
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +98,7 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> None:
     findings.show(truncate=False)
     gates.require_tests_passed(findings)
     if args.labels:
-        gates.require_accepted_values(label_tests(stage(raw), marts.airport))
+        gates.require_accepted_values(label_tests(flight_facts(stage(raw)), marts.airport))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -125,20 +127,24 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_or_save(query(spark, args.data_dir, **options), args)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gateclock", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    warehouse = argparse.ArgumentParser(add_help=False)
+def _shared_options() -> list[argparse.ArgumentParser]:
+    """The options for a warehouse, a folder of files, a rebuild and a result, which several commands take."""
+    warehouse, files, rebuild, result = groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
     warehouse.add_argument("--warehouse", required=True, help="folder on shared storage that the jobs write to")
     warehouse.add_argument("--base", help="folder of input tables that the warehouse starts from")
-    files = argparse.ArgumentParser(add_help=False)
     files.add_argument("folder", help="folder of files whose names end in _YEAR_MONTH and the extension")
     files.add_argument("--min-lines", type=int, default=MIN_DATA_LINES, help="fewest data lines of a valid file")
-    result = argparse.ArgumentParser(add_help=False)
+    rebuild.add_argument("--incremental", action="store_true", help="rebuild only the months that new loads touch")
     result.add_argument("--rows", type=int, default=20, help="number of rows to show")
     result.add_argument("--save", help="write the result to this new folder instead of showing it")
     result.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="format to save in")
+    return groups
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gateclock", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    warehouse, files, rebuild, result = _shared_options()
 
     def add(command: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name, purpose = command.__name__.lstrip("_"), command.__doc__
@@ -146,21 +152,25 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    options = add(_fetch)
-    options.add_argument("url", help="address of a month's archive, with the fields {year} and {month}")
-    options.add_argument("folder", help="folder on shared storage to save the archives in")
-    options.add_argument("--first", type=Period.parse, metavar="YYYY-MM")
-    options.add_argument("--last", type=Period.parse, metavar="YYYY-MM")
-    options = add(_monthly, warehouse, files)
-    options.add_argument("--year", type=int)
-    options.add_argument("--month", type=int, choices=range(1, 13), metavar="MONTH")
-    options.add_argument("--anchor", type=date.fromisoformat, help="without year and month, load the month before this")
-    options = add(_backfill, warehouse, files)
-    options.add_argument("--first", type=Period.parse, required=True, metavar="YYYY-MM")
-    options.add_argument("--last", type=Period.parse, required=True, metavar="YYYY-MM")
-    options = add(_history, warehouse, files)
-    options.add_argument("--steps", type=int, default=1, help="number of commits to divide the pending archives into")
-    options.add_argument("--stop-after", type=int, help="end after this many commits")
+    fetch = add(_fetch)
+    fetch.add_argument("url", help="address of a month's archive, with the fields {year} and {month}")
+    fetch.add_argument("folder", help="folder on shared storage to save the archives in")
+    fetch.add_argument("--first", type=Period.parse, metavar="YYYY-MM")
+    fetch.add_argument("--last", type=Period.parse, metavar="YYYY-MM")
+
+    one_month = add(_monthly, warehouse, files, rebuild)
+    one_month.add_argument("--year", type=int)
+    one_month.add_argument("--month", type=int, choices=range(1, 13), metavar="MONTH")
+    one_month.add_argument("--anchor", type=date.fromisoformat, help="without year and month, load the month before")
+
+    backfill = add(_backfill, warehouse, files, rebuild)
+    backfill.add_argument("--first", type=Period.parse, required=True, metavar="YYYY-MM")
+    backfill.add_argument("--last", type=Period.parse, required=True, metavar="YYYY-MM")
+
+    history = add(_history, warehouse, files)
+    history.add_argument("--steps", type=int, default=1, help="number of commits to divide the pending archives into")
+    history.add_argument("--stop-after", type=int, help="end after this many commits")
+
     add(_extracts, warehouse, files)
     add(_restore, warehouse).add_argument("lake", help="the lake folder of another warehouse")
     add(_lookups, warehouse).add_argument("folder", help="folder that holds the two files")
@@ -168,10 +178,11 @@ def _parser() -> argparse.ArgumentParser:
     add(_test, warehouse).add_argument("--labels", action="store_true", help="also check the values of label columns")
     add(_reports, warehouse)
     add(_sql, warehouse, result).add_argument("statement")
-    options = add(_query, result)
-    options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
-    options.add_argument("data_dir", help="folder of input tables")
-    options.add_argument("--output-dir", help="where a query that stores tables keeps them and its progress")
+
+    query = add(_query, result)
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("data_dir", help="folder of input tables")
+    query.add_argument("--output-dir", help="where a query that stores tables keeps them and its progress")
     return parser
 
 

@@ -16,8 +16,10 @@ SELECT
     flight_number: flight_number_reporting_airline,
     origin_airport_code: origin, origin_city: origincityname, origin_state: originstate,
     dest_airport_code: dest, dest_city: destcityname, dest_state: deststate,
-    scheduled_dep_time: crsdeptime, actual_dep_time: deptime, dep_delay_min: depdelay, dep_delay_min_abs: depdelayminutes,
-    scheduled_arr_time: crsarrtime, actual_arr_time: arrtime, arr_delay_min: arrdelay, arr_delay_min_abs: arrdelayminutes,
+    scheduled_dep_time: crsdeptime, actual_dep_time: deptime,
+    dep_delay_min: depdelay, dep_delay_min_abs: depdelayminutes,
+    scheduled_arr_time: crsarrtime, actual_arr_time: arrtime,
+    arr_delay_min: arrdelay, arr_delay_min_abs: arrdelayminutes,
     is_cancelled: cancelled IS NOT DISTINCT FROM 1, cancellation_code: nullif(cancellationcode, ''),
     carrier_delay_min: carrierdelay, weather_delay_min: weatherdelay, nas_delay_min: nasdelay,
     security_delay_min: securitydelay, late_aircraft_delay_min: lateaircraftdelay,

@@ -1,4 +1,8 @@
-"""The monthly run and the backfill: unpack, validate, land, append, build, test and audit."""
+"""The monthly run and the backfill: unpack, validate, land, append, build, test and audit.
+
+Both rebuild the marts from the whole raw table. With `incremental`, they rebuild only the flight months that loads
+since the last build touch, which gives the same marts as long as the lookups have not changed.
+"""
 
 from datetime import date
 from typing import NamedTuple
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.columns import first_match
 from gateclock.functions.periods import Period, choose_period, period_between, period_range
-from gateclock.plans.building import Marts, build_marts, check_marts
+from gateclock.plans.building import Marts, build_marts, check_marts, published_marts, refresh_marts
 from gateclock.plans.loading import load_files
 from gateclock.plans.runs import Run, recorded_run
 from gateclock.plans.warehouse import Warehouse
@@ -56,11 +60,13 @@ def period_outcomes(file_audit: DataFrame, first: Period, last: Period) -> DataF
     )
 
 
-def _build_and_test(warehouse: Warehouse, run: Run, periods: DataFrame) -> RunResult:
+def _build_and_test(warehouse: Warehouse, run: Run, periods: DataFrame, incremental: bool) -> RunResult:
     """Replace the marts and then test them. A failed test marks the run, but the marts stay."""
     raw = warehouse.raw_flights()
     run.task = "build"
-    marts = build_marts(warehouse, raw)
+    build = refresh_marts if incremental else build_marts
+    build(warehouse, raw)
+    marts = published_marts(warehouse)
     run.task = "test"
     findings = run.attachments[TEST_RESULTS] = check_marts(raw, marts)
     run.failed = not findings.where("NOT passed").isEmpty()
@@ -74,6 +80,7 @@ def run_month(
     month: int | None = None,
     anchor: date | None = None,
     min_lines: int = MIN_DATA_LINES,
+    incremental: bool = False,
 ) -> RunResult:
     """Load one month's archives and rebuild the marts. Without both `year` and `month`, take the month before `anchor`.
 
@@ -89,11 +96,16 @@ def run_month(
         run.task = "validate"
         if audit.where("status = 'loaded'").isEmpty():
             raise DataCheckError(f"No archive for {period} was accepted; see run {run.run_id} in the file audit")
-        return _build_and_test(warehouse, run, periods)
+        return _build_and_test(warehouse, run, periods, incremental)
 
 
 def backfill(
-    warehouse: Warehouse, archives: DataFrame, first: Period, last: Period, min_lines: int = MIN_DATA_LINES
+    warehouse: Warehouse,
+    archives: DataFrame,
+    first: Period,
+    last: Period,
+    min_lines: int = MIN_DATA_LINES,
+    incremental: bool = False,
 ) -> RunResult:
     """Load all months from `first` to `last` in one pass and rebuild the marts once. A bad month stops no other."""
     if first > last:
@@ -102,4 +114,4 @@ def backfill(
     with recorded_run(warehouse, "backfill", {"first": str(first), "last": str(last)}) as run:
         audit = load_files(warehouse, in_range, ARCHIVES, run, min_lines)
         periods = run.attachments[PERIOD_AUDIT] = period_outcomes(audit, first, last)
-        return _build_and_test(warehouse, run, periods)
+        return _build_and_test(warehouse, run, periods, incremental)

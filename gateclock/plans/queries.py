@@ -37,11 +37,14 @@ def monthly_load_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    year: int | None = 2023,
-    month: int | None = 6,
-    anchor: date | None = None,
+    year: int | None = None,
+    month: int | None = None,
+    anchor: date = date(2023, 7, 1),
 ) -> DataFrame:
-    """Run one month from archives to tested marts, and return the stored airline mart."""
+    """Run one month from archives to tested marts, and return the stored airline mart.
+
+    The month is the one given by `year` and `month`, or else the one before `anchor`.
+    """
     warehouse = _warehouse(spark, data_dir, output_dir)
     return monthly.run_month(warehouse, read_archives(spark, data_dir), year, month, anchor).marts.airline
 

@@ -6,13 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.functions.columns import any_of
+from gateclock.functions.columns import any_of, sums
 from gateclock.functions.flights import CANCELLATION_REASONS, DELAY_CATEGORIES, DOMINANT_CAUSES
 from gateclock.operators.staging import DETAILS, lacks_any, stage
 
 # The columns without which a staged flight cannot be placed in the marts.
 REQUIRED_FLIGHT_COLUMNS = ("flight_date", "carrier_code", "origin_airport_code", "dest_airport_code")
 
+# The label columns and the values that they may hold.
+FLIGHT_LABELS = {"cancellation_code": tuple(CANCELLATION_REASONS), "delay_category": DELAY_CATEGORIES}
+AIRPORT_LABELS = {"dominant_delay_cause": tuple(DOMINANT_CAUSES)}
+
 
 def _findings(counts: DataFrame, table: str, check: str) -> DataFrame:
     """Turn one row of failure counts, named for their columns, into one finding per column."""
@@ -36,15 +40,21 @@ def unique(rows: DataFrame, table: str, column: str) -> DataFrame:
     return _findings(repeated.agg(F.count("*").alias(column)), table, "unique")
 
 
-def accepted_values(rows: DataFrame, table: str, allowed: Mapping[str, Collection[str]]) -> DataFrame:
-    """Every non-null value found in the columns of `allowed`, with its `row_count` and whether it is `accepted`."""
+def accepted_values(
+    rows: DataFrame, table: str, allowed: Mapping[str, Collection[str]], weight: str | None = None
+) -> DataFrame:
+    """Every non-null value found in the columns of `allowed`, with its `row_count` and whether it is `accepted`.
+
+    If the rows are already summed, `weight` names the column that says how many each stands for.
+    """
     name, value = F.col("column_name"), F.col("found_value")
     is_allowed = any_of((name == column) & value.isin(*values) for column, values in allowed.items())
     return (
-        rows.unpivot([], list(allowed), "column_name", "found_value")
+        rows.withColumn("row_count", F.lit(1) if weight is None else F.col(weight))
+        .unpivot("row_count", list(allowed), "column_name", "found_value")
         .where(value.isNotNull())
         .groupBy(name, value)
-        .agg(F.count("*").alias("row_count"))
+        .agg(*sums("row_count"))
         .select(F.lit(table).alias("table_name"), "*", is_allowed.alias("accepted"))
     )
 
@@ -64,12 +74,10 @@ def model_tests(flights: DataFrame, airline: DataFrame, airport: DataFrame, caus
     return reduce(DataFrame.union, findings)
 
 
-def label_tests(flights: DataFrame, airport: DataFrame) -> DataFrame:
-    """The values of the three label columns in the staged flights and the airport mart."""
-    flight_labels = {"cancellation_code": CANCELLATION_REASONS.keys(), "delay_category": DELAY_CATEGORIES}
-    in_flights = accepted_values(flights, "stage_flights", flight_labels)
-    in_mart = accepted_values(airport, "airport_delays", {"dominant_delay_cause": DOMINANT_CAUSES.keys()})
-    return in_flights.union(in_mart)
+def label_tests(facts: DataFrame, airport: DataFrame) -> DataFrame:
+    """The values of the label columns in the staged flights, given as facts with those labels, and the airport mart."""
+    in_flights = accepted_values(facts, "stage_flights", FLIGHT_LABELS, weight="total_flights")
+    return in_flights.union(accepted_values(airport, "airport_delays", AIRPORT_LABELS))
 
 
 def complete_rows(raw: DataFrame) -> DataFrame:

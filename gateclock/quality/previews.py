@@ -46,7 +46,7 @@ def overlap_with_stored(records: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def changed_entries(current: DataFrame, edition: DataFrame) -> DataFrame:
-    """Each `entry_code` that an edition of a lookup has `added`, `dropped` or `changed`. The code is the first column."""
+    """Each `entry_code`, a lookup's first column, that an edition has `added`, `dropped` or `changed`."""
     code, *_ = columns = current.columns
     copies = totals_by(columns, current.select("*", counted_as("before")), edition.select("*", counted_as("after")))
     change = first_match(

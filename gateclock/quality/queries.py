@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
 from gateclock.operators import marts
-from gateclock.operators.facts import flight_facts, monthly_facts
-from gateclock.operators.inputs import read_flights
+from gateclock.operators.facts import monthly_facts, roll_up
+from gateclock.operators.inputs import read_facts, read_flights
 from gateclock.operators.staging import OUTCOME_AND_CAUSES
 from gateclock.quality import arrivals, checks, consistency, naming, previews, raw_data
 from gateclock.runtime import checkpointed
-from gateclock.schemas import AIRPORTS, CARRIERS, FLIGHT_EXTRACTS, LOOKUP_FILES, RAW_FLIGHTS
+from gateclock.schemas import AIRPORTS, CARRIERS, FLIGHT_EXTRACTS, LOOKUP_FILES, ORIGIN_LABEL, RAW_FLIGHTS
 from gateclock.sources.deliveries import scan_flights
 from gateclock.sources.lookups import newest_editions
 from gateclock.sources.tables import read_extracts, read_table
@@ -29,8 +29,9 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values of the three label columns. `gates.require_accepted_values` enforces the result."""
-    flights = read_flights(spark, data_dir, OUTCOME_AND_CAUSES)
-    return checks.label_tests(flights, marts.airport_mart(flight_facts(flights), read_table(spark, data_dir, AIRPORTS)))
+    grain = ("flight_month", *ORIGIN_LABEL, *checks.FLIGHT_LABELS)
+    facts = checkpointed(roll_up(read_facts(spark, data_dir, OUTCOME_AND_CAUSES), *grain))
+    return checks.label_tests(facts, marts.airport_mart(facts, read_table(spark, data_dir, AIRPORTS)))
 
 
 def check_files_present(

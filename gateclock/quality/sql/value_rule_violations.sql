@@ -20,7 +20,8 @@ broken AS (
         CASE WHEN arr_delay_min < 15 AND explained <> 0 THEN 'causes_without_late_arrival' END,
         CASE WHEN NOT is_cancelled AND dep_delay_min IS NULL THEN 'flown_without_departure_delay' END,
         CASE WHEN is_cancelled AND actual_arr_time IS NOT NULL THEN 'cancelled_but_arrived' END,
-        CASE WHEN is_cancelled AND (cancellation_code SIMILAR TO '[A-D]') IS NOT TRUE THEN 'cancelled_without_reason' END,
+        CASE WHEN is_cancelled AND (cancellation_code SIMILAR TO '[A-D]') IS NOT TRUE
+            THEN 'cancelled_without_reason' END,
         CASE WHEN NOT is_cancelled AND cancellation_code IS NOT NULL THEN 'reason_without_cancellation' END
     ]) AS rule
     FROM timed

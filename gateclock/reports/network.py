@@ -50,7 +50,7 @@ def origin_summary(facts: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def _arrival_histogram(flights: DataFrame) -> DataFrame:
-    """Facts per route, carrier and arrival `delay`, with how many of the route's arrivals come `so_far` and `in_all`."""
+    """Facts per route, carrier and arrival `delay`, with the route's arrivals `so_far` and `in_all`."""
     delay = F.when(~F.col("is_cancelled"), F.col("arr_delay_min")).alias("delay")
     by_delay = Window.partitionBy(*ROUTE).orderBy("delay", "carrier_code")
 
@@ -83,5 +83,5 @@ def route_summary(flights: DataFrame, airports: DataFrame) -> DataFrame:
             ((lower_middle + upper_middle) / 2).alias("median_arr_delay_min"),
         )
     )
-    figures = routes.drop(*ROUTE).columns
-    return with_route_ends(routes, airports).select(*ROUTE, "origin_lat", "origin_lon", "dest_lat", "dest_lon", *figures)
+    coordinates = ("origin_lat", "origin_lon", "dest_lat", "dest_lon")
+    return with_route_ends(routes, airports).select(*ROUTE, *coordinates, *routes.drop(*ROUTE).columns)

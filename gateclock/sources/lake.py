@@ -81,7 +81,8 @@ class Lake:
     def _texts(self) -> DataFrame:
         make_folder(self.spark, f"{self.root}/raw")
         files = self.spark.read.load(f"{self.root}/raw", format="binaryFile", recursiveFileLookup=True)
-        return files.select(F.substring_index("path", "/", -4), F.col("content").cast("string")).toDF("path", "csv_text")
+        path_in_lake = F.substring_index("path", "/", -4)
+        return files.select(path_in_lake.alias("path"), F.col("content").cast("string").alias("csv_text"))
 
     def _described(self, files: DataFrame) -> DataFrame:
         return _newest_per_path(self._index.read_all(LAKE_INDEX)).join(files, "path").drop("path")

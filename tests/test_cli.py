@@ -49,7 +49,7 @@ def test_from_the_publisher_to_the_reports(tmp_path, published, select):
     assert run("fetch", address, downloads, "--first", "2023-05", "--last", "2023-06") == 0
     assert run("lookups", published, "--warehouse", warehouse) == 0
     assert run("backfill", downloads, "--first", "2023-04", "--last", "2023-05", "--warehouse", warehouse) == 0
-    assert run("monthly", downloads, "--anchor", "2023-07-01", "--warehouse", warehouse) == 0
+    assert run("monthly", downloads, "--anchor", "2023-07-01", "--incremental", "--warehouse", warehouse) == 0
     assert run("test", "--labels", "--warehouse", warehouse) == 0
     assert run("reports", "--warehouse", warehouse) == 0
     assert select(warehouse, "SELECT carrier_name, total_flights FROM airline_performance ORDER BY flight_month") == [
