@@ -78,6 +78,7 @@ def delay_influence(
     share = damping * F.col("minutes") / F.col("all_minutes")
     links = routes.join(givers, "giver").select("giver", "taker", share.alias("share"))
     blocks = math.ceil(link_count / links_per_block)
+    # Every step shrinks the error by the damping at least, so this many reach the tolerance from any start.
     steps = math.ceil(math.log(tolerance * (1 - damping), damping))
 
     score = F.col("score")
@@ -85,9 +86,10 @@ def delay_influence(
     unlinked = F.when(F.col("links") == 0, score).otherwise((1 - damping) * score)
     progress = (F.sum(score), F.avg(unlinked), F.sum(F.abs(score - F.col("earlier_score"))))
     scores, even_feed = airports.withColumn("score", F.lit(0.0)), 1.0
-    while True:
+    for _ in range(1 if blocks == 1 else steps):
         fed = scores.select(*airports.columns, score.alias("earlier_score"), F.lit(even_feed).alias("inflow"))
         scores = checkpointed(_one_pass(fed, scores, links, blocks, steps))
         total, even_feed, moved = scores.agg(*progress).first()
-        if blocks == 1 or moved <= tolerance * total:
-            return scores.select(*airports.columns, (score / total).alias("influence")).drop("links")
+        if moved <= tolerance * total:
+            break
+    return scores.select(*airports.columns, (score / total).alias("influence")).drop("links")

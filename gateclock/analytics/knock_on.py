@@ -5,24 +5,21 @@ previous leg. So the other legs, which are most, drop out early. Chains are foll
 chain's result is an associative merge of its followers, taken first within blocks of legs and then across blocks.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.analytics.rotations import AIRCRAFT_DAY, LEG_ORDER
-from gateclock.functions.columns import added
-from gateclock.functions.periods import flight_month
 from gateclock.operators.totals import counted_as
-from gateclock.schemas import CAUSES, IDENTITY
+from gateclock.schemas import IDENTITY
 
 # No list holds more legs than this, however long a rotation is.
 LEGS_PER_BLOCK = 50_000
 
-_LATE = "late_aircraft"
 
-
-def _inherits() -> Column:
+def is_follower() -> Column:
+    """True for a linked leg that inherits late-aircraft minutes from the leg before; never null."""
     return F.col("is_connected") & (F.zeroifnull("late_aircraft_delay_min") > 0)
 
 
@@ -38,7 +35,7 @@ def _merge_adjacent(pieces: DataFrame, scope: Column, merges: Mapping[str, Colum
     )
 
 
-def _merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int) -> DataFrame:
+def merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int) -> DataFrame:
     """One row per chain with its `root` and its number of `legs`, by aggregates that work alike on legs and pieces."""
     last_leg, leg_before = F.col("leg_no"), F.col("leg_no") - F.col("legs")
     pieces = _merge_adjacent(followers.select("*", counted_as("legs")), F.floor(leg_before / legs_per_block), merges)
@@ -50,7 +47,7 @@ def _merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_b
 def chains(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
     """One row per root that has followers: its identity and delay, and how far and how long the delay carried."""
     root = F.struct(*(F.col(f"previous_{name}").alias(name) for name in (*LEG_ORDER, "dep_delay_min")))
-    followers = legs.where(_inherits()).select(
+    followers = legs.where(is_follower()).select(
         *AIRCRAFT_DAY,
         "leg_no",
         root.alias("root"),
@@ -58,100 +55,10 @@ def chains(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
         F.col("dest_airport_code").alias("last_airport_code"),
     )
     merges = {"knock_on_min": F.sum("knock_on_min"), "last_airport_code": F.max_by("last_airport_code", "leg_no")}
-    return _merge_chains(followers, merges, legs_per_block).select(
+    return merge_chains(followers, merges, legs_per_block).select(
         *(f"root.{name}" if name in LEG_ORDER else name for name in IDENTITY),
         "tail_number",
         F.col("root.dep_delay_min").alias("root_dep_delay_min"),
         F.col("legs").alias("knock_on_flights"),
         *merges,
     )
-
-
-def _by_cause(amount: Callable[[str], Column]) -> Column:
-    """A struct with one amount for each of the five causes. Amounts that add up to 1 are called a *mix*."""
-    return F.struct(*(amount(cause).alias(cause) for cause in CAUSES))
-
-
-def _all_late_aircraft(amount: Column) -> Column:
-    return _by_cause(lambda cause: amount if cause == _LATE else F.lit(0.0))
-
-
-def _minutes(column: str) -> Column:
-    """Reported minutes, with null and negative ones as 0."""
-    return F.greatest(column, F.lit(0.0))
-
-
-def _mix(minutes: Column) -> Column:
-    """Each cause's share of the minutes. Without any minutes, nothing explains why the aircraft was late."""
-    parts = {cause: minutes[cause] for cause in CAUSES}
-    total = added(parts.values())
-    return F.when(total > 0, _by_cause(lambda cause: parts[cause] / total)).otherwise(_all_late_aircraft(F.lit(1.0)))
-
-
-def _traced(amounts: Column, mix: Column) -> Column:
-    """`amounts` with their late-aircraft part shared out like the `mix` of the leg before."""
-    late = amounts[_LATE]
-    return _by_cause(lambda cause: late * mix[cause] + (0 if cause == _LATE else amounts[cause]))
-
-
-def _stretch(mix: Column, inherited: Column) -> Column:
-    """Consecutive followers, summed up by the `mix` of the last and the minutes that they all `inherited`.
-
-    Both are traced back to the start of the stretch, so their late-aircraft part is what comes from before it.
-    """
-    return F.struct(mix.alias("mix"), inherited.alias("inherited"))
-
-
-def _joined(before: Column, after: Column) -> Column:
-    """Two adjoining stretches as one. This is associative, which is why blocks can be merged on their own."""
-    earlier, later = before["inherited"], _traced(after["inherited"], before["mix"])
-    return _stretch(_traced(after["mix"], before["mix"]), _by_cause(lambda cause: earlier[cause] + later[cause]))
-
-
-def _single_leg_stretches(legs: DataFrame) -> DataFrame:
-    """Each follower's own `minutes`, its `stretch`, and as its `root` the mix of the leg before.
-
-    A leg that inherits nothing is like one that follows a leg without minutes, so a day's are pooled into one such.
-    """
-    inherits, minutes = _inherits(), F.col("minutes")
-    previous_minutes = _by_cause(lambda cause: _minutes(f"previous_{cause}_delay_min"))
-    return (
-        legs.groupBy(
-            "flight_date",
-            F.when(inherits, F.col("tail_number")).alias("tail_number"),
-            F.when(inherits, F.col("leg_no")).otherwise(1).alias("leg_no"),
-            F.when(inherits, previous_minutes).alias("previous_minutes"),
-        )
-        .agg(_by_cause(lambda cause: F.sum(_minutes(f"{cause}_delay_min"))).alias("minutes"))
-        .withColumn("root", _mix(F.col("previous_minutes")))
-        .withColumn("stretch", _stretch(_mix(minutes), _all_late_aircraft(minutes[_LATE])))
-    )
-
-
-def root_causes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
-    """Five rows per month: each root cause's own minutes, and the late-aircraft minutes that trace back to it.
-
-    A leg's late-aircraft minutes are shared out like the previous leg's minutes after their own reassignment. Those
-    that are still put down to a late aircraft at the root of their chain are `untraced`.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("leg_no", "stretch")))["stretch"]
-    no_legs = _stretch(_all_late_aircraft(F.lit(1.0)), _all_late_aircraft(F.lit(0.0)))
-    merges = {
-        "stretch": F.reduce(in_order, no_legs, _joined),
-        "minutes": _by_cause(lambda cause: F.sum(f"minutes.{cause}")),
-    }
-    causes = (
-        F.struct(
-            F.lit("untraced" if cause == _LATE else cause).alias("root_cause"),
-            (F.lit(0.0) if cause == _LATE else F.sum(f"minutes.{cause}")).alias("direct_min"),
-            F.sum(f"inherited.{cause}").alias("inherited_min"),
-        )
-        for cause in CAUSES
-    )
-    return (
-        _merge_chains(_single_leg_stretches(legs), merges, legs_per_block)
-        .withColumn("inherited", _traced(F.col("stretch.inherited"), F.col("root")))
-        .groupBy(flight_month())
-        .agg(F.array(*causes).alias("causes"))
-        .select("flight_month", F.inline("causes"))
-    )

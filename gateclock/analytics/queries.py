@@ -5,7 +5,17 @@ Those that store a by-product write under `output_dir`, or under a new folder in
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gateclock.analytics import anomalies, congestion, estimates, influence, knock_on, revisions, rotations, sampling
+from gateclock.analytics import (
+    anomalies,
+    congestion,
+    estimates,
+    influence,
+    knock_on,
+    revisions,
+    root_causes,
+    rotations,
+    sampling,
+)
 from gateclock.operators.inputs import read_facts, read_flights
 from gateclock.operators.staging import DEPARTURE, OUTCOME
 from gateclock.runtime import job_folder
@@ -33,7 +43,7 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay minutes, with those of late aircraft reassigned to the causes that first delayed the aircraft."""
-    return knock_on.root_causes(_legs(spark, data_dir))
+    return root_causes.traced_minutes(_legs(spark, data_dir))
 
 
 def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:

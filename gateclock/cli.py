@@ -187,13 +187,13 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. The exit status is 1 if the data failed a check, so that a scheduler can retry or alert."""
+    """Run a command. The exit status is 1 if data is missing or fails a check, so a scheduler can retry or alert."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("gateclock").setLevel(logging.INFO)
     try:
         args.command(build_session(), args)
-    except gates.DataCheckError as error:
+    except (gates.DataCheckError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -135,9 +135,9 @@ def refresh_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> Months:
     """
     raw = warehouse.raw_flights() if raw is None else raw
     store = warehouse.store("marts")
-    batch = store.begin()
-    # Without an earlier build, the new batch stands in for it: it is empty, so every load is new.
-    earlier = store.latest_batch() or batch
+    batch, earlier = store.begin(), store.latest_batch()
+    if earlier is None:
+        return months_of(build_marts(warehouse, raw).facts, "flight_month")
     touched = months_of(undiverted(raw).join(earlier.read(APPLIED_LOADS), _LOAD, "anti"), "flightdate")
     if not touched:
         return touched

@@ -61,6 +61,9 @@ def refresh_reports(warehouse: Warehouse, first: Period = FIRST_PERIOD, last: Pe
         return batch.write(REPORT_CONTENTS, reduce(DataFrame.union, counts).coalesce(1))
 
 
-def stored_report(warehouse: Warehouse, name: str) -> DataFrame:
-    """One report table as of the latest refresh."""
-    return warehouse.store("reports").read_latest(Table(name))
+def stored_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The report tables of the latest refresh by name; none before the first."""
+    refresh = warehouse.store("reports").latest_batch()
+    if refresh is None:
+        return {}
+    return {row.table_name: refresh.read(Table(row.table_name)) for row in refresh.read(REPORT_CONTENTS).collect()}

@@ -4,6 +4,7 @@ from gateclock.operators.enrichment import enrich
 from gateclock.operators.staging import STAGED_VIEW, stage
 from gateclock.plans.building import BUILT_TABLES, published_marts
 from gateclock.plans.monthly import PERIOD_AUDIT, TEST_RESULTS
+from gateclock.plans.reporting import stored_reports
 from gateclock.plans.warehouse import FILE_AUDIT, Warehouse
 from gateclock.schemas import AIRPORTS, CARRIERS, LOAD_RUNS, RAW_FLIGHTS
 
@@ -21,6 +22,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
         LOAD_RUNS.name: warehouse.load_runs(),
         FILE_AUDIT.name: warehouse.file_audit(),
         **{table.name: warehouse.store("runs").read_all(table) for table in (PERIOD_AUDIT, TEST_RESULTS)},
+        **stored_reports(warehouse),
     }
     if warehouse.store("marts").committed():
         views |= {table.name: rows for table, rows in zip(BUILT_TABLES, published_marts(warehouse))}

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.functions.columns import all_of, first_match
+from gateclock.functions.columns import first_match
 from gateclock.functions.periods import in_months, months_of
 from gateclock.operators.staging import DETAILS, clean
 from gateclock.operators.totals import counted_as, totals_by
@@ -20,19 +20,22 @@ def _fingerprinted(raw: DataFrame, *keep: str) -> DataFrame:
     return versions.select(*IDENTITY, fingerprint.alias("details"), *keep)
 
 
-def _matching(rows: DataFrame, stored: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """The rows whose keys occur in `stored`, with nulls equal to each other."""
-    known = stored.select(*keys).distinct()
-    return rows.join(known, all_of(rows[key].eqNullSafe(known[key]) for key in keys), "semi")
+def _matching(rows: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows whose keys also occur in `others`."""
+    # As one struct, null keys compare equal. The hash in front makes the join's sorts quick.
+    key_hash, key = F.xxhash64(*keys), F.struct(*keys)
+    known = others.select(key_hash.alias("known_hash"), key.alias("known_key")).distinct()
+    return rows.join(known, (key_hash == F.col("known_hash")) & (key == F.col("known_key")), "semi")
 
 
 def overlap_with_stored(records: DataFrame, raw: DataFrame) -> DataFrame:
     """Per file, how many records report a new flight, repeat a stored version of a flight, or correct one.
 
-    Only the raw table's months that the records fall in are read, and each stored flight is shuffled as a key.
+    Only the raw table's months that the records fall in are read, once, and their rows are shuffled as keys.
     """
     delivered = checkpointed(_fingerprinted(records, "file_id").groupBy("file_id", *IDENTITY, "details").count())
-    stored = _fingerprinted(raw.where(in_months("flightdate", months_of(delivered, "flight_date"))))
+    same_months = raw.where(in_months("flightdate", months_of(delivered, "flight_date")))
+    stored = checkpointed(_matching(_fingerprinted(same_months), delivered, IDENTITY))
 
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("file_id", F.col("count").alias(name))

@@ -15,7 +15,7 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# The jobs give the same results in any session. These settings only make them quieter and quicker to plan.
+# The jobs give the same results in any session. These settings only make them quieter and quicker.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
     # One run generates more classes than the default cache holds, and its steps share most of them.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # A task that writes no more month folders than this need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 

@@ -71,7 +71,8 @@ def test_stored_report_tables_equal_the_single_reports(spark, request, tmp_path,
     data_dir = request.getfixturevalue(tables)
     contents = rows_of(queries.report_refresh(spark, data_dir, str(tmp_path)))
     assert len({entry["page"] for entry in contents}) == 4
+    stored = reporting.stored_reports(Warehouse(spark, str(tmp_path)))
     for entry in contents:
         expected = defined_rows(entry["table_name"], data_dir)
         assert entry["row_count"] == len(expected)
-        assert_same_rows(reporting.stored_report(Warehouse(spark, str(tmp_path)), entry["table_name"]), expected)
+        assert_same_rows(stored[entry["table_name"]], expected)

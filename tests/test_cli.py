@@ -52,10 +52,11 @@ def test_from_the_publisher_to_the_reports(tmp_path, published, select):
     assert run("monthly", downloads, "--anchor", "2023-07-01", "--incremental", "--warehouse", warehouse) == 0
     assert run("test", "--labels", "--warehouse", warehouse) == 0
     assert run("reports", "--warehouse", warehouse) == 0
-    assert select(warehouse, "SELECT carrier_name, total_flights FROM airline_performance ORDER BY flight_month") == [
-        ("Quill Air", 1005),
-        ("Quill Air", 1006),
-    ]
+    months = select(
+        warehouse,
+        "SELECT carrier_name, total_flights FROM airline_performance NATURAL JOIN on_time_trend ORDER BY flight_month",
+    )
+    assert months == [("Quill Air", 1005), ("Quill Air", 1006)]
     runs = select(warehouse, "SELECT run_type, run_status FROM load_runs ORDER BY run_id")
     assert runs == [("backfill", "success"), ("scheduled", "success")]
 
@@ -76,15 +77,18 @@ def test_history_in_steps_and_a_restore_from_its_lake(tmp_path, published, selec
     assert select(second, "SELECT count(*) FROM raw_flights") == [(2011,)]
 
 
-def test_extracts_load_once_and_a_failed_data_test_sets_the_exit_status(tmp_path, select):
+def test_extracts_load_once_and_a_failed_data_test_sets_the_exit_status(tmp_path, select, caplog):
     inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
     inbox.mkdir()
     (inbox / "legs_2023_06.csv").write_text(csv_of([flight(), flight(dest=None)]))
     for _ in range(2):
         assert run("extracts", inbox, "--min-lines", 2, "--warehouse", warehouse) == 0
     assert select(warehouse, "SELECT count(*) FROM raw_flights") == [(2,)]
+    assert run("test", "--warehouse", warehouse) == 1
+    assert "No marts have been built" in caplog.text
     assert run("build", "--warehouse", warehouse) == 0
     assert run("test", "--warehouse", warehouse) == 1
+    assert "not_null on stage_flights.dest_airport_code (1)" in caplog.text
 
 
 def test_a_single_query(awkward_dir, tmp_path):

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from gateclock.analytics import knock_on, rotations
+from gateclock.analytics import knock_on, root_causes, rotations
 from gateclock.operators.inputs import read_flights
 from gateclock.schemas import CAUSES, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
@@ -76,4 +76,4 @@ def walked_root_causes(legs):
 @pytest.mark.parametrize("legs_per_block", [1, 7, knock_on.LEGS_PER_BLOCK])
 def test_root_causes_are_traced_to_any_depth(sliced_legs, crowded_dir, legs_per_block):
     expected = walked_root_causes(defined_rows("legs", crowded_dir))
-    assert_same_rows(knock_on.root_causes(sliced_legs, legs_per_block), expected)
+    assert_same_rows(root_causes.traced_minutes(sliced_legs, legs_per_block), expected)
