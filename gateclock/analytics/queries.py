@@ -52,7 +52,10 @@ def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_punctuality_link(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each airport, whether its quieter months were more punctual."""
+    """For each airport, whether its quieter months were more punctual.
+
+    A negative correlation says that they were. Airports with fewer than twelve months are left out.
+    """
     return congestion.punctuality_by_volume(read_facts(spark, data_dir))
 
 
@@ -62,12 +65,18 @@ def airport_delay_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outlier_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a carrier's on-time rate collapsed compared with its own history."""
+    """The months in which a carrier's on-time rate collapsed compared with its own history.
+
+    A month counts if it lies more than 2.5 standard deviations below the mean of the carrier's monthly rates.
+    """
     return anomalies.collapsed_months(read_facts(spark, data_dir))
 
 
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days on which most of a carrier's flights were late or cancelled."""
+    """The runs of days on which most of a carrier's flights were late or cancelled.
+
+    A single such day is an episode too, and a day without flights ends one.
+    """
     return anomalies.bad_day_runs(read_flights(spark, data_dir, OUTCOME))
 
 
@@ -96,7 +105,10 @@ def frequent_delayed_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_on_time_estimate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, one_in: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Store one in `one_in` of each carrier's flights with their weights, and estimate on-time rates from them."""
+    """Store one in `one_in` of each carrier's flights with their weights, and estimate on-time rates from them.
+
+    Sample sizes are exact and rounded up, so no carrier is missed. The same input and `seed` give the same sample.
+    """
     raw = read_table(spark, data_dir, RAW_FLIGHTS)
     with Store(spark, f"{job_folder(spark, output_dir)}/sample").begin() as batch:
         strata = batch.write(SAMPLE_STRATA, sampling.plan_strata(raw, one_in, seed))

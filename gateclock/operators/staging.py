@@ -103,7 +103,7 @@ def survivors(versions: DataFrame, prefer: Sequence[ColumnOrName] = ()) -> DataF
     order = [*prefer, *version_order(versions)]
     if not order:
         return versions.dropDuplicates(list(IDENTITY))
-    # A route's flights repeat the same codes and place names. Kept together, they shuffle in half the bytes.
+    # A route's flights repeat the same codes and place names. Kept together, they shuffle in far fewer bytes.
     return keep_first(versions, IDENTITY, order, cluster_by=(*ROUTE, "carrier_code"))
 
 

@@ -56,7 +56,10 @@ def backfill_range(
     first: Period = Period(2023, 1),
     last: Period = Period(2023, 12),
 ) -> DataFrame:
-    """Load a range of months in one job, and return each month's outcome with its raw rows and mart flights."""
+    """Load a range of months in one job, and return each month's outcome with its raw rows and mart flights.
+
+    A month is `missing` without archives, `failed` if all were rejected, `partial` if some were, and else `loaded`.
+    """
     warehouse = _warehouse(spark, data_dir, output_dir)
     result = monthly.backfill(warehouse, read_archives(spark, data_dir), first, last)
     mart_months = result.marts.airline.select(F.year("flight_month"), F.month("flight_month"), "total_flights")
@@ -69,7 +72,12 @@ def backfill_range(
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load half of the archives, stop, and finish from the stored progress. Returns each archive's final state."""
+    """Load half of the archives, stop, and finish from the stored progress. Returns each archive's final state.
+
+    The status is `loaded` or the first fault: `bad_name`, `bad_zip`, `no_csv`, `too_large`, `missing_columns`,
+    `too_few_lines` or `bad_value`. The rows and their delay sum are read back from the raw table, so a lost or doubled
+    file would show.
+    """
     warehouse = Warehouse(spark, job_folder(spark, output_dir))
     archives = read_archives(spark, data_dir)
     loading.load_history(warehouse, archives, steps=2, stop_after=1, land=False)
@@ -89,7 +97,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def append_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Append every acceptable CSV to the raw table, and return each period's rows before, loaded and after."""
+    """Append every acceptable CSV to the raw table, and return each period's rows before, loaded and after.
+
+    Records go under their file's period, whatever their flight date, and a redelivered file is appended again.
+    """
     warehouse = _warehouse(spark, data_dir, output_dir)
     with recorded_run(warehouse, "manual") as run:
         audit = loading.load_files(warehouse, read_extracts(spark, data_dir), EXTRACTS, run, land=False)
@@ -110,7 +121,11 @@ def append_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def load_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land and load the delivered CSV files, and return the rows that this added to the stored audit."""
+    """Land and load the delivered CSV files, and return the rows that this added to the stored audit.
+
+    A file is `rejected` by validation, `load_failed` by a bad value, or `loaded`. Validation counts lines and loading
+    counts records, so `row_difference` is the number of empty lines and of line breaks inside quotes.
+    """
     warehouse = _warehouse(spark, data_dir, output_dir)
     with recorded_run(warehouse, "manual") as run:
         audit = loading.load_files(warehouse, read_extracts(spark, data_dir), EXTRACTS, run)
@@ -144,7 +159,10 @@ def reload_lookups(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def materialize_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rebuild and store the three marts, and return their control totals per flight month."""
+    """Rebuild and store the three marts, and return their control totals per flight month.
+
+    The airline and the airport mart count the same flights, so their totals must agree in every month.
+    """
     marts = building.build_marts(_warehouse(spark, data_dir, output_dir))
     month = "flight_month"
     return totals_by(
@@ -191,7 +209,10 @@ def upsert_latest_flights(
 
 
 def compact_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write a copy of the raw table without exact repeats, and return each flight month's rows before and after."""
+    """Write a copy of the raw table without exact repeats, and return each flight month's rows before and after.
+
+    Rows are filed under their flight month; `rows_refiled` counts those that were loaded under another period.
+    """
     warehouse = _warehouse(spark, data_dir, output_dir)
     raw = warehouse.raw_flights()
     compacted = upkeep.compact(warehouse.store("compacted"), raw)

@@ -47,7 +47,10 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps, padding and variety of each raw column per loaded month."""
+    """Gaps, padding and variety of each raw column per loaded month.
+
+    All rows count, also repeated and diverted ones, so that a load which stands out can be traced to its source.
+    """
     return raw_data.column_profile(read_table(spark, data_dir, RAW_FLIGHTS))
 
 
@@ -57,7 +60,10 @@ def staging_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restated_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights for which the choice of surviving version changes the marts."""
+    """The flights for which the choice of surviving version changes the marts.
+
+    These are the flights whose versions, diverted ones included, disagree on delay, cancellation or diversion.
+    """
     return raw_data.disputed_flights(read_table(spark, data_dir, RAW_FLIGHTS))
 
 

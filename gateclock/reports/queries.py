@@ -41,7 +41,10 @@ def slicer_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delay cause's minutes and share over the whole history."""
+    """Each delay cause's minutes and share over the whole history.
+
+    The minutes are those of the cause mart, and so cover delayed flights only.
+    """
     return headline.cause_shares(marts.cause_mart(read_facts(spark, data_dir, OUTCOME_AND_CAUSES)))
 
 
@@ -53,7 +56,10 @@ def on_time_trend(
 
 
 def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carriers ranked by their on-time rate over the whole history."""
+    """Carriers ranked by their on-time rate over the whole history.
+
+    Equal rates share a rank. There is no minimum volume, and flights without a carrier code are left out.
+    """
     return airlines.ranking(read_facts(spark, data_dir), read_table(spark, data_dir, CARRIERS))
 
 
@@ -93,7 +99,10 @@ def airport_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worst_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The `k` airports with the highest share of delayed departures."""
+    """The `k` airports with the highest share of delayed departures.
+
+    There is no minimum volume, so read the rate together with the number of departures.
+    """
     return network.most_delayed(read_facts(spark, data_dir, DEPARTURE), read_table(spark, data_dir, AIRPORTS), k)
 
 
@@ -146,6 +155,10 @@ def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month that each run was for, and what the raw table holds for that month."""
+    """The month that each run was for, and what the raw table holds for that month.
+
+    `period_source` is `conf` if the run's settings give both year and month, `invalid` if either of these is no whole
+    number, and `anchor` if the month was taken from the run's schedule instead.
+    """
     runs, raw = read_table(spark, data_dir, LOAD_RUNS), read_table(spark, data_dir, RAW_FLIGHTS)
     return monitoring.stored_per_run_period(runs, raw)

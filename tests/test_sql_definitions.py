@@ -25,3 +25,13 @@ def compare(spark, name, data_dir):
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() & defined_names()))
 def test_query_matches_its_definition(spark, sample_dir, awkward_dir, empty_dir, name):
     concurrently(spark, [partial(compare, spark, name, folder) for folder in (sample_dir, awkward_dir, empty_dir)])
+
+
+@pytest.mark.parametrize("name", ["airline_performance", "incremental_mart_refresh", "period_scan", "run_history"])
+def test_results_do_not_depend_on_the_sessions_settings(spark, awkward_dir, name):
+    other = spark.newSession()
+    other.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    other.conf.set("spark.sql.ansi.enabled", False)
+    other.conf.set("spark.sql.adaptive.enabled", False)
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    compare(other, name, awkward_dir)
