@@ -61,6 +61,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`checkpointed` rows and their number."""
+    stored = checkpointed(rows)
+    return stored, stored.count()
+
+
 def ship_code_with_tasks() -> None:
     """Send the package's functions along with the tasks that call them, so executors need not have it installed."""
     cloudpickle.register_pickle_by_value(gateclock)
