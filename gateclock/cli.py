@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,9 @@ from gateclock.catalog import named_queries
 from gateclock.functions.periods import Period, choose_period
 from gateclock.operators.facts import flight_facts
 from gateclock.operators.staging import stage
-from gateclock.plans import building, loading, monthly, reporting
+from gateclock.plans import building, housekeeping, loading, monthly, reporting
 from gateclock.plans.views import register_views
-from gateclock.plans.warehouse import Warehouse
+from gateclock.plans.warehouse import Catalog, Warehouse
 from gateclock.quality import gates
 from gateclock.quality.checks import label_tests
 from gateclock.runtime import build_session
@@ -29,11 +30,12 @@ _BUILD_MODES = {
     "full": building.build_marts,
     "incremental": building.refresh_marts,
     "gated": building.publish_tested_marts,
+    "ungated": partial(building.build_marts, gated=False),
 }
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, args.base)
+    return Warehouse(spark, args.warehouse, args.base, Catalog() if args.catalog else None)
 
 
 def _finish(result: monthly.RunResult) -> None:
@@ -86,14 +88,14 @@ def _lookups(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the marts in full, only where new loads touch them, or behind the data tests."""
+    """Build the marts in full or where new loads touch them, or put all builds behind the data tests, or end that."""
     _BUILD_MODES[args.mode](_warehouse(spark, args))
 
 
 def _test(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the data tests on the staged flights and the published marts."""
     warehouse = _warehouse(spark, args)
-    raw, marts = warehouse.raw_flights(), building.published_marts(warehouse)
+    raw, marts = building.published_rows(warehouse), building.published_marts(warehouse)
     findings = building.check_marts(raw, marts)
     findings.show(truncate=False)
     gates.require_tests_passed(findings)
@@ -102,8 +104,19 @@ def _test(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the marts and store the tables of all report pages."""
-    reporting.refresh_reports(_warehouse(spark, args)).show(truncate=False)
+    """Bring the marts up to date and store the tables of all report pages."""
+    reporting.refresh_reports(_warehouse(spark, args), carriers=args.carriers, states=args.states).show(truncate=False)
+
+
+def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw the raw rows of some runs into a holding table, and repair the marts."""
+    housekeeping.roll_back(_warehouse(spark, args), args.run_ids)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of superseded and abandoned batches, which are safe to delete."""
+    for folder in housekeeping.expired_folders(_warehouse(spark, args)):
+        print(folder)
 
 
 def _show_or_save(result: DataFrame, args: argparse.Namespace) -> None:
@@ -132,6 +145,7 @@ def _shared_options() -> list[argparse.ArgumentParser]:
     warehouse, files, rebuild, result = groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
     warehouse.add_argument("--warehouse", required=True, help="folder on shared storage that the jobs write to")
     warehouse.add_argument("--base", help="folder of input tables that the warehouse starts from")
+    warehouse.add_argument("--catalog", action="store_true", help="keep the views in staging and marts current")
     files.add_argument("folder", help="folder of files whose names end in _YEAR_MONTH and the extension")
     files.add_argument("--min-lines", type=int, default=MIN_DATA_LINES, help="fewest data lines of a valid file")
     rebuild.add_argument("--incremental", action="store_true", help="rebuild only the months that new loads touch")
@@ -176,9 +190,14 @@ def _parser() -> argparse.ArgumentParser:
     add(_lookups, warehouse).add_argument("folder", help="folder that holds the two files")
     add(_build, warehouse).add_argument("--mode", choices=_BUILD_MODES, default="full")
     add(_test, warehouse).add_argument("--labels", action="store_true", help="also check the values of label columns")
-    add(_reports, warehouse)
+    add(_rollback, warehouse).add_argument("run_ids", type=int, nargs="+", metavar="RUN_ID")
+    add(_expired, warehouse)
     add(_sql, warehouse, result).add_argument("statement")
 
+    reports = add(_reports, warehouse)
+    reports.add_argument("--carriers", nargs="+", default=(), metavar="CODE", help="narrow the pages to these carriers")
+    reports.add_argument("--states", nargs="+", default=(), metavar="CODE", help="narrow them to these origin states")
+
     query = add(_query, result)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder of input tables")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gateclock.functions import flights as rules
 from gateclock.functions.columns import ColumnOrName, any_null, built_once
-from gateclock.functions.text import trimmed
+from gateclock.functions.text import WHITE_SPACE, trimmed
 from gateclock.operators.dedup import keep_first
 from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, ROUTE, RawField
 
@@ -130,3 +130,29 @@ def stage_as_view(raw: DataFrame, view: str = STAGED_VIEW) -> DataFrame:
     flights = stage(raw)
     flights.createOrReplaceTempView(view)
     return flights
+
+
+def staging_sql(raw_query: str) -> str:
+    """`stage` over the rows of a query as Spark SQL, which is the only form that a catalog can keep as a view."""
+    white_space = "".join(rf"\u{ord(character):04x}" for character in WHITE_SPACE)
+
+    def cleaned(field: RawField) -> str:
+        if field.staged == "is_cancelled":
+            return f"{field.name} <=> 1"
+        if field.type != "string" or field.staged == "flight_number":
+            return field.name
+        bare = f"btrim({field.name}, '{white_space}')"
+        return f"nullif({bare}, '')" if field.staged == "cancellation_code" else bare
+
+    columns = ", ".join(f"{cleaned(field)} AS {field.staged}" for field in RAW_FIELDS if field.staged)
+    order = ", ".join(f"{name} NULLS LAST" for name in DETAILS)
+    bounds = rules.CATEGORY_BOUNDS.items()
+    categories = " ".join(f"WHEN zeroifnull(dep_delay_min) <= {bound} THEN '{name}'" for name, bound in bounds)
+    return f"""
+        WITH versions AS (SELECT {columns} FROM ({raw_query}) WHERE diverted IS NULL OR diverted = 0)
+        SELECT
+            * EXCEPT (place),
+            (dep_delay_min > {rules.DELAYED_AFTER_MIN}) IS TRUE AS is_delayed,
+            CASE {categories} ELSE '{rules.OPEN_CATEGORY}' END AS delay_category
+        FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(IDENTITY)} ORDER BY {order}) AS place FROM versions)
+        WHERE place = 1"""

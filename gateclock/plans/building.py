@@ -1,21 +1,28 @@
 """Building the stored marts: in full, behind a quality gate, or only for the months that new loads touch.
 
 A build shuffles the flights once, into the monthly facts, and derives the three marts from those. All tables of a
-build are committed together, so readers never see marts of different ages.
+build are committed together, so readers never see marts of different ages. Once a build has passed the gate, all later
+builds and refreshes go through it too, until one is asked not to.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gateclock.functions.clock import timestamp
 from gateclock.functions.periods import Months, in_months, months_of
 from gateclock.operators.facts import COUNTS, MINUTES, monthly_facts
-from gateclock.operators.marts import CAUSES_WITH_SHARE, airline_mart, airport_mart, cause_mart, with_monthly_change
+from gateclock.operators.marts import CAUSES_WITH_SHARE, airline_mart, airport_mart, cause_mart
 from gateclock.operators.staging import OUTCOME_AND_CAUSES, STAGED_SCHEMA, stage, stage_as_view, undiverted
+from gateclock.plans import catalog_views
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality.checks import complete_rows, incomplete_flights, model_tests
-from gateclock.quality.gates import require_tests_passed
+from gateclock.quality.gates import require_tests_passed, require_unique_codes
+from gateclock.reports.monitoring import load_totals
+from gateclock.runtime import concurrently
 from gateclock.schemas import AIRPORTS, CARRIERS, CAUSE_COLUMNS, Table
 from gateclock.sources.store import Batch
 
@@ -46,11 +53,16 @@ CAUSE_MART = Table(
     "flight_month date, "
     + _typed([*CAUSE_COLUMNS, "total_delay_min", *(f"{cause}_pct" for cause in CAUSES_WITH_SHARE)], "double"),
 )
-# The loads whose rows a build has taken in.
-APPLIED_LOADS = Table("applied_loads", "run_id bigint, loaded_at timestamp_ntz")
+# The `load_totals` of the raw rows that a build has taken in.
+APPLIED_LOADS = Table(
+    "applied_loads",
+    "run_id bigint, loaded_at timestamp_ntz, period_year int, period_month int, "
+    + _typed(["raw_rows", "late_rows", "undated_rows"], "bigint"),
+)
 QUARANTINED_FLIGHTS = Table("quarantined_flights", f"{STAGED_SCHEMA}, failed_columns array<string>")
 
-_LOAD = ["run_id", "loaded_at"]
+MART_TABLES = (AIRLINE_MART, AIRPORT_MART, CAUSE_MART)
+BUILT_TABLES = (MONTHLY_FACTS, *MART_TABLES)
 
 
 class Marts(NamedTuple):
@@ -62,23 +74,40 @@ class Marts(NamedTuple):
     cause: DataFrame
 
 
-BUILT_TABLES = (MONTHLY_FACTS, AIRLINE_MART, AIRPORT_MART, CAUSE_MART)
+class BuildNotes(NamedTuple):
+    """How a build was made: behind the gate or not, from which lookups, and without which runs."""
 
+    is_gated: bool = False
+    lookup_digest: int | None = None
+    withdrawn_runs: Sequence[int] = ()
 
-def published_marts(warehouse: Warehouse) -> Marts:
-    """The tables of the latest committed build."""
+
+def _notes(build: Batch | None) -> BuildNotes:
+    return BuildNotes(**build.read_notes()) if build else BuildNotes()
+
+
+def published_build(warehouse: Warehouse) -> Batch:
+    """The latest committed build."""
     build = warehouse.store("marts").latest_batch()
     if build is None:
         raise FileNotFoundError(f"No marts have been built in {warehouse.root}")
-    return Marts(*map(build.read, BUILT_TABLES))
+    return build
 
 
-def _facts_of(raw: DataFrame) -> DataFrame:
-    return monthly_facts(stage(raw, OUTCOME_AND_CAUSES))
+def published_marts(warehouse: Warehouse) -> Marts:
+    """The tables of the latest committed build."""
+    return Marts(*map(published_build(warehouse).read, BUILT_TABLES))
 
 
-def _loads_in(raw: DataFrame) -> DataFrame:
-    return raw.select(_LOAD).distinct()
+def publish_names(warehouse: Warehouse) -> None:
+    """Point all the views of the warehouse's catalog, if it has one, at what is committed now."""
+    if warehouse.catalog:
+        catalog_views.point_at_raw_table(warehouse)
+        catalog_views.point_at_build(warehouse, published_build(warehouse), MART_TABLES)
+
+
+def _facts_of(raw: DataFrame) -> DataFrame:
+    return monthly_facts(stage(raw, OUTCOME_AND_CAUSES))
 
 
 def _marts_from(warehouse: Warehouse, facts: DataFrame) -> dict[Table, DataFrame]:
@@ -89,13 +118,20 @@ def _marts_from(warehouse: Warehouse, facts: DataFrame) -> dict[Table, DataFrame
     }
 
 
-def build_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> Marts:
-    """Replace the marts by a build from `raw`, by default the whole raw table, and expose the staged view."""
-    raw = warehouse.raw_flights() if raw is None else raw
-    stage_as_view(raw)
-    with warehouse.store("marts").begin() as batch:
-        facts, _ = batch.write_all({MONTHLY_FACTS: _facts_of(raw), APPLIED_LOADS: _loads_in(raw)})
-        return Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
+def _checked_lookup_digest(warehouse: Warehouse) -> int | None:
+    """A hash of both lookups' entries. Raises `DataCheckError` if a code has more than one."""
+
+    def hashed(lookup: Table) -> DataFrame:
+        entries = warehouse.lookup(lookup)
+        described = entries.select(F.lit(lookup.name), entries.columns[0], F.xxhash64(F.to_json(F.struct("*"))))
+        return described.toDF("lookup_name", "entry_code", "hash").dropna(subset="entry_code")
+
+    by_code = hashed(CARRIERS).union(hashed(AIRPORTS)).groupBy("lookup_name", "entry_code")
+    codes = by_code.agg(F.count("*").alias("entries"), F.max("hash").alias("hash"))
+    repeated, digest = codes.agg(F.count_if(F.col("entries") > 1), F.bit_xor("hash")).first()
+    if repeated:
+        require_unique_codes(codes)
+    return digest
 
 
 def check_marts(raw: DataFrame, marts: Marts) -> DataFrame:
@@ -104,51 +140,103 @@ def check_marts(raw: DataFrame, marts: Marts) -> DataFrame:
     return raw.sparkSession.createDataFrame(findings.toArrow(), findings.schema).coalesce(1)
 
 
+def published_rows(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
+    """The raw rows that the published marts answer for: all, or behind the gate those that it lets through."""
+    raw = warehouse.raw_flights() if raw is None else raw
+    return complete_rows(raw) if _notes(published_build(warehouse)).is_gated else raw
+
+
+def check_published(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
+    """The nine findings on the published marts and their flights."""
+    return check_marts(published_rows(warehouse, raw), published_marts(warehouse))
+
+
+def _publish(
+    warehouse: Warehouse, batch: Batch, raw: DataFrame, new: DataFrame, kept: Mapping[Table, DataFrame], is_gated: bool
+) -> Marts:
+    """Commit a build from the `raw` rows and what is `kept` of an earlier one. The `new` rows count as applied."""
+    usable = complete_rows(raw) if is_gated else raw
+    rebuilt = {MONTHLY_FACTS: _facts_of(usable), APPLIED_LOADS: load_totals(new)}
+    if is_gated:
+        rebuilt[QUARANTINED_FLIGHTS] = incomplete_flights(raw)
+    merged = {table: rows.unionByName(kept[table]) if kept else rows for table, rows in rebuilt.items()}
+
+    with batch:
+        steps = [partial(_checked_lookup_digest, warehouse), partial(batch.write_all, merged)]
+        lookup_digest, (facts, *_) = concurrently(warehouse.spark, steps)
+        marts = Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
+        if is_gated:
+            require_tests_passed(check_marts(usable, marts))
+        batch.write_notes(BuildNotes(is_gated, lookup_digest, sorted(warehouse.withdrawn_runs()))._asdict())
+    publish_names(warehouse)
+    return marts
+
+
+def build_marts(warehouse: Warehouse, raw: DataFrame | None = None, gated: bool | None = None) -> Marts:
+    """Replace the marts by a build from `raw`, by default the whole raw table, and expose the staged view.
+
+    Unless `gated` says otherwise, the build is gated if the one before it was. A repeated lookup code raises
+    `DataCheckError`, and readers keep the earlier build.
+    """
+    store = warehouse.store("marts")
+    batch = store.begin()
+    raw = warehouse.raw_flights() if raw is None else raw
+    stage_as_view(raw)
+    return _publish(warehouse, batch, raw, raw, {}, _notes(store.latest_batch()).is_gated if gated is None else gated)
+
+
 def publish_tested_marts(warehouse: Warehouse) -> tuple[Marts, DataFrame]:
     """Build the marts without the flights that lack a key, and publish them only if the data tests then pass.
 
-    Returns the marts and the quarantined flights. A failed test raises, and readers keep the earlier build. No load
-    counts as applied, because some flights are left out; a later `refresh_marts` would take them all in.
+    Returns the marts and the quarantined flights. A failed test raises, and readers keep the earlier build.
     """
-    raw = warehouse.raw_flights()
-    complete = complete_rows(raw)
-    with warehouse.store("marts").begin() as batch:
-        facts, quarantined = batch.write_all(
-            {MONTHLY_FACTS: _facts_of(complete), QUARANTINED_FLIGHTS: incomplete_flights(raw)}
-        )
-        marts = Marts(facts, *batch.write_all(_marts_from(warehouse, facts)))
-        require_tests_passed(check_marts(complete, marts))
-    return marts, quarantined
+    return build_marts(warehouse, gated=True), published_build(warehouse).read(QUARANTINED_FLIGHTS)
+
+
+def draft_mart(warehouse: Warehouse, mart: Table) -> DataFrame:
+    """Start a build, write one mart and stop. That shows what a build would give, and readers never see it."""
+    rows = _marts_from(warehouse, _facts_of(warehouse.raw_flights()))[mart]
+    return warehouse.store("marts").begin().write(mart, rows)
 
 
-def _with_months_replaced(build: Batch, table: Table, rebuilt: DataFrame, is_touched: Column) -> DataFrame:
-    rows = build.read(table).where(~is_touched).unionByName(rebuilt)
-    # A rebuilt month also changes what the carrier's next row is compared with.
-    return with_monthly_change(rows) if table == AIRLINE_MART else rows
+def unapplied_rows(raw: DataFrame, applied: DataFrame) -> tuple[DataFrame, int] | None:
+    """The rows loaded after all `applied` loads, and their number. Parquet skips the older ones by their `loaded_at`.
+
+    Returns None if these and the applied rows do not add up to the table, whose size its files' footers give. Then rows
+    have come with an old stamp, or have gone.
+    """
+    newest, applied_rows = applied.agg(F.max("loaded_at"), F.zeroifnull(F.sum("raw_rows"))).first()
+    new = raw if newest is None else raw.where(F.col("loaded_at") > timestamp(newest))
+    new_rows, all_rows = concurrently(raw.sparkSession, [new.count, raw.count])
+    return (new, new_rows) if applied_rows + new_rows == all_rows else None
 
 
 def refresh_marts(warehouse: Warehouse, raw: DataFrame | None = None) -> Months:
-    """Rebuild only the flight months that loads since the last build touch, and return those months.
+    """Restage only the flight months that new or rolled-back loads touch, and return those months.
 
-    The result equals a full build, because all versions of a flight fall in the same month. The other months' flights
-    are never shuffled, and their row groups are skipped in the scan. After a change of lookups, build in full.
+    The result equals a full build, because all versions of a flight fall in the same month, and because all three marts
+    are derived anew from the merged monthly facts with the current lookups. A build that is current stays.
     """
-    raw = warehouse.raw_flights() if raw is None else raw
     store = warehouse.store("marts")
     batch, earlier = store.begin(), store.latest_batch()
-    if earlier is None:
+    raw = warehouse.raw_flights() if raw is None else raw
+    applied = earlier and warehouse.not_withdrawn(earlier.read(APPLIED_LOADS))
+    unapplied = earlier and unapplied_rows(raw, applied)
+    if unapplied is None:
         return months_of(build_marts(warehouse, raw).facts, "flight_month")
-    touched = months_of(undiverted(raw).join(earlier.read(APPLIED_LOADS), _LOAD, "anti"), "flightdate")
-    if not touched:
-        return touched
-
-    is_touched = in_months("flight_month", touched)
-
-    def replacing(rebuilt: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
-        return {table: _with_months_replaced(earlier, table, rows, is_touched) for table, rows in rebuilt.items()}
 
-    with batch:
-        rebuilt_facts = _facts_of(raw.where(in_months("flightdate", touched)))
-        facts, _ = batch.write_all(replacing({MONTHLY_FACTS: rebuilt_facts}) | {APPLIED_LOADS: _loads_in(raw)})
-        batch.write_all(replacing(_marts_from(warehouse, facts.where(is_touched))))
+    (new, new_rows), notes = unapplied, _notes(earlier)
+    rolled_back = warehouse.withdrawn_runs().difference(notes.withdrawn_runs)
+    if not new_rows and not rolled_back and notes.lookup_digest == _checked_lookup_digest(warehouse):
+        publish_names(warehouse)
+        return set()
+
+    gone = warehouse.withdrawn_flights().where(F.col("run_id").isin(*rolled_back))
+    touched = months_of(undiverted(new.unionByName(gone)), "flightdate")
+    kept = {
+        MONTHLY_FACTS: earlier.read(MONTHLY_FACTS).where(~in_months("flight_month", touched)),
+        QUARANTINED_FLIGHTS: earlier.read(QUARANTINED_FLIGHTS).where(~in_months("flight_date", touched)),
+        APPLIED_LOADS: applied,
+    }
+    _publish(warehouse, batch, raw.where(in_months("flightdate", touched)), new, kept, notes.is_gated)
     return touched

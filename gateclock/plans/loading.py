@@ -1,72 +1,109 @@
 """Loading: validating files, landing them in the lake and appending their records to the raw table."""
 
-from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateclock.plans.catalog_views import point_at_raw_table
 from gateclock.plans.runs import Run, recorded_run
 from gateclock.plans.warehouse import FILE_AUDIT, LOAD_OUTPUT, Warehouse
-from gateclock.runtime import concurrently
+from gateclock.runtime import checkpointed
 from gateclock.schemas import AIRPORTS, CARRIERS
 from gateclock.sources.archives import ARCHIVES
-from gateclock.sources.deliveries import EXTRACTS, MIN_DATA_LINES, FileKind, flights_and_receipts
-from gateclock.sources.lake import Lake, lake_folder
+from gateclock.sources.deliveries import EXTRACTS, MIN_DATA_LINES, FileKind, flights_and_receipts, set_down
+from gateclock.sources.lake import Lake, lake_folder, stored_path
 from gateclock.sources.lookups import newest_editions
 
+# At 8 bytes each. Only if both the new and the known files are more than this do files meet their ids in a shuffle.
+MAX_BROADCAST_IDS = 5_000_000
 
-def _passed_validation() -> Column:
-    return F.col("status").isin("loaded", "bad_value")
 
-
-def _audit_rows(receipts: DataFrame, run: Run) -> DataFrame:
-    passed = _passed_validation()
+def _audit_rows(receipts: DataFrame, run: Run, is_landed: bool) -> DataFrame:
+    passed = F.col("status").isin("loaded", "bad_value")
+    in_lake = passed & F.lit(is_landed)
     return receipts.withColumns(
         {
             **run.load_columns(),
-            "lake_path": F.when(passed, F.concat_ws("/", lake_folder(), "file_name")),
+            "lake_path": F.when(in_lake, F.concat_ws("/", lake_folder(), "file_name")),
+            "stored_path": F.when(in_lake, stored_path()),
             "validated_rows": F.when(passed, F.col("data_lines")),
             "row_difference": F.col("data_lines") - F.col("loaded_rows"),
         }
     )
 
 
+def _append(warehouse: Warehouse, output: DataFrame, kind: FileKind, run: Run, is_landed: bool) -> DataFrame:
+    """Commit the flights and the audit that come of `flights_and_receipts`, and return the audit rows."""
+    part = F.when(F.isnull("receipt"), "flights").otherwise("receipts")
+    marked = output.withColumns({**run.load_columns(), "source": F.lit(kind.name), "part": part})
+    with warehouse.store("loads").begin() as batch:
+        receipts = batch.write(LOAD_OUTPUT, marked).where("part = 'receipts'").select("source", "receipt.*")
+        audit = batch.write(FILE_AUDIT, _audit_rows(receipts, run, is_landed))
+    point_at_raw_table(warehouse)
+    return audit
+
+
+def first_task(land: bool) -> str:
+    """The task with which `load_files` starts."""
+    return "download" if land else "load"
+
+
 def load_files(
     warehouse: Warehouse, files: DataFrame, kind: FileKind, run: Run, min_lines: int = MIN_DATA_LINES, land: bool = True
 ) -> DataFrame:
     """Append the records of all faultless files and audit every file, in one commit. Returns the new audit rows.
 
-    A file loads wholly or not at all, and nothing is deduplicated. Each file is parsed once, and its records go
-    straight from that task into the raw table. With `land`, the valid files are in the lake before their rows show.
+    A file loads wholly or not at all, and nothing is deduplicated. Each file is unpacked once and parsed once. With
+    `land`, the valid files are in the lake before their rows show, and the run goes from `download` over `validate` and
+    `upload` to `load`, but only as far as some file gets.
     """
-    output = flights_and_receipts(files, kind, min_lines).withColumns(
-        {
-            **run.load_columns(),
-            "source": F.lit(kind.name),
-            "part": F.when(F.isnull("receipt"), "flights").otherwise("receipts"),
-        }
-    )
-    with warehouse.store("loads").begin() as batch:
-        receipts = batch.write(LOAD_OUTPUT, output).where("part = 'receipts'").select("source", "receipt.*")
-        steps = [partial(batch.write, FILE_AUDIT, _audit_rows(receipts, run))]
-        if land:
-            steps.append(partial(warehouse.lake.land, files, receipts.where(_passed_validation()), kind))
-        audit, *_ = concurrently(warehouse.spark, steps)
-    return audit
+    run.begin(first_task(land))
+    if not land:
+        return _append(warehouse, flights_and_receipts(kind.describe(files), kind, min_lines), kind, run, False)
+    with set_down(files, kind, min_lines) as deliveries:
+        is_valid, lines = F.col("status") == "ok", F.col("data_lines")
+        unpacked, valid_lines = deliveries.agg(F.count("location"), F.sum(F.when(is_valid, lines))).first()
+        if unpacked:
+            run.begin("validate")
+        if valid_lines is not None:
+            run.row_count = valid_lines
+            run.begin("upload")
+            warehouse.lake.land(deliveries.where(is_valid))
+            run.begin("load")
+        return _append(warehouse, flights_and_receipts(deliveries, EXTRACTS, min_lines), kind, run, True)
+
+
+def append_rows(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Append rows that are typed and stamped already, such as those of another raw table, in one commit."""
+    marks = {"source": F.lit("table"), "file_id": F.lit(None), "receipt": F.lit(None), "part": F.lit("flights")}
+    warehouse.store("loads").save(LOAD_OUTPUT, raw.withColumns(marks))
+    point_at_raw_table(warehouse)
 
 
 def pending(warehouse: Warehouse, files: DataFrame, kind: FileKind) -> DataFrame:
-    """The files that no committed load has dealt with."""
-    audited = warehouse.file_audit(kind).select("file_id").toDF(kind.id_column)
-    return files.join(audited, kind.id_column, "anti")
+    """The files that no committed load has dealt with, or only one that was rolled back.
+
+    Only the files' ids meet the audit. The shorter list, of new or of known ids, then filters the files where they are.
+    """
+    if not warehouse.store("loads").committed():
+        return files
+    key = kind.id_column
+    audited = warehouse.not_withdrawn(warehouse.file_audit(kind)).select(F.col("file_id").alias(key)).distinct()
+    ids = checkpointed(files.select(key).join(audited.withColumn("mark", F.lit(True)), key, "left"))
+    is_new = F.isnull("mark")
+    new, known = ids.agg(F.count_if(is_new), F.count("mark")).first()
+    listed = ids.where(is_new == (new < known)).select(key)
+    if min(new, known) <= MAX_BROADCAST_IDS:
+        listed = F.broadcast(listed)
+    return files.join(listed, key, "semi" if new < known else "anti")
 
 
 def load_new_extracts(
     warehouse: Warehouse, extracts: DataFrame, run_type: str, min_lines: int = MIN_DATA_LINES, land: bool = True
 ) -> DataFrame:
     """Load the extracts that are still pending, as one recorded run, and return their audit rows."""
-    with recorded_run(warehouse, run_type) as run:
+    with recorded_run(warehouse, run_type, first_task(land)) as run:
         return load_files(warehouse, pending(warehouse, extracts, EXTRACTS), EXTRACTS, run, min_lines, land)
 
 
@@ -104,12 +141,15 @@ def load_history(
     """
     waiting = pending(warehouse, archives, ARCHIVES)
     for first_id, last_id in _id_ranges(waiting, steps)[:stop_after]:
-        with recorded_run(warehouse, "backfill") as run:
+        with recorded_run(warehouse, "backfill", first_task(land)) as run:
             step = waiting.where(F.col("archive_id").between(first_id, last_id))
             load_files(warehouse, step, ARCHIVES, run, min_lines, land)
 
 
 def replace_lookups(warehouse: Warehouse, editions: DataFrame) -> None:
-    """Replace each lookup in full by its newest edition, both at once. A lookup without an edition stays."""
+    """Replace each lookup in full by its newest edition, both at once. A lookup without an edition stays.
+
+    If either edition cannot be read to its end, `DataCheckError` says why and both lookups stay.
+    """
     with warehouse.store("lookups").begin() as batch:
         batch.write_all(newest_editions(editions, (CARRIERS, AIRPORTS)))

@@ -1,10 +1,12 @@
 """The monthly run and the backfill: unpack, validate, land, append, build, test and audit.
 
 Both rebuild the marts from the whole raw table. With `incremental`, they rebuild only the flight months that loads
-since the last build touch, which gives the same marts as long as the lookups have not changed.
+since the last build touch, which gives the same marts. Marts that were published behind the gate stay behind it.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,11 +14,11 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.columns import first_match
 from gateclock.functions.periods import Period, choose_period, period_between, period_range
-from gateclock.plans.building import Marts, build_marts, check_marts, published_marts, refresh_marts
+from gateclock.plans.building import Marts, build_marts, check_published, published_marts, refresh_marts
 from gateclock.plans.loading import load_files
 from gateclock.plans.runs import Run, recorded_run
 from gateclock.plans.warehouse import Warehouse
-from gateclock.quality.gates import DataCheckError
+from gateclock.quality.gates import DataCheckError, require_tests_passed
 from gateclock.schemas import PERIOD, Table
 from gateclock.sources.archives import ARCHIVES, with_period
 from gateclock.sources.deliveries import MIN_DATA_LINES
@@ -60,16 +62,32 @@ def period_outcomes(file_audit: DataFrame, first: Period, last: Period) -> DataF
     )
 
 
+def _load(
+    warehouse: Warehouse, archives: DataFrame, run: Run, min_lines: int, first: Period, last: Period
+) -> DataFrame:
+    """Load the archives, and return the outcome of each month. The run's `row_count` is None if none was accepted."""
+    audit = load_files(warehouse, archives, ARCHIVES, run, min_lines)
+    run.row_count = audit.agg(F.sum("loaded_rows")).first()[0]
+    run.attachments[PERIOD_AUDIT] = period_outcomes(audit, first, last)
+    return run.attachments[PERIOD_AUDIT]
+
+
 def _build_and_test(warehouse: Warehouse, run: Run, periods: DataFrame, incremental: bool) -> RunResult:
     """Replace the marts and then test them. A failed test marks the run, but the marts stay."""
+    run.begin("build")
     raw = warehouse.raw_flights()
-    run.task = "build"
     build = refresh_marts if incremental else build_marts
     build(warehouse, raw)
     marts = published_marts(warehouse)
-    run.task = "test"
-    findings = run.attachments[TEST_RESULTS] = check_marts(raw, marts)
-    run.failed = not findings.where("NOT passed").isEmpty()
+    rows = (mart.select("flight_month") for mart in (marts.airline, marts.airport, marts.cause))
+    run.row_count = reduce(DataFrame.union, rows).count()
+
+    run.begin("test")
+    findings = run.attachments[TEST_RESULTS] = check_published(warehouse, raw)
+    try:
+        require_tests_passed(findings)
+    except DataCheckError as error:
+        run.error = str(error)
     return RunResult(run, periods, marts, findings)
 
 
@@ -81,20 +99,20 @@ def run_month(
     anchor: date | None = None,
     min_lines: int = MIN_DATA_LINES,
     incremental: bool = False,
+    on_task: Callable[[str], object] | None = None,
 ) -> RunResult:
     """Load one month's archives and rebuild the marts. Without both `year` and `month`, take the month before `anchor`.
 
     The month's archives are those named as the publisher names them, ending in `_YEAR_MONTH.zip` with no leading zero.
-    Raises `DataCheckError` ahead of the build if none of them is accepted.
+    Raises `DataCheckError` ahead of the build if none of them is accepted. `on_task` hears of each task as it starts.
     """
-    period = choose_period(year, month, anchor)
-    conf = {} if year is None or month is None else {"year": period.year, "month": period.month}
-    own = archives.where(F.col("file_name").endswith(f"_{period.year}_{period.month}.zip"))
-    with recorded_run(warehouse, "manual" if conf else "scheduled", conf, anchor) as run:
-        audit = load_files(warehouse, own, ARCHIVES, run, min_lines)
-        periods = run.attachments[PERIOD_AUDIT] = period_outcomes(audit, period, period)
-        run.task = "validate"
-        if audit.where("status = 'loaded'").isEmpty():
+    conf = {} if year is None or month is None else {"year": year, "month": month}
+    run_type = "manual" if conf else "scheduled"
+    with recorded_run(warehouse, run_type, "period", conf=conf, anchor=anchor, on_task=on_task) as run:
+        period = run.period = choose_period(year, month, anchor)
+        own = archives.where(F.col("file_name").endswith(f"_{period.year}_{period.month}.zip"))
+        periods = _load(warehouse, own, run, min_lines, period, period)
+        if run.row_count is None:
             raise DataCheckError(f"No archive for {period} was accepted; see run {run.run_id} in the file audit")
         return _build_and_test(warehouse, run, periods, incremental)
 
@@ -111,7 +129,5 @@ def backfill(
     if first > last:
         raise ValueError(f"The range from {first} to {last} holds no month")
     in_range = with_period(archives).where(period_between(first, last))
-    with recorded_run(warehouse, "backfill", {"first": str(first), "last": str(last)}) as run:
-        audit = load_files(warehouse, in_range, ARCHIVES, run, min_lines)
-        periods = run.attachments[PERIOD_AUDIT] = period_outcomes(audit, first, last)
-        return _build_and_test(warehouse, run, periods, incremental)
+    with recorded_run(warehouse, "backfill", "period", conf={"first": str(first), "last": str(last)}) as run:
+        return _build_and_test(warehouse, run, _load(warehouse, in_range, run, min_lines, first, last), incremental)

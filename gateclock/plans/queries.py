@@ -3,20 +3,24 @@
 Each works on the warehouse at `output_dir`, or on a new one in the cluster's shared folder.
 """
 
+from contextlib import suppress
 from datetime import date
+from functools import reduce
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.clock import timestamp
 from gateclock.functions.columns import first_match
 from gateclock.functions.periods import Period, flight_month, in_months, period_between
 from gateclock.operators.totals import counted_as, totals_by
-from gateclock.plans import building, loading, monthly, reporting, upkeep
-from gateclock.plans.runs import recorded_run
-from gateclock.plans.warehouse import Warehouse
-from gateclock.runtime import job_folder
-from gateclock.schemas import AIRPORTS, CARRIERS, LOOKUP_FILES, PERIOD
+from gateclock.plans import building, housekeeping, loading, monthly, reporting, upkeep
+from gateclock.plans.runs import recorded_run, task_log
+from gateclock.plans.warehouse import Catalog, Warehouse
+from gateclock.quality.gates import DataCheckError
+from gateclock.runtime import checkpointed, job_folder
+from gateclock.schemas import AIRPORTS, CARRIERS, LOAD_RUNS, LOOKUP_FILES, PERIOD, RAW_FLIGHTS
 from gateclock.sources.archives import ARCHIVES
 from gateclock.sources.deliveries import EXTRACTS
 from gateclock.sources.tables import read_archives, read_extracts, read_table
@@ -24,6 +28,14 @@ from gateclock.sources.tables import read_archives, read_extracts, read_table
 # Rows loaded from this day on count as new for the jobs that bring a stored table up to date.
 NEW_LOADS_FROM = date(2025, 1, 1)
 
+# The catalog's names, each with the column whose sum shows that readers get the right rows.
+CONTROL_COLUMNS = {
+    "staging.stg_flights": "dep_delay_min",
+    "marts.mart_airline_performance": "on_time_flights",
+    "marts.mart_airport_delays": "delayed_departures",
+    "marts.mart_delay_causes": "total_delay_min",
+}
+
 
 def _warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, job_folder(spark, output_dir), base_dir=data_dir)
@@ -74,9 +86,8 @@ def backfill_range(
 def resume_stopped_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load half of the archives, stop, and finish from the stored progress. Returns each archive's final state.
 
-    The status is `loaded` or the first fault: `bad_name`, `bad_zip`, `no_csv`, `too_large`, `missing_columns`,
-    `too_few_lines` or `bad_value`. The rows and their delay sum are read back from the raw table, so a lost or doubled
-    file would show.
+    The status is `loaded` or the first fault: `bad_name`, `bad_zip`, `no_csv`, `missing_columns`, `too_few_lines` or
+    `bad_value`. The rows and their delay sum are read back from the raw table, so a lost or doubled file would show.
     """
     warehouse = Warehouse(spark, job_folder(spark, output_dir))
     archives = read_archives(spark, data_dir)
@@ -102,7 +113,7 @@ def append_raw_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     Records go under their file's period, whatever their flight date, and a redelivered file is appended again.
     """
     warehouse = _warehouse(spark, data_dir, output_dir)
-    with recorded_run(warehouse, "manual") as run:
+    with recorded_run(warehouse, "manual", "load") as run:
         audit = loading.load_files(warehouse, read_extracts(spark, data_dir), EXTRACTS, run, land=False)
     stored = warehouse.raw_flights().select(
         *PERIOD,
@@ -228,3 +239,91 @@ def compact_raw_table(spark: SparkSession, data_dir: str, output_dir: str | None
 def report_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every table of the four report pages from one build, and return each table's page and row count."""
     return reporting.refresh_reports(_warehouse(spark, data_dir, output_dir))
+
+
+def _catalog_totals(spark: SparkSession, phase: str) -> DataFrame:
+    """What a reader who knows only the catalog's names finds there now, by month."""
+
+    def totals(name: str, column: str) -> DataFrame:
+        rows = spark.table(name)
+        month = "flight_month" if "flight_month" in rows.columns else flight_month()
+        by_month = rows.groupBy(F.lit(phase).alias("phase"), F.lit(name).alias("relation_name"), month)
+        return by_month.agg(F.count("*").alias("row_count"), F.sum(column).cast("double").alias("control_total"))
+
+    return checkpointed(reduce(DataFrame.union, starmap(totals, CONTROL_COLUMNS.items())))
+
+
+def publish_catalog_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, new_from: date = NEW_LOADS_FROM
+) -> DataFrame:
+    """Fill a new warehouse in two loads, and return what its catalog names show in each `phase`, by month.
+
+    The `first` build covers the earlier loads. Then the other loads are appended and a build is `stopped` after one
+    mart: the staging view has moved on, and the marts have not. After the `second` build the other two are deleted.
+    """
+    warehouse = Warehouse(spark, job_folder(spark, output_dir), catalog=Catalog())
+    raw = read_table(spark, data_dir, RAW_FLIGHTS)
+    with warehouse.store("lookups").begin() as batch:
+        batch.write_all({lookup: read_table(spark, data_dir, lookup) for lookup in (CARRIERS, AIRPORTS)})
+
+    loading.append_rows(warehouse, raw.where(_loaded_before(new_from)))
+    building.build_marts(warehouse)
+    first = _catalog_totals(spark, "first")
+
+    loading.append_rows(warehouse, raw.where(~_loaded_before(new_from)))
+    building.draft_mart(warehouse, building.AIRLINE_MART)
+    stopped = _catalog_totals(spark, "stopped")
+
+    building.build_marts(warehouse)
+    housekeeping.expire(warehouse)
+    return first.union(stopped).union(_catalog_totals(spark, "second"))
+
+
+def roll_back_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_ids: list[int] | None = None
+) -> DataFrame:
+    """Build the marts, roll back some runs, by default the failed ones, and return each month before and after.
+
+    A flight that another run has also reported stays, and a month that loses all its flights leaves the marts.
+    """
+    warehouse = _warehouse(spark, data_dir, output_dir)
+    if run_ids is None:
+        failed = read_table(spark, data_dir, LOAD_RUNS).where("run_status = 'failed'").select("run_id")
+        run_ids = [run.run_id for run in failed.collect()]
+    before = building.build_marts(warehouse)
+    housekeeping.roll_back(warehouse, run_ids)
+    after, month = building.published_marts(warehouse), "flight_month"
+    return totals_by(
+        [month],
+        warehouse.withdrawn_flights().select(flight_month("flightdate"), counted_as("rows_withdrawn")),
+        warehouse.raw_flights().select(flight_month("flightdate"), counted_as("rows_kept")),
+        before.airline.select(month, F.col("total_flights").alias("flights_before")),
+        after.airline.select(month, F.col("total_flights").alias("flights_after"), "on_time_flights"),
+        after.airport.select(month, "delayed_departures"),
+        after.cause.select(month, "total_delay_min"),
+    )
+
+
+def _exit_at_load(task: str) -> None:
+    if task == "load":
+        raise SystemExit
+
+
+def run_task_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first: Period = Period(2023, 9),
+    repeated: Period = Period(2023, 6),
+) -> DataFrame:
+    """Make three monthly runs, and return the state of each of their tasks from the stored log.
+
+    One run is for the month `first`. Two are for the month `repeated`, of which the earlier is killed as it begins to
+    load, and so stays `running`. A run that fails for its data stops no other.
+    """
+    warehouse, archives = _warehouse(spark, data_dir, output_dir), read_archives(spark, data_dir)
+    for period, on_task in ((first, None), (repeated, _exit_at_load), (repeated, None)):
+        with suppress(DataCheckError, SystemExit):
+            monthly.run_month(warehouse, archives, period.year, period.month, on_task=on_task)
+    run_no = F.dense_rank().over(Window.orderBy("run_id")).alias("run_no")
+    return task_log(warehouse).select(run_no, "task_name", "task_status", "run_status", "row_count")

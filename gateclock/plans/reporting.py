@@ -1,12 +1,14 @@
 """Storing the tables behind the four report pages."""
 
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
-from gateclock.plans.building import Marts, build_marts
+from gateclock.operators.marts import airline_mart, cause_mart
+from gateclock.plans import building
 from gateclock.plans.warehouse import Warehouse
 from gateclock.reports import airlines, headline, monitoring, network
 from gateclock.schemas import AIRPORTS, CARRIERS, Table
@@ -15,42 +17,56 @@ REPORT_CONTENTS = Table("report_contents", "page string, table_name string, row_
 
 
 def report_pages(
-    warehouse: Warehouse, raw: DataFrame, marts: Marts, first: Period, last: Period
+    warehouse: Warehouse, first: Period, last: Period, carriers: Collection[str] = (), states: Collection[str] = ()
 ) -> dict[str, dict[str, DataFrame]]:
-    """The tables of each page, given the marts and the raw rows that they were built from."""
-    carriers, airports = warehouse.lookup(CARRIERS), warehouse.lookup(AIRPORTS)
+    """The tables of each page, from the published build alone. The slicers narrow all pages but the last."""
+    build = building.published_build(warehouse)
+    carrier_names, airports = warehouse.lookup(CARRIERS), warehouse.lookup(AIRPORTS)
+    all_facts, loads = build.read(building.MONTHLY_FACTS), build.read(building.APPLIED_LOADS)
+    facts = headline.sliced(all_facts, carriers, states)
+    if carriers or states:
+        airline, cause = airline_mart(facts, carrier_names), cause_mart(facts)
+    else:
+        airline, cause = build.read(building.AIRLINE_MART), build.read(building.CAUSE_MART)
     return {
         "executive_summary": {
-            "executive_kpis": headline.kpis(marts.facts),
-            "on_time_trend": airlines.monthly_trend(marts.airline, first, last),
-            "carrier_ranking": airlines.ranking(marts.facts, carriers),
-            "cause_share": headline.cause_shares(marts.cause),
+            "executive_kpis": headline.kpis(facts),
+            "on_time_trend": airlines.monthly_trend(airline, first, last),
+            "carrier_ranking": airlines.ranking(facts, carrier_names),
+            "cause_share": headline.cause_shares(cause),
         },
         "airline_performance": {
-            "carrier_scorecard": airlines.scorecard(marts.airline),
-            "delay_minutes_by_carrier_cause": airlines.minutes_by_cause(marts.airline),
-            "slicer_kpi_totals": headline.kpis_by_slicer(marts.facts),
+            "carrier_scorecard": airlines.scorecard(airline),
+            "delay_minutes_by_carrier_cause": airlines.minutes_by_cause(airline),
+            "slicer_kpi_totals": headline.kpis_by_slicer(facts),
         },
         "airport_delays": {
-            "airport_map_points": network.map_points(marts.facts, airports),
-            "worst_airports": network.most_delayed(marts.facts, airports),
-            "airport_summary": network.origin_summary(marts.facts, airports),
+            "airport_map_points": network.map_points(facts, airports),
+            "worst_airports": network.most_delayed(facts, airports),
+            "airport_summary": network.origin_summary(facts, airports),
         },
         "data_quality": {
-            "data_quality_kpis": monitoring.coverage_kpis(marts.facts),
-            "rows_per_month": monitoring.rows_per_period(raw),
-            "run_history": monitoring.runs_newest_first(warehouse.load_runs(), raw),
+            "data_quality_kpis": monitoring.coverage_kpis(all_facts),
+            "rows_per_month": monitoring.rows_per_period(loads),
+            "run_history": monitoring.runs_newest_first(warehouse.load_runs(), loads),
         },
     }
 
 
-def refresh_reports(warehouse: Warehouse, first: Period = FIRST_PERIOD, last: Period = LAST_PERIOD) -> DataFrame:
-    """Build the marts, store every report table from that build in one commit, and return the list of contents.
+def refresh_reports(
+    warehouse: Warehouse,
+    first: Period = FIRST_PERIOD,
+    last: Period = LAST_PERIOD,
+    carriers: Collection[str] = (),
+    states: Collection[str] = (),
+) -> DataFrame:
+    """Bring the marts up to date, store every report table from that build in one commit, and list the tables.
 
-    `first` and `last` bound the trend chart. Loads that commit in the meantime show in none of the tables.
+    A current build is used as it is. `first` and `last` bound the trend chart. Loads that commit in the meantime show
+    in none of the tables.
     """
-    raw = warehouse.raw_flights()
-    pages = report_pages(warehouse, raw, build_marts(warehouse, raw), first, last)
+    building.refresh_marts(warehouse)
+    pages = report_pages(warehouse, first, last, carriers, states)
     entries = [(page, name) for page, tables in pages.items() for name in tables]
     with warehouse.store("reports").begin() as batch:
         stored = batch.write_all({Table(name): pages[page][name] for page, name in entries})

@@ -1,83 +1,141 @@
-"""The record that a load leaves of itself, whether it succeeds or fails."""
+"""The log that a run keeps of itself and its tasks while they happen.
+
+Every start and end is a small file of its own, written without a Spark job. So a run that is killed shows where it
+stood, and one whose session has died can still say why.
+"""
 
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, time, timedelta
+from itertools import count
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from gateclock.functions.clock import timestamp
-from gateclock.plans.warehouse import Warehouse
-from gateclock.schemas import LOAD_RUNS, Table
+from gateclock.functions.periods import Period
+from gateclock.operators.dedup import keep_first
+from gateclock.plans.warehouse import RUN_LOG, Warehouse
+from gateclock.schemas import PERIOD, Table
+from gateclock.sources.files import new_file, qualified
 
 log = logging.getLogger(__name__)
 
+TASKS = ("period", "download", "validate", "upload", "load", "build", "test")
+
 
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
-@dataclass
 class Run:
-    """A run in progress. The job keeps `task` current, so that a failure is put down to the right step."""
-
-    run_type: str
-    conf: dict = field(default_factory=dict)
-    anchor: date | None = None
-    started_at: datetime = field(default_factory=_now)
-    task: str = "load"
-    failed: bool = False
-    # Tables to store with the run's record. Their rows gain the run's id and final status.
-    attachments: dict[Table, DataFrame] = field(default_factory=dict)
-
-    @property
-    def run_id(self) -> int:
-        """The start in microseconds since 1970, which orders runs without a shared counter."""
-        return (self.started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-
-    @property
-    def status(self) -> str:
-        return "failed" if self.failed else "success"
+    """A run in progress. `on_task` is called with the name of each task once its start is logged."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        run_type: str,
+        conf: dict | None = None,
+        anchor: date | None = None,
+        on_task: Callable[[str], object] | None = None,
+    ):
+        self.started_at = _now()
+        # The start in microseconds since 1970, which orders runs without a shared counter.
+        self.run_id = (self.started_at - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        self.period: Period | None = None
+        self.task: str | None = None
+        # What the current task has to report at its end: the rows it dealt with, or why it failed.
+        self.row_count: int | None = None
+        self.error: str | None = None
+        # Tables to store when the run ends. Their rows gain the run's id and final status.
+        self.attachments: dict[Table, DataFrame] = {}
+
+        self._warehouse, self._on_task, self._entry_numbers = warehouse, on_task, count()
+        self._task_started_at = self.started_at
+        self._folder = qualified(warehouse.spark, warehouse.run_log_folder)
+        self._schema = to_arrow_schema(StructType.fromDDL(RUN_LOG.schema))
+        self._description = {
+            "run_id": self.run_id,
+            "run_type": run_type,
+            "conf": json.dumps(conf or {}),
+            "interval_start": datetime.combine(anchor, time()) if anchor else self.started_at,
+            "started_at": self.started_at,
+        }
+
+    def _entry(self, task_status: str, run_status: str) -> dict:
+        return self._description | {
+            "ended_at": None if run_status == "running" else _now(),
+            "run_status": run_status,
+            "failed_task": self.task if run_status == "failed" else None,
+            "period_year": self.period and self.period.year,
+            "period_month": self.period and self.period.month,
+            "entry_no": next(self._entry_numbers),
+            "task_name": self.task,
+            "task_status": task_status,
+            "task_started_at": self._task_started_at,
+            "task_ended_at": None if task_status == "running" else _now(),
+            "row_count": self.row_count if task_status == "success" else None,
+            "error": self.error,
+        }
+
+    def _write(self, *entries: dict) -> None:
+        with new_file(f"{self._folder}/{self.run_id}-{entries[-1]['entry_no']}.parquet") as file:
+            pq.write_table(pa.Table.from_pylist(list(entries), self._schema), file)
+
+    def begin(self, task: str) -> None:
+        """Log that the task under way has succeeded and that this one has started, unless it is the same."""
+        if task == self.task:
+            return
+        ended = [self._entry("success", "running")] if self.task else []
+        self.task, self._task_started_at, self.row_count = task, _now(), None
+        self._write(*ended, self._entry("running", "running"))
+        if self._on_task:
+            self._on_task(task)
+
+    def end(self) -> None:
+        """Log the end of the current task and the run, as failed if there is an `error`, and store the attachments."""
+        status = "failed" if self.error else "success"
+        self._write(self._entry(status, status))
+        log.info("Run %d ended in its %s task with status %s", self.run_id, self.task, status)
+        if self.attachments:
+            outcome = {"run_id": F.lit(self.run_id), "run_status": F.lit(status)}
+            with self._warehouse.store("runs").begin() as batch:
+                batch.write_all({table: rows.withColumns(outcome) for table, rows in self.attachments.items()})
 
     def load_columns(self) -> dict[str, Column]:
         """What marks a stored row as loaded by this run."""
         return {"run_id": F.lit(self.run_id), "loaded_at": timestamp(self.started_at)}
 
 
-def _record(warehouse: Warehouse, run: Run) -> None:
-    row = {
-        "run_id": run.run_id,
-        "run_type": run.run_type,
-        "conf": json.dumps(run.conf),
-        "interval_start": datetime.combine(run.anchor, time()) if run.anchor else run.started_at,
-        "started_at": run.started_at,
-        "ended_at": _now(),
-        "run_status": run.status,
-        "failed_task": run.task if run.failed else None,
-    }
-    outcome = {"run_id": F.lit(run.run_id), "run_status": F.lit(run.status)}
-    tables = {table: rows.withColumns(outcome) for table, rows in run.attachments.items()}
-    tables[LOAD_RUNS] = warehouse.spark.createDataFrame(pa.Table.from_pylist([row]), LOAD_RUNS.schema)
-    with warehouse.store("runs").begin() as batch:
-        batch.write_all(tables)
-    log.info("Run %d (%s) ended in its %s step with status %s", run.run_id, run.run_type, run.task, run.status)
-
-
 @contextmanager
-def recorded_run(
-    warehouse: Warehouse, run_type: str, conf: dict | None = None, anchor: date | None = None
-) -> Iterator[Run]:
-    """Append a row to the warehouse's `load_runs` when the block ends, also if it raises."""
-    run = Run(run_type, conf or {}, anchor)
+def recorded_run(warehouse: Warehouse, run_type: str, first_task: str = "download", **options) -> Iterator[Run]:
+    """A `Run` that shows as running from the start of the block, and as ended after it, also if it raises."""
+    run = Run(warehouse, run_type, **options)
+    run.begin(first_task)
     try:
         yield run
-    except BaseException:
-        run.failed = True
+    except (Exception, KeyboardInterrupt) as error:
+        try:
+            run.error = f"{type(error).__name__}: {error}"
+            run.end()
+        except Exception:
+            log.exception("The failure of run %d could not be recorded", run.run_id)
         raise
-    finally:
-        _record(warehouse, run)
+    run.end()
+
+
+def task_log(warehouse: Warehouse) -> DataFrame:
+    """Every task of every logged run as `success`, `failed`, `running` or `not_started`, with its times and outcome."""
+    entries, newest = warehouse.run_log(), [F.desc("entry_no")]
+    runs = keep_first(entries, ["run_id"], newest).select("run_id", *PERIOD, "run_status")
+    tasks = keep_first(entries, ["run_id", "task_name"], newest).select(
+        "run_id", "task_name", "task_status", "task_started_at", "task_ended_at", "row_count", "error"
+    )
+    planned = runs.withColumn("task_name", F.explode(F.lit(list(TASKS))))
+    return planned.join(tasks, ["run_id", "task_name"], "left").fillna("not_started", "task_status")

@@ -5,7 +5,8 @@ from gateclock.operators.staging import STAGED_VIEW, stage
 from gateclock.plans.building import BUILT_TABLES, published_marts
 from gateclock.plans.monthly import PERIOD_AUDIT, TEST_RESULTS
 from gateclock.plans.reporting import stored_reports
-from gateclock.plans.warehouse import FILE_AUDIT, Warehouse
+from gateclock.plans.runs import task_log
+from gateclock.plans.warehouse import FILE_AUDIT, WITHDRAWN_FLIGHTS, Warehouse
 from gateclock.schemas import AIRPORTS, CARRIERS, LOAD_RUNS, RAW_FLIGHTS
 
 
@@ -20,6 +21,8 @@ def register_views(warehouse: Warehouse) -> list[str]:
         STAGED_VIEW: flights,
         "enriched_flights": enrich(flights, carriers, airports),
         LOAD_RUNS.name: warehouse.load_runs(),
+        "task_log": task_log(warehouse),
+        WITHDRAWN_FLIGHTS.name: warehouse.withdrawn_flights(),
         FILE_AUDIT.name: warehouse.file_audit(),
         **{table.name: warehouse.store("runs").read_all(table) for table in (PERIOD_AUDIT, TEST_RESULTS)},
         **stored_reports(warehouse),

@@ -1,11 +1,16 @@
 """The layout of a warehouse folder, and the tables that the jobs keep in it."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gateclock.operators.dedup import keep_first
 from gateclock.schemas import LOAD_RUNS, PERIOD, RAW_FLIGHTS, Table
 from gateclock.sources.deliveries import RECEIPT_TYPE, FileKind
+from gateclock.sources.files import find
 from gateclock.sources.lake import Lake
 from gateclock.sources.store import Store
 from gateclock.sources.tables import read_table
@@ -18,14 +23,32 @@ LOAD_OUTPUT = Table(
     ("part", *PERIOD),
 )
 
-# One row per file and load. It is committed together with the file's rows, and so also records progress.
+# One row per file and load. It is committed together with the file's rows, and so also records progress. A landed
+# file has a `lake_path` with its delivered name, and a `stored_path`, which differs if that name was unsafe.
 FILE_AUDIT = Table(
     "file_audit",
     "run_id bigint, loaded_at timestamp_ntz, source string, file_id bigint, file_name string, period_year int, "
-    "period_month int, status string, missing_columns string, lake_path string, validated_rows bigint, "
-    "loaded_rows bigint, row_difference bigint",
+    "period_month int, status string, missing_columns string, lake_path string, stored_path string, "
+    "validated_rows bigint, loaded_rows bigint, row_difference bigint",
 )
 
+# One entry for each start and end of a task, with the state of its run at that moment.
+RUN_LOG = Table(
+    "run_log",
+    f"{LOAD_RUNS.schema}, period_year int, period_month int, entry_no int, task_name string, task_status string, "
+    "task_started_at timestamp_ntz, task_ended_at timestamp_ntz, row_count bigint, error string",
+)
+
+# The raw rows of the runs that were rolled back.
+WITHDRAWN_FLIGHTS = Table("withdrawn_flights", RAW_FLIGHTS.schema)
+
+
+class Catalog(NamedTuple):
+    """The schemas of the session's catalog in which a warehouse offers its staged flights and its marts."""
+
+    staging: str = "staging"
+    marts: str = "marts"
+
 
 def _of_kind(rows: DataFrame, kind: FileKind | None) -> DataFrame:
     return rows if kind is None else rows.where(rows["source"] == kind.name)
@@ -37,24 +60,29 @@ class Warehouse:
 
     `base_dir` names a folder of input tables that the warehouse starts from. They are read in place and never copied
     or changed: the raw table is the base's rows plus the appended ones, and a base lookup holds until it is reloaded.
+    With a `catalog`, the jobs keep the views of `catalog_views` current.
     """
 
     spark: SparkSession
     root: str
     base_dir: str | None = None
+    catalog: Catalog | None = None
 
     @property
     def lake(self) -> Lake:
         return Lake(self.spark, f"{self.root}/lake")
 
+    @property
+    def run_log_folder(self) -> str:
+        return f"{self.root}/runs/{RUN_LOG.name}"
+
     def store(self, name: str) -> Store:
         """A group of tables that are committed together."""
         return Store(self.spark, f"{self.root}/{name}")
 
     def appended_flights(self, kind: FileKind | None = None) -> DataFrame:
         """The raw rows that this warehouse's loads have added, or those from one kind of file, with their `file_id`."""
-        output = self.store("loads").read_all(LOAD_OUTPUT)
-        return _of_kind(output.where("part = 'flights'").drop("part", "receipt"), kind)
+        return self.not_withdrawn(_of_kind(self._appended(), kind))
 
     def file_audit(self, kind: FileKind | None = None) -> DataFrame:
         """The outcome of every file, or of every file of one kind, in every load."""
@@ -62,16 +90,40 @@ class Warehouse:
 
     def raw_flights(self) -> DataFrame:
         """The whole raw table as of now."""
-        return self._after_base(RAW_FLIGHTS, self.appended_flights().drop("source", "file_id"))
+        return self.not_withdrawn(self._after_base(RAW_FLIGHTS, self._appended().drop("source", "file_id")))
+
+    def withdrawn_runs(self) -> set[int]:
+        """The ids of the runs that were rolled back."""
+        latest = self.store("withdrawals").latest_batch()
+        return set(latest.read_notes()["run_ids"]) if latest else set()
+
+    def withdrawn_flights(self) -> DataFrame:
+        """The raw rows that those runs had loaded."""
+        return self.store("withdrawals").read_all(WITHDRAWN_FLIGHTS)
+
+    def not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        """The rows whose `run_id` was not rolled back."""
+        withdrawn = self.withdrawn_runs()
+        return rows.where(~F.col("run_id").isin(*withdrawn)) if withdrawn else rows
+
+    def run_log(self) -> DataFrame:
+        """Every entry that this warehouse's runs have logged."""
+        if not find(self.spark, self.run_log_folder):
+            return self.store("runs").scan(RUN_LOG, [])
+        return self.spark.read.schema(RUN_LOG.schema).parquet(self.run_log_folder)
 
     def load_runs(self) -> DataFrame:
-        """The record of all runs."""
-        return self._after_base(LOAD_RUNS, self.store("runs").read_all(LOAD_RUNS))
+        """The latest state of every run. One that was killed stays `running`."""
+        latest = keep_first(self.run_log(), ["run_id"], [F.desc("entry_no")])
+        return self._after_base(LOAD_RUNS, latest.select(StructType.fromDDL(LOAD_RUNS.schema).names))
 
     def lookup(self, table: Table) -> DataFrame:
         """The current carriers or airports."""
         return self.store("lookups").read_latest(table, default=self._base(table))
 
+    def _appended(self) -> DataFrame:
+        return self.store("loads").read_all(LOAD_OUTPUT).where("part = 'flights'").drop("part", "receipt")
+
     def _base(self, table: Table) -> DataFrame | None:
         return None if self.base_dir is None else read_table(self.spark, self.base_dir, table)
 

@@ -3,12 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An error message names this many failures, and counts the rest.
+# An error message names this many failures and counts the rest. The error's `findings` hold them all.
 MAX_NAMED_FAILURES = 120
 
 
 class DataCheckError(ValueError):
-    """The data failed a check."""
+    """The data failed a check. `findings`, if any, has one row for each failure."""
+
+    def __init__(self, message: str, findings: DataFrame | None = None):
+        super().__init__(message)
+        self.findings = findings
 
 
 def _refuse(failures: DataFrame, what: str, description: Column) -> None:
@@ -18,7 +22,7 @@ def _refuse(failures: DataFrame, what: str, description: Column) -> None:
     if len(named) > MAX_NAMED_FAILURES:
         named[-1] = f"and {failures.count() - MAX_NAMED_FAILURES} more"
     if named:
-        raise DataCheckError(f"{what}: {'; '.join(named)}")
+        raise DataCheckError(f"{what}: {'; '.join(named)}", failures)
 
 
 def require_valid_files(validated: DataFrame) -> None:
@@ -45,3 +49,15 @@ def require_accepted_values(values: DataFrame) -> None:
     """Fail if a label column holds a value that is not allowed."""
     value = F.format_string('"%s" in %s.%s (%d)', "found_value", "table_name", "column_name", "row_count")
     _refuse(values.where("NOT accepted"), "Values not accepted", value)
+
+
+def require_whole_editions(entries: DataFrame) -> None:
+    """Fail if reading an edition of a lookup has met a `fault`."""
+    edition = F.format_string("%s (edition %d): %s", "file_name", "edition_id", "fault")
+    _refuse(entries.where(F.isnotnull("fault")), "Unreadable lookups", edition)
+
+
+def require_unique_codes(codes: DataFrame) -> None:
+    """Fail if a lookup has several `entries` for a code, which would multiply the flights joined to it."""
+    code = F.format_string('"%s" in %s (%d times)', "entry_code", "lookup_name", "entries")
+    _refuse(codes.where("entries > 1"), "Repeated lookup codes", code)

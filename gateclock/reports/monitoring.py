@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.functions.columns import any_null, first_match
+from gateclock.functions.columns import any_null, first_match, sums
 from gateclock.functions.periods import is_reported_late
 from gateclock.operators.facts import pooled_on_time_pct, roll_up
 from gateclock.schemas import PERIOD
@@ -19,61 +19,71 @@ def coverage_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
-def rows_per_period(raw: DataFrame) -> DataFrame:
-    """Each period's raw rows, the loads that brought them, and how many are late or undated."""
-    return raw.groupBy(*PERIOD).agg(
+def load_totals(raw: DataFrame) -> DataFrame:
+    """The raw rows of each load and period, and how many of them are late or undated."""
+    return raw.groupBy("run_id", "loaded_at", *PERIOD).agg(
         F.count("*").alias("raw_rows"),
-        F.count_distinct("run_id").alias("loads"),
         F.count_if(is_reported_late()).alias("late_rows"),
         F.count_if(F.isnull("flightdate")).alias("undated_rows"),
     )
 
 
-def runs_newest_first(runs: DataFrame, raw: DataFrame) -> DataFrame:
-    """Every run with its duration and the raw rows that it appended. The ranking sees one row per run."""
+def rows_per_period(loads: DataFrame) -> DataFrame:
+    """From `load_totals`: each period's raw rows, the loads that brought them, and how many are late or undated."""
+    return loads.groupBy(*PERIOD).agg(
+        *sums("raw_rows"), F.count_distinct("run_id").alias("loads"), *sums("late_rows", "undated_rows")
+    )
+
+
+def runs_newest_first(runs: DataFrame, loads: DataFrame) -> DataFrame:
+    """Every run with its duration and, from `load_totals`, the rows it appended. The ranking sees one row per run."""
     newest_first = Window.orderBy(F.desc("started_at"), F.desc("run_id"))
-    return runs.join(raw.groupBy("run_id").count(), "run_id", "left").select(
+    return runs.join(loads.groupBy("run_id").agg(*sums("raw_rows")), "run_id", "left").select(
         "run_id",
         "run_type",
         "run_status",
         "failed_task",
         "started_at",
         (F.col("ended_at") - F.col("started_at")).cast("bigint").alias("duration_seconds"),
-        F.zeroifnull("count").alias("rows_loaded"),
+        F.zeroifnull("raw_rows").alias("rows_loaded"),
         F.row_number().over(newest_first).cast("bigint").alias("sort_rank"),
     )
 
 
-def _period_settings(conf: str) -> Column:
-    """The `year` and `month` of a JSON object as variants, which keep a JSON null apart from an absent key."""
-    # The JSON reader stops after the first value; the brackets make it notice anything that follows the object.
-    objects = F.from_json(
-        F.concat(F.lit("["), conf, F.lit("]")),
-        "array<struct<year: variant, month: variant>>",
-        {"allowSingleQuotes": "false"},
-    )
-    return F.when(F.size(objects) == 1, objects[0])
+def _read_json(text: Column, schema: str) -> Column:
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _is_one_object(conf: Column) -> Column:
+    """True if the whole text is one JSON object; never null.
+
+    The JSON reader stops after the first value. So the text is read as the first entry of an array, and must leave the
+    reader at a second entry that it cannot hold itself: its own hash.
+    """
+    seal = F.sha2(conf, 256)
+    entries = _read_json(F.format_string('[%s,"%s"]', conf, seal), "array<string>")
+    return F.equal_null(conf.rlike(r"\A\s*\{") & (F.size(entries) == 2) & (F.get(entries, 1) == seal), F.lit(True))
 
 
-def _whole_number(setting: Column) -> Column:
-    """A JSON integer or string of digits, up to nine digits long, as a number; null for any other JSON value."""
-    json_type, text = F.schema_of_variant(setting), setting.try_cast("string")
-    is_integer = (json_type == "BIGINT") & text.rlike(r"\A-?[0-9]{1,9}\z")
-    is_digits = (json_type == "STRING") & text.rlike(r"\A[0-9]{1,9}\z")
-    return F.when(is_integer | is_digits, text.try_cast("int"))
+def _whole_number(conf: Column, key: str) -> Column:
+    """A key's JSON integer or string of digits, up to nine digits long, as a number; null for any other value."""
+    text, integer = (_read_json(conf, f"{key} {kind}")[key] for kind in ("string", "bigint"))
+    is_whole = text.rlike(r"\A[0-9]{1,9}\z") | (text.rlike(r"\A-[0-9]{1,9}\z") & integer.isNotNull())
+    return F.when(is_whole, text.try_cast("int"))
 
 
 def run_periods(runs: DataFrame) -> DataFrame:
     """The period of each run: from its settings if they name both year and month, else before its interval's start."""
-    sources = {"anchor": any_null(["settings.year", "settings.month"]), "invalid": any_null(["year", "month"])}
+    conf, keys = F.col("conf"), ["year", "month"]
+    names_both = _is_one_object(conf) & (F.size(F.array_intersect(F.json_object_keys(conf), F.lit(keys))) == 2)
+    sources = {"anchor": ~names_both, "invalid": any_null(keys)}
     source, month_before = F.col("period_source"), F.add_months("interval_start", -1)
 
     def by_source(configured: str, anchored: Column) -> Column:
         return F.when(source == "conf", F.col(configured)).when(source == "anchor", anchored)
 
     return (
-        runs.withColumn("settings", _period_settings("conf"))
-        .withColumns({key: _whole_number(F.col("settings")[key]) for key in ("year", "month")})
+        runs.withColumns({key: _whole_number(conf, key) for key in keys})
         .withColumn("period_source", first_match(sources, otherwise="conf"))
         .select(
             "run_id",

@@ -20,11 +20,16 @@ def _departures() -> list[Column]:
     ]
 
 
+def from_placed_origins(rows: DataFrame, origin: Column, airports: DataFrame) -> DataFrame:
+    """The rows whose `origin` has coordinates. All versions of a flight share it, so raw rows can be filtered too."""
+    placed = airports.dropna(subset=["latitude", "longitude"]).select(F.col("airport_code").alias("placed_code"))
+    return rows.join(placed, origin == F.col("placed_code"), "semi")
+
+
 def map_points(facts: DataFrame, airports: DataFrame) -> DataFrame:
-    """The delay rate of every origin that has coordinates. Flights from the others are dropped ahead of staging."""
-    placed = airports.dropna(subset=["latitude", "longitude"]).select("airport_code").toDF("origin_airport_code")
-    origins = roll_up(facts.join(placed, "origin_airport_code", "semi"), "origin_airport_code")
-    return with_airport(origins, airports).select(
+    """The delay rate of every origin that has coordinates."""
+    origins = with_airport(roll_up(facts, "origin_airport_code"), airports)
+    return origins.dropna(subset=["origin_lat", "origin_lon"]).select(
         "origin_airport_code", "origin_airport_name", "origin_lat", "origin_lon", *_departures()
     )
 

@@ -1,66 +1,79 @@
 """Entry points for single reports, each computed straight from a folder of input tables.
 
-To store all report pages from one build of the marts, use `gateclock.plans.reporting`.
+The reports of the executive, airline and airport pages take the slicers `carriers` and origin `states`. Without a
+choice they cover all flights. To store all report pages from one build of the marts, use `gateclock.plans.reporting`.
 """
 
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gateclock.functions.periods import FIRST_PERIOD, LAST_PERIOD, Period
+from gateclock.functions.text import trimmed
 from gateclock.operators import marts
+from gateclock.operators.facts import flight_facts
 from gateclock.operators.inputs import read_facts, read_flights
-from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES
+from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES, stage
 from gateclock.reports import airlines, headline, monitoring, network, trends
+from gateclock.reports.headline import sliced
 from gateclock.schemas import AIRPORTS, CARRIERS, LOAD_RUNS, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
 
+Codes = Collection[str]
 
-def _airline_mart(spark: SparkSession, data_dir: str, details: Collection[str] = OUTCOME) -> DataFrame:
-    return marts.airline_mart(read_facts(spark, data_dir, details), read_table(spark, data_dir, CARRIERS))
 
+def _airline_mart(facts: DataFrame, data_dir: str) -> DataFrame:
+    return marts.airline_mart(facts, read_table(facts.sparkSession, data_dir, CARRIERS))
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def executive_kpis(spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()) -> DataFrame:
     """Total flights, on-time rate, mean delay and cancellation rate over all flights."""
-    return headline.kpis(read_facts(spark, data_dir))
+    return headline.kpis(sliced(read_facts(spark, data_dir), carriers, states))
 
 
 def slice_carrier_state(
-    spark: SparkSession,
-    data_dir: str,
-    carriers: Collection[str] = ("QV", "NA", "7E"),
-    states: Collection[str] = ("PL", "WE", "OS"),
+    spark: SparkSession, data_dir: str, carriers: Codes = ("QV", "NA", "7E"), states: Codes = ("PL", "WE", "OS")
 ) -> DataFrame:
     """The monthly headline figures of the chosen carriers and origin states."""
-    return headline.kpis(headline.sliced(read_facts(spark, data_dir), carriers, states), "flight_month")
+    return headline.kpis(sliced(read_facts(spark, data_dir), carriers, states), "flight_month")
 
 
-def slicer_kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def slicer_kpi_totals(spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()) -> DataFrame:
     """The headline figures for every single choice of carrier and state, with subtotals."""
-    return headline.kpis_by_slicer(read_facts(spark, data_dir))
+    return headline.kpis_by_slicer(sliced(read_facts(spark, data_dir), carriers, states))
 
 
-def cause_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def cause_share(spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()) -> DataFrame:
     """Each delay cause's minutes and share over the whole history.
 
     The minutes are those of the cause mart, and so cover delayed flights only.
     """
-    return headline.cause_shares(marts.cause_mart(read_facts(spark, data_dir, OUTCOME_AND_CAUSES)))
+    facts = sliced(read_facts(spark, data_dir, OUTCOME_AND_CAUSES), carriers, states)
+    return headline.cause_shares(marts.cause_mart(facts))
 
 
 def on_time_trend(
-    spark: SparkSession, data_dir: str, first: Period = FIRST_PERIOD, last: Period = LAST_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    first: Period = FIRST_PERIOD,
+    last: Period = LAST_PERIOD,
+    carriers: Codes = (),
+    states: Codes = (),
 ) -> DataFrame:
-    """Each carrier's monthly on-time rate over a range of months."""
-    return airlines.monthly_trend(_airline_mart(spark, data_dir), first, last)
+    """Each carrier's monthly on-time rate over a range of months. The scan skips the flights of other months."""
+    day = F.col("flight_date")
+    facts = read_facts(spark, data_dir).where((day >= first.first_day()) & (day < last.plus(1).first_day()))
+    return airlines.monthly_trend(_airline_mart(sliced(facts, carriers, states), data_dir), first, last)
 
 
-def carrier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def carrier_ranking(spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()) -> DataFrame:
     """Carriers ranked by their on-time rate over the whole history.
 
     Equal rates share a rank. There is no minimum volume, and flights without a carrier code are left out.
     """
-    return airlines.ranking(read_facts(spark, data_dir), read_table(spark, data_dir, CARRIERS))
+    facts = sliced(read_facts(spark, data_dir), carriers, states)
+    return airlines.ranking(facts, read_table(spark, data_dir, CARRIERS))
 
 
 def carrier_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,14 +81,19 @@ def carrier_like_for_like(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.against_rivals(read_facts(spark, data_dir), read_table(spark, data_dir, CARRIERS))
 
 
-def carrier_scorecard(spark: SparkSession, data_dir: str, as_of: Period | None = None) -> DataFrame:
+def carrier_scorecard(
+    spark: SparkSession, data_dir: str, as_of: Period | None = None, carriers: Codes = (), states: Codes = ()
+) -> DataFrame:
     """Each carrier's latest month with its rates and its change from the month before."""
-    return airlines.scorecard(_airline_mart(spark, data_dir), as_of)
+    return airlines.scorecard(_airline_mart(sliced(read_facts(spark, data_dir), carriers, states), data_dir), as_of)
 
 
-def delay_minutes_by_carrier_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_minutes_by_carrier_cause(
+    spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()
+) -> DataFrame:
     """Delay minutes by carrier and cause in long form."""
-    return airlines.minutes_by_cause(_airline_mart(spark, data_dir, OUTCOME_AND_CAUSES))
+    facts = sliced(read_facts(spark, data_dir, OUTCOME_AND_CAUSES), carriers, states)
+    return airlines.minutes_by_cause(_airline_mart(facts, data_dir))
 
 
 def carrier_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,22 +111,27 @@ def delay_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return airlines.category_mix(read_flights(spark, data_dir, OUTCOME), read_table(spark, data_dir, CARRIERS))
 
 
-def airport_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates and delay rate of each airport that can be placed on the map."""
-    return network.map_points(read_facts(spark, data_dir, DEPARTURE), read_table(spark, data_dir, AIRPORTS))
+def airport_map_points(spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()) -> DataFrame:
+    """Coordinates and delay rate of each airport that can be placed on the map. Other origins are never shuffled."""
+    airports = read_table(spark, data_dir, AIRPORTS)
+    raw = network.from_placed_origins(read_table(spark, data_dir, RAW_FLIGHTS), trimmed("origin"), airports)
+    return network.map_points(sliced(flight_facts(stage(raw, DEPARTURE)), carriers, states), airports)
 
 
-def worst_airports(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def worst_airports(
+    spark: SparkSession, data_dir: str, k: int = 10, carriers: Codes = (), states: Codes = ()
+) -> DataFrame:
     """The `k` airports with the highest share of delayed departures.
 
     There is no minimum volume, so read the rate together with the number of departures.
     """
-    return network.most_delayed(read_facts(spark, data_dir, DEPARTURE), read_table(spark, data_dir, AIRPORTS), k)
+    facts = sliced(read_facts(spark, data_dir, DEPARTURE), carriers, states)
+    return network.most_delayed(facts, read_table(spark, data_dir, AIRPORTS), k)
 
 
-def airport_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def airport_summary(spark: SparkSession, data_dir: str, carriers: Codes = (), states: Codes = ()) -> DataFrame:
     """The airport table over the whole history, with each airport's dominant delay cause."""
-    facts = read_facts(spark, data_dir, OUTCOME_AND_CAUSES)
+    facts = sliced(read_facts(spark, data_dir, OUTCOME_AND_CAUSES), carriers, states)
     return network.origin_summary(facts, read_table(spark, data_dir, AIRPORTS))
 
 
@@ -145,13 +168,13 @@ def data_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows loaded for each month, showing reloads and late rows."""
-    return monitoring.rows_per_period(read_table(spark, data_dir, RAW_FLIGHTS))
+    return monitoring.rows_per_period(monitoring.load_totals(read_table(spark, data_dir, RAW_FLIGHTS)))
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All load runs with their status, duration and rows, ranked newest first."""
     runs, raw = read_table(spark, data_dir, LOAD_RUNS), read_table(spark, data_dir, RAW_FLIGHTS)
-    return monitoring.runs_newest_first(runs, raw)
+    return monitoring.runs_newest_first(runs, monitoring.load_totals(raw))
 
 
 def period_scan(spark: SparkSession, data_dir: str) -> DataFrame:

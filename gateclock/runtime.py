@@ -1,5 +1,7 @@
 """What jobs need from the cluster: a session, shared scratch space, lineage cuts and concurrent actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -15,10 +17,12 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# The jobs give the same results in any session. These settings only make them quieter and quicker.
+# The jobs give the same results in any session. These settings only make them quieter, quicker and tidier.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark then removes each checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column operation takes several times as long as the operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates more classes than the default cache holds, and its steps share most of them.
@@ -37,14 +41,16 @@ def build_session(app_name: str = "gateclock", settings: dict[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a session on a single machine may go without the setting; it then gets a temporary folder.
+    Only a session on a single machine may go without the setting. It gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = f"file://{tempfile.mkdtemp(prefix='gateclock-')}"
+        temporary = tempfile.mkdtemp(prefix="gateclock-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        folder = f"file://{temporary}"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -1,21 +1,21 @@
-"""ZIP archives as a source: each holds one month's flight file, and is unpacked on an executor."""
+"""ZIP archives as a source: each holds one month's flight file, which an executor unpacks as a stream."""
 
-import io
+import hashlib
 import lzma
 import struct
 import zipfile
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.periods import period_from_name
 from gateclock.schemas import PERIOD
-from gateclock.sources.deliveries import FileKind
-from gateclock.sources.files import Columns, map_files, write_files
-
-# The largest value that fits in one Spark row, with room for the other columns.
-MAX_MEMBER_BYTES = 2**31 - 2**20
+from gateclock.sources.deliveries import BLOCK_BYTES, FileKind, UnpackError
+from gateclock.sources.files import Columns, bytes_column, make_folder, map_files, new_file, open_bytes
 
 # What `zipfile` and its codecs raise on damaged, encrypted or unsupported data.
 _UNREADABLE = (
@@ -31,68 +31,98 @@ _UNREADABLE = (
 )
 
 
-def with_period(archives: DataFrame) -> DataFrame:
-    """Append the period that an archive's name ends in. Filters on it need not read the archive's bytes."""
-    return archives.withColumns(period_from_name("file_name", "zip"))
+class StorageError(Exception):
+    """The storage failed to deliver an archive's bytes. That fails the task, to be retried, and not the archive."""
 
 
-def _first_csv(zip_bytes: bytes) -> Columns:
-    try:
-        with zipfile.ZipFile(io.BytesIO(zip_bytes)) as archive:
-            member = next((entry for entry in archive.infolist() if entry.filename.endswith(".csv")), None)
-            if member is None:
-                return {"status": "no_csv"}
-            if member.file_size > MAX_MEMBER_BYTES:
-                return {"status": "too_large"}
-            return {"status": "ok", "member_name": member.filename, "content": archive.read(member)}
-    except _UNREADABLE:
-        return {"status": "bad_zip"}
+class _StoredBytes:
+    """An open archive for `zipfile`, whose read errors cannot be mistaken for damage."""
 
+    def __init__(self, stream: pa.NativeFile):
+        self._stream = stream
+        self.seek, self.tell, self.seekable = stream.seek, stream.tell, stream.seekable
 
-def extract_members(archives: DataFrame) -> DataFrame:
-    """One row per archive with its period, a `status`, and the `member_name` and `content` of its first `.csv`.
+    def read(self, size: int = -1) -> bytes:
+        left = max(self._stream.size() - self.tell(), 0)
+        try:
+            return self._stream.read(left if size < 0 else min(size, left))
+        except OSError as error:
+            raise StorageError(str(error)) from error
 
-    The status is `ok`, `no_csv`, `bad_zip` or, for a member beyond 2 GB, `too_large`. No archive fails the job.
-    """
-    members = map_files(
-        archives.select("archive_id", "file_name", "fetched_at", "zip_bytes"),
-        lambda archive: [archive | _first_csv(archive["zip_bytes"])],
-        "archive_id bigint, file_name string, fetched_at timestamp_ntz, status string, member_name string, "
-        "content binary",
-    )
-    return with_period(members)
 
+@contextmanager
+def _first_csv(archive: Columns) -> Iterator[zipfile.ZipExtFile]:
+    """The first `.csv` member, open. Damage, even if it shows only at the member's end, raises `UnpackError`."""
+    with open_bytes(archive) as stream:
+        try:
+            with zipfile.ZipFile(_StoredBytes(stream)) as members:
+                entry = next((entry for entry in members.infolist() if entry.filename.endswith(".csv")), None)
+                if entry is None:
+                    raise UnpackError("no_csv")
+                with members.open(entry) as member:
+                    yield member
+        except _UNREADABLE as error:
+            raise UnpackError("bad_zip") from error
 
-def unpack_to_folder(archives: DataFrame, folder: str) -> DataFrame:
-    """Receipts that, once computed, have put each archive's CSV in `folder` as `flights_YYYY_MM_<archive id>.csv`."""
-    month = F.when(F.isnull("period_year"), "undated").otherwise(F.format_string("%04d_%02d", *PERIOD))
-    members = extract_members(archives).select(
-        "archive_id",
-        *PERIOD,
-        "status",
-        "member_name",
-        F.octet_length("content").cast("bigint").alias("csv_bytes"),
-        F.sha2("content", 256).alias("csv_sha256"),
-        F.when(F.col("status") == "ok", F.format_string("flights_%s_%d.csv", month, "archive_id")).alias("path"),
-        "content",
-    )
-    return write_files(members, folder)
 
+def _member_chunks(archive: Columns, chunk_bytes: int) -> Iterator[bytes]:
+    with _first_csv(archive) as member:
+        while chunk := member.read(chunk_bytes):
+            yield chunk
 
-def as_deliveries(archives: DataFrame) -> DataFrame:
-    """The archives' CSV files in the shape of delivered extracts, with an `unpack_fault` where there is none to load.
 
-    A file takes its archive's name, so that a refetched archive replaces its earlier copy in the lake.
+def with_period(archives: DataFrame) -> DataFrame:
+    """Append the period that an archive's name ends in. Filters on it need not read the archive's bytes."""
+    return archives.withColumns(period_from_name("file_name", "zip"))
+
+
+def unpack_to_folder(archives: DataFrame, folder: str) -> DataFrame:
+    """Receipts that, once computed, have put each archive's CSV in `folder` as `flights_YYYY_MM_<archive id>.csv`.
+
+    The `status` is `ok`, `no_csv` or `bad_zip`, whatever the member's size. No archive fails the job.
     """
-    fault = F.when(F.isnull("period_year"), "bad_name").otherwise(F.nullif("status", F.lit("ok")))
-    return extract_members(archives).select(
+    folder = make_folder(archives.sparkSession, folder)
+
+    def copy_member(archive: Columns) -> Columns:
+        with _first_csv(archive) as member:
+            name = member.name
+        month = "undated" if archive["period_year"] is None else "{period_year:04}_{period_month:02}".format(**archive)
+        digest = hashlib.sha256()
+        with new_file(f"{folder}/flights_{month}_{archive['archive_id']}.csv") as copy:
+            for chunk in _member_chunks(archive, BLOCK_BYTES):
+                copy.write(chunk)
+                digest.update(chunk)
+            return {"status": "ok", "member_name": name, "csv_bytes": copy.tell(), "csv_sha256": digest.hexdigest()}
+
+    def unpack(archive: Columns) -> list[Columns]:
+        try:
+            return [archive | copy_member(archive)]
+        except UnpackError as error:
+            return [archive | {"status": str(error)}]
+
+    return map_files(
+        with_period(archives).select("archive_id", *PERIOD, bytes_column(archives, "zip_bytes")),
+        unpack,
+        "archive_id bigint, period_year int, period_month int, status string, member_name string, csv_bytes bigint, "
+        "csv_sha256 string",
+    )
+
+
+def _as_deliveries(archives: DataFrame) -> DataFrame:
+    """A file takes its archive's name, so that a refetched archive replaces its earlier copy in the lake."""
+    return with_period(archives).select(
         F.col("archive_id").alias("file_id"),
         F.regexp_replace("file_name", r"\.zip\z", ".csv").alias("file_name"),
         *PERIOD,
         F.col("fetched_at").alias("landed_at"),
-        F.col("content").cast("string").alias("csv_text"),
-        fault.alias("unpack_fault"),
+        bytes_column(archives, "zip_bytes"),
     )
 
 
-ARCHIVES = FileKind("archive", "archive_id", as_deliveries)
+def _dated_chunks(archive: Columns, chunk_bytes: int) -> Iterator[bytes]:
+    if archive["period_year"] is None:
+        raise UnpackError("bad_name")
+    return _member_chunks(archive, chunk_bytes)
+
+
+ARCHIVES = FileKind("archive", "archive_id", _as_deliveries, _dated_chunks)

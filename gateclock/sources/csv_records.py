@@ -1,19 +1,30 @@
-"""Reading the records of one CSV file with Arrow, inside a task.
+"""Reading the records of one CSV file with Arrow, a block at a time, inside a task.
 
 Spark's own reader wants one column layout per scan and judges records one at a time. Deliveries each have their own
-header and stand or fall as a whole, which a task that holds the file can decide without a shuffle.
+header and stand or fall as a whole, which the task that reads the file can decide without a shuffle. A file may be of
+any size; only a single record has to fit in memory.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
 
+from gateclock.sources.files import Spool
+
+# A quote at the start of a field protects everything up to its closing quote; inside, a doubled quote stands for one.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
+_WHOLE_RECORDS = re.compile(rf"(?:{_FIELD}(?:,{_FIELD})*+[\r\n])*+".encode())
+_WITHIN_QUOTES = re.compile(_QUOTED_TEXT.encode())
+_COMMA_AND_NAME = re.compile(rf',(?:"({_QUOTED_TEXT})"?)?([^,]*)')
+
 
 def _read(body: bytes, layout: Sequence[str], names: Sequence[str], on_ragged: Callable | None = None) -> pa.Table:
     """The fields called `names` as text, from records that have exactly the fields of `layout`."""
@@ -31,32 +42,31 @@ def _read(body: bytes, layout: Sequence[str], names: Sequence[str], on_ragged: C
     )
 
 
-def split_records(text: bytes, header: list[str], names: Sequence[str]) -> tuple[pa.Table, bool]:
-    """The `names` and `record_no` of each record after the first line, and whether a quote is left open at the end.
+def _split(block: bytes, header: list[str], names: Sequence[str], records_before: int) -> tuple[pa.Table, bool]:
+    """The `names` and `record_no` of each record of a block, and whether a quote is left open at its end.
 
     Empty and absent fields are null, and surplus ones are dropped. The record with the open quote is left out.
     """
     ragged: dict[int, dict[int, str]] = defaultdict(dict)
 
     def set_aside(record: csv.InvalidRow) -> str:
-        ragged[record.actual_columns][record.number] = record.text
+        ragged[record.actual_columns][records_before + record.number] = record.text
         return "skip"
 
     # A mark one field too wide follows the text. It is the last record, unless an open quote swallows it.
     end_mark = "," * len(header)
-    body = text[re.match(rb"[^\r\n]*", text).end() :] + f"\n{end_mark}".encode()
-    regular = _read(body, header, names, set_aside)
+    regular = _read(f"\n{block.decode(errors='replace')}\n{end_mark}".encode(), header, names, set_aside)
     ragged_numbers = [number for records in ragged.values() for number in records]
-    last = len(regular) + len(ragged_numbers)
-    is_unclosed = end_mark not in [records.pop(last, None) for records in ragged.values()]
+    last = records_before + len(regular) + len(ragged_numbers)
+    is_open = end_mark not in [records.pop(last, None) for records in ragged.values()]
 
-    regular_numbers = np.setdiff1d(np.arange(1, last), ragged_numbers, assume_unique=True)
+    regular_numbers = np.setdiff1d(np.arange(records_before + 1, last), ragged_numbers, assume_unique=True)
     parts = [regular[: len(regular_numbers)].append_column("record_no", pa.array(regular_numbers))]
     for width, records in ragged.items():
         if records:
             part = _read("\n".join(["", *records.values()]).encode(), (header + [""] * width)[:width], names)
             parts.append(part.append_column("record_no", pa.array(records.keys(), pa.int64())))
-    return pa.concat_tables(parts).combine_chunks(), is_unclosed
+    return pa.concat_tables(parts).combine_chunks(), is_open
 
 
 def _matching(texts: pa.Array, pattern: str) -> pa.Array:
@@ -71,9 +81,13 @@ def _dates(texts: pa.Array) -> pa.Array:
 
 
 def _whole_numbers(texts: pa.Array) -> pa.Array:
-    """Plain decimals with halves taken away from zero, which the first decimal place decides."""
-    tenths = _matching(texts, r"(?P<value>[+-]?0*\d{1,18}(?:\.\d|$))\d*").cast(pa.decimal128(20, 1))
-    return pc.round(tenths, round_mode="half_towards_infinity").cast(pa.int64())
+    """Plain decimals that round into the range of a bigint. Halves go away from zero, so one decimal place decides."""
+    exact = pa.decimal128(21, 1)
+    tenths = _matching(texts, r"(?P<value>[+-]?0*\d{1,19}(?:\.\d|$))\d*").cast(exact)
+    whole = pc.round(tenths, round_mode="half_towards_infinity")
+    least, greatest = pa.array([-(2**63), 2**63 - 1]).cast(exact)
+    fits = pc.and_(pc.greater_equal(whole, least), pc.less_equal(whole, greatest))
+    return pc.if_else(fits, whole, pa.scalar(None, exact)).cast(pa.int64())
 
 
 def _real_numbers(texts: pa.Array) -> pa.Array:
@@ -87,11 +101,10 @@ _CONVERTERS = {"date": _dates, "bigint": _whole_numbers, "double": _real_numbers
 
 @dataclass(frozen=True)
 class Records:
-    """A file's fields as `texts` and as typed `values`. A bad value is one that has a text but is null."""
+    """A block's fields as `texts` and as typed `values`. A bad value is one that has a text but is null."""
 
     texts: pa.Table
     values: dict[str, pa.Array]
-    is_unclosed: bool
 
     def bad_values(self) -> Iterator[tuple[str, pa.Table]]:
         """Each column that has bad values, with the `record_no` and the text of each."""
@@ -100,22 +113,84 @@ class Records:
                 is_bad = pc.and_(self.texts[name].is_valid(), values.is_null())
                 yield name, self.texts.select(["record_no", name]).filter(is_bad)
 
-    @property
-    def fault(self) -> str | None:
-        """Why the file cannot be loaded, or None if it can."""
-        faults = [f"{len(found)} bad in {name}" for name, found in self.bad_values()]
-        if self.is_unclosed:
-            faults.append(f"unclosed quote in record {len(self.texts) + 1}")
-        return ", ".join(faults) or None
-
 
-def read_records(text: bytes, header: list[str], types: Mapping[str, str]) -> Records:
+def _typed(texts: pa.Table, types: Mapping[str, str]) -> Records:
     """The columns named in `types`, each converted to its SQL type. Each distinct text is converted only once."""
-    texts, is_unclosed = split_records(text, header, list(types))
     values = {name: texts[name].combine_chunks() for name in types}
     for column_type, convert in _CONVERTERS.items():
         if names := [name for name in types if types[name] == column_type]:
             encoded = pa.concat_arrays(values[name] for name in names).dictionary_encode()
             converted = convert(encoded.dictionary).take(encoded.indices)
             values |= {name: converted.slice(place * len(texts), len(texts)) for place, name in enumerate(names)}
-    return Records(texts, values, is_unclosed)
+    return Records(texts, values)
+
+
+def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes in blocks that end where lines end. A CR that ends a chunk may be half a CRLF, and waits."""
+    waiting = []
+    for chunk in chunks:
+        if end := max(chunk.rfind(b"\n"), chunk.rfind(b"\r", 0, -1)) + 1:
+            yield b"".join([*waiting, chunk[:end]])
+            waiting.clear()
+        waiting.append(chunk[end:])
+    if any(waiting):
+        yield b"".join(waiting)
+
+
+class CsvFile:
+    """One pass over a file: first its `header`, then at will its records, and last its number of lines."""
+
+    def __init__(self, chunks: Iterable[bytes], new_spool: Callable[[], Spool]):
+        self._new_spool, self._lines, self._bad_values = new_spool, 0, Counter()
+        self.record_count, self.is_unclosed = 0, False
+
+        blocks = map(self._counted, _whole_lines(chunks))
+        first = next(blocks, b"")
+        header_end = re.match(rb"[^\r\n]*", first).end()
+        fields = _COMMA_AND_NAME.findall("," + first[:header_end].decode("utf-8-sig", errors="replace"))
+        self.header = [quoted.replace('""', '"') + rest for quoted, rest in fields]
+        self._blocks = chain([first[header_end:]], blocks)
+
+    def _counted(self, block: bytes) -> bytes:
+        lone_returns = block.count(b"\r") - block.count(b"\r\n") if b"\r" in block else 0
+        self._lines += block.count(b"\n") + lone_returns + (not block.endswith((b"\n", b"\r")))
+        return block
+
+    def data_lines(self) -> int:
+        """The physical lines after the first, counting empty ones and those inside quotes. Reads to the end."""
+        deque(self._blocks, maxlen=0)
+        return max(self._lines - 1, 0)
+
+    def _through_closing_quote(self, open_record: bytes) -> bytes | None:
+        """The record with the blocks up to the one that closes its quote. A quote never closed fills no memory."""
+        with self._new_spool() as passed:
+            for block in self._blocks:
+                if not _WITHIN_QUOTES.fullmatch(block):
+                    return b"".join([open_record, *passed, block])
+                passed.append(block)
+        self.is_unclosed = True
+        return None
+
+    def texts(self, names: Sequence[str]) -> Iterator[pa.Table]:
+        """The `names` and `record_no` of the records, in blocks. One whose quote is never closed is left out."""
+        for block in self._blocks:
+            while block:
+                texts, is_open = _split(block, self.header, names, self.record_count)
+                self.record_count += len(texts)
+                yield texts
+                block = self._through_closing_quote(block[_WHOLE_RECORDS.match(block).end() :]) if is_open else None
+
+    def records(self, types: Mapping[str, str]) -> Iterator[Records]:
+        """The columns named in `types`, converted to those SQL types, in blocks."""
+        for texts in self.texts(list(types)):
+            records = _typed(texts, types)
+            self._bad_values.update({name: len(found) for name, found in records.bad_values()})
+            yield records
+
+    @property
+    def fault(self) -> str | None:
+        """Why the records read so far cannot be loaded, or None if they can."""
+        faults = [f"{count} bad in {name}" for name, count in self._bad_values.items()]
+        if self.is_unclosed:
+            faults.append(f"unclosed quote in record {self.record_count + 1}")
+        return ", ".join(faults) or None

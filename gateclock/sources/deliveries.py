@@ -1,43 +1,89 @@
 """Delivered CSV files as a source: tolerant of their shape, strict about their values.
 
-A *delivery* is a row with a `file_id` and the whole file in `csv_text`. Its header and size are checked by built-in
-expressions, and its records are read in the task that holds it. Nothing here shuffles.
+A *delivery* is a row with a `file_id` and either the file's `location` or its whole `csv_text`. One task reads a file
+from start to end in blocks of bounded size. Nothing here shuffles.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gateclock.functions.columns import ColumnOrName, first_match
-from gateclock.functions.csv_text import data_lines, header_names
-from gateclock.functions.text import has_text
-from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, RAW_FIELDS, RAW_SCHEMA, REQUIRED_HEADERS
-from gateclock.sources.csv_records import Records, read_records, split_records
-from gateclock.sources.files import Columns, map_files
+from gateclock.runtime import checkpointed, shared_folder
+from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, RAW_COLUMNS, RAW_FIELDS, RAW_SCHEMA, REQUIRED_HEADERS
+from gateclock.sources.csv_records import CsvFile
+from gateclock.sources.files import (
+    Columns,
+    Spool,
+    bytes_column,
+    map_files,
+    new_file,
+    qualified,
+    read_chunks,
+    scratch_folder,
+)
 
 # A month's file with fewer lines than this has most likely been cut short.
 MIN_DATA_LINES = 1000
+BLOCK_BYTES = 8 * 2**20
+# A file's records are held back until its end shows that all are good. Beyond this much they wait on shared storage.
+BLOCKS_IN_MEMORY = 8
 
-RECEIPT_TYPE = (
-    "struct<file_id: bigint, file_name: string, period_year: int, period_month: int, landed_at: timestamp_ntz, "
-    "status: string, missing_columns: string, data_lines: bigint, loaded_rows: bigint>"
-)
+_VERDICT = "status string, missing_columns string, data_lines bigint"
+_DESCRIPTION = "file_id bigint, file_name string, period_year int, period_month int, landed_at timestamp_ntz"
+RECEIPT_TYPE = f"struct<{_DESCRIPTION}, {_VERDICT}, loaded_rows bigint>"
 
 _TYPES = {field.header: field.type for field in RAW_FIELDS}
 
 
+class UnpackError(Exception):
+    """A delivered file holds no readable CSV file. The message is the status that it gets."""
+
+
 class FileKind(NamedTuple):
     """A form in which flight files arrive. The ids of different kinds are independent of each other."""
 
     name: str
     id_column: str
-    # Turns such files into deliveries, with an `unpack_fault` on those that hold nothing to validate.
-    unpack: Callable[[DataFrame], DataFrame]
+    # Gives such files the columns that describe a delivery, and their `location` or `content`.
+    describe: Callable[[DataFrame], DataFrame]
+    # The CSV of one described file, in chunks of the given size. May raise `UnpackError` at any point.
+    csv_chunks: Callable[[Columns, int], Iterator[bytes]]
+
+
+EXTRACTS = FileKind(
+    "extract", "file_id", lambda files: files.select(*DELIVERY_COLUMNS, bytes_column(files, "csv_text")), read_chunks
+)
+
 
+class _Reader:
+    """Opens files in tasks, with the sizes and the shared folder that hold where it is made."""
 
-EXTRACTS = FileKind("extract", "file_id", lambda files: files.withColumn("unpack_fault", F.lit(None)))
+    def __init__(self, spark: SparkSession):
+        self.block_bytes, self._memory_bytes = BLOCK_BYTES, BLOCKS_IN_MEMORY * BLOCK_BYTES
+        self._folder = qualified(spark, shared_folder(spark))
+
+    def new_spool(self) -> Spool:
+        return Spool(self._folder, self._memory_bytes)
+
+    def open(self, file: Columns, kind: FileKind = EXTRACTS) -> CsvFile:
+        return CsvFile(kind.csv_chunks(file, self.block_bytes), self.new_spool)
+
+    def faultless_flights(self, csv: CsvFile, min_lines: int = 0) -> Iterator[Columns]:
+        """All typed records of a file, or none if it lacks a name, has a fault or is too short."""
+        if _missing_columns(csv):
+            return
+        with self.new_spool() as held_back:
+            for records in csv.records(_TYPES):
+                if not csv.fault:
+                    flights = pa.record_batch(list(records.values.values()), names=RAW_COLUMNS)
+                    held_back.append(flights.serialize())
+            if not csv.fault and csv.data_lines() >= min_lines:
+                for part in held_back:
+                    yield dict(zip(RAW_COLUMNS, pa.ipc.read_record_batch(part, flights.schema).columns))
 
 
 def required_headers() -> Column:
@@ -45,102 +91,130 @@ def required_headers() -> Column:
     return F.lit(list(REQUIRED_HEADERS))
 
 
-def with_header(files: DataFrame) -> DataFrame:
-    """Append the names in each file's `header`, and the required `missing_columns` joined by commas."""
-    missing = F.array_join(F.array_except(required_headers(), "header"), ",")
-    return files.withColumn("header", header_names("csv_text")).withColumn("missing_columns", missing)
+def _missing_columns(csv: CsvFile) -> str:
+    return ",".join(name for name in REQUIRED_HEADERS if name not in csv.header)
 
 
-def validate(files: DataFrame, min_lines: int = MIN_DATA_LINES) -> DataFrame:
-    """Append the header columns, `data_lines` and a `status`: `missing_columns`, `too_few_lines` or `ok`."""
-    faults = {"missing_columns": has_text("missing_columns"), "too_few_lines": F.col("data_lines") < min_lines}
-    return (
-        with_header(files)
-        .withColumn("data_lines", data_lines("csv_text"))
-        .withColumn("status", first_match(faults, otherwise="ok"))
-    )
+def _verdict(csv: CsvFile, min_lines: int) -> Columns:
+    missing, lines = _missing_columns(csv), csv.data_lines()
+    status = "missing_columns" if missing else "too_few_lines" if lines < min_lines else "ok"
+    return {"status": status, "missing_columns": missing, "data_lines": lines}
 
 
-def for_reading(files: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The given columns, and the `header` and `content` from which a task reads a file's records."""
-    return files.select(*columns, "header", F.make_valid_utf8("csv_text").cast("binary").alias("content"))
+def map_csv(files: DataFrame, read: Callable[[CsvFile], Iterable[Columns]], schema: str, *keep: str) -> DataFrame:
+    """The columns `keep` of each file beside every row that `read` yields for it, whose columns `schema` declares."""
+    reader = _Reader(files.sparkSession)
 
+    def read_one(file: Columns) -> Iterator[Columns]:
+        return (file | found for found in read(reader.open(file)))
 
-def _with_all_columns(files: DataFrame) -> DataFrame:
-    return for_reading(with_header(files).where("missing_columns = ''"), "file_id")
+    openable = files.select(*keep, bytes_column(files, "csv_text"))
+    return map_files(openable, read_one, f"{files.select(*keep).schema.toDDL()}, {schema}")
 
 
-def _records(file: Columns) -> Records:
-    return read_records(file["content"], file["header"], _TYPES)
+def validate(files: DataFrame, min_lines: int = MIN_DATA_LINES) -> DataFrame:
+    """Each `file_id` with its `header`, the required `missing_columns`, its `data_lines` and a `status`.
+
+    The status is `missing_columns`, `too_few_lines` or `ok`.
+    """
 
+    def read(csv: CsvFile) -> Iterator[Columns]:
+        yield {"header": csv.header} | _verdict(csv, min_lines)
 
-def _flights(records: Records) -> Columns:
-    return {header.lower(): values for header, values in records.values.items()}
+    return map_csv(files, read, f"header array<string>, {_VERDICT}", "file_id")
 
 
-def count_records(files: DataFrame, key: str) -> DataFrame:
-    """Each file's text column `key` with its `record_count`, whatever the records hold."""
+def count_records(files: DataFrame, *keep: str) -> DataFrame:
+    """The columns `keep` of each file with its `record_count`, whatever the records hold."""
 
-    def read(file: Columns) -> Iterator[Columns]:
-        texts, is_unclosed = split_records(file["content"], file["header"], file["header"][:1])
-        yield file | {"record_count": len(texts) + is_unclosed}
+    def read(csv: CsvFile) -> Iterator[Columns]:
+        yield {"record_count": sum(map(len, csv.texts(csv.header[:1]))) + csv.is_unclosed}
 
-    return map_files(for_reading(with_header(files), key), read, f"{key} string, record_count bigint")
+    return map_csv(files, read, "record_count bigint", *keep)
+
+
+def flights_and_faults(files: DataFrame) -> DataFrame:
+    """From one reading of each file: all its typed records, or else one row with its `fault` and a `detail`."""
+    reader = _Reader(files.sparkSession)
+
+    def read(csv: CsvFile) -> Iterator[Columns]:
+        yield from reader.faultless_flights(csv)
+        if missing := _missing_columns(csv):
+            yield {"fault": "missing_columns", "detail": missing}
+        elif csv.fault:
+            yield {"fault": "bad_value", "detail": csv.fault}
+
+    return map_csv(files, read, f"{RAW_SCHEMA}, fault string, detail string", "file_id")
 
 
 def scan_flights(files: DataFrame) -> DataFrame:
     """The typed records, with their `file_id`, of every file that has all required names and no bad value."""
+    return flights_and_faults(files).where(F.isnull("fault")).drop("fault", "detail")
 
-    def read(file: Columns) -> Iterator[Columns]:
-        records = _records(file)
-        if records.fault is None:
-            yield file | _flights(records)
 
-    return map_files(_with_all_columns(files), read, f"file_id bigint, {RAW_SCHEMA}")
+def bad_values(files: DataFrame) -> DataFrame:
+    """One row per field that is no date or number although it should be, in files that have all required names."""
 
+    def read(csv: CsvFile) -> Iterator[Columns]:
+        for records in () if _missing_columns(csv) else csv.records(_TYPES):
+            for header, found in records.bad_values():
+                yield {"record_no": found["record_no"], "column_name": header, "raw_value": found[header]}
 
-def file_faults(files: DataFrame) -> DataFrame:
-    """The files that `scan_flights` leaves out, each with its `fault` and a `detail`."""
+    return map_csv(files, read, "record_no bigint, column_name string, raw_value string", "file_id")
 
-    def read(file: Columns) -> Iterator[Columns]:
-        if file["missing_columns"]:
-            yield file | {"fault": "missing_columns", "detail": file["missing_columns"]}
-        elif detail := _records(file).fault:
-            yield file | {"fault": "bad_value", "detail": detail}
 
-    described = for_reading(with_header(files), "file_id", "missing_columns")
-    return map_files(described, read, "file_id bigint, fault string, detail string")
+def _copied(chunks: Iterable[bytes], copy: pa.NativeFile) -> Iterator[bytes]:
+    for chunk in chunks:
+        copy.write(chunk)
+        yield chunk
 
 
-def bad_values(files: DataFrame) -> DataFrame:
-    """One row per field that is no date or number although it should be, in files that have all required names."""
+@contextmanager
+def set_down(files: DataFrame, kind: FileKind, min_lines: int = MIN_DATA_LINES) -> Iterator[DataFrame]:
+    """Unpack each file once, into a shared folder that lasts as long as the block, and validate it on the way.
 
-    def read(file: Columns) -> Iterator[Columns]:
-        for header, found in _records(file).bad_values():
-            yield file | {"record_no": found["record_no"], "column_name": header, "raw_value": found[header]}
+    Gives the deliveries with their `location` and verdict. They are small rows, which later steps can join at will.
+    """
+    reader = _Reader(files.sparkSession)
+    with scratch_folder(files.sparkSession) as folder:
 
-    schema = "file_id bigint, record_no bigint, column_name string, raw_value string"
-    return map_files(_with_all_columns(files), read, schema)
+        def unpack(file: Columns) -> Iterator[Columns]:
+            location = f"{folder}/{file['file_id']}.csv"
+            try:
+                with new_file(location) as copy:
+                    csv = CsvFile(_copied(kind.csv_chunks(file, reader.block_bytes), copy), reader.new_spool)
+                    outcome = _verdict(csv, min_lines) | {"location": location}
+            except UnpackError as error:
+                outcome = {"status": str(error), "location": None}
+            yield file | outcome
 
+        yield checkpointed(map_files(kind.describe(files), unpack, f"{_DESCRIPTION}, {_VERDICT}, location string"))
 
-def flights_and_receipts(files: DataFrame, kind: FileKind, min_lines: int = MIN_DATA_LINES) -> DataFrame:
-    """Everything that a load stores, from one unpacking, validation and reading of each file.
+
+def flights_and_receipts(described: DataFrame, kind: FileKind, min_lines: int = MIN_DATA_LINES) -> DataFrame:
+    """Everything that a load stores, from one reading of each file that `kind.describe` or `set_down` has given.
 
     An accepted file gives its typed records, with its `file_id` and period. Every file also gives one row that holds
     only a `receipt`, whose status is `loaded` or names the first fault found.
     """
+    reader = _Reader(described.sparkSession)
+
+    def load(file: Columns, receipt: Columns) -> Iterator[Columns]:
+        csv = reader.open(file, kind)
+        for flights in reader.faultless_flights(csv, min_lines):
+            yield {key: file[key] for key in ("file_id", *PERIOD)} | flights
+        receipt |= _verdict(csv, min_lines)
+        if receipt["status"] == "ok":
+            receipt |= {"status": "bad_value"} if csv.fault else {"status": "loaded", "loaded_rows": csv.record_count}
 
     def read(file: Columns) -> Iterator[Columns]:
-        receipt = file["receipt"]
-        if receipt["status"] != "ok":
-            yield {"receipt": receipt}
-        elif (records := _records(file)).fault:
-            yield {"receipt": receipt | {"status": "bad_value"}}
-        else:
-            yield {key: receipt[key] for key in ("file_id", *PERIOD)} | _flights(records)
-            yield {"receipt": receipt | {"status": "loaded", "loaded_rows": len(records.texts)}}
-
-    validated = validate(kind.unpack(files), min_lines).withColumn("status", F.coalesce("unpack_fault", "status"))
-    receipt = F.struct(*DELIVERY_COLUMNS, "status", "missing_columns", "data_lines").alias("receipt")
+        receipt = {key: value for key, value in file.items() if key not in ("content", "location")}
+        try:
+            if receipt.get("status", "ok") == "ok":
+                yield from load(file, receipt)
+        except UnpackError as error:
+            receipt["status"] = str(error)
+        yield {"receipt": receipt}
+
     schema = f"file_id bigint, period_year int, period_month int, {RAW_SCHEMA}, receipt {RECEIPT_TYPE}"
-    return map_files(for_reading(validated, receipt), read, schema)
+    return map_files(described, read, schema)

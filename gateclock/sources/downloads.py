@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from http import HTTPStatus
+from shutil import copyfileobj
 from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
 
@@ -9,20 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gateclock.functions.periods import Period, period_range
 from gateclock.runtime import checkpointed
-from gateclock.sources.files import Columns, map_files, write_files
+from gateclock.sources.files import Columns, make_folder, map_files, new_file
 
 TIMEOUT_SECONDS = 180
 
 
-def _download(url: str) -> bytes | None:
-    """The bytes at `url`, or None if there is no such file. Any other error fails the task, which Spark retries."""
+def _download(url: str, location: str) -> bool:
+    """Save the file at `url`, and say if there is one. Any other error fails the task, which Spark retries."""
     try:
-        with urlopen(url, timeout=TIMEOUT_SECONDS) as response:
-            return response.read()
+        with urlopen(url, timeout=TIMEOUT_SECONDS) as response, new_file(location) as saved:
+            copyfileobj(response, saved)
+        return True
     except URLError as error:
         not_found = isinstance(error, HTTPError) and error.code == HTTPStatus.NOT_FOUND
         if not_found or isinstance(error.reason, FileNotFoundError):
-            return None
+            return False
         raise
 
 
@@ -33,12 +35,12 @@ def fetch_archives(
 
     `url_template` holds the fields `{year}` and `{month}`. At most `connections` downloads run at a time.
     """
+    folder = make_folder(spark, folder)
 
     def fetch(period: Columns) -> Iterator[Columns]:
         year, month = period["period_year"], period["period_month"]
-        content = _download(url_template.format(year=year, month=month))
-        yield period | {"is_present": content is not None, "path": f"flights_{year}_{month}.zip", "content": content}
+        url = url_template.format(year=year, month=month)
+        yield period | {"is_present": _download(url, f"{folder}/flights_{year}_{month}.zip")}
 
     months = period_range(spark, first, last).repartition(connections)
-    schema = "period_year int, period_month int, is_present boolean, path string, content binary"
-    return checkpointed(write_files(map_files(months, fetch, schema), folder).drop("path"))
+    return checkpointed(map_files(months, fetch, "period_year int, period_month int, is_present boolean"))

@@ -1,17 +1,24 @@
-"""Whole files: working through them one at a time on the executors, and listing and writing them on shared storage."""
+"""Whole files: working through them one at a time on the executors, and keeping them on shared storage.
+
+A row stands for a file either by its `content` or by its `location`, a full path with its scheme. Files with a location
+never pass through Spark's rows, so their size does not matter.
+"""
 
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gateclock.runtime import ship_code_with_tasks
+from gateclock.runtime import job_folder, ship_code_with_tasks
 
 ROWS_PER_BATCH = 10_000
 
@@ -29,6 +36,13 @@ def _as_batches(columns: Columns, schema: pa.Schema) -> list[pa.RecordBatch]:
     return pa.Table.from_pydict(arrays, schema).to_batches(ROWS_PER_BATCH)
 
 
+def _files_in(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """The rows of a batch. A `content` is a view of the batch's memory, not a copy."""
+    for place in range(len(batch)):
+        cells = {name: batch[name][place] for name in batch.schema.names}
+        yield {name: cell.as_buffer() if name == "content" else cell.as_py() for name, cell in cells.items()}
+
+
 def map_files(files: DataFrame, read: Callable[[Columns], Iterable[Columns]], schema: str) -> DataFrame:
     """Replace each row of `files` by whatever `read` yields for it. A task works on one file at a time."""
     ship_code_with_tasks()
@@ -37,53 +51,157 @@ def map_files(files: DataFrame, read: Callable[[Columns], Iterable[Columns]], sc
 
     def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for place in range(len(batch)):
-                for columns in read(batch.slice(place, 1).to_pylist()[0]):
+            for file in _files_in(batch):
+                for columns in read(file):
                     yield from _as_batches(columns, arrow_output)
 
     return files.mapInArrow(read_each, output)
 
 
+def bytes_column(files: DataFrame, cell: str) -> Column:
+    """What a task needs to open these files: their `location`, or else the column `cell` as their `content`."""
+    return F.col("location") if "location" in files.columns else F.col(cell).alias("content")
+
+
+def dealt_out(located: DataFrame) -> DataFrame:
+    """Rows with a `location`, evenly over all cores. Spark cannot tell from their size how much work they are."""
+    return located.repartition(located.sparkSession.sparkContext.defaultParallelism)
+
+
+def _reach(location: str) -> tuple[FileSystem, str]:
+    """The file system and path for a location, as Python reaches them in a task."""
+    return FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
+def open_bytes(file: Columns) -> pa.NativeFile:
+    """The file that a row stands for, open for reading at any position."""
+    if "location" not in file:
+        return pa.BufferReader(file["content"] or b"")
+    system, path = _reach(file["location"])
+    return system.open_input_file(path)
+
+
+def read_chunks(file: Columns, chunk_bytes: int) -> Iterator[bytes]:
+    """The bytes of the file that a row stands for, a chunk at a time."""
+    with open_bytes(file) as stream:
+        for start in range(0, stream.size(), chunk_bytes):
+            yield stream.read(min(chunk_bytes, stream.size() - start))
+
+
+@contextmanager
+def new_file(location: str) -> Iterator[pa.NativeFile]:
+    """Write a file that appears whole, by a rename, or not at all. That makes repeated tasks harmless."""
+    system, target = _reach(location)
+    parent = posixpath.dirname(target)
+    draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
+    system.create_dir(parent)
+    stream = system.open_output_stream(draft)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        system.delete_file(draft)
+        raise
+    system.move(draft, target)
+
+
+class Spool:
+    """Parts that a task sets aside: in memory up to `memory_bytes`, and the rest in a file of its own in `folder`."""
+
+    def __init__(self, folder: str, memory_bytes: int):
+        self._location, self._room = f"{folder}/gateclock-spool-{uuid.uuid4().hex}", memory_bytes
+        self._held: list[bytes | pa.Buffer] = []
+        self._written_sizes: list[int] = []
+        self._file: pa.NativeFile | None = None
+
+    def __enter__(self) -> "Spool":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._file is not None:
+            self._file.close()
+            system, path = _reach(self._location)
+            system.delete_file(path)
+
+    def append(self, part: bytes | pa.Buffer) -> None:
+        self._room -= len(part)
+        if self._room >= 0:
+            self._held.append(part)
+            return
+        if self._file is None:
+            system, path = _reach(self._location)
+            self._file = system.open_output_stream(path)
+        self._file.write(part)
+        self._written_sizes.append(len(part))
+
+    def __iter__(self) -> Iterator[bytes | pa.Buffer]:
+        """The parts in order. None can be appended afterwards."""
+        yield from self._held
+        if self._file is not None:
+            self._file.close()
+            with open_bytes({"location": self._location}) as stream:
+                yield from map(stream.read_buffer, self._written_sizes)
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path for a location, resolved as Spark's own readers would."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from the root."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def find(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match a glob pattern."""
+    """The sorted locations that match a glob pattern."""
     system, path = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
 def make_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder unless it exists, and return its full URI."""
+    """Create a folder unless it exists, and return its full location."""
     system, path = _locate(spark, location)
     if not system.mkdirs(path):
         raise OSError(f"Cannot create {location}")
-    return system.makeQualified(path).toUri().toString()
+    return system.makeQualified(path).toString()
 
 
-def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's binary `content`, byte for byte, to its relative `path`; rows without content write nothing.
+def delete_own_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder with all that it holds. Only for folders that this run has made itself."""
+    system, path = _locate(spark, location)
+    system.delete(path, True)
 
-    Returns the rows without `content`. The files are written when these receipts are computed, so store them once.
-    Each file appears whole, by a rename from a hidden name, which makes retried and speculative tasks harmless.
-    """
-    uri = make_folder(files.sparkSession, folder).replace("s3a://", "s3://", 1)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                if content.is_valid:
-                    target = posixpath.join(root, path)
-                    parent = posixpath.dirname(target)
-                    draft = posixpath.join(parent, f".{uuid.uuid4().hex}")
-                    system.create_dir(parent)
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(draft, target)
-            yield batch.drop_columns("content")
-
-    return files.mapInArrow(write, files.drop("content").schema)
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the cluster's shared folder, which lasts as long as the block."""
+    folder = make_folder(spark, job_folder(spark))
+    try:
+        yield folder
+    finally:
+        # Not through the JVM, whose failure may be what ended the block.
+        system, path = _reach(folder)
+        system.delete_dir(path)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a short text into a new file."""
+    system, path = _locate(spark, location)
+    stream = system.create(path, False)
+    stream.write(text.encode())
+    stream.close()
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The short text in a file, or None if there is no such file."""
+    system, path = _locate(spark, location)
+    if not system.exists(path):
+        return None
+    stream = system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -26,12 +26,12 @@ class FlightTable:
     appends: bool = False
 
     @property
-    def _table(self) -> Table:
+    def table(self) -> Table:
         return Table(self.name, f"{self.schema}, flight_year int, flight_month_no int", _FOLDERS)
 
     def read(self, store: Store, months: Months | None = None) -> DataFrame:
         """The stored flights, or only those of some months."""
-        rows = store.read_all(self._table) if self.appends else store.read_latest_partitions(self._table)
+        rows = store.read_all(self.table) if self.appends else store.read_latest_partitions(self.table)
         if months is not None:
             rows = rows.where(in_months(F.make_date(*_FOLDERS, F.lit(1)), months))
         return rows.drop(*_FOLDERS)
@@ -45,4 +45,4 @@ class FlightTable:
         day = self.date_column
         filed = flights.withColumns({"flight_year": F.year(day), "flight_month_no": F.month(day)})
         # Unlike a plain repartition, rebalancing splits a crowded month over many tasks.
-        return batch.write(self._table, filed.hint("rebalance", *_FOLDERS)).drop(*_FOLDERS)
+        return batch.write(self.table, filed.hint("rebalance", *_FOLDERS)).drop(*_FOLDERS)

@@ -1,40 +1,43 @@
-"""Folders of ZIP or CSV files, read into the same shapes as the input tables that hold whole files."""
+"""Folders of ZIP or CSV files, read into the shapes of the input tables that hold whole files.
 
-from pyspark.sql import DataFrame, SparkSession
+Flight files are only listed: a `location` takes the place of the column with their bytes.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gateclock.functions.periods import period_from_name
 from gateclock.schemas import DELIVERY_COLUMNS
 
 
-def _read_folder(spark: SparkSession, folder: str, pattern: str, content_type: str) -> DataFrame:
-    """Each file's id, name, time in UTC and content. The id stays the same until the file is delivered anew."""
+def _read_folder(spark: SparkSession, folder: str, pattern: str, last_column: Column) -> DataFrame:
+    """Each file's id, name and time in UTC, and one more column. The id holds until the file is delivered anew."""
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     return files.select(
         F.xxhash64("path", "length", "modificationTime"),
         F.substring_index("path", "/", -1),
         F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ'1970-01-01')"),
-        F.col("content").cast(content_type),
+        last_column,
     )
 
 
 def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The `.zip` files under `folder`, with the columns of `flight_archives`."""
-    return _read_folder(spark, folder, "*.zip", "binary").toDF("archive_id", "file_name", "fetched_at", "zip_bytes")
+    """The `.zip` files under `folder`, described as in `flight_archives`."""
+    return _read_folder(spark, folder, "*.zip", F.col("path")).toDF("archive_id", "file_name", "fetched_at", "location")
 
 
 def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files under `folder` whose names end in `_YEAR_MONTH.csv`, with the columns of `flight_extracts`."""
+    """The files under `folder` whose names end in `_YEAR_MONTH.csv`, described as in `flight_extracts`."""
     return (
-        _read_folder(spark, folder, "*.csv", "string")
-        .toDF("file_id", "file_name", "landed_at", "csv_text")
+        _read_folder(spark, folder, "*.csv", F.col("path"))
+        .toDF("file_id", "file_name", "landed_at", "location")
         .withColumns(period_from_name("file_name", "csv"))
         .where(F.isnotnull("period_year"))
-        .select(*DELIVERY_COLUMNS, "csv_text")
+        .select(*DELIVERY_COLUMNS, "location")
     )
 
 
 def read_lookup_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files `carriers.csv` and `airports.csv` under `folder`, with the columns of `lookup_files`."""
-    editions = _read_folder(spark, folder, "{carriers,airports}.csv", "string")
+    editions = _read_folder(spark, folder, "{carriers,airports}.csv", F.col("content").cast("string"))
     return editions.toDF("edition_id", "file_name", "saved_at", "csv_text")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gateclock.operators.dedup import keep_first
 from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, Table
-from gateclock.sources.deliveries import EXTRACTS, MIN_DATA_LINES, FileKind, count_records, validate
-from gateclock.sources.files import make_folder, write_files
+from gateclock.sources.deliveries import BLOCK_BYTES, EXTRACTS, MIN_DATA_LINES, count_records, set_down
+from gateclock.sources.files import Columns, dealt_out, map_files, new_file, qualified, read_chunks
 from gateclock.sources.store import Store
 
 # Which delivery each file in the lake holds. The newest row of a path is the valid one.
@@ -17,8 +17,9 @@ LAKE_INDEX = Table(
     "path string, file_id bigint, file_name string, period_year int, period_month int, landed_at timestamp_ntz",
 )
 
-# Names come from outside. Any other could leave its folder, hide from listings or upset a file system.
-_SAFE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9_.() -]{0,199}(?<!_)\z"
+# Names come from outside. These could leave their folder, hide from listings, pose as a hash or upset a file system.
+_UNSAFE_NAME = r"\A[._~]|\A\z|[/\\:\p{Cc}]|\._COPYING_\z"
+_MAX_NAME_BYTES = 255
 
 
 def lake_folder() -> Column:
@@ -26,14 +27,15 @@ def lake_folder() -> Column:
     return F.format_string("raw/year=%04d/month=%02d", *PERIOD).alias("lake_folder")
 
 
-def _stored_path() -> Column:
-    """Where a delivery is stored: under its own name if that is safe, and otherwise under a hash of it."""
+def stored_path() -> Column:
+    """Where the lake keeps a delivery: under its own name if that is safe, and otherwise under a hash of it."""
     name = F.col("file_name")
-    stored_name = F.when(name.rlike(_SAFE_NAME), name).otherwise(F.format_string("~%s.csv", F.sha2(name, 256)))
-    return F.concat_ws("/", lake_folder(), stored_name).alias("path")
+    is_unsafe = name.rlike(_UNSAFE_NAME) | (F.octet_length(name) > _MAX_NAME_BYTES)
+    stored_name = F.when(is_unsafe, F.format_string("~%s.csv", F.sha2(name, 256))).otherwise(name)
+    return F.concat_ws("/", lake_folder(), stored_name)
 
 
-def _newest_per_path(entries: DataFrame, *tie_breakers: str) -> DataFrame:
+def _newest_per_path(entries: DataFrame, *tie_breakers: Column) -> DataFrame:
     return keep_first(entries, ["path"], [F.desc("landed_at"), F.desc("file_id"), *tie_breakers])
 
 
@@ -50,39 +52,34 @@ class Lake:
 
     def land_valid(self, extracts: DataFrame, min_lines: int = MIN_DATA_LINES) -> DataFrame:
         """Validate delivered CSV files and land those that pass."""
-        return self.land(extracts, validate(extracts, min_lines).where("status = 'ok'"))
+        with set_down(extracts, EXTRACTS, min_lines) as deliveries:
+            return self.land(deliveries.where("status = 'ok'"))
 
-    def land(self, files: DataFrame, passed: DataFrame, kind: FileKind = EXTRACTS) -> DataFrame:
-        """Store those `files` whose deliveries are described in `passed`. Returns the index rows of what was written.
+    def land(self, deliveries: DataFrame) -> DataFrame:
+        """Copy the deliveries from their `location` into the lake. Returns the index rows of what was written.
 
         A delivery replaces the file of the same period and name only if it landed later than the one stored there,
-        so deliveries can be offered again and in any order. That choice is made on the descriptions alone, and only
-        the winners are unpacked.
+        so deliveries can be offered again and in any order. That choice is made on the descriptions alone.
         """
-        with self._index.begin() as batch:
-            offered = passed.select(_stored_path(), *DELIVERY_COLUMNS).withColumn("is_new", F.lit(True))
-            stored = self._index.read_all(LAKE_INDEX).withColumn("is_new", F.lit(False))
-            landed = batch.write(LAKE_INDEX, _newest_per_path(offered.unionByName(stored), "is_new").where("is_new"))
+        root = qualified(self.spark, self.root)
+
+        def copy(file: Columns) -> list[Columns]:
+            with new_file(f"{root}/{file['path']}") as stored_file:
+                stored_file.writelines(read_chunks(file, BLOCK_BYTES))
+            return [file]
 
-            winners = files.join(landed.select("file_id").toDF(kind.id_column), kind.id_column, "semi")
-            contents = kind.unpack(winners).select(_stored_path(), F.col("csv_text").cast("binary").alias("content"))
-            write_files(contents, self.root).write.format("noop").mode("append").save()
-        return landed
+        with self._index.begin() as batch:
+            offered = deliveries.select(stored_path().alias("path"), *DELIVERY_COLUMNS, "location")
+            entries = offered.unionByName(self._index.read_all(LAKE_INDEX), allowMissingColumns=True)
+            is_offered = F.isnotnull("location")
+            winners = _newest_per_path(entries, is_offered).where(is_offered)
+            return batch.write(LAKE_INDEX, map_files(dealt_out(winners), copy, LAKE_INDEX.schema))
 
     def deliveries(self) -> DataFrame:
-        """The lake's files in the shape of delivered extracts, for loading them once more."""
-        return self._described(self._texts())
+        """The lake's files as deliveries with a `location`, for loading them once more."""
+        location = F.concat(F.lit(f"{qualified(self.spark, self.root)}/"), "path").alias("location")
+        return dealt_out(_newest_per_path(self._index.read_all(LAKE_INDEX)).select(*DELIVERY_COLUMNS, location))
 
     def inventory(self) -> DataFrame:
         """The folder, name, delivery and number of records of every file, counted from the stored bytes."""
-        counted = self._described(count_records(self._texts(), "path"))
-        return counted.select(lake_folder(), "file_name", "file_id", "record_count")
-
-    def _texts(self) -> DataFrame:
-        make_folder(self.spark, f"{self.root}/raw")
-        files = self.spark.read.load(f"{self.root}/raw", format="binaryFile", recursiveFileLookup=True)
-        path_in_lake = F.substring_index("path", "/", -4)
-        return files.select(path_in_lake.alias("path"), F.col("content").cast("string").alias("csv_text"))
-
-    def _described(self, files: DataFrame) -> DataFrame:
-        return _newest_per_path(self._index.read_all(LAKE_INDEX)).join(files, "path").drop("path")
+        return count_records(self.deliveries().select("*", lake_folder()), "lake_folder", "file_name", "file_id")

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from gateclock.quality.gates import require_whole_editions
+from gateclock.runtime import checkpointed
 from gateclock.schemas import Table
-from gateclock.sources.csv_records import split_records
-from gateclock.sources.deliveries import for_reading, with_header
-from gateclock.sources.files import Columns, map_files
+from gateclock.sources.csv_records import CsvFile
+from gateclock.sources.deliveries import map_csv
+from gateclock.sources.files import Columns
 
 
 def _typed(field: StructField) -> Column:
@@ -28,16 +30,25 @@ def _entries(edition: DataFrame, lookup: Table) -> DataFrame:
     schema = StructType.fromDDL(lookup.schema)
     names = schema.names
 
-    def read(file: Columns) -> Iterator[Columns]:
-        texts, _ = split_records(file["content"], file["header"], names)
-        yield {name: texts[name] for name in names}
-
-    texts = map_files(for_reading(with_header(edition)), read, ", ".join(f"{name} string" for name in names))
+    def read(csv: CsvFile) -> Iterator[Columns]:
+        for texts in csv.texts(names):
+            yield {name: texts[name] for name in names}
+        if names[0] not in csv.header:
+            yield {"fault": f"no column {names[0]}"}
+        elif csv.fault:
+            yield {"fault": csv.fault}
+
+    columns = ", ".join(f"{name} string" for name in [*names, "fault"])
+    texts = checkpointed(map_csv(edition, read, columns, "file_name", "edition_id"))
+    require_whole_editions(texts)
     return texts.select(*map(_typed, schema))
 
 
 def newest_editions(editions: DataFrame, lookups: Collection[Table]) -> dict[Table, DataFrame]:
-    """For each lookup that has editions named `<lookup>.csv`, the rows of the one saved last."""
+    """For each lookup that has editions named `<lookup>.csv`, the rows of the one saved last.
+
+    Raises `DataCheckError` if such an edition lacks its code column, or if an unclosed quote would swallow entries.
+    """
     by_file_name = {f"{lookup.name}.csv": lookup for lookup in lookups}
     newest = (
         editions.where(F.col("file_name").isin(*by_file_name))

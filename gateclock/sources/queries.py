@@ -18,6 +18,7 @@ from gateclock.sources.tables import read_archives, read_extracts
 log = logging.getLogger(__name__)
 
 UNPACKED_ARCHIVES = Table("unpacked_archives")
+SCANNED_FILES = Table("scanned_files", partition_by=("fault",))
 FILE_FAULTS = Table("file_faults")
 BAD_VALUES = Table("bad_values")
 
@@ -26,7 +27,7 @@ def unpack_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Put every archive's CSV into the `landing` folder, and return each archive's status, size and checksum."""
     folder = job_folder(spark, output_dir)
     receipts = unpack_to_folder(read_archives(spark, data_dir), f"{folder}/landing")
-    return Store(spark, f"{folder}/receipts").save(UNPACKED_ARCHIVES, receipts).drop("path")
+    return Store(spark, f"{folder}/receipts").save(UNPACKED_ARCHIVES, receipts)
 
 
 def validate_extracts(spark: SparkSession, data_dir: str, min_lines: int = deliveries.MIN_DATA_LINES) -> DataFrame:
@@ -37,11 +38,13 @@ def validate_extracts(spark: SparkSession, data_dir: str, min_lines: int = deliv
 
 def tolerant_csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The typed records of all readable files, in any layout. The other files go to the table `file_faults`."""
-    files = read_extracts(spark, data_dir)
-    quarantine = Store(spark, f"{job_folder(spark, output_dir)}/quarantine")
-    quarantine.save(FILE_FAULTS, deliveries.file_faults(files))
+    folder = job_folder(spark, output_dir)
+    found = deliveries.flights_and_faults(read_extracts(spark, data_dir))
+    scanned = Store(spark, f"{folder}/scan").save(SCANNED_FILES, found)
+    quarantine = Store(spark, f"{folder}/quarantine")
+    quarantine.save(FILE_FAULTS, scanned.where("fault IS NOT NULL").select("file_id", "fault", "detail"))
     log.info("Files that yield no rows are listed in %s/%s", quarantine.root, FILE_FAULTS.name)
-    return deliveries.scan_flights(files)
+    return scanned.where("fault IS NULL").drop("fault", "detail")
 
 
 def quarantine_bad_values(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

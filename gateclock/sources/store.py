@@ -2,15 +2,16 @@
 
 A job writes each table into a new folder, `<root>/<table>/batch=<id>`, and then creates the marker
 `<root>/_committed/<id>`. Readers take only folders that have a marker. So a job that stops midway leaves no visible
-rows, tables written in one batch appear together, and nothing is overwritten, renamed or deleted.
+rows, tables written in one batch appear together, and nothing is overwritten or renamed.
 
 How the folders are read gives a table its meaning: all of them (append), the newest (replace), or the newest of each
 partition (replace some months). A store is meant for one writing job at a time.
 """
 
+import json
 import posixpath
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,13 +20,28 @@ from pyspark.sql.types import StructType
 
 from gateclock.runtime import concurrently
 from gateclock.schemas import Table
-from gateclock.sources.files import find, make_folder
+from gateclock.sources.files import delete_own_folder, find, make_folder, read_text, write_text
+
+# The batch folders that this process has made. No others are ever deleted.
+_OWN_FOLDERS: set[str] = set()
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this job's batch had begun."""
 
 
+def delete_if_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a batch's folder, or a partition of it, if this process has written it. Says whether it did."""
+    is_own = any(folder == own or folder.startswith(f"{own}/") for own in tuple(_OWN_FOLDERS))
+    if is_own:
+        delete_own_folder(spark, folder)
+    return is_own
+
+
+def _commits_before(batch_id: str) -> int:
+    return int(batch_id.split("-")[0])
+
+
 @dataclass(frozen=True)
 class Store:
     """A folder of tables that change together."""
@@ -62,8 +78,27 @@ class Store:
 
     def read_latest_partitions(self, table: Table) -> DataFrame:
         """Each partition's rows from the newest batch that wrote that partition."""
-        newest = {folder.split("/", 1)[1]: folder for folder in self._folders(table, len(table.partition_by))}
-        return self.scan(table, list(newest.values()))
+        return self.scan(table, self._newest(self._folders(table, len(table.partition_by))))
+
+    def tables(self) -> list[Table]:
+        """The tables that any batch has written, without their columns and layout."""
+        return [Table(name) for name in sorted({path.split("/")[-2] for path in self._batch_folders()})]
+
+    def expired(self, replaced: Iterable[Table] = ()) -> list[str]:
+        """The folders of abandoned batches, and those of the `replaced` tables that newer batches supersede.
+
+        A batch is abandoned once another has committed in its place. A partitioned table expires by partition, since
+        an old batch can hold a partition's current rows.
+        """
+        committed, unneeded = set(self.committed()), set()
+        for path in self._batch_folders():
+            batch_id = path.rpartition("=")[2]
+            if batch_id not in committed and _commits_before(batch_id) < len(committed):
+                unneeded.add("/".join(path.split("/")[-2:]))
+        for table in replaced:
+            folders = self._folders(table, len(table.partition_by))
+            unneeded |= {f"{table.name}/{folder}" for folder in set(folders).difference(self._newest(folders))}
+        return [f"{self.root}/{folder}" for folder in sorted(unneeded)]
 
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         """The rows in the given folders, which are relative to the table's own."""
@@ -76,6 +111,14 @@ class Store:
         reader = self.spark.read if table.schema is None else self.spark.read.schema(table.schema)
         return reader.option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders)).drop("batch")
 
+    @staticmethod
+    def _newest(folders: list[str]) -> list[str]:
+        """Among `_folders`, the last of each partition, or the very last if they are whole batches."""
+        return list({folder.partition("/")[2]: folder for folder in folders}.values())
+
+    def _batch_folders(self) -> list[str]:
+        return find(self.spark, f"{self.root}/*/batch=*")
+
     def _folders(self, table: Table, partition_levels: int = 0) -> list[str]:
         """The committed batch folders of a table, or their partition folders, oldest batch first."""
         committed = {f"batch={batch_id}" for batch_id in self.committed()}
@@ -109,6 +152,7 @@ class Batch:
         else:
             declared = StructType.fromDDL(table.schema)
             rows = rows.selectExpr(*declared.names).to(declared)
+        _OWN_FOLDERS.add(self.folder(table.name))
         rows.write.partitionBy(*table.partition_by).parquet(self.folder(table.name))
         return self.store.scan(table, [f"batch={self.id}"])
 
@@ -121,8 +165,17 @@ class Batch:
         written = find(self.store.spark, self.folder(table.name))
         return self.store.scan(table, [posixpath.basename(path) for path in written])
 
+    def write_notes(self, notes: Mapping[str, object]) -> None:
+        """Keep a few plain values with the batch, which can be read back without a Spark job."""
+        _OWN_FOLDERS.add(self.folder("notes"))
+        write_text(self.store.spark, f"{self.folder('notes')}/notes.json", json.dumps(notes))
+
+    def read_notes(self) -> dict:
+        """The values of `write_notes`, if any."""
+        return json.loads(read_text(self.store.spark, f"{self.folder('notes')}/notes.json") or "{}")
+
     def commit(self) -> None:
         """Show the batch to readers, unless the store has changed since the batch began."""
-        if len(self.store.committed()) != int(self.id.split("-")[0]):
+        if len(self.store.committed()) != _commits_before(self.id):
             raise ConcurrentWriteError(f"{self.store.root} changed while batch {self.id} was being written")
         make_folder(self.store.spark, f"{self.store.root}/_committed/{self.id}")

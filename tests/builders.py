@@ -96,6 +96,11 @@ def flights(count, **changes):
     return [flight(flight_number_reporting_airline=str(number), **changes) for number in range(count)]
 
 
+def numbered(*changes):
+    """Raw rows of different flights, one for each dictionary of changes."""
+    return [flight(flight_number_reporting_airline=str(number), **change) for number, change in enumerate(changes)]
+
+
 def csv_of(rows, header=REQUIRED_HEADERS, **dialect):
     """The raw rows as the text of a flight file."""
     text = io.StringIO()
@@ -202,6 +207,8 @@ def awkward_runs():
         '{"inner": {"year": 2023, "month": 6}}',
         '[{"year": 2023, "month": 6}]',
         '{"year": 2023, "month": 6} and more',
+        '{"year": 2023, "month": 6}] junk',
+        '{"year": 2023, "month": {"a": 1, "a": 2}}',
         '{"year": 2023, "month": 6',
         "{'year': 2023, 'month': 6}",
         "null",

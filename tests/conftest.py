@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from gateclock.catalog import named_queries
 from gateclock.runtime import build_session
 from tests.builders import awkward_tables, write_tables
 
@@ -28,16 +29,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The mid-sized sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """The largest sample tables, for statements that need many flights."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +63,27 @@ def empty_dir(tmp_path_factory):
 def data_dir(request):
     """Each of the three kinds of input in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def answer(spark, tmp_path_factory):
+    """Runs a query over the given raw rows, with one listed airport and two listed carriers.
+
+    Returns a set of tuples, with doubles rounded to two places so that expected rows can be written out by hand.
+    """
+    lookups = {
+        "carriers": [
+            {"carrier_code": "QV", "carrier_name": "Quill", "carrier_group": "Value"},
+            {"carrier_code": "NA", "carrier_name": "North", "carrier_group": "Value"},
+        ],
+        "airports": [{"airport_code": "AAA", "airport_name": "Afield", "latitude": 1.0, "longitude": 2.0}],
+    }
+
+    def rows(query, raw_flights, load_runs=(), **options):
+        folder = write_tables(tmp_path_factory.mktemp(query), raw_flights=raw_flights, load_runs=load_runs, **lookups)
+        result = named_queries()[query](spark, folder, **options).collect()
+        rounded = {tuple(round(value, 2) if isinstance(value, float) else value for value in row) for row in result}
+        assert len(rounded) == len(result)
+        return rounded
+
+    return rows

@@ -1,12 +1,19 @@
 """Unpacking archives and landing files, checked on the files that reach the disk."""
 
 import hashlib
+import io
 from datetime import timedelta
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
 
 from gateclock.sources import queries
+from gateclock.sources.archives import ARCHIVES, StorageError
+from gateclock.sources.deliveries import EXTRACTS, set_down
 from gateclock.sources.lake import Lake
-from tests.builders import NOON, extract, frame, read_rows
-from tests.comparing import assert_same_rows
+from tests.builders import NOON, extract, frame, read_rows, zipped
+from tests.comparing import assert_same_rows, rows_of
 from tests.plain_files import PlainArchive, PlainFile
 
 
@@ -52,8 +59,15 @@ def test_lake_holds_the_latest_valid_delivery_of_each_name(spark, data_dir):
 
 
 def land(lake, rows):
-    files = frame(lake.spark, "flight_extracts", rows)
-    return lake.land(files, passed=files)
+    with set_down(frame(lake.spark, "flight_extracts", rows), EXTRACTS) as deliveries:
+        return lake.land(deliveries)
+
+
+def stored_deliveries(lake):
+    rows = rows_of(lake.deliveries())
+    for row in rows:
+        row["csv_text"] = Path(row.pop("location").removeprefix("file:")).read_bytes().decode()
+    return rows
 
 
 def test_a_redelivery_replaces_only_its_own_file_and_only_if_newer(spark, tmp_path):
@@ -67,15 +81,28 @@ def test_a_redelivery_replaces_only_its_own_file_and_only_if_newer(spark, tmp_pa
         "year=2023/month=06/a.csv": b"h\nnew\nrows",
         "year=2023/month=06/b.csv": b"h\r\nother\r\n",
     }
-    assert_same_rows(lake.deliveries(), [first[1], newer])
+    assert_same_rows(stored_deliveries(lake), [first[1], newer])
 
 
 def test_no_file_name_escapes_its_folder_hides_or_changes_the_bytes(spark, tmp_path):
     # Hostile names, made up for the test.
-    names = ["../../../up.csv", "/abs.csv", "_hidden.csv", ".dot", "a:b.csv", "", "x" * 300, "a b.csv", "plain.csv.gz"]
-    rows = [extract(number, f"h\n{number}", name) for number, name in enumerate(names)]
+    names = ["../../../up.csv", "/abs.csv", "_hidden.csv", ".dot", "a:b.csv", "", "x" * 300, "é" * 130, "a\nb", "~a"]
+    harmless = ["a b.csv", "plain.csv.gz", "a+b.csv", "vols_été.csv", "100%25 #1?.csv", "[a]{b}*.csv", "x" * 255]
+    rows = [extract(number, f"h\n{number}", name) for number, name in enumerate(names + harmless)]
     lake = Lake(spark, str(tmp_path / "a lake"))
     land(lake, rows)
     stored = files_under(tmp_path / "a lake/raw/year=2023/month=06")
+    assert {name for name in stored if not name.startswith("~")} == set(harmless)
     assert sorted(stored.values()) == sorted(row["csv_text"].encode() for row in rows)
-    assert_same_rows(lake.deliveries(), rows)
+    assert_same_rows(stored_deliveries(lake), rows)
+
+
+def test_a_failure_of_the_storage_is_not_taken_for_a_damaged_archive(monkeypatch):
+    class Unreachable(io.BytesIO):
+        def read(self, size):
+            raise OSError("timed out")
+
+    stream = pa.PythonFile(Unreachable(zipped({"a.csv": "h"})), "r")
+    monkeypatch.setattr("gateclock.sources.archives.open_bytes", lambda file: stream)
+    with pytest.raises(StorageError, match="timed out"):
+        list(ARCHIVES.csv_chunks({"period_year": 2023}, 100))

@@ -5,10 +5,11 @@ from datetime import date, datetime
 import pytest
 
 from gateclock.functions.periods import Period
-from gateclock.plans import building, queries, reporting
+from gateclock.plans import building, loading, queries, reporting
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality.gates import DataCheckError
-from tests.builders import flight, write_tables
+from gateclock.reports import queries as reports
+from tests.builders import NOON, flight, frame, write_tables
 from tests.comparing import assert_same_rows, defined_rows, rows_of, without
 
 
@@ -76,3 +77,73 @@ def test_stored_report_tables_equal_the_single_reports(spark, request, tmp_path,
         expected = defined_rows(entry["table_name"], data_dir)
         assert entry["row_count"] == len(expected)
         assert_same_rows(stored[entry["table_name"]], expected)
+
+
+def reload_carriers(warehouse, *names):
+    text = "\n".join(["carrier_code,carrier_name", *(f"QV,{name}" for name in names)])
+    edition = {"edition_id": 1, "file_name": "carriers.csv", "saved_at": NOON, "csv_text": text}
+    loading.replace_lookups(warehouse, frame(warehouse.spark, "lookup_files", [edition]))
+
+
+def append(warehouse, *rows):
+    loading.append_rows(warehouse, frame(warehouse.spark, "raw_flights", rows))
+
+
+def published(warehouse, *columns):
+    return sorted(map(tuple, building.published_marts(warehouse).airline.select(*columns).collect()), key=str)
+
+
+def test_the_gate_holds_through_reports_refreshes_and_builds_until_it_is_lifted(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    append(warehouse, flight(), flight(flightdate=None))
+    building.publish_tested_marts(warehouse)
+    reporting.refresh_reports(warehouse)
+    assert len(warehouse.store("marts").committed()) == 1
+    assert reporting.stored_reports(warehouse)["executive_kpis"].first().total_flights == 1
+
+    july = {"flightdate": date(2023, 7, 1), "run_id": 2, "loaded_at": datetime(2025, 1, 1)}
+    append(warehouse, flight(**july), flight(reporting_airline=None, **july))
+    for build in (building.refresh_marts, building.build_marts):
+        build(warehouse)
+        assert published(warehouse, "flight_month", "carrier_code") == [(date(2023, m, 1), "QV") for m in (6, 7)]
+        assert building.published_build(warehouse).read(building.QUARANTINED_FLIGHTS).count() == 2
+    assert all(finding.passed for finding in building.check_published(warehouse).collect())
+
+    building.build_marts(warehouse, gated=False)
+    assert len(published(warehouse, "flight_month")) == 4
+
+
+def test_a_refresh_after_a_lookup_reload_renames_all_months_and_a_repeated_code_stops_it(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    reload_carriers(warehouse, "Old")
+    append(warehouse, flight())
+    building.build_marts(warehouse)
+    append(warehouse, flight(flightdate=date(2023, 7, 1), run_id=2, loaded_at=datetime(2025, 1, 1)))
+    for name, touched in (("New", {Period(2023, 7)}), ("Newer", set())):
+        reload_carriers(warehouse, name)
+        assert building.refresh_marts(warehouse) == touched
+        assert published(warehouse, "carrier_name", "total_flights") == [(name, 1)] * 2
+
+    reload_carriers(warehouse, "Once", "Twice")
+    for build in (building.refresh_marts, building.build_marts, building.publish_tested_marts):
+        with pytest.raises(DataCheckError, match='"QV" in carriers'):
+            build(warehouse)
+    assert published(warehouse, "carrier_name", "total_flights") == [("Newer", 1)] * 2
+
+
+def test_rows_that_arrive_with_an_old_stamp_are_not_missed(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    append(warehouse, flight())
+    building.build_marts(warehouse)
+    append(warehouse, flight(dest="CCC", run_id=2, loaded_at=datetime(2000, 1, 1)))
+    building.refresh_marts(warehouse)
+    assert published(warehouse, "total_flights") == [(2,)]
+
+
+def test_stored_report_tables_can_be_sliced(spark, awkward_dir, tmp_path):
+    warehouse, slicers = Warehouse(spark, str(tmp_path), awkward_dir), {"carriers": ["QV", "NA"], "states": ["WE"]}
+    reporting.refresh_reports(warehouse, **slicers)
+    stored = reporting.stored_reports(warehouse)
+    for name in stored.keys() - {"data_quality_kpis", "rows_per_month", "run_history"}:
+        assert_same_rows(stored[name], getattr(reports, name)(spark, awkward_dir, **slicers))
+    assert_same_rows(stored["data_quality_kpis"], defined_rows("data_quality_kpis", awkward_dir))

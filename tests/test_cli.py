@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -77,7 +78,7 @@ def test_history_in_steps_and_a_restore_from_its_lake(tmp_path, published, selec
     assert select(second, "SELECT count(*) FROM raw_flights") == [(2011,)]
 
 
-def test_extracts_load_once_and_a_failed_data_test_sets_the_exit_status(tmp_path, select, caplog):
+def test_extracts_load_once_and_a_failed_data_test_sets_the_exit_status(tmp_path, select, caplog, capsys):
     inbox, warehouse = tmp_path / "inbox", tmp_path / "warehouse"
     inbox.mkdir()
     (inbox / "legs_2023_06.csv").write_text(csv_of([flight(), flight(dest=None)]))
@@ -90,6 +91,22 @@ def test_extracts_load_once_and_a_failed_data_test_sets_the_exit_status(tmp_path
     assert run("test", "--warehouse", warehouse) == 1
     assert "not_null on stage_flights.dest_airport_code (1)" in caplog.text
 
+    for command in (["build", "--mode", "gated"], ["reports"], ["build", "--mode", "incremental"], ["test"]):
+        assert run(*command, "--warehouse", warehouse) == 0
+    assert select(warehouse, "SELECT total_flights FROM airline_performance") == [(1,)]
+
+    capsys.readouterr()
+    assert run("expired", "--warehouse", warehouse) == 0
+    expired = capsys.readouterr().out.splitlines()
+    assert expired and all("/marts/" in folder and "batch=00000000" in folder for folder in expired)
+    assert all(Path(folder).exists() for folder in expired)
+
+    ((run_id,),) = select(warehouse, "SELECT DISTINCT run_id FROM raw_flights")
+    assert run("rollback", run_id, "--warehouse", warehouse) == 0
+    assert select(warehouse, "SELECT total_flights FROM airline_performance") == []
+    assert run("extracts", inbox, "--min-lines", 2, "--warehouse", warehouse) == 0
+    assert select(warehouse, "SELECT count(*) FROM raw_flights") == [(2,)]
+
 
 def test_a_single_query(awkward_dir, tmp_path):
     assert run("query", "cause_share", awkward_dir, "--save", tmp_path / "result", "--format", "json") == 0

@@ -5,11 +5,12 @@ from collections import defaultdict
 
 import pytest
 
+from gateclock.functions.csv_text import header_names
 from gateclock.quality.queries import header_drift
 from gateclock.schemas import REQUIRED_HEADERS
 from gateclock.sources import deliveries, queries
-from gateclock.sources.csv_records import split_records
-from gateclock.sources.files import ROWS_PER_BATCH
+from gateclock.sources.csv_records import CsvFile
+from gateclock.sources.files import ROWS_PER_BATCH, Spool
 from gateclock.sources.store import Store
 from tests.builders import BYTE_ORDER_MARK, csv_of, extract, flight, flights, frame, read_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -74,22 +75,29 @@ def noise(count):
 
 
 def test_headers_and_lines_of_random_text_are_as_in_the_standard_library(spark):
-    files = frame(spark, "flight_extracts", [extract(number, text) for number, text in enumerate(noise(4000))])
+    texts = noise(4000)
+    files = frame(spark, "flight_extracts", [extract(number, text) for number, text in enumerate(texts)])
+    in_sql = dict(files.select("file_id", header_names("csv_text")).collect())
     for row in rows_of(deliveries.validate(files)):
-        plain = PlainFile(row["csv_text"])
-        assert (row["header"], row["data_lines"]) == (plain.header or [""], plain.data_lines), row["csv_text"]
+        plain = PlainFile(text := texts[row["file_id"]])
+        assert (row["header"], row["data_lines"]) == (plain.header or [""], plain.data_lines), text
+        assert in_sql[row["file_id"]] == row["header"], text
 
 
-def test_records_of_random_text_are_as_in_the_standard_library():
+@pytest.mark.parametrize("chunk_bytes", [1, 2, 7, 1000])
+def test_records_of_random_text_are_as_in_the_standard_library_wherever_chunks_end(tmp_path, chunk_bytes):
     header = ["a", "b", "c"]
-    for text in (f"a,b,c\n{body}" for body in noise(4000)):
-        plain = PlainFile(text)
+    for text in (f"a,b,c\n{body}" for body in noise(4000 if chunk_bytes == 1000 else 800)):
+        plain, content = PlainFile(text), text.encode()
         expected = [
             dict.fromkeys(header) | {name: field or None for name, field in zip(header, record)} | {"record_no": number}
             for number, record in enumerate(plain.records, start=1)
         ]
-        records, is_unclosed = split_records(text.encode(), header, header)
-        assert (records.sort_by("record_no").to_pylist(), is_unclosed) == (expected, plain.is_unclosed), text
+        chunks = (content[start : start + chunk_bytes] for start in range(0, len(content), chunk_bytes))
+        csv = CsvFile(chunks, lambda: Spool(tmp_path.as_uri(), memory_bytes=3))
+        records = [record for block in csv.texts(header) for record in block.sort_by("record_no").to_pylist()]
+        assert (records, csv.is_unclosed, csv.data_lines()) == (expected, plain.is_unclosed, plain.data_lines), text
+    assert list(tmp_path.iterdir()) == []
 
 
 def file_of(spark, rows):
@@ -98,6 +106,7 @@ def file_of(spark, rows):
 
 def test_clock_times_take_halves_away_from_zero(spark):
     expected = {"0730": 730, "730.00": 730, "+730.5": 731, "-0.5": -1, "0.49999999999999999999": 0}
+    expected |= {str(number): number for number in (10**18, 2**63 - 1, -(2**63))}
     scanned = deliveries.scan_flights(file_of(spark, [flight(crsdeptime=text, tail_number=text) for text in expected]))
     assert {row.tail_number: row.crsdeptime for row in scanned.collect()} == expected
 
@@ -106,7 +115,7 @@ def test_clock_times_take_halves_away_from_zero(spark):
     ("column", "texts"),
     [
         ("depdelay", ["1e3", " 1", "1\n", "1.", ".5", "1,204.00", "NaN", "Infinity", "1d", "--", "٣", "9" * 400]),
-        ("deptime", ["07:45", "9" * 25]),
+        ("deptime", ["07:45", "9" * 25, "9" * 19 + ".5", str(2**63), f"{2**63 - 1}.5", str(-(2**63) - 1)]),
         ("flightdate", ["2023-6-1", "2023-02-29", "0000-01-01", "2023-06-01 ", "2023-06-01T08:00", "20230601"]),
     ],
 )

@@ -30,8 +30,9 @@ def test_the_presence_gate_names_missing_months_and_counts_those_beyond_its_limi
     require(Period(2023, 6), Period(2023, 8))
     with pytest.raises(DataCheckError, match=": 2023-05; 2023-09$"):
         require(Period(2023, 5), Period(2023, 9))
-    with pytest.raises(DataCheckError, match="and 5 more$"):
+    with pytest.raises(DataCheckError, match="and 5 more$") as refusal:
         require(Period(1990, 1), Period(1990, 1).plus(gates.MAX_NAMED_FAILURES + 4))
+    assert refusal.value.findings.count() == gates.MAX_NAMED_FAILURES + 5
 
 
 @pytest.mark.parametrize(

@@ -1,14 +1,18 @@
 """Loading files into a warehouse, compared with plain Python."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from gateclock.plans import loading, queries
 from gateclock.plans.warehouse import Warehouse
+from gateclock.quality.gates import DataCheckError
+from gateclock.schemas import AIRPORTS, CARRIERS
+from gateclock.sources import deliveries, folders
 from gateclock.sources.store import Batch
 from gateclock.sources.tables import read_archives
-from tests.builders import read_rows
+from tests.builders import NOON, csv_of, flight, flights, frame, read_rows, zipped
 from tests.comparing import assert_same_rows, rows_of
 from tests.plain_files import PlainArchive, PlainFile, delay_sum
 
@@ -155,3 +159,64 @@ def test_reloaded_sample_lookups_hold_the_newest_editions(spark, sample_dir):
     assert sorted((row["lookup_name"], row["entry_code"], row["entry_name"] or "") for row in stored) == sorted(
         (name, record[0], record[1]) for name, file in newest.items() for record in file.records
     )
+
+
+@pytest.mark.parametrize(
+    ("text", "reason"),
+    [
+        ('carrier_code,carrier_name\nA1,One\nA2,"Stray\nA3,Three\nA4,Four\n', "unclosed quote in record 2"),
+        ("code,name\nA1,One\n", "no column carrier_code"),
+    ],
+)
+def test_a_broken_edition_is_refused_and_both_lookups_stay(spark, awkward_dir, tmp_path, text, reason):
+    warehouse = Warehouse(spark, str(tmp_path), awkward_dir)
+    editions = [
+        {"edition_id": 1, "file_name": "airports.csv", "saved_at": NOON, "csv_text": "airport_code\nNEW\n"},
+        {"edition_id": 2, "file_name": "carriers.csv", "saved_at": NOON, "csv_text": text},
+    ]
+    with pytest.raises(DataCheckError, match=rf"carriers.csv \(edition 2\): {reason}"):
+        loading.replace_lookups(warehouse, frame(spark, "lookup_files", editions))
+    for lookup in (CARRIERS, AIRPORTS):
+        assert_same_rows(warehouse.lookup(lookup), read_rows(awkward_dir, lookup.name))
+
+
+def test_every_audited_path_leads_to_a_file_in_the_lake(spark, awkward_dir, tmp_path):
+    queries.load_audit(spark, awkward_dir, str(tmp_path))
+    landed = Warehouse(spark, str(tmp_path)).file_audit().where("lake_path IS NOT NULL").collect()
+    assert all((tmp_path / "lake" / row.stored_path).is_file() for row in landed)
+    assert [row.file_name for row in landed if row.stored_path != row.lake_path] == ["../_odd: ñame"]
+
+
+@pytest.mark.parametrize("land", [True, False])
+def test_archives_of_many_blocks_load_wholly_or_not_at_all(spark, tmp_path, monkeypatch, land):
+    monkeypatch.setattr(deliveries, "BLOCK_BYTES", 701)
+    whole = csv_of(flights(150, origincityname='Two\r\n"lines"\n' * 5), lineterminator="\r\n")
+    bad_last_record = csv_of([flight(distance="far")]).split("\n", 1)[1]
+    texts = [whole, whole + bad_last_record, whole + '2023-06-01,"never closed\n' + "more,lines\n" * 2000]
+    inbox = tmp_path / "an inbox"
+    inbox.mkdir()
+    for month, text in enumerate(texts, start=1):
+        (inbox / f"legs_2023_{month}.zip").write_bytes(zipped({"legs.csv": text}))
+    # The checksum of this made-up archive is wrong, which shows only after its last block.
+    damaged = bytearray(zipped({"legs.csv": whole}))
+    damaged[damaged.rindex(b"PK\x01\x02") + 16] ^= 1
+    (inbox / "legs_2023_4.zip").write_bytes(damaged)
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("gateclock-*"))
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    loading.load_history(warehouse, folders.read_archive_folder(spark, str(inbox)), min_lines=1, land=land)
+    statuses = dict(warehouse.file_audit().select("period_month", "status").collect())
+    assert statuses == {1: "loaded", 2: "bad_value", 3: "bad_value", 4: "bad_zip"}
+    assert_same_rows(warehouse.raw_flights().select(*PlainFile(whole).rows[0]), PlainFile(whole).rows)
+    assert [path.read_bytes().decode() for path in sorted(tmp_path.glob("warehouse/lake/raw/*/*/*"))] == texts * land
+    assert set(shared.glob("gateclock-*")) == before
+
+
+def test_a_file_of_several_real_blocks_loads_by_its_path(spark, tmp_path):
+    header, body = csv_of(flights(1000, depdelay=2.0)).split("\n", 1)
+    copies = 3 * deliveries.BLOCK_BYTES // len(body)
+    (tmp_path / "legs_2023_6.csv").write_text(f"{header}\n{body * copies}")
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    loading.load_new_extracts(warehouse, folders.read_extract_folder(spark, str(tmp_path)), "manual", land=False)
+    assert warehouse.raw_flights().selectExpr("count(*)", "sum(depdelay)").first() == (1000 * copies, 2000 * copies)

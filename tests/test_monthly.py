@@ -48,7 +48,7 @@ def test_a_month_without_an_accepted_archive_fails_before_the_build(spark, awkwa
         monthly.run_month(warehouse, read_archives(spark, awkward_dir), year=1999, anchor=date(2023, 2, 10))
     assert warehouse.store("marts").committed() == []
     (run,) = warehouse.load_runs().collect()
-    assert (run.run_type, run.run_status, run.failed_task) == ("scheduled", "failed", "validate")
+    assert (run.run_type, run.run_status, run.failed_task) == ("scheduled", "failed", "download")
     (month,) = warehouse.store("runs").read_all(monthly.PERIOD_AUDIT).collect()
     assert (month.run_id, month.status, month.archives_rejected) == (run.run_id, "failed", 3)
 
