@@ -1,24 +1,24 @@
 """Which airports feed delay into the network: weighted PageRank against the direction of the delayed flights.
 
-Flights are summed per route once, and only routes take part in the iteration. The airports are dealt into as many
-blocks as it takes to bound the links per block. In each pass, a join carries the scores across blocks, and every block
-then settles the flow among its own airports in one task (block Jacobi). A network that fits one block needs one pass.
+Flights are summed per route once, and only routes take part in the iteration. A step joins the scores to the routes and
+sums them per airport, so it is distributed at every size, and a hub's sums are taken before they are shuffled.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.text import has_text
-from gateclock.operators.totals import counted_as, totals_by
-from gateclock.runtime import checkpointed, ship_code_with_tasks
+from gateclock.operators.totals import totals_by
+from gateclock.runtime import checkpointed
 from gateclock.schemas import ROUTE
 
-LINKS_PER_BLOCK = 500_000
+MAX_STEPS = 400
+# So many steps make one job, after which the lineage is cut and the progress measured.
+STEPS_PER_CHECKPOINT = 5
+
+
+class ConvergenceError(RuntimeError):
+    """An iteration has not settled within its limit of steps."""
 
 
 def _delay_by_route(flights: DataFrame) -> DataFrame:
@@ -31,65 +31,53 @@ def _delay_by_route(flights: DataFrame) -> DataFrame:
 def _delay_balance(routes: DataFrame) -> DataFrame:
     outgoing = routes.select("taker", "minutes").toDF("airport_code", "exported_delay_min")
     incoming = routes.select("giver", "minutes").toDF("airport_code", "imported_delay_min")
-    return totals_by(["airport_code"], outgoing, incoming.select("*", counted_as("links"))).fillna(0)
+    return totals_by(["airport_code"], outgoing, incoming).fillna(0)
 
 
-def _settled(airports: pa.Table, links: pa.Table, steps: int) -> pa.Table:
-    """One block's airports with the `score` that their `inflow` gives them once it has spread along its links."""
-    givers, takers = (pc.index_in(links[end], airports["airport_code"]).to_numpy() for end in ("giver", "taker"))
-    shares = links["share"].to_numpy()
-    scores = inflow = airports["inflow"].to_numpy()
-    for _ in range(steps):
-        scores = inflow + np.bincount(takers, shares * scores[givers], len(airports))
-    return airports.append_column("score", pa.array(scores))
-
-
-def _one_pass(fed: DataFrame, scores: DataFrame, links: DataFrame, blocks: int, steps: int) -> DataFrame:
-    """The `fed` airports with their next `score`, after the `scores` of other blocks have added to their `inflow`."""
+def _links(routes: DataFrame, airports: DataFrame, damping: float) -> DataFrame:
+    """The `share` of a giver's score that each taker gets. A link of no share to itself keeps every airport in."""
+    givers = airports.select("airport_code", "imported_delay_min").toDF("giver", "all_minutes")
+    share = damping * F.col("minutes") / F.col("all_minutes")
+    links = routes.join(givers, "giver").select("giver", "taker", share.alias("share"))
+    return links.union(givers.select("giver", "giver", F.lit(0.0)))
 
-    def block_of(airport: str) -> Column:
-        return F.pmod(F.xxhash64(airport), blocks)
 
-    is_inner = block_of("giver") == block_of("taker")
-    if blocks > 1:
-        crossing = links.where(~is_inner).join(scores, F.col("giver") == F.col("airport_code"))
-        received = crossing.select("taker", F.col("share") * F.col("score")).toDF("airport_code", "inflow")
-        fed = totals_by(["airport_code"], fed, received)
-    by_block = fed.groupBy(block_of("airport_code")).cogroup(links.where(is_inner).groupBy(block_of("taker")))
-    schema = f"{fed.schema.toDDL()}, score double"
-    ship_code_with_tasks()
-    return by_block.applyInArrow(lambda airports, inner_links: _settled(airports, inner_links, steps), schema)
+def _stepped(scores: DataFrame, links: DataFrame, even_feed: float) -> DataFrame:
+    """Each `giver` with its next `score`, and with the one before as `earlier_score`."""
+    return (
+        links.join(scores, "giver")
+        .groupBy("taker")
+        .agg(
+            (even_feed + F.sum(F.col("share") * F.col("score"))).alias("score"),
+            F.max(F.when(F.col("giver") == F.col("taker"), F.col("score"))).alias("earlier_score"),
+        )
+        .withColumnRenamed("taker", "giver")
+    )
 
 
 def delay_influence(
-    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, links_per_block: int = LINKS_PER_BLOCK
+    flights: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = MAX_STEPS
 ) -> DataFrame:
     """Each airport's exported and imported delay minutes, and its `influence`; the influences add up to 1.
 
-    The passes end when the scores have moved by less than `tolerance` of their sum.
+    The steps end when one moves the scores by less than `tolerance` of their sum. Raises `ConvergenceError` if that has
+    not happened after `max_steps`.
     """
     routes = checkpointed(_delay_by_route(flights))
     airports = checkpointed(_delay_balance(routes))
-    airport_count, link_count = airports.agg(F.count("*"), F.sum("links")).first()
-    if airport_count == 0:
-        return airports.drop("links").withColumn("influence", F.lit(0.0))
-
-    givers = airports.select("airport_code", "imported_delay_min").toDF("giver", "all_minutes")
-    share = damping * F.col("minutes") / F.col("all_minutes")
-    links = routes.join(givers, "giver").select("giver", "taker", share.alias("share"))
-    blocks = math.ceil(link_count / links_per_block)
-    # Every step shrinks the error by the damping at least, so this many reach the tolerance from any start.
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-
-    score = F.col("score")
-    # What is not passed along a link feeds all airports evenly: a part of every score, and all of a dead end's.
-    unlinked = F.when(F.col("links") == 0, score).otherwise((1 - damping) * score)
-    progress = (F.sum(score), F.avg(unlinked), F.sum(F.abs(score - F.col("earlier_score"))))
-    scores, even_feed = airports.withColumn("score", F.lit(0.0)), 1.0
-    for _ in range(1 if blocks == 1 else steps):
-        fed = scores.select(*airports.columns, score.alias("earlier_score"), F.lit(even_feed).alias("inflow"))
-        scores = checkpointed(_one_pass(fed, scores, links, blocks, steps))
-        total, even_feed, moved = scores.agg(*progress).first()
-        if moved <= tolerance * total:
-            break
-    return scores.select(*airports.columns, (score / total).alias("influence")).drop("links")
+    links = checkpointed(_links(routes, airports, damping))
+
+    score, earlier = F.col("score"), F.col("earlier_score")
+    scores, even_feed = airports.select(F.col("airport_code").alias("giver"), F.lit(1.0).alias("score")), 1 - damping
+    for _ in range(0, max_steps, STEPS_PER_CHECKPOINT):
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = _stepped(scores, links, even_feed)
+        scores = checkpointed(scores)
+        total, moved, lost = scores.agg(F.sum(score), F.sum(F.abs(score - earlier)), F.avg(earlier - score)).first()
+        if total is None or moved <= tolerance * total:
+            influence = scores.select(F.col("giver").alias("airport_code"), (score / total).alias("influence"))
+            return airports.join(influence, "airport_code")
+        # Any even feed leads to the same proportions. One that just makes up for what is not passed on, by restarts
+        # and at dead ends, gets there soonest.
+        even_feed += lost
+    raise ConvergenceError(f"The influence of the airports has not settled after {max_steps} steps")
