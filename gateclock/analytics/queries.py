@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gateclock.analytics import (
     anomalies,
     congestion,
+    connections,
     estimates,
     influence,
     knock_on,
@@ -51,6 +52,11 @@ def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.delay_by_crowding(read_flights(spark, data_dir, OUTCOME))
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each airport and carrier, how often delays and cancellations break the transfers of its timetable."""
+    return connections.broken_transfers(read_flights(spark, data_dir, OUTCOME))
+
+
 def volume_punctuality_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each airport, whether its quieter months were more punctual.
 

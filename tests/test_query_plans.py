@@ -8,9 +8,14 @@ from gateclock.catalog import named_queries
 from gateclock.functions.periods import Period, in_months, period_between
 from gateclock.operators.staging import stage
 from gateclock.plans import queries as jobs
+from gateclock.plans.building import unapplied_rows
+from gateclock.plans.loading import pending
 from gateclock.plans.warehouse import Warehouse
 from gateclock.quality.checks import incomplete_flights
-from gateclock.schemas import RAW_FLIGHTS
+from gateclock.reports.monitoring import load_totals
+from gateclock.schemas import FLIGHT_EXTRACTS, RAW_FLIGHTS
+from gateclock.sources.deliveries import EXTRACTS
+from gateclock.sources.folders import read_archive_folder, read_extract_folder
 from gateclock.sources.tables import read_table
 
 QUERIES = named_queries()
@@ -69,3 +74,39 @@ def test_a_range_of_periods_prunes_the_raw_tables_folders(spark, awkward_dir, tm
     jobs.append_raw_load(spark, awkward_dir, str(tmp_path))
     june = Warehouse(spark, str(tmp_path)).raw_flights().where(period_between(Period(2023, 6), Period(2023, 6)))
     assert "period_month" in lines("PartitionFilters", plan(june))
+
+
+def test_a_trend_scans_only_the_dates_of_its_months(spark, sample_dir, plan):
+    pushed = lines("PushedFilters", plan(QUERIES["on_time_trend"](spark, sample_dir, Period(2023, 6), Period(2023, 6))))
+    assert "GreaterThanOrEqual(flightdate,2023-06-01)" in pushed
+    assert "LessThan(flightdate,2023-07-01)" in pushed
+
+
+def test_the_map_drops_unplaced_origins_ahead_of_the_shuffle(spark, sample_dir, plan):
+    text = plan(QUERIES["airport_map_points"](spark, sample_dir))
+    assert re.findall(r"^\(\d+\) (Exchange|\w+Join)", text, re.MULTILINE)[:2] == ["BroadcastHashJoin", "Exchange"]
+    assert lines("Join type", text).startswith("LeftSemi")
+
+
+def test_connections_are_counted_without_a_join(spark, sample_dir, plan):
+    assert not re.search("Join|Cartesian|Python|Arrow", plan(QUERIES["missed_connections"](spark, sample_dir)))
+
+
+def test_a_refresh_finds_new_loads_by_a_filter_that_skips_the_old_ones(spark, awkward_dir, plan):
+    raw = read_table(spark, awkward_dir, RAW_FLIGHTS)
+    new, count = unapplied_rows(raw, load_totals(raw.where("run_id <= 4")))
+    assert count == raw.where("run_id > 4").count()
+    assert "GreaterThan(loaded_at,2025-01-01" in lines("PushedFilters", plan(new))
+
+
+def test_the_contents_of_files_are_not_shuffled_to_find_the_pending_ones(spark, awkward_dir, tmp_path, plan):
+    jobs.append_raw_load(spark, awkward_dir, str(tmp_path))
+    other = spark.newSession()
+    other.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    waiting = pending(Warehouse(other, str(tmp_path)), read_table(other, awkward_dir, FLIGHT_EXTRACTS), EXTRACTS)
+    assert not re.search(r"\bExchange", plan(waiting))
+
+
+@pytest.mark.parametrize("read_folder", [read_archive_folder, read_extract_folder])
+def test_folders_of_flight_files_are_only_listed(spark, tmp_path, plan, read_folder):
+    assert "content" not in lines("ReadSchema", plan(read_folder(spark, str(tmp_path))))

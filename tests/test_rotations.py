@@ -5,11 +5,11 @@ from collections import Counter
 
 import pytest
 
-from gateclock.analytics import knock_on, root_causes, rotations
+from gateclock.analytics import knock_on, queries, root_causes, rotations
 from gateclock.operators.inputs import read_flights
 from gateclock.schemas import CAUSES, RAW_FLIGHTS
 from gateclock.sources.tables import read_table
-from tests.builders import RAW_CAUSES, awkward_flights, flight, frame, write_tables
+from tests.builders import RAW_CAUSES, awkward_flights, flight, flights, frame, write_tables
 from tests.comparing import assert_same_rows, defined_rows, grouped
 
 
@@ -77,3 +77,15 @@ def walked_root_causes(legs):
 def test_root_causes_are_traced_to_any_depth(sliced_legs, crowded_dir, legs_per_block):
     expected = walked_root_causes(defined_rows("legs", crowded_dir))
     assert_same_rows(root_causes.traced_minutes(sliced_legs, legs_per_block), expected)
+
+
+def test_the_connections_of_a_busy_hub_equal_a_count_of_all_pairs(spark, tmp_path):
+    chance, rows = random.Random(3), []
+    for number in range(3000):
+        ends = chance.sample(["HUB", chance.choice("ABC")], 2)
+        leaves, lands = (chance.randrange(24) * 100 + chance.randrange(60) for _ in range(2))
+        changes = dict(zip(("origin", "dest"), ends), crsdeptime=leaves, crsarrtime=lands, cancelled=number % 20 * 1.0)
+        delays = {name: chance.choice([None, chance.randrange(-40, 400) / 2]) for name in ("depdelay", "arrdelay")}
+        rows += flights(1 + number % 2, **changes, **delays)
+    data_dir = write_tables(tmp_path, raw_flights=rows)
+    assert_same_rows(queries.missed_connections(spark, data_dir), defined_rows("missed_connections", data_dir))
