@@ -17,10 +17,10 @@ SELECT
     delayed_departures / total_departures * 100 AS delay_rate_pct,
     avg_delay_min,
     -- The labels of the causes, in the order in which they win ties.
-    ['Late aircraft', 'Carrier', 'Weather', 'NAS / ATC'][list_position([
-        late_aircraft >= carrier AND late_aircraft >= weather AND late_aircraft >= nas,
-        carrier >= weather AND carrier >= nas,
-        weather >= nas,
-        true
-    ], true)] AS dominant_delay_cause
+    CASE
+        WHEN late_aircraft >= carrier AND late_aircraft >= weather AND late_aircraft >= nas THEN 'Late aircraft'
+        WHEN carrier >= weather AND carrier >= nas THEN 'Carrier'
+        WHEN weather >= nas THEN 'Weather'
+        ELSE 'NAS / ATC'
+    END AS dominant_delay_cause
 FROM summed LEFT JOIN airports ON airport_code = origin_airport_code
