@@ -104,8 +104,8 @@ def _sample(labelled: DataFrame, texts_by_language: dict[str, int], sample_texts
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         languages = piece["language"].to_numpy().astype(np.int64)
-        keys = np.concatenate([languages[owners] << 32 | hashes for owners, hashes in ngrams(piece["text"].to_pylist())])
-        keys, counts = np.unique(keys, return_counts=True)
+        found = [languages[owners] << 32 | hashes for owners, hashes in ngrams(piece["text"].to_pylist())]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
         yield pa.record_batch({"language": keys >> 32, "ngram": keys & 0xFFFFFFFF, "count": counts})
 
 

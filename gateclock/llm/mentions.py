@@ -116,7 +116,7 @@ def _candidates(text: str) -> Iterator[Span]:
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
-    """The one or two tokens before a span, and the tokens on both sides, with `{}` for the span. Each holds a letter."""
+    """The one or two tokens before a span, and those on both sides, with `{}` for the span. Each holds a letter."""
     before = _CONTEXT_TOKEN.findall(text[max(0, span.start - _CONTEXT_CHARS) : span.start].lower())
     after = _CONTEXT_TOKEN.findall(text[span.end : span.end + _CONTEXT_CHARS].lower())
     forms = ([*before[-1:], "{}"], [*before[-2:], "{}"], [*before[-1:], "{}", *after[:1]])

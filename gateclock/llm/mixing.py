@@ -35,7 +35,7 @@ def prose_quality(size: Column) -> Column:
 class Recipe:
     """What to mix.
 
-    `source_weight` is a column over one row per source, with its `source` and `source_size`; a source without a positive
+    `source_weight` is a column over one row per source, with its `source` and `source_size`; one without a positive
     weight is left out. The sources share `budget` times the size of all documents, but none is taken more than
     `max_epochs` times. `quality` makes a document's sampling weight from its size and any of its columns.
     """

@@ -13,7 +13,7 @@ from gateclock.llm.bpe import Encoder, MergeTable, decode, with_token_ids
 from gateclock.llm.tokenizer import load_tokenizer
 from tests.llm import corpora
 
-FRAGMENTS = ["<|endoftext|>", "<|end", " ", "  ", "\n", "'s", "'LL", "aaaa", "0000", " the", "ing", "\x1c", "\x85", "\u0558"]
+FRAGMENTS = ["<|endoftext|>", "<|end", "  ", "'s", "'LL", "aaaa", "0000", " the", "ing", *" \n\x1c\x85\u0558"]
 
 
 @pytest.fixture(scope="module")

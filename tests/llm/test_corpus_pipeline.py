@@ -38,7 +38,13 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, library_tok
 
 @pytest.mark.parametrize(
     ("name", "rows_out"),
-    [("language_id", 8), ("simhash_near_dedup", 7), ("pii_redaction", 12), ("source_mixing", None), ("bpe_encoding", 12)],
+    [
+        ("language_id", 8),
+        ("simhash_near_dedup", 7),
+        ("pii_redaction", 12),
+        ("source_mixing", None),
+        ("bpe_encoding", 12),
+    ],
 )
 def test_each_stage_takes_odd_rows(spark, name, rows_out):
     docs = corpora.with_clashes(corpora.documents(spark, corpora.odd_rows()))

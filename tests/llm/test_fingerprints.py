@@ -36,7 +36,8 @@ def test_likeness_follows_the_weighted_shingles_of_whole_texts(spark):
     compared = spark.createDataFrame(pairs, "first string, second string").withColumns(
         {f"{name}_print": fingerprint(name, samples=512) for name in ("first", "second")}
     )
-    for first, second, estimate in compared.select("first", "second", likeness("first_print", "second_print")).collect():
+    estimates = compared.select("first", "second", likeness("first_print", "second_print"))
+    for first, second, estimate in estimates.collect():
         left, right = shingles(first), shingles(second)
         assert estimate == pytest.approx((left & right).total() / (left | right).total(), abs=0.07)
 

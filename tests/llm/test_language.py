@@ -21,7 +21,8 @@ def test_ngrams_stay_within_words_and_texts():
 
 def test_chance_hits_of_a_fuller_filter_do_not_win():
     slots = np.random.default_rng(0).random((2, 2**SLOT_BITS)) < [[0.9], [0.1]]
-    filters = LanguageFilters(("full", "sparse"), np.packbits(slots, axis=0, bitorder="little"), slots.mean(axis=1) ** 3)
+    masks = np.packbits(slots, axis=0, bitorder="little")
+    filters = LanguageFilters(("full", "sparse"), masks, slots.mean(axis=1) ** 3)
     shares, _ = filters.shares([corpora.prose(0, 20_000, "".join(map(alphabet, range(3000))))])
     assert shares[0] == pytest.approx([0, 0], abs=0.03)
 

@@ -40,12 +40,13 @@ def test_diagonals_merge_across_edits_and_spans_are_verified(spark):
 
 
 def test_notices_are_found_without_their_names(spark):
-    reworded = [re.sub("Apache|General|Mozilla|copy", "the said Acme", notice.text.replace(",", "\n *")) for notice in NOTICES]
+    wrapped = (notice.text.replace(",", "\n *") for notice in NOTICES)
+    reworded = [re.sub("Apache|General|Mozilla|copy", "the said Acme", text) for text in wrapped]
     assert [{span[0] for span in found} for found in spans(spark, reworded)] == [{notice.label} for notice in NOTICES]
 
 
 def test_the_report_counts_every_place_of_the_names(spark, sample_dir, tmp_path):
-    tricky = ["MIT_license mit-LICENSE mit mit license", "MİT license, mit licenseé, mit\u00a0license", "public license"]
+    tricky = ["MIT_license mit-LICENSE mit mit license", "MİT license, mit licenseé, mit\u00a0license, public license"]
     named = [(doc_id, text) for text in [*tricky, "Apache License: General Public License"] for doc_id in (9, 9, None)]
     rows = corpora.sample_rows(sample_dir) + corpora.odd_rows() + named
     report = queries.license_scan(spark, corpora.write_documents(tmp_path, rows))

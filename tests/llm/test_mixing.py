@@ -47,7 +47,7 @@ def test_sources_come_near_their_reshared_targets_in_any_partitioning(spark, sam
 
 
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
-    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.lit("s").alias("source"))
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'a b' AS text", "'s' AS source")
     recipe = Recipe(F.lit(1), budget=1.05, quality=lambda size: F.when(F.col("doc_id") % 2 == 0, 0.8).otherwise(0.2))
     copies = Counter((row.doc_id % 2, row.copies) for row in mix_counts(docs, recipe).collect())
     assert copies[0, 2] + copies[1, 2] == 1000

@@ -13,6 +13,7 @@ from gateclock.llm.pii import redact, with_pii_spans
 from tests.llm import corpora
 
 CARD = "4111111111111111"
+FRAGMENTS = [*"a_@..-+ (0é", "25", "256", "1.2", "b.c", "x" * 23, CARD, "+44 20 7946"]
 
 
 def plain_matches(text):
@@ -42,7 +43,7 @@ def found_texts(docs, **options):
 
 
 @settings(max_examples=2000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a_@..-+ (0é", "25", "256", "1.2", "b.c", "x" * 23, CARD, "+44 20 7946"]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 def test_the_linear_rules_match_what_the_plain_patterns_match(parts):
     assert rule_spans("".join(parts)) == plain_matches("".join(parts))
 
