@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -22,22 +22,25 @@ from gateclock.runtime import ship_code_with_tasks
 
 TREE_TOKENS = 16_384
 TREE_CONVERSATIONS = 1024
+# Far more turns than a model can attend to. No row holds more, however many rows share a `conv_id`.
+PART_TURNS = 4096
 LOSS_ROLE = "assistant"
 
 _INTERVAL = {"start": pa.int32(), "end": pa.int32()}
 _NODE = _INTERVAL | {"parent": pa.int32(), "weight": pa.int32(), "ancestors": pa.list_(pa.struct(_INTERVAL))}
+_MEMBER = {"conv_id": pa.int64(), "part": pa.int64(), "parts": pa.int64()}
 TREES = pa.schema(
     {
         "token_ids": pa.list_(pa.int32()),
         "position_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "nodes": pa.list_(pa.struct(_NODE)),
-        "conversations": pa.list_(pa.struct({"conv_id": pa.int64(), "last_node": pa.int32()})),
+        "conversations": pa.list_(pa.struct(_MEMBER | {"last_node": pa.int32()})),
     }
 )
 CONVERSATIONS = pa.schema(
     {
-        "conv_id": pa.int64(),
+        **_MEMBER,
         "formatted": pa.string(),
         "turns": pa.list_(pa.struct({"role": pa.string(), "text": pa.string()})),
         "loss_text": pa.string(),
@@ -69,7 +72,7 @@ class _Tree:
         same = [self.turns[node].content == turn.content for node, turn in zip(self._branch, turns)]
         return [*same, False].index(False)
 
-    def add(self, conv_id: int | None, turns: Sequence[_Turn]) -> None:
+    def add(self, member: dict, turns: Sequence[_Turn]) -> None:
         del self._branch[self.shared_turns(turns) :]
         for turn in turns[len(self._branch) :]:
             parent = self._branch[-1] if self._branch else None
@@ -80,7 +83,7 @@ class _Tree:
             self.nodes.append(dict(start=start, end=self.tokens, parent=parent, weight=0, ancestors=ancestors))
         for node in self._branch:
             self.nodes[node]["weight"] += 1
-        self.conversations.append({"conv_id": conv_id, "last_node": self._branch[-1]})
+        self.conversations.append(member | {"last_node": self._branch[-1]})
 
     def row(self) -> dict:
         depths = (sum(span["end"] - span["start"] for span in node["ancestors"]) for node in self.nodes)
@@ -102,8 +105,8 @@ def _visible(node: dict) -> list[dict]:
     return [*ancestors, {"start": node["start"], "end": node["end"]}]
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, loss_role: str) -> Iterator[tuple[int, list]]:
-    """Each conversation's id and turns. A text is encoded apart from its marks, so the loss covers exactly the text."""
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, loss_role: str) -> Iterator[tuple[dict, list]]:
+    """Each conversation with its turns. A text is encoded apart from its marks, so the loss covers exactly the text."""
     encoder, template = Encoder(tokenizer), ChatTemplate(tokenizer.special)
     for piece in pieces(batches):
         conversations = [[(turn["role"], turn["text"]) for turn in turns] for turns in piece["turns"].to_pylist()]
@@ -113,30 +116,45 @@ def _encoded(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, loss_role:
         for content, *ids in zip(contents, parts[::3], parts[1::3], parts[2::3]):
             mask = np.repeat([False, content[0] == loss_role, False], list(map(len, ids)))
             encoded[content] = _Turn(content, np.concatenate(ids), mask)
-        for conv_id, turns in zip(piece["conv_id"].to_pylist(), conversations):
-            yield conv_id, [encoded[content] for content in turns]
+        for member, turns in zip(piece.select(list(_MEMBER)).to_pylist(), conversations):
+            yield member, [encoded[content] for content in turns]
 
 
-def _trees(conversations: Iterable[tuple[int, list]], max_tokens: int, max_conversations: int) -> Iterator[dict]:
+def _trees(conversations: Iterable[tuple[dict, list]], max_tokens: int, max_conversations: int) -> Iterator[dict]:
     tree = _Tree()
-    for conv_id, turns in conversations:
+    for member, turns in conversations:
         shared = tree.shared_turns(turns)
         added = sum(len(turn.token_ids) for turn in turns[shared:])
         has_room = len(tree.conversations) < max_conversations and (not added or tree.tokens + added <= max_tokens)
         if tree.conversations and not (shared and has_room):
             yield tree.row()
             tree = _Tree()
-        tree.add(conv_id, turns)
+        tree.add(member, turns)
     if tree.conversations:
         yield tree.row()
 
 
+def _conversations(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each conversation's `turns` in order, in as many `parts` as it takes to bound them."""
+    content = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("content")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "content")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        turns.select(F.col("conv_id").cast("bigint"), "turn", content)
+        .withColumn("place", F.row_number().over(in_order) - 1)
+        .withColumn("parts", F.ceil(F.count("*").over(whole) / part_turns))
+        .groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part"), "parts")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "content")))["content"].alias("turns"))
+    )
+
+
 def prefix_trees(
     turns: DataFrame,
     tokenizer: Tokenizer,
     max_tokens: int = TREE_TOKENS,
     max_conversations: int = TREE_CONVERSATIONS,
     loss_role: str = LOSS_ROLE,
+    part_turns: int = PART_TURNS,
 ) -> DataFrame:
     """One row per tree of conversations with the same first turn, from rows of `conv_id`, `turn`, `role` and `text`.
 
@@ -144,17 +162,16 @@ def prefix_trees(
       has in its own conversations, and `loss_mask` marks the texts of `loss_role`.
     - `nodes` has one entry per turn: its tokens from `start` to `end`, its `parent`, its `weight` (the conversations
       through it) and the intervals of its `ancestors`. A token attends to those, and to its own node up to itself.
-    - `conversations` names each `conv_id` and its `last_node`.
+    - `conversations` names each `conv_id` and its `last_node`, and says which `part` of how many `parts` this is.
 
-    A tree that would outgrow `max_tokens` or `max_conversations` goes on in another row. No conversation is cut: a
-    longer one gets a longer row. Null roles and texts are empty. Turns go by number, nulls last, then by role and text,
-    and a repeated row is a repeated turn. Rows with a null `conv_id` form one conversation. Other columns are ignored.
+    A tree that would outgrow `max_tokens` or `max_conversations` goes on in another row, and a longer conversation gets
+    a longer row. Only one of more than `part_turns` turns has further parts, each attending to itself alone. Null roles
+    and texts are empty. Turns go by number, nulls last, then by role and text, and a repeated row is a repeated turn.
+    Rows with a null `conv_id` form one conversation. Other columns are ignored, and an empty table has no trees.
     """
-    content = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("content")
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", content)))["content"]
-    conversations = turns.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(in_order.alias("turns"))
-    routed = conversations.withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-    depth_first = routed.repartitionByRange("path", "conv_id").sortWithinPartitions("path", "conv_id").drop("path")
+    routed = _conversations(turns, part_turns).withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
+    order = ("path", "conv_id", "part")
+    depth_first = routed.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = _trees(_encoded(batches, tokenizer, loss_role), max_tokens, max_conversations)
@@ -164,34 +181,34 @@ def prefix_trees(
     return depth_first.mapInArrow(build, from_arrow_schema(TREES))
 
 
-def _branches(trees: pa.RecordBatch) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """For each node at which conversations end: their ids, and the tokens and loss mask that the node can see."""
+def _branches(trees: pa.RecordBatch) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
+    """For each node at which conversations end: those, and the tokens and loss mask that the node can see."""
     for index, (nodes, members) in enumerate(zip(trees["nodes"].to_pylist(), trees["conversations"].to_pylist())):
         per_token = (trees[name][index].values for name in ("token_ids", "position_ids", "loss_mask"))
         ids, positions, mask = (values.to_numpy(zero_copy_only=False) for values in per_token)
-        endings: dict[int, list[int]] = {}
+        endings: dict[int, list[dict]] = {}
         for member in members:
-            endings.setdefault(member["last_node"], []).append(member["conv_id"])
-        for node, conv_ids in endings.items():
+            endings.setdefault(member["last_node"], []).append(member)
+        for node, ending in endings.items():
             seen = np.concatenate([np.arange(span["start"], span["end"]) for span in _visible(nodes[node])])
             if not np.array_equal(positions[seen], np.arange(len(seen))):
-                raise ValueError(f"The positions in conversation {conv_ids[0]} do not follow its intervals")
-            yield conv_ids, ids[seen], mask[seen]
+                raise ValueError(f"The positions of {ending[0]} do not follow its intervals")
+            yield ending, ids[seen], mask[seen]
 
 
 def read_conversations(trees: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """What a model sees of each conversation in `prefix_trees`, decoded from the tokens that its last turn attends to.
 
-    Gives `conv_id`, the `formatted` text, its `turns` (role and text), and the unescaped `loss_text` under the mask.
+    Gives `conv_id`, `part`, `parts`, the `formatted` text, its `turns`, and the unescaped `loss_text` under the mask.
     """
 
     def conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         decoder, template = Decoder(tokenizer), ChatTemplate(tokenizer.special)
         for piece in pieces(batches):
-            for conv_ids, ids, mask in _branches(piece):
+            for members, ids, mask in _branches(piece):
                 formatted, masked = decoder.decode(pa.array([ids, ids[mask]]))
                 read = dict(formatted=formatted, turns=template.turns(formatted), loss_text=template.unescape(masked))
-                yield from (read | {"conv_id": conv_id} for conv_id in conv_ids)
+                yield from (member | read for member in members)
 
     ship_code_with_tasks()
     return trees.select(*TREES.names).mapInArrow(

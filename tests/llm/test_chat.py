@@ -44,7 +44,7 @@ def test_shared_turns_are_emitted_once_depth_first(spark, tokenizer, library_tok
     assert [node.parent for node in tree.nodes] in ([None, 0, 1, 0], [None, 0, 0, 2])
     assert [node.start for node in tree.nodes] + [len(tree.token_ids)] == [0] + [node.end for node in tree.nodes]
 
-    for conv_id, last_node in tree.conversations:
+    for conv_id, *_, last_node in tree.conversations:
         node = tree.nodes[last_node]
         visible = [place for span in [*node.ancestors, node] for place in range(span.start, span.end)]
         alone = "".join(f"<turn>{role}<says>{text}</turn>" for role, text in conversations[conv_id])
@@ -89,6 +89,14 @@ def test_odd_rows(spark, tokenizer):
     }
 
 
+def test_a_conversation_of_very_many_turns_goes_on_in_parts(spark, tokenizer):
+    turns = [(role, str(number)) for number in range(12) for role in ("user", "assistant")]
+    trees = prefix_trees(spark.createDataFrame(turn_rows({1: turns}), TURNS), tokenizer, part_turns=10)
+    parts = read_conversations(trees, tokenizer).orderBy("part").collect()
+    assert [(row.part, row.parts, len(row.turns)) for row in parts] == [(0, 3, 10), (1, 3, 10), (2, 3, 4)]
+    assert [tuple(turn) for row in parts for turn in row.turns] == turns
+
+
 def test_wrong_positions_are_noticed(spark, tokenizer):
     trees = prefix_trees(spark.createDataFrame([(1, 0, "user", "Hi")], TURNS), tokenizer)
     with pytest.raises(Exception, match="do not follow its intervals"):
