@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gateclock.llm import bpe, language, licenses, mixing, pii, sharding, simhash, top_k
 from gateclock.llm.license_templates import FAMILY_NAMES, TEMPLATES
 from gateclock.llm.mentions import RULE_KINDS
-from gateclock.llm.tables import DOCUMENTS, EMBEDDINGS
+from gateclock.llm.tables import DOCUMENTS, EMBEDDINGS, documents_for_python
 from gateclock.llm.tokenizer import load_tokenizer
 from gateclock.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id of its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir, DOCUMENTS))
+    groups = simhash.near_duplicate_groups(documents_for_python(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -101,7 +101,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = sharding.S
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and a digest of the text decoded from them."""
     both = bpe.round_trip("text", load_tokenizer(tokenizer_path))
-    encoded = read_table(spark, data_dir, DOCUMENTS).select("doc_id", both.alias("both"))
+    encoded = documents_for_python(spark, data_dir).select("doc_id", both.alias("both"))
     return encoded.select(
         "doc_id",
         F.size("both.token_ids").cast("bigint").alias("n_tokens"),
@@ -119,6 +119,6 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = top_k.K) -> Dat
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language and score. A fifth of the documents is `held_out` from the learning."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS
-    docs = read_table(spark, data_dir, DOCUMENTS)
-    predicted = language.with_language(docs, language.train_filters(docs.where(fold != 0)))
+    filters = language.train_filters(read_table(spark, data_dir, DOCUMENTS).where(fold != 0))
+    predicted = language.with_language(documents_for_python(spark, data_dir), filters)
     return predicted.select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")

@@ -1,7 +1,20 @@
 """The input tables of the corpus queries."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from gateclock.schemas import Table
+from gateclock.sources.tables import read_table
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
 EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>")
 CONVERSATION_TURNS = Table("conversations", "conv_id bigint, turn bigint, role string, text string")
+
+
+def documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that costs far more than reading them.
+
+    A table of no more splits than there are cores may be a single row group, so it is dealt out to all of them. Larger
+    tables are not shuffled.
+    """
+    docs, cores = read_table(spark, data_dir, DOCUMENTS), spark.sparkContext.defaultParallelism
+    return docs.repartition(cores) if docs.rdd.getNumPartitions() <= cores else docs
