@@ -35,16 +35,22 @@ def _merge_adjacent(pieces: DataFrame, scope: Column, merges: Mapping[str, Colum
     )
 
 
-def merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int) -> DataFrame:
-    """One row per chain with its `root` and its number of `legs`, by aggregates that work alike on legs and pieces."""
+def merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int | None) -> DataFrame:
+    """One row per chain with its `root` and its number of `legs`, by aggregates that work alike on legs and pieces.
+
+    Without `legs_per_block`, each rotation is merged at once, in the order in which it was linked.
+    """
+    single_legs = followers.select("*", counted_as("legs"))
+    if legs_per_block is None:
+        return _merge_adjacent(single_legs, F.lit(0), merges)
     last_leg, leg_before = F.col("leg_no"), F.col("leg_no") - F.col("legs")
-    pieces = _merge_adjacent(followers.select("*", counted_as("legs")), F.floor(leg_before / legs_per_block), merges)
+    pieces = _merge_adjacent(single_legs, F.floor(leg_before / legs_per_block), merges)
     # Only the pieces at a block's two edges can adjoin others, so only they share a scope.
     is_inside_block = (last_leg % legs_per_block != 0) & (leg_before % legs_per_block != 0)
     return _merge_adjacent(pieces, F.when(is_inside_block, last_leg), merges)
 
 
-def chains(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
+def chains(legs: DataFrame, legs_per_block: int | None = LEGS_PER_BLOCK) -> DataFrame:
     """One row per root that has followers: its identity and delay, and how far and how long the delay carried."""
     root = F.struct(*(F.col(f"previous_{name}").alias(name) for name in (*LEG_ORDER, "dep_delay_min")))
     followers = legs.where(is_follower()).select(

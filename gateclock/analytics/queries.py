@@ -18,7 +18,7 @@ from gateclock.analytics import (
     sampling,
 )
 from gateclock.operators.inputs import read_facts, read_flights
-from gateclock.operators.staging import DEPARTURE, OUTCOME
+from gateclock.operators.staging import DEPARTURE, OUTCOME, OUTCOME_AND_CAUSES
 from gateclock.runtime import job_folder
 from gateclock.schemas import RAW_FLIGHTS, Table
 from gateclock.sources.store import Store
@@ -39,7 +39,9 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight that started a chain of knock-on delays, with the chain's size."""
-    return knock_on.chains(_legs(spark, data_dir))
+    slices = rotations.slices_needed(read_table(spark, data_dir, RAW_FLIGHTS))
+    legs = rotations.link_legs(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), slices)
+    return knock_on.chains(legs, knock_on.LEGS_PER_BLOCK if slices else None)
 
 
 def root_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
