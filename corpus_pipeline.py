@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from gateclock.llm import bpe, language, mixing, pii, simhash
 from gateclock.llm.queries import standard_recipe
-from gateclock.llm.tables import DOCUMENTS
+from gateclock.llm.tables import documents_for_python
 from gateclock.llm.tokenizer import load_tokenizer
 from gateclock.runtime import build_session, job_folder
-from gateclock.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to `documents`. Each result is stored under its stage's name and read from there by the next."""
     folder = job_folder(spark, output_dir)
-    docs = read_table(spark, sf_dir, DOCUMENTS)
+    docs = documents_for_python(spark, sf_dir)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
