@@ -5,6 +5,7 @@ variety of the schedule and not over the number of flights. Hashing the categori
 null or unseen code without effect.
 """
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from gateclock.runtime import checkpointed
 
+log = logging.getLogger(__name__)
+
 HASHED_FEATURES = 2**14
 MAX_ITERATIONS = 20
 
@@ -44,7 +47,8 @@ def fit_and_save(
     """Fit `learner` to cells with a `label` and a `weight`, save the model at `path`, and return the saved copy.
 
     `prior_labels` count as one featureless flight each, which keeps the fit defined on empty or one-sided history.
-    `ridge` is the penalty on the summed loss, so it matters for rare categories and fades as flights accumulate.
+    `ridge` is the penalty on the summed loss, so it matters for rare categories and fades as flights accumulate. A fit
+    that reaches `MAX_ITERATIONS` logs how much it was still improving.
     """
     prior = cells.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(prior_labels))).alias("label"), F.lit(1).alias("weight")
@@ -54,5 +58,9 @@ def fit_and_save(
     examples = checkpointed(hashed.select("features", "label", "weight"))
     (flights,) = examples.agg(F.sum("weight")).first()
     learner.setParams(weightCol="weight", regParam=ridge / flights, standardization=False, maxIter=MAX_ITERATIONS)
-    PipelineModel([hasher, learner.fit(examples)]).save(path)
+    fitted = learner.fit(examples)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        *_, earlier, last = fitted.summary.objectiveHistory
+        log.warning("The fit stopped before converging; its last step took the loss from %g to %g", earlier, last)
+    PipelineModel([hasher, fitted]).save(path)
     return PipelineModel.load(path)
