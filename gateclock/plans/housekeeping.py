@@ -8,7 +8,7 @@ from gateclock.functions.periods import Months
 from gateclock.plans.building import publish_names, refresh_marts
 from gateclock.plans.upkeep import LATEST_VERSIONS
 from gateclock.plans.warehouse import WITHDRAWN_FLIGHTS, Warehouse
-from gateclock.sources.store import delete_if_own
+from gateclock.sources.files import delete_if_own
 from gateclock.streaming.monitor import LOAD_MONITOR
 from gateclock.streaming.scorecard import COUNTED_VERSIONS, SCORECARD
 

@@ -7,7 +7,7 @@ never pass through Spark's rows, so their size does not matter.
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import Any
 from urllib.parse import quote
 
@@ -25,6 +25,9 @@ ROWS_PER_BATCH = 10_000
 # A row, or with arrays among its values several rows, by column name.
 Columns = dict[str, Any]
 
+# The folders that this process has made and may delete again.
+_OWN_FOLDERS: set[str] = set()
+
 
 def _as_batches(columns: Columns, schema: pa.Schema) -> list[pa.RecordBatch]:
     """Single values are repeated beside arrays, and absent columns are null."""
@@ -169,10 +172,18 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def delete_own_folder(spark: SparkSession, location: str) -> None:
-    """Delete a folder with all that it holds. Only for folders that this run has made itself."""
-    system, path = _locate(spark, location)
-    system.delete(path, True)
+def note_own_folder(folder: str) -> None:
+    """Remember a folder that this process has just made."""
+    _OWN_FOLDERS.add(folder)
+
+
+def delete_if_own(spark: SparkSession, folder: str) -> bool:
+    """Delete a folder if this process has made it or the one it lies in, and say whether that was so."""
+    steps = folder.split("/")
+    if ".." in steps or _OWN_FOLDERS.isdisjoint("/".join(steps[: end + 1]) for end in range(len(steps))):
+        return False
+    system, path = _locate(spark, folder)
+    return system.delete(path, True)
 
 
 @contextmanager
@@ -184,7 +195,8 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     finally:
         # Not through the JVM, whose failure may be what ended the block.
         system, path = _reach(folder)
-        system.delete_dir(path)
+        with suppress(OSError):
+            system.delete_dir(path)
 
 
 def write_text(spark: SparkSession, location: str, text: str) -> None:

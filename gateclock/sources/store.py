@@ -20,24 +20,13 @@ from pyspark.sql.types import StructType
 
 from gateclock.runtime import concurrently
 from gateclock.schemas import Table
-from gateclock.sources.files import delete_own_folder, find, make_folder, read_text, write_text
-
-# The batch folders that this process has made. No others are ever deleted.
-_OWN_FOLDERS: set[str] = set()
+from gateclock.sources.files import find, make_folder, note_own_folder, read_text, write_text
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this job's batch had begun."""
 
 
-def delete_if_own(spark: SparkSession, folder: str) -> bool:
-    """Delete a batch's folder, or a partition of it, if this process has written it. Says whether it did."""
-    is_own = any(folder == own or folder.startswith(f"{own}/") for own in tuple(_OWN_FOLDERS))
-    if is_own:
-        delete_own_folder(spark, folder)
-    return is_own
-
-
 def _commits_before(batch_id: str) -> int:
     return int(batch_id.split("-")[0])
 
@@ -152,8 +141,8 @@ class Batch:
         else:
             declared = StructType.fromDDL(table.schema)
             rows = rows.selectExpr(*declared.names).to(declared)
-        _OWN_FOLDERS.add(self.folder(table.name))
         rows.write.partitionBy(*table.partition_by).parquet(self.folder(table.name))
+        note_own_folder(self.folder(table.name))
         return self.store.scan(table, [f"batch={self.id}"])
 
     def write_all(self, tables: Mapping[Table, DataFrame]) -> list[DataFrame]:
@@ -167,8 +156,8 @@ class Batch:
 
     def write_notes(self, notes: Mapping[str, object]) -> None:
         """Keep a few plain values with the batch, which can be read back without a Spark job."""
-        _OWN_FOLDERS.add(self.folder("notes"))
         write_text(self.store.spark, f"{self.folder('notes')}/notes.json", json.dumps(notes))
+        note_own_folder(self.folder("notes"))
 
     def read_notes(self) -> dict:
         """The values of `write_notes`, if any."""
