@@ -12,43 +12,58 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.columns import ColumnOrName
 from gateclock.llm.batches import per_piece, readable
-from gateclock.llm.shingles import shingle_hashes
+from gateclock.llm.shingles import SPREAD, rolled_hashes
 
 SAMPLES = 64
 SHINGLE_WORDS = 5
 SAMPLE_BYTES = 4
 
-_TABLE_ROWS = 4096
-_TERMS_PER_BLOCK = 1024
-# An odd multiplier, 2**64 over the golden ratio, that spreads a small number over all bits.
-_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_TABLE_ROWS = 1024
+_TERMS_PER_BLOCK = 384
 
 
 class WeightedSampler:
     """Draws the samples of weighted terms. The same `seed` gives every term the same random numbers in every task.
 
+    For each sample, a term cuts the logarithms of all weights into levels of a Gamma(2, 1) width, at a uniform offset.
+    Its key is another Gamma(2, 1) draw over the top of its weight's level, and the least key is picked. The width and
+    offset are drawn as two exponentials, the reach of level 0 below and above a weight of 1, so that the many terms of
+    that weight need no logarithm.
+
     Drawing per term and sample would take most of the time. Instead, four separate parts of a term's hash each choose
-    a row from a table of draws, which gives terms 2**48 different combinations.
+    a row from a table of draws, which gives terms 2**40 different combinations.
     """
 
     def __init__(self, samples: int = SAMPLES, seed: int = 0):
         random, shape = np.random.RandomState(seed), (_TABLE_ROWS, samples)
-        self._exponentials = random.standard_exponential(shape).astype(np.float32)
-        self._log_gammas = np.log(random.standard_gamma(2.0, shape)).astype(np.float32)
-        self._uniforms = random.random_sample(shape).astype(np.float32)
+        self._odd_bits = random.randint(2**31, size=shape, dtype=np.uint32) * 2 + 1
+        self._even_bits = random.randint(2**31, size=shape, dtype=np.uint32) * 2
+        self._gammas = random.standard_gamma(2.0, shape).astype(np.float32)
         self._samples = np.arange(samples)
 
+    def _uniforms(self, rows: np.ndarray) -> np.ndarray:
+        """Uniform draws above 0, in units of 2**-32. Two tables combined reach as far down as long texts need."""
+        return (self._odd_bits.take(rows[0], axis=0) ^ self._even_bits.take(rows[1], axis=0)).astype(np.float32)
+
     def _best_of_block(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each sample the least key among these terms, and a hash of the term and level that have it."""
         rows = terms.astype("<u8").view("<u2").reshape(-1, 4).T % _TABLE_ROWS
-        # The sum of two exponentials is a Gamma(2, 1) draw: the width of the term's levels on a logarithmic scale.
-        widths = self._exponentials.take(rows[0], axis=0) + self._exponentials.take(rows[1], axis=0)
-        offsets = self._uniforms.take(rows[2], axis=0)
-        levels = np.floor(np.log(weights, dtype=np.float32)[:, None] / widths + offsets)
-        keys = self._log_gammas.take(rows[3], axis=0) - widths * (levels - offsets + 1)
+        # One over the top of level 0 is uniform.
+        uniforms = self._uniforms(rows[:2])
+        keys = self._gammas.take(rows[2], axis=0)
+        keys *= uniforms
+
+        weighted = np.flatnonzero(weights != 1)
+        levels = np.zeros((len(weighted) + 1, len(self._samples)), np.int64)
+        if len(weighted):
+            below = -np.log(self._uniforms(rows[2:, weighted]) / 2**32)
+            widths = below - np.log(uniforms[weighted] / 2**32)
+            levels[:-1] = (np.log(weights[weighted, None]) + below) // widths
+            keys[weighted] *= np.exp(-widths * levels[:-1])
+
         best = keys.argmin(axis=0)
-        picked_levels = levels[best, self._samples].astype(np.int64).view(np.uint64)
-        return keys[best, self._samples], (terms[best] + picked_levels) * _SPREAD
+        picked_levels = levels[np.where(weights[best] == 1, -1, weighted.searchsorted(best)), self._samples]
+        return keys[best, self._samples], (terms[best] + picked_levels.view(np.uint64)) * SPREAD
 
     def signature(self, terms: np.ndarray, weights: np.ndarray) -> bytes:
         """Four bytes per sample of distinct 64-bit `terms` with positive `weights`; all zero without terms."""
@@ -69,7 +84,7 @@ def fingerprint(
     def start():
         sampler = WeightedSampler(samples, seed)
         return lambda texts: [
-            sampler.signature(*np.unique(shingle_hashes(text, shingle_words), return_counts=True))
+            sampler.signature(*np.unique(rolled_hashes(text, shingle_words), return_counts=True))
             for text in texts.to_pylist()
         ]
 

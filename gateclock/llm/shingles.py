@@ -3,10 +3,12 @@
 from itertools import repeat
 
 import numpy as np
-from xxhash import xxh64_intdigest
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 # The seed of Spark's own `xxhash64`, so that a shingle has the same hash in SQL.
 SEED = 42
+# An odd multiplier, 2**64 over the golden ratio, that spreads a number over all higher bits.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_hashes(text: str, width: int) -> np.ndarray:
@@ -17,3 +19,13 @@ def shingle_hashes(text: str, width: int) -> np.ndarray:
     words = text.encode().lower().split()
     runs = zip(*(words[start:] for start in range(min(width, len(words)))))
     return np.fromiter(map(xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), np.uint64)
+
+
+def rolled_hashes(text: str, width: int) -> np.ndarray:
+    """Other hashes of the same shingles, at less cost: each word is hashed once, and no shingle is built."""
+    words = np.fromiter(map(xxh3_64_intdigest, text.encode().lower().split()), np.uint64)
+    hashes = words
+    for offset in range(1, min(width, len(words))):
+        spread = hashes[:-1] * SPREAD
+        hashes = (spread ^ spread >> np.uint64(32)) + words[offset:]
+    return hashes
