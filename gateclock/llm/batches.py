@@ -23,21 +23,26 @@ def readable(text: ColumnOrName) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def pieces(batches: Iterable[Values]) -> Iterator[Values]:
+def pieces(batches: Iterable[Values], piece_bytes: int = PIECE_BYTES) -> Iterator[Values]:
     """The rows in order, in slices within the bounds above. A larger single row is a piece by itself."""
     for batch in batches:
-        if len(batch) > 1 and (batch.nbytes > PIECE_BYTES or len(batch) > PIECE_ROWS):
-            yield from pieces([batch[: len(batch) // 2], batch[len(batch) // 2 :]])
+        if len(batch) > 1 and (batch.nbytes > piece_bytes or len(batch) > PIECE_ROWS):
+            yield from pieces([batch[: len(batch) // 2], batch[len(batch) // 2 :]], piece_bytes)
         elif len(batch):
             yield batch
 
 
-def per_piece(values: Column, start: Callable[[], Callable[[pa.Array], Any]], result_type: pa.DataType) -> Column:
+def per_piece(
+    values: Column,
+    start: Callable[[], Callable[[pa.Array], Any]],
+    result_type: pa.DataType,
+    piece_bytes: int = PIECE_BYTES,
+) -> Column:
     """A column computed in Python. Each task calls `start` once, for a function from a piece to its results."""
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         results = start()
-        for piece in pieces(batches):
+        for piece in pieces(batches, piece_bytes):
             yield pa.array(results(piece), result_type)
 
     ship_code_with_tasks()

@@ -23,7 +23,9 @@ from gateclock.llm.tokenizer import Tokenizer
 
 # A task forgets the words it has encoded when they become more than this, or longer in all.
 CACHED_WORDS = 400_000
-CACHED_CHARS = 8_000_000
+CACHED_BYTES = 8_000_000
+# The more text is encoded at once, the more of its words are repeats.
+PIECE_BYTES = 2**21
 
 _IDS = pa.list_(pa.int32())
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
@@ -117,8 +119,8 @@ class Encoder:
         self._word, self._basic_word = re.compile(tokenizer.word), re.compile(tokenizer.basic_word)
         specials = sorted(tokenizer.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._special_ids = {token: array("i", [number]).tobytes() for token, number in tokenizer.special.items()}
-        self._known, self._known_chars = dict(self._special_ids), 0
+        self._special_ids = {token.encode(): array("i", [tokenizer.special[token]]).tobytes() for token in specials}
+        self._known, self._known_bytes = dict(self._special_ids), 0
 
     def _words(self, text: str) -> list[str]:
         pattern = self._word if _BEYOND_BASIC_PLANE.search(text) else self._basic_word
@@ -150,16 +152,25 @@ class Encoder:
             proposals[index] = self._merges.merge(words[index])
         return proposals
 
+    def _packed_ids(self, words: Sequence[bytes]) -> list[bytes]:
+        """The ids of each of the distinct `words`, as 32-bit integers."""
+        if len(self._known) > CACHED_WORDS or self._known_bytes > CACHED_BYTES:
+            self._known, self._known_bytes = dict(self._special_ids), 0
+        packed = list(map(self._known.get, words))
+        places = [place for place, ids in enumerate(packed) if ids is None]
+        new = [words[place] for place in places]
+        for place, word, ids in zip(places, new, self.encode_words(new)):
+            packed[place] = self._known[word] = array("i", ids).tobytes()
+        self._known_bytes += sum(map(len, new))
+        return packed
+
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self._known) > CACHED_WORDS or self._known_chars > CACHED_CHARS:
-            self._known, self._known_chars = dict(self._special_ids), 0
-        split = list(map(self._words, texts))
-        new = list(set(chain.from_iterable(split)).difference(self._known))
-        encoded = self.encode_words([word.encode() for word in new])
-        self._known.update(zip(new, (array("i", ids).tobytes() for ids in encoded)))
-        self._known_chars += sum(map(len, new))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)), np.int32) for words in split]
+        split = pa.array(list(map(self._words, texts)), pa.list_(pa.binary()))
+        words = split.values.dictionary_encode()
+        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed.take(words.indices)), pa.scalar(b""))
+        return [np.frombuffer(ids, np.int32) for ids in joined.to_pylist()]
 
 
 class Decoder:
@@ -185,7 +196,7 @@ def encode(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
         encoder = Encoder(tokenizer)
         return lambda texts: encoder.encode(texts.to_pylist())
 
-    return per_piece(readable(text), start, _IDS)
+    return per_piece(readable(text), start, _IDS, PIECE_BYTES)
 
 
 def decode(ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
@@ -205,7 +216,7 @@ def round_trip(text: ColumnOrName, tokenizer: Tokenizer) -> Column:
 
         return both
 
-    return per_piece(readable(text), start, pa.struct({"token_ids": _IDS, "decoded": pa.string()}))
+    return per_piece(readable(text), start, pa.struct({"token_ids": _IDS, "decoded": pa.string()}), PIECE_BYTES)
 
 
 def with_token_ids(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
