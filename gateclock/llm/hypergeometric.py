@@ -1,5 +1,6 @@
 """Random tables with given row and column sums, drawn by built-in functions."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -10,14 +11,20 @@ from gateclock.llm.rows import uniform
 # After this many halvings of the rows, the parts are dealt out again so that more tasks share the drawing.
 _HALVINGS_PER_STAGE = 5
 
+# The width of a hat over any hypergeometric histogram is this multiple of its deviation, plus this margin.
+HAT_SCALE = 2 * math.sqrt(2 / math.e)
+HAT_MARGIN = 3 - 2 * math.sqrt(3 / math.e)
+# Over a fifth of all attempts succeed, so this many fail together less often than once in 10**19 draws.
+_ATTEMPTS = 200
+
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a `value` that is computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
 
 
-def _total(counts: Column) -> Column:
-    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+def _total(numbers: Column, number_type: str = "bigint") -> Column:
+    return F.aggregate(numbers, F.lit(0).cast(number_type), lambda total, number: total + number)
 
 
 def _halves(length: int) -> list[int]:
@@ -25,30 +32,41 @@ def _halves(length: int) -> list[int]:
     return [2**power for power in reversed(range((length - 1).bit_length()))]
 
 
+def _stirling_error(x: Column) -> Column:
+    """What Stirling's formula lacks of log Gamma(x), for whole x: exactly while factorials fit, else by its series."""
+    exact = F.log(F.factorial(x - 1)) - (x - 0.5) * F.log(x) + x - math.log(2 * math.pi) / 2
+    return F.when(x <= 21, exact).otherwise((1 / 12 - 1 / 360 / x / x) / x)
+
+
+def _log_gamma_ratio(x: Column, y: Column) -> Column:
+    """log(Gamma(x) / Gamma(y)), in a form that keeps its digits when both are in the billions."""
+    return (y - 0.5) * F.log1p((x - y) / y) + (x - y) * (F.log(x) - 1) + _stirling_error(x) - _stirling_error(y)
+
+
 def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
     """How many of `draws` balls taken without replacement are good ones.
 
-    The outcome is the one whose log-probability plus Gumbel noise is highest. Outcomes further than ten standard
-    deviations from the mean are less likely than a double can express in a draw, and are not visited.
+    The ratio of two uniforms proposes outcomes, which are accepted by their exact probability (Stadlober, 1990). That
+    takes a few attempts, however many balls there are.
     """
-    mean = draws.cast("double") * good / F.greatest(good + bad, F.lit(1))
-    reach = 10 * F.sqrt(mean) + 20
-    low = F.greatest(F.lit(0), draws - bad, F.floor(mean - reach))
-    high = F.least(good, draws, F.ceil(mean + reach))
+    low, high, total = F.greatest(F.lit(0), draws - bad), F.least(good, draws), good + bad
+    mean, mode = good / total * draws, F.floor((good + 1) / (total + 2) * (draws + 1))
+    width = HAT_SCALE * F.sqrt(mean * bad / total * (total - draws) / (total - 1) + 0.5) + HAT_MARGIN
+
+    def gamma_arguments(outcome: Column) -> Column:
+        return F.array(outcome + 1, good - outcome + 1, draws - outcome + 1, bad - draws + outcome + 1)
 
-    def state(log_weight: Column, best: Column) -> Column:
-        return F.struct(log_weight.alias("log_weight"), best.alias("best"))
+    def attempt(found: Column, number: Column) -> Column:
+        height, offset = uniform(seed, number), uniform(seed, -number) - 0.5
 
-    def scored(score: Column, outcome: Column) -> Column:
-        return F.struct(score.alias("score"), outcome.alias("outcome"))
+        def if_accepted(outcome: Column) -> Column:
+            ratios = _let(mode, lambda mode: F.zip_with(*map(gamma_arguments, (mode, outcome)), _log_gamma_ratio))
+            return F.when(outcome.between(low, high), F.when(2 * F.log(height) <= _total(ratios, "double"), outcome))
 
-    def visit(so_far: Column, outcome: Column) -> Column:
-        score = so_far["log_weight"] - F.log(-F.log(uniform(seed, outcome)))
-        odds_of_next = (good - outcome) / (outcome + 1) * (draws - outcome) / (bad - draws + outcome + 1)
-        return state(so_far["log_weight"] + F.log(odds_of_next), F.greatest(so_far["best"], scored(score, outcome)))
+        return F.coalesce(found, _let(F.floor(mean + 0.5 + width * offset / height), if_accepted))
 
-    start = state(F.lit(0.0), scored(F.lit(float("-inf")), F.lit(0).cast("bigint")))
-    return F.aggregate(F.sequence(low, high), start, visit)["best"]["outcome"]
+    drawn = F.aggregate(F.sequence(F.lit(1), F.lit(_ATTEMPTS)), F.lit(None).cast("bigint"), attempt)
+    return F.when(low == high, low).otherwise(F.coalesce(drawn, mode))
 
 
 def multivariate_hypergeometric(counts: Column, colours: int, draws: Column, seed: Column) -> Column:

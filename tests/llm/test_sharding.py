@@ -1,12 +1,19 @@
 import math
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gateclock.llm import queries, sharding
-from gateclock.llm.hypergeometric import contingency_table, hypergeometric, multivariate_hypergeometric
+from gateclock.llm.hypergeometric import (
+    HAT_MARGIN,
+    HAT_SCALE,
+    contingency_table,
+    hypergeometric,
+    multivariate_hypergeometric,
+)
 from gateclock.llm.sharding import shuffle_into_shards, write_shards
 from tests.llm import corpora
 
@@ -30,12 +37,24 @@ def test_draws_follow_the_multivariate_hypergeometric_law(spark):
     assert sum((seen[way] - expected[way]) ** 2 / expected[way] for way in seen) < 2.5 * len(seen)
 
 
-def test_draws_from_tens_of_billions(spark):
-    good, bad, draws = 10**10, 3 * 10**10, 10**6
+def test_the_hat_covers_every_small_histogram():
+    for good, bad in product([*range(1, 16), 40, 200], repeat=2):
+        total = good + bad
+        for draws in range(1, total):
+            weights = [math.comb(good, outcome) * math.comb(bad, draws - outcome) for outcome in range(draws + 1)]
+            mean, most = good / total * draws, max(weights)
+            width = HAT_SCALE * math.sqrt(mean * bad / total * (total - draws) / (total - 1) + 0.5) + HAT_MARGIN
+            assert all((abs(k - mean) + 0.5) * math.sqrt(w / most) <= width / 2 for k, w in enumerate(weights))
+
+
+@pytest.mark.parametrize(("good", "bad", "draws"), [(45, 60, 50), (10**10, 3 * 10**10, 10**6), (10**11,) * 3])
+def test_draws_have_the_right_mean_and_spread_up_to_hundreds_of_billions(spark, good, bad, draws):
+    trials, share = 20_000, good / (good + bad)
+    spread = math.sqrt(draws * share * (1 - share) * (good + bad - draws) / (good + bad - 1))
     drawn = hypergeometric(*(F.lit(value).cast("bigint") for value in (good, bad, draws)), F.col("id"))
-    mean, deviation = spark.range(200).select(drawn.alias("x")).agg(F.mean("x"), F.std("x")).first()
-    assert mean == pytest.approx(250_000, abs=4 * 433 / math.sqrt(200))
-    assert deviation == pytest.approx(433, rel=0.2)
+    mean, deviation = spark.range(trials).select(drawn.alias("x")).agg(F.mean("x"), F.std("x")).first()
+    assert mean == pytest.approx(draws * share, abs=4 * spread / math.sqrt(trials))
+    assert deviation == pytest.approx(spread, rel=0.02)
 
 
 def test_the_matrix_has_the_given_sums(spark):
