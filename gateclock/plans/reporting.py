@@ -65,7 +65,8 @@ def refresh_reports(
     A current build is used as it is. `first` and `last` bound the trend chart. Loads that commit in the meantime show
     in none of the tables.
     """
-    building.refresh_marts(warehouse)
+    update = building.refresh_marts if warehouse.store("marts").committed() else building.build_marts
+    update(warehouse)
     pages = report_pages(warehouse, first, last, carriers, states)
     entries = [(page, name) for page, tables in pages.items() for name in tables]
     with warehouse.store("reports").begin() as batch:
