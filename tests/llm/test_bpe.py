@@ -94,11 +94,16 @@ def test_the_report_equals_the_library(spark, library_tokenizer, sample_dir, tmp
         return doc_id, len(ids), corpora.sha256(",".join(map(str, ids))), corpora.sha256(text or "")
 
     report = queries.token_round_trip(spark, corpora.write_documents(tmp_path, rows))
-    assert "Exchange" not in corpora.plan_of(report)
     assert corpora.plan_of(report).count("compute(") == 1
     assert corpora.bag(report.collect()) == corpora.bag(expected(*row[:2]) for row in rows)
 
 
+def test_a_table_of_more_splits_than_cores_is_encoded_without_a_shuffle(spark, sample_dir):
+    finely_split = spark.newSession()
+    finely_split.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    assert "Exchange" not in corpora.plan_of(queries.token_round_trip(finely_split, sample_dir))
+
+
 def test_other_columns_and_an_empty_table(spark, tokenizer):
     encoded = with_token_ids(corpora.with_clashes(corpora.documents(spark, [(1, "Hello world")])), tokenizer).collect()
     assert encoded[0].token_ids == [15496, 995]
