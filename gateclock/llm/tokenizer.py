@@ -2,7 +2,6 @@
 
 import json
 import os
-import re
 from dataclasses import dataclass
 from itertools import groupby
 from pathlib import Path
@@ -38,10 +37,17 @@ class Tokenizer:
     basic_word: str
 
 
+def _class_members(name: str) -> str:
+    """The characters of a class in the engine of `tokenizers`, since engines follow different versions of Unicode."""
+    keep_members, found = normalizers.Replace(Regex(f"[^{name}]+"), ""), []
+    for start in range(0, _ALL_PLANES, len(_SURROGATES)):
+        if start != _SURROGATES.start:
+            found.append(keep_members.normalize_str("".join(map(chr, range(start, start + len(_SURROGATES))))))
+    return "".join(found)
+
+
 def _word_patterns() -> tuple[str, str]:
-    """Regex engines follow different versions of Unicode, so the classes are taken from the engine of `tokenizers`."""
-    characters = "".join(chr(code) for code in range(_ALL_PLANES) if code not in _SURROGATES)
-    members = [normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(characters) for name in _CLASSES]
+    members = list(map(_class_members, _CLASSES))
 
     def ranges(member_text: str, limit: int) -> str:
         codes = (code for code in map(ord, member_text) if code < limit)
