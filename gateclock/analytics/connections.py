@@ -66,18 +66,20 @@ def _by_block(movements: DataFrame) -> DataFrame:
     )
 
 
-def _ranges() -> Column:
-    """A movement's ranges within its block. The halves of range n are 2n and 2n + 1, and the whole block is 1."""
-    start = F.greatest("start", F.lit(0)) + _BLOCK_MIN
-    end = F.least("end", F.lit(_BLOCK_MIN)) + _BLOCK_MIN
+def _in_ranges(movements: DataFrame) -> DataFrame:
+    """A row for each `range` of a movement. The whole block is range 1, and the halves of n are 2n and 2n + 1."""
+    leaves = {"first_leaf": F.greatest("start", F.lit(0)), "end_leaf": F.least("end", F.lit(_BLOCK_MIN))}
+    clipped = movements.withColumns({name: (minute + _BLOCK_MIN).cast("int") for name, minute in leaves.items()})
+    start, end = map(F.col, leaves)
     holding, covering = [], []
     for level in range(_LEVELS):
         holding.append(F.shiftright(start, level))
         first, after = F.shiftright(start - 1, level) + 1, F.shiftright(end, level)
         # Of the ranges that lie within the window, only those at its ends can lack their sibling.
-        covering.append(F.when((first < after) & (first % 2 == 1), first))
-        covering.append(F.when((first < after) & (after % 2 == 1), after - 1))
-    return F.when(F.col("is_departure"), F.array(*holding)).otherwise(F.array(*covering))
+        covering.append(F.when((first < after) & (first.bitwiseAND(1) == 1), first))
+        covering.append(F.when((first < after) & (after.bitwiseAND(1) == 1), after - 1))
+    ranges = F.when(F.col("is_departure"), F.array(*holding)).otherwise(F.array(*covering))
+    return clipped.withColumn("range", F.explode(ranges)).where(F.isnotnull("range"))
 
 
 def broken_transfers(flights: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def broken_transfers(flights: DataFrame) -> DataFrame:
     A connection is a pair of the carrier's flights, of which the second leaves 30 to 180 scheduled minutes after the
     first has landed there and does not fly back. It is missed if the delays leave less than 30 minutes.
     """
-    ranged = _by_block(_movements(flights)).withColumn("range", F.explode(_ranges())).where(F.isnotnull("range"))
+    ranged = _in_ranges(_by_block(_movements(flights)))
     by_time = Window.partitionBy(*_BLOCK, "range").orderBy(F.col("start") + F.col("delay"), "is_departure")
     flew = ~F.col("is_cancelled")
 
