@@ -12,12 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.llm.rows import document_key, salted_lookup, uniform, unused_name
+from gateclock.llm.rows import document_key, uniform, unused_name
+from gateclock.llm.skew import lookup, with_size_before
 from gateclock.runtime import checkpointed, checkpointed_with_count
 
 MIN_QUALITY = 0.01
-# A source's plan has a fixed width of about 120 bytes. More sources than this are joined with a salt.
-MAX_BROADCAST_SOURCES = 200_000
 
 
 def repeating_weights(*weights: float) -> Column:
@@ -90,29 +89,13 @@ def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _with_words_before(units: DataFrame, targets: DataFrame) -> DataFrame:
-    """Append the sum of the sizes `before` each key within its source, and the source's `remainder`.
-
-    The order is cut into range slices, so a large source is summed by many tasks. Only the slices' totals meet.
-    """
-    sliced = checkpointed(units.repartitionByRange("source_id", "key").withColumn("slice", F.spark_partition_id()))
-    earlier_slices = Window.partitionBy("source_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_keys = Window.partitionBy("source_id", "slice").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("source_id", "slice")
-        .agg(F.zeroifnull(F.sum(F.sum("size")).over(earlier_slices)).alias("offset"))
-        .join(targets.select("source_id", "remainder"), "source_id")
-        .where("offset < remainder")
-    )
-    before = F.col("offset") + F.zeroifnull(F.sum("size").over(earlier_keys))
-    return sliced.join(offsets, ["source_id", "slice"]).withColumn("before", before)
-
-
 def _plans(draws: DataFrame, recipe: Recipe) -> DataFrame:
     """Each `source_id` with its `plan`. A document is within the `cutoff` if over half of it fits the remainder."""
     targets = checkpointed(_targets(draws, recipe))
     units = draws.groupBy("source_id", "key").agg(F.sum("size").alias("size"))
-    chosen = _with_words_before(units, targets).where(F.col("before") + F.col("size") / 2 < F.col("remainder"))
+    remainders = targets.select("source_id", "remainder")
+    summed = with_size_before(units, remainders, "source_id", "key", needed="offset < remainder")
+    chosen = summed.where(F.col("before") + F.col("size") / 2 < F.col("remainder"))
     cutoffs = chosen.groupBy("source_id").agg(F.max("key").alias("cutoff"))
     plan = F.struct("source_size", "target", "epochs", "cutoff").alias("plan")
     return targets.join(cutoffs, "source_id", "left").select("source_id", plan)
@@ -122,10 +105,7 @@ def _with_plan(rows: DataFrame, plans: DataFrame, name: str, spread_by: Column)
     """Append the plan of each row's source as `name`."""
     key = unused_name(rows, "source_id")
     plans, sources = checkpointed_with_count(plans.toDF(key, name))
-    keyed = rows.withColumn(key, _source_id())
-    if sources <= MAX_BROADCAST_SOURCES:
-        return keyed.join(F.broadcast(plans), key, "left").drop(key)
-    return salted_lookup(keyed, plans, key, spread_by).drop(key)
+    return lookup(rows.withColumn(key, _source_id()), plans, sources, key, spread_by).drop(key)
 
 
 def _copies(plan: Column, key: Column) -> Column:

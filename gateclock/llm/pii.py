@@ -5,7 +5,8 @@ around every other string that could be an identifier, form lexical patterns. A
 mostly personal data is trusted, and its other instances become personal data too, which may make more patterns trusted.
 
 Texts are read once for their mentions. The graph of patterns and instances is scored by joins over hashes, and counts
-each pair once, so a page that is copied a million times neither earns trust nor crowds a task.
+each pair once, so a page that is copied a million times neither earns trust nor crowds a task. The joins spread the
+pairs of a pattern that stands before most instances, and of an instance that stands in most patterns.
 """
 
 import pyarrow as pa
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gateclock.llm.batches import per_piece, per_text, readable
 from gateclock.llm.mentions import IDENTIFIER, RULE_KINDS, Span, find_mentions, replace_spans
-from gateclock.llm.rows import document_key, salted_lookup, unused_name, with_findings
+from gateclock.llm.rows import document_key, unused_name, with_findings
+from gateclock.llm.skew import lookup
 from gateclock.runtime import checkpointed, checkpointed_with_count
 
 MIN_CONFIDENCE = 0.8
@@ -38,26 +40,31 @@ _MENTIONS = pa.list_(
 )
 
 
-def _trusted_patterns(graph: DataFrame, instances: DataFrame, min_confidence: float) -> DataFrame:
+def _trusted_patterns(scored_pairs: DataFrame, min_confidence: float) -> DataFrame:
     confidence = F.sum("score") / (F.count("*") + DOUBT)
-    patterns = graph.join(instances, "instance", "left").groupBy("pattern").agg(confidence.alias("score"))
-    return patterns.where(F.col("score") >= min_confidence)
+    return scored_pairs.groupBy("pattern").agg(confidence.alias("score")).where(F.col("score") >= min_confidence)
 
 
-def _personal_instances(mentions: DataFrame, min_confidence: float, iterations: int) -> DataFrame:
-    """Each personal `instance` with its `score`: 1 for a seed, else the confidence of its best pattern."""
+def _personal_instances(mentions: DataFrame, min_confidence: float, iterations: int) -> tuple[DataFrame, int]:
+    """Each personal `instance` with its `score`, 1 for a seed or else that of its best pattern, and their number."""
     graph = checkpointed(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
     seeds = mentions.where("is_seed").select("instance", F.lit(1.0).alias("score")).distinct()
-    instances, total = checkpointed_with_count(seeds)
+    instances, count = checkpointed_with_count(seeds)
+    total = float(count)
     for _ in range(iterations):
-        patterns = checkpointed(_trusted_patterns(graph, instances, min_confidence))
-        reached = instances.unionByName(graph.join(patterns, "pattern").drop("pattern"))
-        instances = checkpointed(reached.groupBy("instance").agg(F.max("score").alias("score")))
+        scored_pairs = lookup(graph, instances, count, "instance", F.col("pattern"))
+        patterns, pattern_count = checkpointed_with_count(_trusted_patterns(scored_pairs, min_confidence))
+        if not pattern_count:
+            break
+        reached = lookup(graph, patterns, pattern_count, "pattern", F.col("instance")).where("score IS NOT NULL")
+        scores = instances.unionByName(reached.drop("pattern"))
+        instances = checkpointed(scores.groupBy("instance").agg(F.max("score").alias("score")))
         # Scores only rise, so they have settled when their sum has.
-        earlier, total = total, instances.agg(F.zeroifnull(F.sum("score"))).first()[0]
+        earlier = total
+        count, total = instances.agg(F.count("*"), F.sum("score")).first()
         if total - earlier < _SETTLED:
             break
-    return instances
+    return instances, count
 
 
 def with_pii_spans(
@@ -71,8 +78,8 @@ def with_pii_spans(
     """
     found = F.inline(per_text("text", find_mentions, _MENTIONS))
     mentions = checkpointed(docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("document"), found))
-    instances = _personal_instances(mentions, min_confidence, iterations)
-    scored = salted_lookup(mentions.drop("patterns"), instances, "instance", F.col("document"))
+    instances, count = _personal_instances(mentions, min_confidence, iterations)
+    scored = lookup(mentions.drop("patterns"), instances, count, "instance", F.col("document"))
 
     order = F.array_position(F.lit([*RULE_KINDS, IDENTIFIER]), F.col("kind"))
     spans = F.collect_set(F.struct(order.alias("order"), F.struct("kind", "start", "end", "score").alias("span")))

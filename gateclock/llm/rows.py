@@ -33,14 +33,3 @@ def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     keyed = docs.drop(name).withColumn(key, document_key())
     joined = keyed.join(findings.select(F.col("document").alias(key), name), key, "left").drop(key)
     return joined.withColumn(name, F.coalesce(name, F.array()))
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
-    """Left-join `table`, which has one row per `key`, so that the rows of a frequent key meet in many tasks.
-
-    An entry is copied only to the salts at which its key occurs, so rare keys are not multiplied.
-    """
-    salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows.sparkSession))))
-    wanted = salted.select(key, salt).distinct().join(table, key)
-    return salted.join(wanted, [key, salt], "left").drop(salt)

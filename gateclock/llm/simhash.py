@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from gateclock.functions.columns import ColumnOrName, all_of
 from gateclock.llm.batches import per_text
 from gateclock.llm.components import connected_components
-from gateclock.llm.rows import document_key, salted_lookup, unused_name
+from gateclock.llm.rows import document_key, unused_name
 from gateclock.llm.shingles import shingle_hashes
+from gateclock.llm.skew import salted_lookup
 from gateclock.runtime import checkpointed, checkpointed_with_count
 
 BITS = 64

@@ -3,6 +3,7 @@ import os
 import pytest
 import tokenizers
 
+from gateclock.llm import skew
 from gateclock.llm.tokenizer import DEFAULT_FILE, load_tokenizer
 
 
@@ -15,3 +16,21 @@ def tokenizer():
 def library_tokenizer():
     """The same vocabulary in the library whose results ours must equal."""
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE))
+
+
+@pytest.fixture(params=["broadcast", "salted"])
+def each_lookup(request, monkeypatch):
+    """Runs a test with the joins of small lookup tables, and again with those of large ones."""
+    if request.param == "salted":
+        monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", -1)
+
+
+@pytest.fixture
+def many_tasks(spark):
+    """Keeps Spark from merging small partitions and broadcasting small tables, so that few rows act like many."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

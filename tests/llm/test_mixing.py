@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from gateclock.llm import mixing, queries
+from gateclock.llm import queries, skew
 from gateclock.llm.mixing import Recipe, mix_counts, mix_documents
 from tests.llm import corpora
 
@@ -60,7 +60,7 @@ def test_the_mixed_documents_repeat_as_counted_also_with_too_many_sources_to_bro
     rows += [(number, corpora.prose(number), "aa", f"s{number % 4}") for number in range(10, 90)]
     docs = corpora.with_clashes(corpora.documents(spark, rows))
     counts = mix_counts(docs, queries.standard_recipe()).collect()
-    monkeypatch.setattr(mixing, "MAX_BROADCAST_SOURCES", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     result = mix_documents(docs, queries.standard_recipe())
     mixed = result.collect()
     assert {row.copies for row in counts} == {0, 1, 2}

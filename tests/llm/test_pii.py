@@ -60,6 +60,7 @@ def test_patterns_are_the_words_around_a_span():
     assert context_patterns("x@y.z", Span("email", 0, 5)) == []
 
 
+@pytest.mark.usefixtures("each_lookup")
 def test_trust_travels_from_seeds_over_patterns_to_unseen_identifiers(spark):
     seeded = [f"reach me at user{number}@example.org" for number in range(90)]
     handles = [f"handle{number:04}" for number in range(12)]
