@@ -10,15 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gateclock.llm.batches import pieces, readable, record_batches
 from gateclock.llm.bpe import Decoder, Encoder
 from gateclock.llm.chat_template import ChatTemplate
+from gateclock.llm.skew import lookup, with_size_before
 from gateclock.llm.tokenizer import Tokenizer
-from gateclock.runtime import ship_code_with_tasks
+from gateclock.runtime import checkpointed_with_count, ship_code_with_tasks
 
 TREE_TOKENS = 16_384
 TREE_CONVERSATIONS = 1024
@@ -134,18 +135,45 @@ def _trees(conversations: Iterable[tuple[dict, list]], max_tokens: int, max_conv
         yield tree.row()
 
 
+def _in_one_part(entries: DataFrame) -> DataFrame:
+    """The `turns` of conversations that are known to be short."""
+    listed = entries.groupBy("conversation").agg(F.sort_array(F.collect_list("entry"))["content"].alias("turns"))
+    return listed.withColumns({"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")})
+
+
+def _in_many_parts(entries: DataFrame, part_counts: DataFrame, part_turns: int) -> DataFrame:
+    """The `turns` of long conversations, numbered by many tasks. Equal rows travel as one until they are in a part."""
+    runs = entries.groupBy("conversation", "entry").agg(F.count("*").alias("size"))
+    start, end, part = F.col("before"), F.col("before") + F.col("size"), F.col("part")
+    touched = F.sequence(F.floor(start / part_turns), F.floor((end - 1) / part_turns))
+    repeats = (F.least(end, (part + 1) * part_turns) - F.greatest(start, part * part_turns)).cast("int")
+    listed = F.sort_array(F.collect_list(F.struct("before", "entry.content", repeats.alias("repeats"))))
+    return (
+        with_size_before(runs, part_counts, "conversation", "entry")
+        .withColumn("part", F.explode(touched))
+        .groupBy("conversation", "part", "parts")
+        .agg(F.flatten(F.transform(listed, lambda run: F.array_repeat(run.content, run.repeats))).alias("turns"))
+    )
+
+
 def _conversations(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Each conversation's `turns` in order, in as many `parts` as it takes to bound them."""
+    """Each conversation's `turns` in order, in as many `parts` as it takes to bound them.
+
+    The turns are counted first, from the ids alone, so that no task is ever sent a long conversation whole.
+    """
     content = F.struct(readable("role").alias("role"), readable("text").alias("text")).alias("content")
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "content")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        turns.select(F.col("conv_id").cast("bigint"), "turn", content)
-        .withColumn("place", F.row_number().over(in_order) - 1)
-        .withColumn("parts", F.ceil(F.count("*").over(whole) / part_turns))
-        .groupBy("conv_id", F.floor(F.col("place") / part_turns).alias("part"), "parts")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "content")))["content"].alias("turns"))
+    entries = turns.select(
+        # Within a struct, a null id joins like any other.
+        F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
+        F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", content).alias("entry"),
     )
+    counted = entries.groupBy("conversation").agg(F.ceil(F.count("*") / part_turns).alias("parts"))
+    part_counts, long_conversations = checkpointed_with_count(counted.where("parts > 1"))
+    marked = lookup(entries, part_counts, long_conversations, "conversation", F.col("entry"))
+    parts = _in_one_part(marked.where("parts IS NULL"))
+    if long_conversations:
+        parts = parts.unionByName(_in_many_parts(marked.where("parts IS NOT NULL"), part_counts, part_turns))
+    return parts.select("conversation.conv_id", "part", "parts", "turns")
 
 
 def prefix_trees(

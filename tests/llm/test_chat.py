@@ -97,6 +97,28 @@ def test_a_conversation_of_very_many_turns_goes_on_in_parts(spark, tokenizer):
     assert [tuple(turn) for row in parts for turn in row.turns] == turns
 
 
+@pytest.mark.usefixtures("each_lookup", "many_tasks")
+def test_long_conversations_keep_their_order_through_ties_and_repeats(spark, tokenizer):
+    chance = random.Random(1)
+    rows = [
+        (conv_id, chance.choice([None, *range(30)]), chance.choice(["user", "assistant"]), chance.choice("abc"))
+        for conv_id, length in {None: 200, 1: 17, 2: 16, 3: 1}.items()
+        for _ in range(length)
+    ]
+    rows += [(4, 0, "user", "first"), *[(4, 1, "assistant", "again")] * 47, (4, 2, "user", "last")]
+    trees = prefix_trees(spark.createDataFrame(rows, TURNS), tokenizer, part_turns=16)
+    parts = read_conversations(trees, tokenizer).collect()
+
+    expected = {}
+    for conv_id in {row[0] for row in rows}:
+        own = sorted((turn is None, turn or 0, role, text) for other, turn, role, text in rows if other == conv_id)
+        starts = range(0, len(own), 16)
+        for part, start in enumerate(starts):
+            expected[conv_id, part, len(starts)] = [entry[2:] for entry in own[start : start + 16]]
+    assert len(parts) == len(expected)
+    assert {(row.conv_id, row.part, row.parts): list(map(tuple, row.turns)) for row in parts} == expected
+
+
 def test_wrong_positions_are_noticed(spark, tokenizer):
     trees = prefix_trees(spark.createDataFrame([(1, 0, "user", "Hi")], TURNS), tokenizer)
     with pytest.raises(Exception, match="do not follow its intervals"):
