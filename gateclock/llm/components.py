@@ -1,11 +1,21 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.runtime import checkpointed, checkpointed_with_count
+from gateclock.llm.skew import lookup
+from gateclock.runtime import checkpointed, job_folder
+from gateclock.sources.files import delete_if_own, make_folder, note_own_folder
+
+
+class _Step(NamedTuple):
+    """The `leader` of each of at most `nodes` values of `node`."""
+
+    leaders: DataFrame
+    nodes: int
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -15,17 +25,28 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.min_by("first.id", "first.order").alias("leader"))
 
 
-def _contracted(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links that remain between different leaders."""
-    for end in "ab":
-        links = links.join(leaders.toDF(end, f"leader_{end}"), end)
+def _contracted(links: DataFrame, step: _Step) -> DataFrame:
+    """The links that remain between different leaders. Those of a hub are spread by their other ends."""
+    for end, other in ("ab", "ba"):
+        links = lookup(links, step.leaders.toDF(end, f"leader_{end}"), step.nodes, end, F.col(other))
     ends = ("leader_a", "leader_b")
     return links.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).where("a != b").distinct()
 
 
-def _composed(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return joined.select("node", F.coalesce("final", "leader").alias("leader"))
+def _composed(later: _Step, earlier: _Step) -> _Step:
+    joined = lookup(earlier.leaders, later.leaders.toDF("leader", "final"), later.nodes, "leader", F.col("node"))
+    return _Step(joined.select("node", F.coalesce("final", "leader").alias("leader")), earlier.nodes)
+
+
+def _stored_with_count(links: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """The links as a new table, whose size Spark takes from its files, and their number.
+
+    A checkpoint would keep the estimated size of its plan. Joins multiply those, so that the estimate's digits would
+    triple with each step until planning takes hours.
+    """
+    links.write.parquet(folder)
+    stored = links.sparkSession.read.schema(links.schema).parquet(folder)
+    return stored, stored.count()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -34,9 +55,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every step merges each node into a neighbour and so removes a constant share of the nodes on average, whatever the
     shape of the graph. No step gathers a node's neighbours, and the steps go on until no link is left.
     """
-    steps = []
-    links, remaining = checkpointed_with_count(links.select("a", "b"))
+    spark, steps = links.sparkSession, []
+    folder = make_folder(spark, job_folder(spark))
+    note_own_folder(folder)
+    links, remaining = _stored_with_count(links.select("a", "b"), f"{folder}/0")
     while remaining:
-        steps.append(checkpointed(_leaders(links, len(steps))))
-        links, remaining = checkpointed_with_count(_contracted(links, steps[-1]))
-    return reduce(_composed, reversed(steps)) if steps else links.toDF("node", "leader")
+        steps.append(_Step(checkpointed(_leaders(links, len(steps))), 2 * remaining))
+        links, remaining = _stored_with_count(_contracted(links, steps[-1]), f"{folder}/{len(steps)}")
+    delete_if_own(spark, folder)
+    return reduce(_composed, reversed(steps)).leaders if steps else links.where(F.lit(False)).toDF("node", "leader")

@@ -48,11 +48,15 @@ def test_links_are_exactly_the_near_pairs_however_buckets_are_split(spark, dista
     assert corpora.bag(links.collect()) == corpora.bag(plain_links(values, distance))
 
 
+@pytest.mark.usefixtures("each_lookup")
 def test_components_of_a_long_path_a_star_and_random_links(spark):
     chance = random.Random(1)
     links = [(node, node + 1) for node in range(500)] + [(-1, -node) for node in range(2, 500)]
     links += [(chance.randrange(1000, 1600), chance.randrange(1000, 1600)) for _ in range(300)]
-    leaders = dict(connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
+    components = connected_components(spark.createDataFrame(links, "a bigint, b bigint"))
+    # An estimate whose digits multiply with every step would stall the planning of a larger graph.
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
+    leaders = dict(components.collect())
     expected = plain_components({node for link in links for node in link}, links)
     assert leaders.keys() == expected.keys()
     assert all(leader in expected[node] for node, leader in leaders.items())
