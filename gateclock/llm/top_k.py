@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.columns import ColumnOrName
+from gateclock.llm.rows import shuffle_partitions
 from gateclock.runtime import checkpointed_with_count, ship_code_with_tasks
 
 K = 10
@@ -157,9 +158,12 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = K, block_rows: int
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     blocks = math.ceil(max(candidate_count / block_rows, cores / query_blocks))
 
-    tile = (F.col("block") * query_blocks + F.col("query_block")).alias("tile")
+    # Tiles grow with the product of both tables, so a task takes many in turn, one at a time.
+    tasks = min(blocks * query_blocks, max(cores, shuffle_partitions(candidates.sparkSession)))
+    tile = F.col("block").cast("bigint") * query_blocks + F.col("query_block")
+    addressed = ((tile % tasks).cast("int").alias("task"), tile.alias("tile"), "row", "id", "vector")
     left, right = (
-        side.select(tile, "row", "id", "vector").repartitionById(blocks * query_blocks, "tile").groupBy("tile")
+        side.select(*addressed).repartitionById(tasks, "task").groupBy("task", "tile")
         for side in (
             _in_tiles(candidates, "block", blocks, "query_block", query_blocks),
             _in_tiles(queries, "query_block", query_blocks, "block", blocks),
