@@ -1,17 +1,19 @@
 """Byte-pair encoding by speculation and verification, and decoding.
 
 A row of tokens is the BPE encoding of its bytes exactly if every two neighbours are the encoding of their own bytes
-(Berglund and van der Merwe, 2023). So greedy longest matches are proposed for every new word, all neighbours are tested
-at once with array operations, and only the words with a failing pair are merged step by step. Nothing is shuffled.
+(Berglund and van der Merwe, 2023). So greedy longest matches are proposed for every new word, all neighbours are
+tested, and only the words with a failing pair are merged step by step. Each of the three works on the arrays of many
+words at once. Nothing is shuffled.
 """
 
 import heapq
 import re
 from array import array
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,31 +28,107 @@ CACHED_WORDS = 400_000
 CACHED_BYTES = 8_000_000
 # The more text is encoded at once, the more of its words are repeats.
 PIECE_BYTES = 2**21
+# Merging in step takes a pass per merge, which is quadratic in a word's length. Longer words are merged with a heap.
+SHORT_WORD_BYTES = 64
 
 _IDS = pa.list_(pa.int32())
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 
 
+class Encodings(NamedTuple):
+    """The `ids` of many words, each word's in order, and the number of the word that owns each."""
+
+    ids: np.ndarray
+    owners: np.ndarray
+
+    @staticmethod
+    def joined(parts: Sequence["Encodings"]) -> "Encodings":
+        """All `parts` together, in the order of their words."""
+        ids, owners = map(np.concatenate, zip(*parts))
+        order = np.argsort(owners, kind="stable")
+        return Encodings(ids[order], owners[order])
+
+    def packed(self) -> pa.BinaryArray:
+        """The ids of each word as 32-bit integers. The words must be in order."""
+        offsets = np.append(0, 4 * np.bincount(self.owners).cumsum()).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.ids.astype(np.int32))]
+        return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _bytes_and_sizes(words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(b"".join(words), np.uint8), np.fromiter(map(len, words), np.int64, len(words))
+
+
+class TokenTrie:
+    """The prefixes of a vocabulary's tokens, for finding longest matches at many places at once."""
+
+    def __init__(self, ids: dict[bytes, int]):
+        # The node of a single byte is that byte. Every other one is numbered after them, by the edge that leads to it.
+        nodes, edges = {bytes([byte]): byte for byte in range(256)}, []
+
+        def node_of(prefix: bytes) -> int:
+            known = len(prefix)
+            while (node := nodes.get(prefix[:known])) is None:
+                known -= 1
+            for place in range(known, len(prefix)):
+                edges.append(node * 256 + prefix[place])
+                node = nodes[prefix[: place + 1]] = len(nodes)
+            return node
+
+        token_nodes = list(map(node_of, ids))
+        self._edges = pd.Index(np.array(edges, np.int64))
+        self._ids = np.full(len(nodes), -1)
+        self._ids[token_nodes] = list(ids.values())
+
+    def _longest_matches(self, data: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte, the id and the end of the longest token that starts there and stays within its word."""
+        starts, nodes = np.arange(len(data)), data.astype(np.int64)
+        ids, ends, length = self._ids[nodes], starts + 1, 1
+        while len(starts):
+            edges = self._edges.get_indexer(nodes * 256 + data.take(starts + length, mode="clip"))
+            length += 1
+            going_on = np.flatnonzero((edges >= 0) & (starts + length <= word_ends[starts]))
+            starts, nodes = starts[going_on], edges[going_on] + 256
+            found = self._ids[nodes]
+            whole = np.flatnonzero(found >= 0)
+            matched = starts[whole]
+            ids[matched], ends[matched] = found[whole], matched + length
+        return ids, ends
+
+    def greedy(self, words: Sequence[bytes]) -> Encodings:
+        """Again and again the longest token with which the rest of each word starts."""
+        data, sizes = _bytes_and_sizes(words)
+        word_ends, nowhere = np.repeat(sizes.cumsum(), sizes), len(data)
+        ids, ends = self._longest_matches(data, word_ends)
+        # Each pass doubles the number of tokens that a jump skips, so a long word needs few of them.
+        jumps = np.append(np.where(ends < word_ends, ends, nowhere), nowhere)
+        chosen = further = sizes.cumsum() - sizes
+        while len(further):
+            further = jumps[chosen]
+            further = further[further != nowhere]
+            chosen, jumps = np.append(chosen, further), jumps[jumps]
+        chosen.sort()
+        return Encodings(ids[chosen], np.repeat(np.arange(len(words)), sizes)[chosen])
+
+
 class MergeTable:
-    """The merges of a vocabulary, for testing many pairs at once and for merging one word exactly."""
+    """The merges of a vocabulary, for testing many pairs at once and for merging words exactly."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._size, self._never = len(tokenizer.tokens), len(tokenizer.merges)
-        self._lefts, self._rights, results = tokenizer.merges.T
+        self._lefts, self._rights, self._results = tokenizer.merges.T
         pairs = self._lefts * self._size + self._rights
         self._ranks = dict(zip(pairs.tolist(), range(self._never)))
-        self._results = results.tolist()
-        self._sorted_pairs = np.append(np.sort(pairs), self._size**2)
-        self._sorted_ranks = np.append(np.argsort(pairs), self._never)
+        self._pairs = pd.Index(pairs)
         # The rank of the merge that makes each token; -1 for single bytes.
         self._births = np.full(self._size, -1)
-        self._births[results] = np.arange(self._never)
-        self._byte_ids = {token[0]: number for number, token in enumerate(tokenizer.tokens) if len(token) == 1}
+        self._births[self._results] = np.arange(self._never)
+        singles = {token[0]: number for number, token in enumerate(tokenizer.tokens) if len(token) == 1}
+        self._byte_ids = np.array([singles[byte] for byte in range(256)])
 
     def _rank_of(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
-        pairs = lefts * self._size + rights
-        places = np.searchsorted(self._sorted_pairs, pairs)
-        return np.where(self._sorted_pairs[places] == pairs, self._sorted_ranks[places], self._never)
+        ranks = self._pairs.get_indexer(lefts * self._size + rights)
+        return np.where(ranks < 0, self._never, ranks)
 
     def compatible(self, lefts: np.ndarray, rights: np.ndarray, limits: np.ndarray | None = None) -> np.ndarray:
         """Whether no merge (of a rank below `limits`) would reach across the border between each two tokens.
@@ -76,16 +154,15 @@ class MergeTable:
         """The tokens that are the encoding of their own bytes. No other can come out of merging."""
         holds = self.compatible(self._lefts, self._rights, np.arange(self._never))
         reached = np.zeros(self._size, bool)
-        reached[list(self._byte_ids.values())] = True
-        results, count = np.array(self._results, np.int64), 0
+        reached[self._byte_ids], count = True, 0
         while count != (count := reached.sum()):
-            reached[results] = holds & reached[self._lefts] & reached[self._rights]
+            reached[self._results] = holds & reached[self._lefts] & reached[self._rights]
         return np.flatnonzero(reached)
 
     def merge(self, word: bytes) -> list[int]:
         """Plain BPE: always the merge of the lowest rank, leftmost first. A heap keeps long words at n log n."""
         size, rank_of, end = self._size, self._ranks.get, len(word)
-        ids = list(map(self._byte_ids.__getitem__, word))
+        ids = self._byte_ids[np.frombuffer(word, np.uint8)].tolist()
         following, preceding = list(range(1, end + 1)), list(range(-1, end))
         ranks = [rank_of(left * size + right) for left, right in zip(ids, ids[1:])] + [None]
         waiting = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
@@ -95,7 +172,7 @@ class MergeTable:
             if ranks[place] != rank:
                 continue
             gone, before = following[place], preceding[place]
-            merged = ids[place] = self._results[rank]
+            merged = ids[place] = self._results.item(rank)
             ids[gone] = ranks[gone] = None
             after = following[place] = following[gone]
             preceding[after] = place
@@ -108,14 +185,39 @@ class MergeTable:
                     heapq.heappush(waiting, (rank, before))
         return [token for token in ids if token is not None]
 
+    def _merge_in_step(self, ids: np.ndarray, sizes: np.ndarray, owners: np.ndarray) -> Iterator[Encodings]:
+        """Each pass makes the next merge of every word that has one, and yields the words that have none left."""
+        ranks = self._rank_of(ids, np.roll(ids, -1))
+        while len(ids):
+            ends = sizes.cumsum()
+            ranks[ends - 1] = self._never
+            firsts = np.minimum.reduceat(ranks * len(ids) + np.arange(len(ids)), ends - sizes) % len(ids)
+            is_open = ranks[firsts] < self._never
+            stays, places = np.repeat(is_open, sizes), firsts[is_open]
+            yield Encodings(ids[~stays], np.repeat(owners[~is_open], sizes[~is_open]))
+
+            merged = ids[places] = self._results[ranks[places]]
+            ranks[places] = self._rank_of(merged, ids.take(places + 2, mode="clip"))
+            ranks[places - 1] = self._rank_of(ids[places - 1], merged)
+            stays[places + 1] = False
+            ids, ranks, sizes, owners = ids[stays], ranks[stays], sizes[is_open] - 1, owners[is_open]
+
+    def merge_all(self, words: Sequence[bytes], owners: np.ndarray) -> Iterator[Encodings]:
+        """What `merge` gives for each of the `words`, which are numbered by `owners`, in any order of words."""
+        data, sizes = _bytes_and_sizes(words)
+        short = sizes <= SHORT_WORD_BYTES
+        yield from self._merge_in_step(self._byte_ids[data[np.repeat(short, sizes)]], sizes[short], owners[short])
+        for index in np.flatnonzero(~short):
+            ids = self.merge(words[index])
+            yield Encodings(np.array(ids), np.full(len(ids), owners[index]))
+
 
 class Encoder:
     """Encodes texts within one task, and remembers a bounded number of words."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._merges = MergeTable(tokenizer)
-        self._ids = {tokenizer.tokens[number]: number for number in self._merges.reachable().tolist()}
-        self._longest = {token[:3]: len(token) for token in sorted(self._ids, key=len)}
+        self._trie = TokenTrie({tokenizer.tokens[number]: number for number in self._merges.reachable().tolist()})
         self._word, self._basic_word = re.compile(tokenizer.word), re.compile(tokenizer.basic_word)
         specials = sorted(tokenizer.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
@@ -130,45 +232,33 @@ class Encoder:
             words += [special, *pattern.findall(plain)]
         return words
 
-    def propose(self, word: bytes) -> list[int]:
-        """Greedy tokens: again and again the longest one with which the rest of the word starts."""
-        id_of, longest, proposal, start = self._ids.get, self._longest.get, [], 0
-        while start < len(word):
-            prefix = word[start : start + longest(word[start : start + 3], 2)]
-            while (token := id_of(prefix)) is None:
-                prefix = prefix[:-1]
-            proposal.append(token)
-            start += len(prefix)
-        return proposal
-
-    def encode_words(self, words: Sequence[bytes]) -> list[list[int]]:
-        """The ids of each word: its proposal if all neighbours in it are compatible, else its exact merging."""
-        proposals = list(map(self.propose, words))
-        tokens = np.fromiter(chain.from_iterable(proposals), np.int64)
-        owners = np.repeat(np.arange(len(words)), list(map(len, proposals)))
+    def encode_words(self, words: Sequence[bytes]) -> Encodings:
+        """The ids of each word: its greedy proposal if all neighbours in it are compatible, else its exact merging."""
+        ids, owners = self._trie.greedy(words)
         inner = np.flatnonzero(owners[:-1] == owners[1:])
-        failing = inner[~self._merges.compatible(tokens[inner], tokens[inner + 1])]
-        for index in np.unique(owners[failing]).tolist():
-            proposals[index] = self._merges.merge(words[index])
-        return proposals
+        is_right = np.ones(len(words), bool)
+        is_right[owners[inner[~self._merges.compatible(ids[inner], ids[inner + 1])]]] = False
+        failing, kept = np.flatnonzero(~is_right), is_right[owners]
+        merged = self._merges.merge_all([words[index] for index in failing.tolist()], failing)
+        return Encodings.joined([Encodings(ids[kept], owners[kept]), *merged])
 
-    def _packed_ids(self, words: Sequence[bytes]) -> list[bytes]:
+    def _packed_ids(self, words: np.ndarray) -> pa.BinaryArray:
         """The ids of each of the distinct `words`, as 32-bit integers."""
         if len(self._known) > CACHED_WORDS or self._known_bytes > CACHED_BYTES:
             self._known, self._known_bytes = dict(self._special_ids), 0
-        packed = list(map(self._known.get, words))
-        places = [place for place, ids in enumerate(packed) if ids is None]
-        new = [words[place] for place in places]
-        for place, word, ids in zip(places, new, self.encode_words(new)):
-            packed[place] = self._known[word] = array("i", ids).tobytes()
+        known = pa.array(list(map(self._known.get, words)), pa.binary())
+        is_new = known.is_null()
+        new = words[is_new.to_numpy(zero_copy_only=False)].tolist()
+        encoded = self.encode_words(new).packed()
+        self._known.update(zip(new, encoded.to_numpy(zero_copy_only=False)))
         self._known_bytes += sum(map(len, new))
-        return packed
+        return pc.replace_with_mask(known, is_new, encoded)
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         """The ids of each text."""
         split = pa.array(list(map(self._words, texts)), pa.list_(pa.binary()))
         words = split.values.dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        packed = self._packed_ids(words.dictionary.to_numpy(zero_copy_only=False))
         joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, packed.take(words.indices)), pa.scalar(b""))
         return [np.frombuffer(ids, np.int32) for ids in joined.to_pylist()]
 

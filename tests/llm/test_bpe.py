@@ -9,13 +9,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gateclock.llm import bpe, queries
-from gateclock.llm.bpe import Encoder, MergeTable, decode, with_token_ids
+from gateclock.llm.bpe import Encoder, Encodings, MergeTable, TokenTrie, decode, with_token_ids
 from gateclock.llm.tokenizer import load_tokenizer
 from tests.llm import corpora
 
 FRAGMENTS = ["<|endoftext|>", "<|end", "  ", "'s", "'LL", "aaaa", "0000", " the", "ing", *" \n\x1c\x85\u0558"]
 
 
+@pytest.fixture(scope="module")
+def vocabulary(tokenizer):
+    return {tokenizer.tokens[number]: number for number in MergeTable(tokenizer).reachable().tolist()}
+
+
 @pytest.fixture(scope="module")
 def encoder(tokenizer):
     return Encoder(tokenizer)
@@ -29,6 +34,27 @@ def small_tokenizer(merges):
     return made
 
 
+def plain_greedy(ids, word):
+    proposal = []
+    while word:
+        length = max(end for end in range(1, len(word) + 1) if word[:end] in ids)
+        proposal.append(ids[word[:length]])
+        word = word[length:]
+    return proposal
+
+
+def id_lists(encodings):
+    return [np.frombuffer(ids, np.int32).tolist() for ids in encodings.packed().to_pylist()]
+
+
+def repetitive_words():
+    """Words of few letters, so that ranks tie, of every length up to twice the longest that is merged in step."""
+    chance = random.Random(0)
+    alphabets = (b"a", b"ab", b"0", b"-=", b" ethn", bytes(range(256)))
+    lengths = range(1, 2 * bpe.SHORT_WORD_BYTES)
+    return [bytes(chance.choices(letters, k=length)) for length in lengths for letters in alphabets]
+
+
 @settings(max_examples=1000, deadline=None, database=None)
 @given(parts=st.lists(st.text(max_size=8) | st.sampled_from(FRAGMENTS), max_size=10))
 def test_any_text_is_encoded_as_the_library_does(encoder, library_tokenizer, parts):
@@ -46,11 +72,22 @@ def test_a_pair_is_compatible_exactly_if_merging_gives_it_back(tokenizer):
     assert 100 < expected.count(False) < 5000
 
 
-def test_only_words_with_a_wrong_proposal_are_merged(tokenizer, encoder, monkeypatch):
+def test_many_words_get_the_proposals_that_each_gets_alone(vocabulary):
+    words = repetitive_words()
+    assert id_lists(TokenTrie(vocabulary).greedy(words)) == [plain_greedy(vocabulary, word) for word in words]
+
+
+def test_merging_in_step_equals_merging_word_by_word(tokenizer):
+    table, words = MergeTable(tokenizer), repetitive_words()
+    merged = Encodings.joined(list(table.merge_all(words, np.arange(len(words)))))
+    assert id_lists(merged) == list(map(table.merge, words))
+
+
+def test_only_words_with_a_wrong_proposal_are_merged(tokenizer, vocabulary, encoder, monkeypatch):
     words = [f" {word}".encode() for word in corpora.prose(0, 500).split()]
     table, merged = MergeTable(tokenizer), []
-    wrong = [word for word in words if encoder.propose(word) != table.merge(word)]
-    monkeypatch.setattr(MergeTable, "merge", lambda self, word: merged.append(word))
+    wrong = [word for word in words if plain_greedy(vocabulary, word) != table.merge(word)]
+    monkeypatch.setattr(MergeTable, "merge_all", lambda self, failing, owners: merged.extend(failing) or [])
     encoder.encode_words(words)
     assert merged == wrong
     assert 0 < len(wrong) < len(words)
