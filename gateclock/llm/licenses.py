@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.columns import ColumnOrName
 from gateclock.llm.license_templates import TEMPLATES, Template
-from gateclock.llm.rows import document_key, with_findings
+from gateclock.llm.rows import document_key
+from gateclock.llm.skew import with_findings
 
 # Runs of ASCII letters and digits and of everything beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"

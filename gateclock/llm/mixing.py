@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.llm.rows import document_key, uniform, unused_name
-from gateclock.llm.skew import lookup, with_size_before
+from gateclock.llm.skew import lookup, numbered, with_size_before
 from gateclock.runtime import checkpointed, checkpointed_with_count
 
 MIN_QUALITY = 0.01
@@ -62,7 +62,7 @@ def _source_id() -> Column:
 def _draws(docs: DataFrame, recipe: Recipe) -> DataFrame:
     draw = unused_name(docs, "draw")
     drawn = _with_draw(docs, recipe, draw)
-    return checkpointed(drawn.select("doc_id", "source", _source_id().alias("source_id"), f"{draw}.*"))
+    return numbered(drawn.select("doc_id", "source", _source_id().alias("source_id"), f"{draw}.*"))
 
 
 def _targets(draws: DataFrame, recipe: Recipe) -> DataFrame:
@@ -120,7 +120,7 @@ def mix_counts(docs: DataFrame, recipe: Recipe) -> DataFrame:
     null or tiny quality counts as `MIN_QUALITY`. Rows equal in id, source and text all count, and are drawn as one.
     """
     draws = _draws(docs, recipe)
-    planned = _with_plan(draws, _plans(draws, recipe), "plan", F.col("key"))
+    planned = _with_plan(draws, _plans(draws, recipe), "plan", F.col("row"))
     copies = _copies(F.col("plan"), F.col("key")).alias("copies")
     return planned.select("doc_id", "source", "size", "plan.source_size", "plan.target", copies)
 

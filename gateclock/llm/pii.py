@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gateclock.llm.batches import per_piece, per_text, readable
 from gateclock.llm.mentions import IDENTIFIER, RULE_KINDS, Span, find_mentions, replace_spans
-from gateclock.llm.rows import document_key, unused_name, with_findings
-from gateclock.llm.skew import lookup
+from gateclock.llm.rows import document_key, unused_name
+from gateclock.llm.skew import lookup, numbered, with_findings
 from gateclock.runtime import checkpointed, checkpointed_with_count
 
 MIN_CONFIDENCE = 0.8
@@ -77,9 +77,9 @@ def with_pii_spans(
     read whole. Null and repeated ids and repeated rows keep their rows. Other columns stay; `name` is replaced.
     """
     found = F.inline(per_text("text", find_mentions, _MENTIONS))
-    mentions = checkpointed(docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("document"), found))
+    mentions = numbered(docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("document"), found))
     instances, count = _personal_instances(mentions, min_confidence, iterations)
-    scored = lookup(mentions.drop("patterns"), instances, count, "instance", F.col("document"))
+    scored = lookup(mentions.drop("patterns"), instances, count, "instance", F.col("row"))
 
     order = F.array_position(F.lit([*RULE_KINDS, IDENTIFIER]), F.col("kind"))
     spans = F.collect_set(F.struct(order.alias("order"), F.struct("kind", "start", "end", "score").alias("span")))

@@ -1,4 +1,4 @@
-"""Telling documents apart, and bringing narrow results back to the rows they were computed from."""
+"""Telling documents apart, naming working columns and drawing repeatable random numbers."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +25,3 @@ def document_key() -> Column:
 def uniform(*seeds: Column) -> Column:
     """A number strictly between 0 and 1 that depends on `seeds` alone, so a repeated task draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(2**52)
-
-
-def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
-    """Set column `name` to the array that `findings` holds for each `document` key, or to an empty one."""
-    key = unused_name(docs, "document")
-    keyed = docs.drop(name).withColumn(key, document_key())
-    joined = keyed.join(findings.select(F.col("document").alias(key), name), key, "left").drop(key)
-    return joined.withColumn(name, F.coalesce(name, F.array()))

@@ -20,7 +20,7 @@ from gateclock.llm.batches import per_text
 from gateclock.llm.components import connected_components
 from gateclock.llm.rows import document_key, unused_name
 from gateclock.llm.shingles import shingle_hashes
-from gateclock.llm.skew import salted_lookup
+from gateclock.llm.skew import numbered, salted_lookup
 from gateclock.runtime import checkpointed, checkpointed_with_count
 
 BITS = 64
@@ -146,11 +146,11 @@ def near_duplicate_groups(
     Null and blank texts have fingerprint zero and link like any other. Repeated rows each get their row. A row with a
     null id links too, and `component_id` is null only if no row of the component has an id. Other columns are ignored.
     """
-    signed = checkpointed(_signed(docs, shingle_words))
+    signed = numbered(_signed(docs, shingle_words))
     classes = checkpointed(_classes(signed, max_distance, bucket_rows))
     ids = checkpointed(classes.groupBy("leader").agg(F.min("first.document.doc_id").alias("component_id")))
     components = salted_lookup(classes.drop("first"), ids, "leader", F.col("fingerprint")).drop("leader")
-    members = salted_lookup(signed, components, "fingerprint", F.col("document"))
+    members = salted_lookup(signed, components, "fingerprint", F.col("row"))
     return members.select("document.doc_id", "fingerprint", "component_id")
 
 

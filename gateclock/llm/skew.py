@@ -1,13 +1,22 @@
 """Joins and running sums that stay spread over many tasks when one key holds much of a table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gateclock.llm.rows import shuffle_partitions, unused_name
+from gateclock.llm.rows import document_key, shuffle_partitions, unused_name
 from gateclock.runtime import checkpointed
 
 # Lookup tables have rows of a fixed width of at most about 120 bytes, so a broadcast stays below 25 MB.
 MAX_BROADCAST_ROWS = 200_000
+# A task with fewer documents than this is quick, however many more it has than the others.
+MIN_TASK_DOCUMENTS = 10_000
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """The rows, checkpointed with a `row` number each, by which even equal ones can be spread."""
+    return checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column) -> DataFrame:
@@ -28,6 +37,32 @@ def lookup(rows: DataFrame, table: DataFrame, table_rows: int, key: str, spread_
     return salted_lookup(rows, table, key, spread_by)
 
 
+def _crowded_buckets(rows: DataFrame, bucket: Column, tasks: int) -> dict[int, int]:
+    """The buckets that hold the shares of several tasks, each with that number; at most `tasks` in all."""
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    share = max(MIN_TASK_DOCUMENTS, math.ceil(sum(sizes.values()) / tasks))
+    return {value: size // share for value, size in sizes.items() if size >= 2 * share}
+
+
+def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Set column `name` to the array that `findings` holds for each `document` key, or to an empty one.
+
+    A row that is repeated so often that it would crowd a task is spread by the partitions that it comes from. Counting
+    the ids usually shows that there is none, and only otherwise are the texts read for a count.
+    """
+    key, salt, tasks = unused_name(docs, "document"), unused_name(docs, "salt"), shuffle_partitions(docs.sparkSession)
+    keyed = docs.drop(name).withColumn(key, document_key())
+    found, join_keys = findings.select(F.col("document").alias(key), name), [key]
+
+    id_bucket, bucket = (F.pmod(F.xxhash64(column), F.lit(tasks)).cast("int") for column in ("doc_id", key))
+    if crowded := _crowded_buckets(docs, id_bucket, tasks) and _crowded_buckets(keyed, bucket, tasks):
+        salts = F.coalesce(F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))[bucket], F.lit(1))
+        keyed = keyed.withColumn(salt, F.pmod(F.hash(F.spark_partition_id()), salts))
+        found, join_keys = found.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))), [key, salt]
+    joined = keyed.join(found, join_keys, "left").drop(*join_keys)
+    return joined.withColumn(name, F.coalesce(name, F.array()))
+
+
 def with_size_before(units: DataFrame, groups: DataFrame, key: str, order: str, needed: str = "true") -> DataFrame:
     """Append the sum of the `size` of the units `before` each within its `key`, and that key's row of `groups`.
 
