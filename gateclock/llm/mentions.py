@@ -127,6 +127,11 @@ def _anonymous(value: str) -> int:
     return xxh64_intdigest(value.encode()) - 2**63
 
 
+def instance_hash(value: str) -> int:
+    """What stands for an identifier in the graph, whatever its case."""
+    return _anonymous(value.lower())
+
+
 def find_mentions(text: str) -> list[dict]:
     """Seeds and candidates with hashes of their `instance` and `patterns`, so that no personal data is stored."""
     seeds = _seeds(text)
@@ -134,7 +139,7 @@ def find_mentions(text: str) -> list[dict]:
         span._asdict()
         | {
             "is_seed": is_seed,
-            "instance": _anonymous(text[span.start : span.end].lower()),
+            "instance": instance_hash(text[span.start : span.end]),
             "patterns": list(map(_anonymous, context_patterns(text, span))),
         }
         for is_seed, spans in ((True, seeds), (False, _candidates(_blanked(text, seeds))))

@@ -1,8 +1,9 @@
 """Finding and redacting personal data by bootstrapped contextual extraction (after Agichtein and Gravano, 2000).
 
-Email and IP addresses, card and phone numbers that pass their rules are the seeds. The words around every seed, and
-around every other string that could be an identifier, form lexical patterns. A pattern whose distinct instances are
-mostly personal data is trusted, and its other instances become personal data too, which may make more patterns trusted.
+Email and IP addresses, card and phone numbers that pass their rules are the seeds, with any identifiers that the caller
+knows. The words around every seed, and around every other string that could be an identifier, form lexical patterns. A
+pattern whose distinct instances are mostly personal data is trusted, and its other instances become personal data too,
+which may make more patterns trusted.
 
 Texts are read once for their mentions. The graph of patterns and instances is scored by joins over hashes, and counts
 each pair once, so a page that is copied a million times neither earns trust nor crowds a task. The joins spread the
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.llm.batches import per_piece, per_text, readable
-from gateclock.llm.mentions import IDENTIFIER, RULE_KINDS, Span, find_mentions, replace_spans
+from gateclock.llm.mentions import IDENTIFIER, RULE_KINDS, Span, find_mentions, instance_hash, replace_spans
 from gateclock.llm.rows import document_key, unused_name
 from gateclock.llm.skew import lookup, numbered, with_findings
 from gateclock.runtime import checkpointed, checkpointed_with_count
@@ -45,10 +46,18 @@ def _trusted_patterns(scored_pairs: DataFrame, min_confidence: float) -> DataFra
     return scored_pairs.groupBy("pattern").agg(confidence.alias("score")).where(F.col("score") >= min_confidence)
 
 
-def _personal_instances(mentions: DataFrame, min_confidence: float, iterations: int) -> tuple[DataFrame, int]:
+def _seeds(mentions: DataFrame, known: DataFrame | None) -> DataFrame:
+    seeds = mentions.where("is_seed").select("instance")
+    if known is not None:
+        seeds = seeds.union(known.select(per_text("value", instance_hash, pa.int64())))
+    return seeds.distinct().withColumn("score", F.lit(1.0))
+
+
+def _personal_instances(
+    mentions: DataFrame, seeds: DataFrame, min_confidence: float, iterations: int
+) -> tuple[DataFrame, int]:
     """Each personal `instance` with its `score`, 1 for a seed or else that of its best pattern, and their number."""
     graph = checkpointed(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
-    seeds = mentions.where("is_seed").select("instance", F.lit(1.0).alias("score")).distinct()
     instances, count = checkpointed_with_count(seeds)
     total = float(count)
     for _ in range(iterations):
@@ -68,17 +77,24 @@ def _personal_instances(mentions: DataFrame, min_confidence: float, iterations:
 
 
 def with_pii_spans(
-    docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, iterations: int = ITERATIONS, name: str = "pii_spans"
+    docs: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    iterations: int = ITERATIONS,
+    name: str = "pii_spans",
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Every row of `docs` with its spans in column `name`: `kind`, `start`, `end` (code points, exclusive), `score`.
 
     Spans are ordered by kind (email, ip, card, phone, identifier), then by start. The first four kinds are exactly the
     rules' matches; `identifier` is everything found beyond them. Null and empty texts have no spans, and long ones are
     read whole. Null and repeated ids and repeated rows keep their rows. Other columns stay; `name` is replaced.
+
+    `known` lists further seeds in its column `value`, such as customer numbers, and may be of any size. They count
+    where a text has them as a whole candidate: 7 to 128 characters with three digits or an @. Nulls match nothing.
     """
     found = F.inline(per_text("text", find_mentions, _MENTIONS))
     mentions = numbered(docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("document"), found))
-    instances, count = _personal_instances(mentions, min_confidence, iterations)
+    instances, count = _personal_instances(mentions, _seeds(mentions, known), min_confidence, iterations)
     scored = lookup(mentions.drop("patterns"), instances, count, "instance", F.col("row"))
 
     order = F.array_position(F.lit([*RULE_KINDS, IDENTIFIER]), F.col("kind"))
@@ -99,7 +115,12 @@ def _redacted(marked_texts: pa.Array) -> list[str | None]:
     ]
 
 
-def redact(docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, iterations: int = ITERATIONS) -> DataFrame:
+def redact(
+    docs: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    iterations: int = ITERATIONS,
+    known: DataFrame | None = None,
+) -> DataFrame:
     """Every row of `docs`, with each span of `with_pii_spans` in its `text` replaced by its kind, as in `[EMAIL]`.
 
     A text without spans stays as it is, even if null, and so do all other columns.
@@ -107,4 +128,4 @@ def redact(docs: DataFrame, min_confidence: float = MIN_CONFIDENCE, iterations:
     spans = unused_name(docs, "spans")
     marked = F.when(F.size(spans) > 0, F.struct(readable("text").alias("text"), F.col(spans).alias("spans")))
     text = F.coalesce(per_piece(marked, lambda: _redacted, pa.string()), "text")
-    return with_pii_spans(docs, min_confidence, iterations, spans).withColumn("text", text).drop(spans)
+    return with_pii_spans(docs, min_confidence, iterations, spans, known).withColumn("text", text).drop(spans)

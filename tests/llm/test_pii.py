@@ -81,6 +81,15 @@ def test_trust_travels_from_seeds_over_patterns_to_unseen_identifiers(spark):
     assert repeatedly[1] == []
 
 
+def test_known_identifiers_seed_a_kind_that_no_rule_has(spark):
+    docs = corpora.documents(spark, enumerate(["part QX-77001 fits", *(f"member KD-{1000 + n}" for n in range(20))]))
+    values = [None, "", "kd-1000", *(f"kd-{1000 + n}" for n in range(18))]
+    known = spark.createDataFrame([(value,) for value in values], "value string")
+    assert not any(found_texts(docs).values())
+    redacted = redact(docs, known=known).select("text").collect()
+    assert corpora.bag(redacted) == {("part QX-77001 fits",): 1, ("member [IDENTIFIER]",): 20}
+
+
 def test_redaction_covers_neighbouring_and_overlapping_numbers_and_keeps_the_rest(spark):
     changes = {
         "😀 a@example.org, 10.0.0.1": "😀 [EMAIL], [IP]",
