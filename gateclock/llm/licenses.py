@@ -18,8 +18,9 @@ from gateclock.llm.license_templates import TEMPLATES, Template
 from gateclock.llm.rows import document_key
 from gateclock.llm.skew import with_findings
 
-# Runs of ASCII letters and digits and of everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Runs of ASCII letters and digits and of everything beyond ASCII. The separators are listed one by one, because Java
+# looks those up in a table, while it tests each range by a call of its own.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 GRAM_WORDS = 3
 # The most words that may be added or left out at one place of a wording.
 MAX_DRIFT = 8
