@@ -66,7 +66,16 @@ _CANDIDATE = re.compile(
 _CANDIDATE_LENGTHS = range(7, 129)
 _CANDIDATE_MIN_DIGITS = 3
 
-_CONTEXT_CHARS = 48
+# A long value after `=` or `:` that is not a call, an index or the start of an address.
+_ASSIGNED_VALUE = re.compile(r"""[:=]>?\s*+\\?["'`]?([A-Za-z0-9_+/.~-]{16,}+=*+)(?![(\[@])""")
+_SECRET_NAME = re.compile(
+    r"""(?:token|secret|passw(?:or)?d|(?:api|access|secret|private)[ _-]?key)[\s\\"'`\]:=>]*+\Z"""
+)
+
+# A word with all the spaces and punctuation that lead to it. Every span holds a character of a word, and a very long
+# word counts as several, so the contexts of all spans together take time linear in the text.
+_NEXT_WORD = re.compile(r"([^\w@]*+[\w@]{0,48}+)")
+_NEXT_TWO_WORDS = re.compile(_NEXT_WORD.pattern * 2)
 _CONTEXT_TOKEN = re.compile(r"\w+|[^\w\s]")
 _BLANK = "\0"
 
@@ -95,8 +104,24 @@ def _blanked(text: str, spans: Iterable[Span]) -> str:
     return replace_spans(text, spans, lambda span: _BLANK * (span.end - span.start))
 
 
+def _words_before(text: str, end: int) -> tuple[str, str]:
+    """The text up to `end` in lower case, from the last word before it and from the last but one."""
+    size = 64
+    while (words := _NEXT_TWO_WORDS.match(text[max(0, end - size) : end][::-1])).end() == size:
+        size *= 2
+    return words[1][::-1].lower(), words[0][::-1].lower()
+
+
+def _secrets(text: str) -> Iterator[Span]:
+    """Long values with digits that are assigned to a name such as `token`, `password` or `api_key`."""
+    for match in _ASSIGNED_VALUE.finditer(text):
+        found, start = match[1].rstrip("."), match.start(1)
+        if len(_digits(found)) >= _CANDIDATE_MIN_DIGITS and _SECRET_NAME.search(_words_before(text, start)[1]):
+            yield Span(IDENTIFIER, start, start + len(found))
+
+
 def _seeds(text: str) -> list[Span]:
-    """The rules' matches, and those that only show once their neighbours are out of the way.
+    """The rules' matches, those that only show once their neighbours are out of the way, and named secrets.
 
     Two numbers that stand side by side are read as one, which fails its check.
     """
@@ -104,7 +129,8 @@ def _seeds(text: str) -> list[Span]:
     if re.search("[0-9] [0-9]", text):
         for rules in ([_UNSPACED_CARD], RULES):
             seeds += [span._replace(kind=IDENTIFIER) for span in rule_spans(_blanked(text, seeds), rules)]
-    return seeds
+    taken = {(span.start, span.end) for span in seeds}
+    return seeds + [span for span in _secrets(text) if (span.start, span.end) not in taken]
 
 
 def _candidates(text: str) -> Iterator[Span]:
@@ -116,10 +142,13 @@ def _candidates(text: str) -> Iterator[Span]:
 
 
 def context_patterns(text: str, span: Span) -> list[str]:
-    """The one or two tokens before a span, and those on both sides, with `{}` for the span. Each holds a letter."""
-    before = _CONTEXT_TOKEN.findall(text[max(0, span.start - _CONTEXT_CHARS) : span.start].lower())
-    after = _CONTEXT_TOKEN.findall(text[span.end : span.end + _CONTEXT_CHARS].lower())
-    forms = ([*before[-1:], "{}"], [*before[-2:], "{}"], [*before[-1:], "{}", *after[:1]])
+    """The one or two words before a span, and the nearest word or mark on both sides, with `{}` for the span.
+
+    Each holds a letter. Punctuation on the way to a word is kept but not counted, so quoted values have patterns too.
+    """
+    one, two = map(_CONTEXT_TOKEN.findall, _words_before(text, span.start))
+    after = _CONTEXT_TOKEN.findall(_NEXT_WORD.match(text, span.end)[0].lower())
+    forms = ([*one, "{}"], [*two, "{}"], [*one, "{}", *after], [*one[-1:], "{}", *after[:1]])
     return sorted(pattern for pattern in set(map(" ".join, forms)) if any(map(str.isalpha, pattern)))
 
 

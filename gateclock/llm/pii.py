@@ -1,9 +1,9 @@
 """Finding and redacting personal data by bootstrapped contextual extraction (after Agichtein and Gravano, 2000).
 
-Email and IP addresses, card and phone numbers that pass their rules are the seeds, with any identifiers that the caller
-knows. The words around every seed, and around every other string that could be an identifier, form lexical patterns. A
-pattern whose distinct instances are mostly personal data is trusted, and its other instances become personal data too,
-which may make more patterns trusted.
+Email and IP addresses, card and phone numbers that pass their rules are the seeds, with long values assigned to names
+such as `token` or `password` and any identifiers that the caller knows. The words around every seed, and around every
+other string that could be an identifier, form lexical patterns. A pattern whose distinct instances are mostly personal
+data is trusted, and its other instances become personal data too, which may make more patterns trusted.
 
 Texts are read once for their mentions. The graph of patterns and instances is scored by joins over hashes, and counts
 each pair once, so a page that is copied a million times neither earns trust nor crowds a task. The joins spread the

@@ -56,10 +56,52 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_patterns_are_the_words_around_a_span():
-    assert context_patterns("Write TO: x@y.z today", Span("email", 10, 15)) == [": {} today", "to : {}"]
+    patterns = context_patterns("Write TO: x@y.z today", Span("email", 10, 15))
+    assert patterns == [": {} today", "to : {}", "to : {} today", "write to : {}"]
     assert context_patterns("x@y.z", Span("email", 0, 5)) == []
 
 
+@pytest.mark.parametrize(
+    ("before", "pattern"),
+    [
+        ('token = "', 'token = " {}'),
+        ('email="', 'email = " {}'),
+        ('{"email": "', 'email " : " {}'),
+        ("owner" + " " * 300 + "= ['", "owner = [ ' {}"),
+    ],
+)
+def test_patterns_reach_over_punctuation_and_spaces_to_a_word(before, pattern):
+    assert pattern in context_patterns(before + "x@y.z" + before[-1], Span("email", len(before), len(before) + 5))
+
+
+@pytest.mark.parametrize("unit", ["@@@@@@@ ", "é1234567", "token=", "= ", "token=0123456789abcdef "])
+def test_the_contexts_of_many_spans_take_linear_time(unit):
+    start = time.process_time()
+    find_mentions(unit * 30_000)
+    assert time.process_time() - start < 10
+
+
+def test_quoted_and_json_values_learn_from_the_seeds_in_their_place(spark):
+    forms = {'email="%s"': "handle0001", '{"email": "%s"}': "handle0002"}
+    unseen = [form % handle for form, handle in forms.items()]
+    seeded = [form % f"user{number}@example.org" for form in forms for number in range(20)]
+    found = found_texts(corpora.documents(spark, enumerate([*unseen, '{"model": "AB-12345"}', *seeded])))
+    assert [found[0], found[1], found[2]] == [[("identifier", "handle0001")], [("identifier", "handle0002")], []]
+
+
+def test_named_secrets_are_seeds(spark):
+    # Made-up secrets.
+    secrets = [corpora.sha256(str(number))[:40] for number in range(20)]
+    changes = {f'token = "{secret}"': 'token = "[IDENTIFIER]"' for secret in [*secrets, "ab-12345", f"ab{CARD}cd"]}
+    changes |= {
+        '{"API_KEY": "MADE/UP+0123/VALUE=="}': '{"API_KEY": "[IDENTIFIER]"}',
+        f"it was {secrets[0].upper()}.": "it was [IDENTIFIER].",
+    }
+    changes |= {text: text for text in (f'commit = "{corpora.sha256("x")[:40]}"', "secret = digests.sha256_of(x)")}
+    redacted = redact(corpora.documents(spark, enumerate(changes))).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == list(changes.values())
+
+
 @pytest.mark.usefixtures("each_lookup")
 def test_trust_travels_from_seeds_over_patterns_to_unseen_identifiers(spark):
     seeded = [f"reach me at user{number}@example.org" for number in range(90)]
