@@ -63,7 +63,8 @@ _CANDIDATE = re.compile(
     r"(?<![A-Za-z0-9@._%+:-])[A-Za-z._%+:-]*+[0-9@][A-Za-z0-9@._%+:-]*+"
     r"(?:(?<=[0-9])[ ()]{1,2}[0-9][A-Za-z0-9@._%+:-]*+)*"
 )
-_CANDIDATE_LENGTHS = range(7, 129)
+_CANDIDATE_PART = re.compile(r"[^ ()]+")
+_CANDIDATE_MIN_LENGTH = 7
 _CANDIDATE_MIN_DIGITS = 3
 
 # A long value after `=` or `:` that is not a call, an index or the start of an address.
@@ -133,14 +134,19 @@ def _seeds(text: str) -> list[Span]:
     return seeds + [span for span in _secrets(text) if (span.start, span.end) not in taken]
 
 
-def _candidates(text: str) -> Iterator[Span]:
-    for match in _CANDIDATE.finditer(text):
+def _candidates(matches: Iterable[re.Match]) -> Iterator[Span]:
+    for match in matches:
         found = match[0].strip(".:-")
-        if len(found) in _CANDIDATE_LENGTHS and ("@" in found or len(_digits(found)) >= _CANDIDATE_MIN_DIGITS):
+        if len(found) >= _CANDIDATE_MIN_LENGTH and ("@" in found or len(_digits(found)) >= _CANDIDATE_MIN_DIGITS):
             start = match.start() + match[0].index(found)
             yield Span(IDENTIFIER, start, start + len(found))
 
 
+def _parts(text: str, run: Span) -> list[Span]:
+    """The candidates within a joined run of numbers, which may as well be a list of identifiers."""
+    return [part for part in _candidates(_CANDIDATE_PART.finditer(text, run.start, run.end)) if part != run]
+
+
 def context_patterns(text: str, span: Span) -> list[str]:
     """The one or two words before a span, and the nearest word or mark on both sides, with `{}` for the span.
 
@@ -162,15 +168,21 @@ def instance_hash(value: str) -> int:
 
 
 def find_mentions(text: str) -> list[dict]:
-    """Seeds and candidates with hashes of their `instance` and `patterns`, so that no personal data is stored."""
+    """Seeds and candidates with hashes of their `instance` and `patterns`, so that no personal data is stored.
+
+    A joined run of numbers is offered whole and in its parts, which share its patterns.
+    """
+
+    def patterns_of(span: Span) -> list[int]:
+        return list(map(_anonymous, context_patterns(text, span)))
+
+    def mention(span: Span, patterns: list[int], is_seed: bool = False, is_part: bool = False) -> dict:
+        instance = instance_hash(text[span.start : span.end])
+        return span._asdict() | {"is_seed": is_seed, "is_part": is_part, "instance": instance, "patterns": patterns}
+
     seeds = _seeds(text)
-    return [
-        span._asdict()
-        | {
-            "is_seed": is_seed,
-            "instance": instance_hash(text[span.start : span.end]),
-            "patterns": list(map(_anonymous, context_patterns(text, span))),
-        }
-        for is_seed, spans in ((True, seeds), (False, _candidates(_blanked(text, seeds))))
-        for span in spans
-    ]
+    mentions = [mention(span, patterns_of(span), is_seed=True) for span in seeds]
+    for span in _candidates(_CANDIDATE.finditer(_blanked(text, seeds))):
+        patterns = patterns_of(span)
+        mentions += [mention(span, patterns), *(mention(part, patterns, is_part=True) for part in _parts(text, span))]
+    return mentions

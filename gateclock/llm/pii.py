@@ -34,6 +34,7 @@ _MENTIONS = pa.list_(
             "start": pa.int32(),
             "end": pa.int32(),
             "is_seed": pa.bool_(),
+            "is_part": pa.bool_(),
             "instance": pa.int64(),
             "patterns": pa.list_(pa.int64()),
         }
@@ -42,7 +43,8 @@ _MENTIONS = pa.list_(
 
 
 def _trusted_patterns(scored_pairs: DataFrame, min_confidence: float) -> DataFrame:
-    confidence = F.sum("score") / (F.count("*") + DOUBT)
+    # A part of a run may be a mere piece of one identifier, so it counts only once it is personal itself.
+    confidence = F.sum("score") / (F.count_if(~F.col("is_part") | F.isnotnull("score")) + DOUBT)
     return scored_pairs.groupBy("pattern").agg(confidence.alias("score")).where(F.col("score") >= min_confidence)
 
 
@@ -57,7 +59,8 @@ def _personal_instances(
     mentions: DataFrame, seeds: DataFrame, min_confidence: float, iterations: int
 ) -> tuple[DataFrame, int]:
     """Each personal `instance` with its `score`, 1 for a seed or else that of its best pattern, and their number."""
-    graph = checkpointed(mentions.select("instance", F.explode("patterns").alias("pattern")).distinct())
+    pairs = mentions.select("instance", F.explode("patterns").alias("pattern"), "is_part")
+    graph = checkpointed(pairs.groupBy("instance", "pattern").agg(F.every("is_part").alias("is_part")))
     instances, count = checkpointed_with_count(seeds)
     total = float(count)
     for _ in range(iterations):
@@ -66,7 +69,7 @@ def _personal_instances(
         if not pattern_count:
             break
         reached = lookup(graph, patterns, pattern_count, "pattern", F.col("instance")).where("score IS NOT NULL")
-        scores = instances.unionByName(reached.drop("pattern"))
+        scores = instances.unionByName(reached.select("instance", "score"))
         instances = checkpointed(scores.groupBy("instance").agg(F.max("score").alias("score")))
         # Scores only rise, so they have settled when their sum has.
         earlier = total
@@ -90,7 +93,8 @@ def with_pii_spans(
     read whole. Null and repeated ids and repeated rows keep their rows. Other columns stay; `name` is replaced.
 
     `known` lists further seeds in its column `value`, such as customer numbers, and may be of any size. They count
-    where a text has them as a whole candidate: 7 to 128 characters with three digits or an @. Nulls match nothing.
+    where a text has them as a candidate, alone or in a run of numbers: 7 characters or more, with three digits or an @.
+    Nulls match nothing. A run and its parts may each be a span.
     """
     found = F.inline(per_text("text", find_mentions, _MENTIONS))
     mentions = numbered(docs.where(F.col("text").rlike("[0-9@]")).select(document_key().alias("document"), found))

@@ -132,6 +132,23 @@ def test_known_identifiers_seed_a_kind_that_no_rule_has(spark):
     assert corpora.bag(redacted) == {("part QX-77001 fits",): 1, ("member [IDENTIFIER]",): 20}
 
 
+@pytest.mark.usefixtures("each_lookup")
+def test_long_values_and_the_parts_of_a_run_of_numbers_are_found(spark):
+    # Made-up keys and customer numbers.
+    known_key, unseen_key, ids = "k123" * 100, "u456" * 5000, [str(7_000_000_000 + n) for n in range(12)]
+    changes = {
+        f"saw {known_key}": "saw [IDENTIFIER]",
+        f"contact {unseen_key}": "contact [IDENTIFIER]",
+        f"contact {' '.join(ids)}": "contact [IDENTIFIER]",
+        f"about {ids[5]}": "about [IDENTIFIER]",
+        "sums 8000000001 8000000002 8000000003": "sums 8000000001 [IDENTIFIER] 8000000003",
+    }
+    changes |= {f"contact user{number}@example.org": "contact [EMAIL]" for number in range(20)}
+    known = spark.createDataFrame([(known_key,), ("8000000002",)], "value string")
+    redacted = redact(corpora.documents(spark, enumerate(changes)), known=known).orderBy("doc_id").collect()
+    assert [row.text for row in redacted] == list(changes.values())
+
+
 def test_redaction_covers_neighbouring_and_overlapping_numbers_and_keeps_the_rest(spark):
     changes = {
         "😀 a@example.org, 10.0.0.1": "😀 [EMAIL], [IP]",
