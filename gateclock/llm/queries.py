@@ -89,13 +89,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str, shards: int = sharding.SHARDS) -> DataFrame:
     """Each document's shard and slot. Shards are equal in `rows`, so there is no `grown_shard` for one shard more."""
     content = F.coalesce("text", F.lit("")).cast("binary")
-    described = read_table(spark, data_dir, DOCUMENTS).select(
+    return sharding.shuffle_into_shards(read_table(spark, data_dir, DOCUMENTS), shards).select(
         "doc_id",
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return sharding.shuffle_into_shards(described, shards).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

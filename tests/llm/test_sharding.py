@@ -103,5 +103,15 @@ def test_the_report(spark, tmp_path):
     assert {row[:4] + row[6:] for row in result} == {(1, 3, 235179326, "rows", None), (2, 1, 0, "rows", None)}
 
 
+def test_the_report_digests_the_texts_that_come_out_of_the_shuffle(spark, tmp_path, monkeypatch):
+    def shuffle_and_trim(docs, shards):
+        return shuffle_into_shards(docs, shards).withColumn("text", F.trim("text"))
+
+    monkeypatch.setattr(sharding, "shuffle_into_shards", shuffle_and_trim)
+    result = queries.shuffled_shards(spark, corpora.write_documents(tmp_path, [(1, "  é  ")]))
+    assert [row[:3] for row in result.collect()] == [(1, 3, 235179326)]
+    assert "crc32(" in corpora.plan_of(result).partition("Exchange")[0]
+
+
 def test_an_empty_table(spark):
     assert shuffle_into_shards(corpora.documents(spark, [])).collect() == []
