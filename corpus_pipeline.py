@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gateclock.llm import bpe, language, mixing, pii, simhash
 from gateclock.llm.queries import standard_recipe
+from gateclock.llm.rows import unused_name
 from gateclock.llm.tables import documents_for_python
 from gateclock.llm.tokenizer import load_tokenizer
 from gateclock.runtime import build_session, job_folder
@@ -38,9 +39,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put `token_ids` and `n_tokens` in the place of each row's text. Null and empty texts have no tokens."""
-    encoded = bpe.with_token_ids(docs, load_tokenizer()).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Replace each text by its `token_ids`, `n_tokens` and `decoded_sha256`, the digest of what the ids decode to.
+
+    Null and empty texts have no tokens, and decode to the empty text.
+    """
+    both = unused_name(docs, "both")
+    encoded = docs.withColumn(both, bpe.round_trip("text", load_tokenizer()))
+    ids, decoded = F.col(both)["token_ids"], F.col(both)["decoded"]
+    results = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded_sha256": F.sha2(decoded, 256)}
+    return encoded.withColumns(results).drop("text", both)
 
 
 STAGES = [

@@ -53,5 +53,13 @@ def test_each_stage_takes_odd_rows(spark, name, rows_out):
     assert len(result) == rows_out if rows_out else 12 < len(result) <= 24
 
 
+def test_the_last_stage_decodes_its_tokens_in_the_same_pass(spark):
+    rows = [(1, "Grüße 😀\n  twice"), (2, ""), (3, None)]
+    result = corpus_pipeline.encode_tokens(spark, corpora.documents(spark, rows), "")
+    assert corpora.plan_of(result).count("ArrowEvalPython") == 1
+    digests = {row.doc_id: row.decoded_sha256 for row in result.collect()}
+    assert digests == {doc_id: corpora.sha256(text or "") for doc_id, text in rows}
+
+
 def test_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpora.write_documents(tmp_path, [])).collect() == []
