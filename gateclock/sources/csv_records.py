@@ -1,19 +1,16 @@
 """Reading the records of one CSV file with Arrow, a block at a time, inside a task.
 
-Spark's own reader wants one column layout per scan and judges records one at a time. Deliveries each have their own
-header and stand or fall as a whole, which the task that reads the file can decide without a shuffle. A file may be of
-any size; only a single record has to fit in memory.
+Spark's own reader wants one column layout per scan, but deliveries each have their own header. Fields come out as
+text, for Spark to type and judge. A file may be of any size; only a single record has to fit in memory.
 """
 
 import re
-from collections import Counter, defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import csv
 
 from gateclock.sources.files import Spool
@@ -69,62 +66,6 @@ def _split(block: bytes, header: list[str], names: Sequence[str], records_before
     return pa.concat_tables(parts).combine_chunks(), is_open
 
 
-def _matching(texts: pa.Array, pattern: str) -> pa.Array:
-    """What the group `value` captures of the texts that match `pattern` in full; null for the others."""
-    return pc.struct_field(pc.extract_regex(texts, f"^{pattern}$"), "value")
-
-
-def _dates(texts: pa.Array) -> pa.Array:
-    """Real yyyy-mm-dd dates. The parser is lenient, so a date must also print as the text it came from."""
-    days = pc.strptime(texts, "%Y-%m-%d", "s", error_is_null=True).cast(pa.date32())
-    return pc.if_else(pc.and_(pc.equal(days.cast(pa.string()), texts), pc.greater(texts, "0001")), days, None)
-
-
-def _whole_numbers(texts: pa.Array) -> pa.Array:
-    """Plain decimals that round into the range of a bigint. Halves go away from zero, so one decimal place decides."""
-    exact = pa.decimal128(21, 1)
-    tenths = _matching(texts, r"(?P<value>[+-]?0*\d{1,19}(?:\.\d|$))\d*").cast(exact)
-    whole = pc.round(tenths, round_mode="half_towards_infinity")
-    least, greatest = pa.array([-(2**63), 2**63 - 1]).cast(exact)
-    fits = pc.and_(pc.greater_equal(whole, least), pc.less_equal(whole, greatest))
-    return pc.if_else(fits, whole, pa.scalar(None, exact)).cast(pa.int64())
-
-
-def _real_numbers(texts: pa.Array) -> pa.Array:
-    """Plain decimals within the range of a double."""
-    numbers = _matching(texts, r"(?P<value>[+-]?\d+(?:\.\d+)?)").cast(pa.float64())
-    return pc.if_else(pc.is_finite(numbers), numbers, None)
-
-
-_CONVERTERS = {"date": _dates, "bigint": _whole_numbers, "double": _real_numbers}
-
-
-@dataclass(frozen=True)
-class Records:
-    """A block's fields as `texts` and as typed `values`. A bad value is one that has a text but is null."""
-
-    texts: pa.Table
-    values: dict[str, pa.Array]
-
-    def bad_values(self) -> Iterator[tuple[str, pa.Table]]:
-        """Each column that has bad values, with the `record_no` and the text of each."""
-        for name, values in self.values.items():
-            if values.null_count > self.texts[name].null_count:
-                is_bad = pc.and_(self.texts[name].is_valid(), values.is_null())
-                yield name, self.texts.select(["record_no", name]).filter(is_bad)
-
-
-def _typed(texts: pa.Table, types: Mapping[str, str]) -> Records:
-    """The columns named in `types`, each converted to its SQL type. Each distinct text is converted only once."""
-    values = {name: texts[name].combine_chunks() for name in types}
-    for column_type, convert in _CONVERTERS.items():
-        if names := [name for name in types if types[name] == column_type]:
-            encoded = pa.concat_arrays(values[name] for name in names).dictionary_encode()
-            converted = convert(encoded.dictionary).take(encoded.indices)
-            values |= {name: converted.slice(place * len(texts), len(texts)) for place, name in enumerate(names)}
-    return Records(texts, values)
-
-
 def _whole_lines(chunks: Iterable[bytes]) -> Iterator[bytes]:
     """The same bytes in blocks that end where lines end. A CR that ends a chunk may be half a CRLF, and waits."""
     waiting = []
@@ -141,7 +82,7 @@ class CsvFile:
     """One pass over a file: first its `header`, then at will its records, and last its number of lines."""
 
     def __init__(self, chunks: Iterable[bytes], new_spool: Callable[[], Spool]):
-        self._new_spool, self._lines, self._bad_values = new_spool, 0, Counter()
+        self._new_spool, self._lines = new_spool, 0
         self.record_count, self.is_unclosed = 0, False
 
         blocks = map(self._counted, _whole_lines(chunks))
@@ -180,17 +121,7 @@ class CsvFile:
                 yield texts
                 block = self._through_closing_quote(block[_WHOLE_RECORDS.match(block).end() :]) if is_open else None
 
-    def records(self, types: Mapping[str, str]) -> Iterator[Records]:
-        """The columns named in `types`, converted to those SQL types, in blocks."""
-        for texts in self.texts(list(types)):
-            records = _typed(texts, types)
-            self._bad_values.update({name: len(found) for name, found in records.bad_values()})
-            yield records
-
     @property
     def fault(self) -> str | None:
-        """Why the records read so far cannot be loaded, or None if they can."""
-        faults = [f"{count} bad in {name}" for name, count in self._bad_values.items()]
-        if self.is_unclosed:
-            faults.append(f"unclosed quote in record {self.record_count + 1}")
-        return ", ".join(faults) or None
+        """Why the text read so far cannot be split into records, or None if it can."""
+        return f"unclosed quote in record {self.record_count + 1}" if self.is_unclosed else None

@@ -1,7 +1,8 @@
 """Delivered CSV files as a source: tolerant of their shape, strict about their values.
 
 A *delivery* is a row with a `file_id` and either the file's `location` or its whole `csv_text`. One task reads a file
-from start to end in blocks of bounded size. Nothing here shuffles.
+from start to end in blocks of bounded size and splits it into text fields. Spark types them, counts the bad values of
+each file and leaves out the records of the files that are refused.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gateclock.functions.csv_text import typed
 from gateclock.runtime import checkpointed, shared_folder
-from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, RAW_COLUMNS, RAW_FIELDS, RAW_SCHEMA, REQUIRED_HEADERS
+from gateclock.schemas import DELIVERY_COLUMNS, PERIOD, RAW_COLUMNS, RAW_FIELDS, REQUIRED_HEADERS
 from gateclock.sources.csv_records import CsvFile
 from gateclock.sources.files import (
     Columns,
@@ -29,14 +31,17 @@ from gateclock.sources.files import (
 # A month's file with fewer lines than this has most likely been cut short.
 MIN_DATA_LINES = 1000
 BLOCK_BYTES = 8 * 2**20
-# A file's records are held back until its end shows that all are good. Beyond this much they wait on shared storage.
+# The blocks after an open quote are held back until it closes. Beyond this many they wait on shared storage.
 BLOCKS_IN_MEMORY = 8
+# At 8 bytes each. Records are shuffled only if more files than this are refused at once.
+MAX_BROADCAST_REFUSALS = 5_000_000
 
 _VERDICT = "status string, missing_columns string, data_lines bigint"
 _DESCRIPTION = "file_id bigint, file_name string, period_year int, period_month int, landed_at timestamp_ntz"
 RECEIPT_TYPE = f"struct<{_DESCRIPTION}, {_VERDICT}, loaded_rows bigint>"
 
-_TYPES = {field.header: field.type for field in RAW_FIELDS}
+_TEXTS = ", ".join(["record_no bigint", *(f"{name} string" for name in RAW_COLUMNS)])
+_TYPED_FIELDS = [field for field in RAW_FIELDS if field.type != "string"]
 
 
 class UnpackError(Exception):
@@ -72,19 +77,6 @@ class _Reader:
     def open(self, file: Columns, kind: FileKind = EXTRACTS) -> CsvFile:
         return CsvFile(kind.csv_chunks(file, self.block_bytes), self.new_spool)
 
-    def faultless_flights(self, csv: CsvFile, min_lines: int = 0) -> Iterator[Columns]:
-        """All typed records of a file, or none if it lacks a name, has a fault or is too short."""
-        if _missing_columns(csv):
-            return
-        with self.new_spool() as held_back:
-            for records in csv.records(_TYPES):
-                if not csv.fault:
-                    flights = pa.record_batch(list(records.values.values()), names=RAW_COLUMNS)
-                    held_back.append(flights.serialize())
-            if not csv.fault and csv.data_lines() >= min_lines:
-                for part in held_back:
-                    yield dict(zip(RAW_COLUMNS, pa.ipc.read_record_batch(part, flights.schema).columns))
-
 
 def required_headers() -> Column:
     """The required names in their order, as a constant array."""
@@ -133,18 +125,62 @@ def count_records(files: DataFrame, *keep: str) -> DataFrame:
     return map_csv(files, read, "record_count bigint", *keep)
 
 
+def _texts(csv: CsvFile) -> Iterator[Columns]:
+    """The `record_no` and the text fields of all records of a file, or of none if it lacks a name."""
+    for texts in () if _missing_columns(csv) else csv.texts(REQUIRED_HEADERS):
+        yield {"record_no": texts["record_no"]} | {field.name: texts[field.header] for field in RAW_FIELDS}
+
+
+def _with_values(texts: DataFrame) -> DataFrame:
+    """The rows with their fields typed, and in `bad` the `column_name` and `raw_value` of each text without a value."""
+    values = texts.withColumn("texts", F.struct(*(field.name for field in _TYPED_FIELDS))).withColumns(
+        {field.name: typed(F.col(field.name), field.type) for field in _TYPED_FIELDS}
+    )
+    fields = (
+        F.struct(
+            F.lit(field.header).alias("column_name"),
+            F.when(F.isnull(field.name), F.col("texts")[field.name]).alias("raw_value"),
+        )
+        for field in _TYPED_FIELDS
+    )
+    return values.withColumn("bad", F.filter(F.array(*fields), lambda bad: bad.raw_value.isNotNull())).drop("texts")
+
+
+def _bad_counts(rows: DataFrame) -> DataFrame:
+    """Each `file_id` that has bad values, with their number by column in the text `bad_counts`."""
+    counts = rows.select("file_id", F.inline("bad")).groupBy("file_id", "column_name").count()
+    listed = F.sort_array(F.collect_list(F.struct("column_name", "count")))
+    phrases = F.transform(listed, lambda bad: F.concat_ws(" bad in ", bad["count"], bad["column_name"]))
+    return counts.groupBy("file_id").agg(F.array_join(phrases, ", ").alias("bad_counts"))
+
+
+def _judged(texts: DataFrame, verdict: dict[str, Column], is_refused: Column, *keep: str) -> DataFrame:
+    """The typed records of the files that are not refused, and one row per file with the columns of its `verdict`.
+
+    Beside its records, `texts` has one row without a `record_no` per file. The verdict sees that and the `bad_counts`.
+    """
+    rows = checkpointed(_with_values(texts))
+    ends = rows.where(F.isnull("record_no")).join(_bad_counts(rows), "file_id", "left")
+    verdicts = checkpointed(ends.select("file_id", *(column.alias(name) for name, column in verdict.items())))
+    refused = verdicts.where(is_refused).select("file_id")
+    if refused.count() <= MAX_BROADCAST_REFUSALS:
+        refused = F.broadcast(refused)
+    records = rows.where(F.isnotnull("record_no")).select("file_id", *keep, *RAW_COLUMNS)
+    return records.join(refused, "file_id", "anti").unionByName(verdicts, allowMissingColumns=True)
+
+
 def flights_and_faults(files: DataFrame) -> DataFrame:
     """From one reading of each file: all its typed records, or else one row with its `fault` and a `detail`."""
-    reader = _Reader(files.sparkSession)
 
     def read(csv: CsvFile) -> Iterator[Columns]:
-        yield from reader.faultless_flights(csv)
-        if missing := _missing_columns(csv):
-            yield {"fault": "missing_columns", "detail": missing}
-        elif csv.fault:
-            yield {"fault": "bad_value", "detail": csv.fault}
+        yield from _texts(csv)
+        yield {"missing": _missing_columns(csv) or None, "unclosed": csv.fault}
 
-    return map_csv(files, read, f"{RAW_SCHEMA}, fault string, detail string", "file_id")
+    texts = map_csv(files, read, f"{_TEXTS}, missing string, unclosed string", "file_id")
+    detail = F.concat_ws(", ", "missing", "bad_counts", "unclosed")
+    fault = F.when(F.isnotnull("missing"), "missing_columns").when(detail != "", "bad_value")
+    judged = _judged(texts, {"fault": fault, "detail": detail}, F.isnotnull("fault"))
+    return judged.where(F.isnotnull("fault") | F.isnull("detail"))
 
 
 def scan_flights(files: DataFrame) -> DataFrame:
@@ -154,13 +190,9 @@ def scan_flights(files: DataFrame) -> DataFrame:
 
 def bad_values(files: DataFrame) -> DataFrame:
     """One row per field that is no date or number although it should be, in files that have all required names."""
-
-    def read(csv: CsvFile) -> Iterator[Columns]:
-        for records in () if _missing_columns(csv) else csv.records(_TYPES):
-            for header, found in records.bad_values():
-                yield {"record_no": found["record_no"], "column_name": header, "raw_value": found[header]}
-
-    return map_csv(files, read, "record_no bigint, column_name string, raw_value string", "file_id")
+    rows = _with_values(map_csv(files, _texts, _TEXTS, "file_id"))
+    # A plain `inline` would make Spark type the fields once more, in a filter for rows with bad values.
+    return rows.select("file_id", "record_no", F.inline_outer("bad")).where(F.isnotnull("raw_value"))
 
 
 def _copied(chunks: Iterable[bytes], copy: pa.NativeFile) -> Iterator[bytes]:
@@ -201,8 +233,8 @@ def flights_and_receipts(described: DataFrame, kind: FileKind, min_lines: int =
 
     def load(file: Columns, receipt: Columns) -> Iterator[Columns]:
         csv = reader.open(file, kind)
-        for flights in reader.faultless_flights(csv, min_lines):
-            yield {key: file[key] for key in ("file_id", *PERIOD)} | flights
+        for texts in _texts(csv):
+            yield {key: file[key] for key in ("file_id", *PERIOD)} | texts
         receipt |= _verdict(csv, min_lines)
         if receipt["status"] == "ok":
             receipt |= {"status": "bad_value"} if csv.fault else {"status": "loaded", "loaded_rows": csv.record_count}
@@ -214,7 +246,11 @@ def flights_and_receipts(described: DataFrame, kind: FileKind, min_lines: int =
                 yield from load(file, receipt)
         except UnpackError as error:
             receipt["status"] = str(error)
-        yield {"receipt": receipt}
-
-    schema = f"file_id bigint, period_year int, period_month int, {RAW_SCHEMA}, receipt {RECEIPT_TYPE}"
-    return map_files(described, read, schema)
+        yield {"file_id": file["file_id"], "receipt": receipt}
+
+    schema = f"file_id bigint, period_year int, period_month int, {_TEXTS}, receipt {RECEIPT_TYPE}"
+    receipt, is_loaded = F.col("receipt"), F.col("receipt.status") == "loaded"
+    spoilt = receipt.withField("status", F.lit("bad_value")).withField("loaded_rows", F.lit(None).cast("bigint"))
+    verdict = {"receipt": F.when(is_loaded & F.isnotnull("bad_counts"), spoilt).otherwise(receipt)}
+    judged = _judged(map_files(described, read, schema), verdict, ~is_loaded, *PERIOD)
+    return judged.withColumn("file_id", F.when(receipt.isNull(), F.col("file_id")))

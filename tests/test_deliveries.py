@@ -10,7 +10,7 @@ from gateclock.quality.queries import header_drift
 from gateclock.schemas import REQUIRED_HEADERS
 from gateclock.sources import deliveries, queries
 from gateclock.sources.csv_records import CsvFile
-from gateclock.sources.files import ROWS_PER_BATCH, Spool
+from gateclock.sources.files import ROWS_PER_BATCH, Spool, map_files
 from gateclock.sources.store import Store
 from tests.builders import BYTE_ORDER_MARK, csv_of, extract, flight, flights, frame, read_rows
 from tests.comparing import assert_same_rows, rows_of
@@ -141,3 +141,20 @@ def test_a_file_of_several_batches_is_read_and_numbered_whole(spark):
     for number in spoilt:
         rows[number - 1]["distance"] = "far"
     assert sorted(row.record_no for row in deliveries.bad_values(file_of(spark, rows)).collect()) == spoilt
+
+
+def test_tasks_hand_over_only_text_and_spark_refuses_whole_files(spark, monkeypatch):
+    handed_over = []
+
+    def recorded(*arguments):
+        handed_over.append(map_files(*arguments))
+        return handed_over[-1]
+
+    monkeypatch.setattr(deliveries, "map_files", recorded)
+    # The bad distances are made up for the test.
+    texts = [csv_of([flight(distance=text) for text in file]) for file in (["7.5"], ["8", "far", "near"])]
+    files = frame(spark, "flight_extracts", [extract(number, text) for number, text in enumerate(texts)])
+    found = deliveries.flights_and_faults(files).select("file_id", "distance", "fault", "detail")
+    assert sorted(found.collect()) == [(0, 7.5, None, None), (1, None, "bad_value", "2 bad in Distance")]
+    (fields,) = handed_over
+    assert {row.distance for row in fields.collect()} == {"7.5", "8", "far", "near", None}
