@@ -14,7 +14,8 @@ from gateclock.functions import flights as rules
 from gateclock.functions.columns import ColumnOrName, any_null, built_once
 from gateclock.functions.text import WHITE_SPACE, trimmed
 from gateclock.operators.dedup import keep_first
-from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, ROUTE, RawField
+from gateclock.operators.sizing import dealt_out, tasks_needed
+from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, ROUTE, SERVICE, RawField
 
 STAGED_VIEW = "staged_flights"
 
@@ -99,12 +100,16 @@ def version_order(versions: DataFrame) -> list[Column]:
 
 
 def survivors(versions: DataFrame, prefer: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One version per flight: the first by the sort terms in `prefer`, and among those the least by its details."""
+    """One version per flight: the first by the sort terms in `prefer`, and among those the least by its details.
+
+    Many versions are first dealt out by service to tasks of a fixed size, so that no task sorts a whole split of the
+    scan. If one service is too crowded for that, its copies are dropped ahead of the shuffle, which takes that sort.
+    """
     order = [*prefer, *version_order(versions)]
     if not order:
         return versions.dropDuplicates(list(IDENTITY))
     # A route's flights repeat the same codes and place names. Kept together, they shuffle in far fewer bytes.
-    return keep_first(versions, IDENTITY, order, cluster_by=(*ROUTE, "carrier_code"))
+    return keep_first(dealt_out(versions, SERVICE), IDENTITY, order, cluster_by=(*ROUTE, "carrier_code"))
 
 
 def with_delay_flags(
@@ -132,8 +137,38 @@ def stage_as_view(raw: DataFrame, view: str = STAGED_VIEW) -> DataFrame:
     return flights
 
 
-def staging_sql(raw_query: str) -> str:
-    """`stage` over the rows of a query as Spark SQL, which is the only form that a catalog can keep as a view."""
+def staging_tasks(raw: DataFrame) -> int | None:
+    """The number of tasks in which `stage` sorts these rows, or None if it leaves that to Spark."""
+    return tasks_needed(clean(undiverted(raw)), SERVICE)
+
+
+def _placed_versions_sql(tasks: int | None) -> str:
+    """SQL that adds a `place` to the rows of `versions`. A flight's row in place 1 equals its surviving version.
+
+    With `tasks`, the details after the departure delay come from a window of their own. Spark drops it for readers that
+    want none of them, and these then get the narrow scan and shuffle of `columns_deciding`.
+    """
+
+    def window(keys: Sequence[str], details: Sequence[str]) -> str:
+        order = ", ".join(f"versions.{name} NULLS LAST" for name in details)
+        return f"(PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+
+    if tasks is None:
+        return f"SELECT *, row_number() OVER {window(IDENTITY, DETAILS)} AS place FROM versions"
+    early, keys = columns_deciding(DEPARTURE), ("prefix", *IDENTITY)
+    columns = ", ".join(name if name in early else f"first({name}) OVER whole AS {name}" for name in CLEAN_TYPES)
+    dealt = f"SELECT /*+ REPARTITION({tasks}, {', '.join(SERVICE)}) */ * FROM versions"
+    hashed = f"SELECT *, xxhash64({', '.join(IDENTITY)}) AS prefix FROM ({dealt})"
+    decided = f"SELECT prefix, {columns} FROM ({hashed}) AS versions WINDOW whole AS {window(keys, DETAILS)}"
+    place = f"row_number() OVER {window(keys, [name for name in DETAILS if name in early])}"
+    return f"SELECT * EXCEPT (prefix), {place} AS place FROM ({decided}) AS versions"
+
+
+def staging_sql(raw_query: str, tasks: int | None = None) -> str:
+    """`stage` over the rows of a query as Spark SQL, which is the only form that a catalog can keep as a view.
+
+    `tasks` are the `staging_tasks` of those rows.
+    """
     white_space = "".join(rf"\u{ord(character):04x}" for character in WHITE_SPACE)
 
     def cleaned(field: RawField) -> str:
@@ -145,7 +180,6 @@ def staging_sql(raw_query: str) -> str:
         return f"nullif({bare}, '')" if field.staged == "cancellation_code" else bare
 
     columns = ", ".join(f"{cleaned(field)} AS {field.staged}" for field in RAW_FIELDS if field.staged)
-    order = ", ".join(f"{name} NULLS LAST" for name in DETAILS)
     bounds = rules.CATEGORY_BOUNDS.items()
     categories = " ".join(f"WHEN zeroifnull(dep_delay_min) <= {bound} THEN '{name}'" for name, bound in bounds)
     return f"""
@@ -154,5 +188,5 @@ def staging_sql(raw_query: str) -> str:
             * EXCEPT (place),
             (dep_delay_min > {rules.DELAYED_AFTER_MIN}) IS TRUE AS is_delayed,
             CASE {categories} ELSE '{rules.OPEN_CATEGORY}' END AS delay_category
-        FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(IDENTITY)} ORDER BY {order}) AS place FROM versions)
+        FROM ({_placed_versions_sql(tasks)})
         WHERE place = 1"""

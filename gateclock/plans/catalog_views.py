@@ -6,7 +6,7 @@ warehouse that has a `catalog` point the views anew after every commit.
 
 from collections.abc import Iterable
 
-from gateclock.operators.staging import staging_sql
+from gateclock.operators.staging import staging_sql, staging_tasks
 from gateclock.plans.warehouse import LOAD_OUTPUT, Warehouse
 from gateclock.schemas import RAW_FIELDS, RAW_FLIGHTS, Table
 from gateclock.sources.files import find, qualified
@@ -49,7 +49,8 @@ def _raw_table_sql(warehouse: Warehouse) -> str:
 def point_at_raw_table(warehouse: Warehouse) -> None:
     """Let the staging view show the flights of the raw table as it is committed now."""
     if warehouse.catalog:
-        _define(warehouse, warehouse.catalog.staging, STAGING_VIEW, staging_sql(_raw_table_sql(warehouse)))
+        flights = staging_sql(_raw_table_sql(warehouse), staging_tasks(warehouse.raw_flights()))
+        _define(warehouse, warehouse.catalog.staging, STAGING_VIEW, flights)
 
 
 def point_at_build(warehouse: Warehouse, build: Batch, marts: Iterable[Table]) -> None:

@@ -5,11 +5,12 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gateclock.operators.sizing import small_writing_tasks
 from gateclock.plans.catalog_views import point_at_raw_table
 from gateclock.plans.runs import Run, recorded_run
 from gateclock.plans.warehouse import FILE_AUDIT, LOAD_OUTPUT, Warehouse
 from gateclock.runtime import checkpointed
-from gateclock.schemas import AIRPORTS, CARRIERS
+from gateclock.schemas import AIRPORTS, CARRIERS, PERIOD, RAW_SERVICE
 from gateclock.sources.archives import ARCHIVES
 from gateclock.sources.deliveries import EXTRACTS, MIN_DATA_LINES, FileKind, flights_and_receipts, set_down
 from gateclock.sources.lake import Lake, lake_folder, stored_path
@@ -75,9 +76,14 @@ def load_files(
 
 
 def append_rows(warehouse: Warehouse, raw: DataFrame) -> None:
-    """Append rows that are typed and stamped already, such as those of another raw table, in one commit."""
+    """Append rows that are typed and stamped already, such as those of another raw table, in one commit.
+
+    Writing into period folders sorts each task's rows, so the scan is cut small. That sort also puts each service's
+    rows together, which makes every later shuffle of the table compress better.
+    """
     marks = {"source": F.lit("table"), "file_id": F.lit(None), "receipt": F.lit(None), "part": F.lit("flights")}
-    warehouse.store("loads").save(LOAD_OUTPUT, raw.withColumns(marks))
+    with small_writing_tasks(raw.sparkSession):
+        warehouse.store("loads").save(LOAD_OUTPUT, raw.sortWithinPartitions(*PERIOD, *RAW_SERVICE).withColumns(marks))
     point_at_raw_table(warehouse)
 
 
