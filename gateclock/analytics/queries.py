@@ -39,8 +39,9 @@ def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight that started a chain of knock-on delays, with the chain's size."""
-    slices = rotations.slices_needed(read_table(spark, data_dir, RAW_FLIGHTS))
-    legs = rotations.link_legs(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), slices)
+    raw = read_table(spark, data_dir, RAW_FLIGHTS)
+    slices = rotations.slices_needed(raw)
+    legs = rotations.link_legs(read_flights(spark, data_dir, OUTCOME_AND_CAUSES), slices, rotations.linking_tasks(raw))
     return knock_on.chains(legs, knock_on.LEGS_PER_BLOCK if slices else None)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.text import has_text
+from gateclock.operators.sizing import in_tasks, tasks_needed
 from gateclock.operators.staging import OUTCOME_AND_CAUSES, clean, stage
 from gateclock.runtime import checkpointed
 from gateclock.schemas import CAUSE_COLUMNS, IDENTITY
@@ -24,6 +25,15 @@ LEG_COLUMNS = (*LEG_ORDER, "dep_delay_min", "arr_delay_min", *CAUSE_COLUMNS)
 MIN_CROWDED_LEGS = 100_000
 
 
+def _with_aircraft_day(raw: DataFrame) -> DataFrame:
+    return clean(raw, ["tail_number"]).where(has_text("tail_number") & F.isnotnull("flight_date"))
+
+
+def linking_tasks(raw: DataFrame) -> int | None:
+    """The number of tasks for `link_legs`, or None to leave it to Spark."""
+    return tasks_needed(_with_aircraft_day(raw), AIRCRAFT_DAY)
+
+
 def slices_needed(raw: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> int | None:
     """The number of slices for `link_legs`, or None if a shuffle by aircraft and day spreads the flights evenly.
 
@@ -31,11 +41,7 @@ def slices_needed(raw: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> i
     because mere copies of a flight are gone before the legs are linked.
     """
     tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    by_task = (
-        clean(raw, ["tail_number"])
-        .where(has_text("tail_number") & F.isnotnull("flight_date"))
-        .groupBy(F.pmod(F.hash(*AIRCRAFT_DAY), tasks))
-    )
+    by_task = _with_aircraft_day(raw).groupBy(F.pmod(F.hash(*AIRCRAFT_DAY), tasks))
 
     def is_crowded(size: Column) -> bool:
         fullest, in_all = by_task.agg(size.alias("size")).agg(F.max("size"), F.sum("size")).first()
@@ -81,24 +87,27 @@ def _link_in_slices(legs: DataFrame, slices: int) -> DataFrame:
     )
 
 
-def link_legs(flights: DataFrame, slices: int | None) -> DataFrame:
+def link_legs(flights: DataFrame, slices: int | None, tasks: int | None = None) -> DataFrame:
     """One row per leg with its `leg_no`, its own columns and those of the previous leg.
 
     Legs are the uncancelled flights with a tail number and a whole identity. A leg `is_connected` if it leaves from
-    where the previous one landed.
+    where the previous one landed. Without `slices`, whole aircraft days are linked in so many `tasks`.
     """
     legs = (
         flights.where(~F.col("is_cancelled") & has_text("tail_number"))
         .dropna(subset=IDENTITY)
         .select(*AIRCRAFT_DAY, *LEG_COLUMNS)
     )
-    linked = _link_within(legs, AIRCRAFT_DAY) if slices is None else _link_in_slices(legs, slices)
+    if slices is None:
+        linked = _link_within(in_tasks(legs, tasks, AIRCRAFT_DAY), AIRCRAFT_DAY)
+    else:
+        linked = _link_in_slices(legs, slices)
     return linked.withColumn("is_connected", F.equal_null("previous_dest_airport_code", "origin_airport_code"))
 
 
 def linked_legs(raw: DataFrame) -> DataFrame:
     """Stage the raw rows and link their legs, in slices only if some aircraft day is crowded."""
-    return link_legs(stage(raw, OUTCOME_AND_CAUSES), slices_needed(raw))
+    return link_legs(stage(raw, OUTCOME_AND_CAUSES), slices_needed(raw), linking_tasks(raw))
 
 
 def with_inbound_leg(legs: DataFrame) -> DataFrame:

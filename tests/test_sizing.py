@@ -80,3 +80,16 @@ def test_appended_rows_are_stored_service_by_service(spark, tmp_path):
     files = [pq.read_table(path)["flight_number_reporting_airline"].to_pylist() for path in tmp_path.rglob("*.parquet")]
     assert sum(map(len, files)) == len(rows)
     assert all(numbers == sorted(numbers) for numbers in files)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "aircraft_rotations",
+        "delay_chains",
+    ],
+)
+def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir, name):
+    rows, wide_stages = in_small_tasks(spark, name, sample_dir, rows_per_task=2000)
+    assert_same_rows(rows, defined_rows(name, sample_dir))
+    assert wide_stages >= 2
