@@ -59,6 +59,24 @@ def in_small_tasks(spark, name, data_dir, rows_per_task=100):
     return rows, sum(stage.numCompletedTasks >= MANY_TASKS for stage in stages)
 
 
+def test_tasks_grow_with_the_rows_and_none_sorts_a_whole_scan(spark, plan):
+    cores = spark.sparkContext.defaultParallelism
+    for tasks in (cores, 3 * cores):
+        with small_tasks():
+            staged = staging.stage(frame(spark, "raw_flights", flights(100 * tasks)))
+        assert steps(plan(staged)) == ["Exchange", "Sort"]
+        sizes = [row["count"] for row in staged.selectExpr("spark_partition_id() id").groupBy("id").count().collect()]
+        assert (len(sizes), sum(sizes)) == (tasks, 100 * tasks)
+        assert max(sizes) < 150
+
+
+def test_the_copies_of_a_crowded_flight_are_still_dropped_ahead_of_the_shuffle(spark, plan):
+    with small_tasks():
+        staged = staging.stage(frame(spark, "raw_flights", flights(500) + flights(1) * 200))
+    assert steps(plan(staged)) == ["Sort", "Exchange", "Sort"]
+    assert staged.count() == 500
+
+
 def test_the_staging_view_reads_only_the_details_that_decide_the_wanted_ones(spark, awkward_dir, tmp_path, plan):
     warehouse = Warehouse(spark, str(tmp_path), catalog=Catalog("sized_staging", "sized_marts"))
     with small_tasks():
@@ -93,3 +111,16 @@ def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir,
     rows, wide_stages = in_small_tasks(spark, name, sample_dir, rows_per_task=2000)
     assert_same_rows(rows, defined_rows(name, sample_dir))
     assert wide_stages >= 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stage_flights",
+        "on_time_revisions",
+    ],
+)
+def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
+    rows, wide_stages = in_small_tasks(spark, name, awkward_dir)
+    assert_same_rows(rows, defined_rows(name, awkward_dir))
+    assert wide_stages >= 1
