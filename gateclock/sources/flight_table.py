@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gateclock.functions.periods import Months, in_months, months_of
+from gateclock.operators.sizing import small_writing_tasks
 from gateclock.schemas import Table
 from gateclock.sources.store import Batch, Store
 
@@ -45,4 +46,5 @@ class FlightTable:
         day = self.date_column
         filed = flights.withColumns({"flight_year": F.year(day), "flight_month_no": F.month(day)})
         # Unlike a plain repartition, rebalancing splits a crowded month over many tasks.
-        return batch.write(self.table, filed.hint("rebalance", *_FOLDERS)).drop(*_FOLDERS)
+        with small_writing_tasks(flights.sparkSession):
+            return batch.write(self.table, filed.hint("rebalance", *_FOLDERS)).drop(*_FOLDERS)

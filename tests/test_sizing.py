@@ -124,3 +124,15 @@ def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
     rows, wide_stages = in_small_tasks(spark, name, awkward_dir)
     assert_same_rows(rows, defined_rows(name, awkward_dir))
     assert wide_stages >= 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_staged_flights",
+    ],
+)
+def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, name):
+    rows, wide_stages = in_small_tasks(spark, name, awkward_dir)
+    assert_same_rows(rows, QUERIES[name](spark, awkward_dir))
+    assert wide_stages >= 1
