@@ -131,6 +131,7 @@ def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
     "name",
     [
         "stream_staged_flights",
+        "airport_cause_clusters",
     ],
 )
 def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, name):
