@@ -119,6 +119,7 @@ def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir,
         "stage_flights",
         "on_time_revisions",
         "upsert_latest_flights",
+        "incremental_mart_refresh",
     ],
 )
 def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
