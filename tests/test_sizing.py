@@ -105,6 +105,7 @@ def test_appended_rows_are_stored_service_by_service(spark, tmp_path):
     [
         "aircraft_rotations",
         "delay_chains",
+        "root_cause_minutes",
     ],
 )
 def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir, name):
