@@ -13,6 +13,8 @@ from gateclock.functions.clock import MINUTES_PER_DAY, minute_of_day
 from gateclock.functions.columns import all_of
 from gateclock.functions.numbers import percent
 from gateclock.functions.text import has_text
+from gateclock.operators.sizing import in_tasks, tasks_needed
+from gateclock.operators.staging import OUTCOME, clean, undiverted
 from gateclock.operators.totals import totals_by
 from gateclock.schemas import ROUTE
 
@@ -24,6 +26,7 @@ _LEVELS = 8
 _BLOCK_MIN = 2**_LEVELS
 _PLACE = ("airport_code", "carrier_code")
 _BLOCK = (*_PLACE, "other_end", "block")
+_WHOLE_BLOCK = (*_PLACE, "block")
 
 
 def _movements(flights: DataFrame) -> DataFrame:
@@ -51,10 +54,15 @@ def _movements(flights: DataFrame) -> DataFrame:
     return timed.select("carrier_code", "is_cancelled", F.inline(both))
 
 
-def _by_block(movements: DataFrame) -> DataFrame:
-    """Equal movements as one row with their number of `flights`, in each block, with and without their other end."""
+def _in_blocks(movements: DataFrame) -> DataFrame:
+    """A row for each `block` that a movement touches."""
     blocks = F.sequence(F.shiftright("start", _LEVELS), F.shiftright(F.col("end") - 1, _LEVELS))
-    placed = movements.withColumn("block", F.explode(blocks))
+    return movements.withColumn("block", F.explode(blocks))
+
+
+def _by_block(movements: DataFrame, tasks: int | None) -> DataFrame:
+    """Equal movements as one row with their number of `flights`, in each block, with and without their other end."""
+    placed = in_tasks(_in_blocks(movements), tasks, _WHOLE_BLOCK)
     placed = placed.withColumn("other_end", F.explode(F.array("other_end", F.lit(None))))
     within = placed.withColumns({name: F.col(name) - F.col("block") * _BLOCK_MIN for name in ("start", "end")})
     block = Window.partitionBy(*_BLOCK)
@@ -82,13 +90,21 @@ def _in_ranges(movements: DataFrame) -> DataFrame:
     return clipped.withColumn("range", F.explode(ranges)).where(F.isnotnull("range"))
 
 
-def broken_transfers(flights: DataFrame) -> DataFrame:
+def counting_tasks(raw: DataFrame) -> int | None:
+    """The number of tasks for `broken_transfers`, or None if the flights are few or one block is crowded."""
+    return tasks_needed(_in_blocks(_movements(clean(undiverted(raw), OUTCOME))), _WHOLE_BLOCK)
+
+
+def broken_transfers(flights: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per airport and carrier: its `connections`, those with a cancelled flight, those missed, and the share of both.
 
     A connection is a pair of the carrier's flights, of which the second leaves 30 to 180 scheduled minutes after the
     first has landed there and does not fly back. It is missed if the delays leave less than 30 minutes.
+
+    With `tasks`, the movements are shuffled once, before they are doubled, and each task counts whole blocks. Without,
+    equal movements are first merged in a shuffle of their own, which thins out a crowded block.
     """
-    ranged = _in_ranges(_by_block(_movements(flights)))
+    ranged = _in_ranges(_by_block(_movements(flights), tasks))
     by_time = Window.partitionBy(*_BLOCK, "range").orderBy(F.col("start") + F.col("delay"), "is_departure")
     flew = ~F.col("is_cancelled")
 

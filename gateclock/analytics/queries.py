@@ -57,7 +57,8 @@ def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each airport and carrier, how often delays and cancellations break the transfers of its timetable."""
-    return connections.broken_transfers(read_flights(spark, data_dir, OUTCOME))
+    tasks = connections.counting_tasks(read_table(spark, data_dir, RAW_FLIGHTS))
+    return connections.broken_transfers(read_flights(spark, data_dir, OUTCOME), tasks)
 
 
 def volume_punctuality_link(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,12 +100,18 @@ def test_appended_rows_are_stored_service_by_service(spark, tmp_path):
     assert all(numbers == sorted(numbers) for numbers in files)
 
 
+def test_movements_are_shuffled_once_between_staging_and_the_totals(spark, sample_dir, plan):
+    with small_tasks():
+        assert steps(plan(QUERIES["missed_connections"](spark, sample_dir))).count("Exchange") == 3
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "aircraft_rotations",
         "delay_chains",
         "root_cause_minutes",
+        "missed_connections",
     ],
 )
 def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir, name):
