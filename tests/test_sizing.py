@@ -100,6 +100,17 @@ def test_appended_rows_are_stored_service_by_service(spark, tmp_path):
     assert all(numbers == sorted(numbers) for numbers in files)
 
 
+def test_a_full_month_is_written_by_several_tasks_and_the_settings_come_back(spark, tmp_path, monkeypatch):
+    other, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    other.conf.set(setting, "1g")
+    monkeypatch.setattr(sizing, "_WRITING_TASK_SIZE", "4k")
+    with small_tasks():
+        compacted = upkeep.compact(Store(other, str(tmp_path)), frame(other, "raw_flights", flights(3000)))
+    assert compacted.count() == 3000
+    assert len(list(tmp_path.rglob("*.parquet"))) > 1
+    assert other.conf.get(setting) == "1g"
+
+
 def test_movements_are_shuffled_once_between_staging_and_the_totals(spark, sample_dir, plan):
     with small_tasks():
         assert steps(plan(QUERIES["missed_connections"](spark, sample_dir))).count("Exchange") == 3
@@ -127,6 +138,7 @@ def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir,
         "on_time_revisions",
         "upsert_latest_flights",
         "incremental_mart_refresh",
+        "compact_raw_table",
     ],
 )
 def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
