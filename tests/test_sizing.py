@@ -139,6 +139,7 @@ def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir,
         "upsert_latest_flights",
         "incremental_mart_refresh",
         "compact_raw_table",
+        "carrier_ranking",
     ],
 )
 def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
