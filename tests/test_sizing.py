@@ -160,6 +160,7 @@ def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
         "airport_cause_clusters",
         "approx_delay_percentiles",
         "approx_fleet_and_routes",
+        "on_time_forecast",
     ],
 )
 def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, name):
