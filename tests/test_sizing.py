@@ -145,6 +145,7 @@ def test_the_sort_after_staging_runs_in_many_small_tasks_too(spark, sample_dir,
         "volume_change_yoy",
         "yearly_on_time",
         "executive_kpis",
+        "outlier_months",
     ],
 )
 def test_many_small_tasks_give_the_defined_rows(spark, awkward_dir, name):
