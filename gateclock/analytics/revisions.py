@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from gateclock.functions.flights import is_on_time
 from gateclock.functions.periods import flight_month
-from gateclock.operators.dedup import keep_first, window_by
+from gateclock.operators.dedup import keep_first_in_tasks, window_by
 from gateclock.operators.facts import on_time_pct
-from gateclock.operators.sizing import dealt_out
 from gateclock.operators.staging import OUTCOME, clean, undiverted, version_order, with_delay_flags
 from gateclock.schemas import IDENTITY, ROUTE, SERVICE
 
@@ -21,7 +20,7 @@ def _counted_versions(raw: DataFrame) -> DataFrame:
     order = version_order(versions)
     better_versions = window_by(IDENTITY).orderBy(*order, "loaded_on").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        keep_first(dealt_out(versions, SERVICE), [*IDENTITY, "loaded_on"], order, cluster_by=ROUTE)
+        keep_first_in_tasks(versions, [*IDENTITY, "loaded_on"], order, deal_by=SERVICE, cluster_by=ROUTE)
         .withColumn("displaced_on", F.min("loaded_on").over(better_versions))
         .where("displaced_on IS NULL OR loaded_on < displaced_on")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gateclock.functions.columns import ColumnOrName
+from gateclock.operators.sizing import in_tasks, workload
 
 
 def window_by(keys: Sequence[str], cluster_by: Sequence[str] = ()) -> WindowSpec:
@@ -30,3 +31,33 @@ def keep_first(
     """
     place = F.row_number().over(window_by(keys, cluster_by).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def _thinned(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], tasks: int) -> DataFrame:
+    """Scatter the rows over so many tasks, whatever their keys, and keep each task's first row of each key.
+
+    Exact copies from one input partition stay together, and are dropped as they stream in, ahead of the sort. A row's
+    task does not depend on its position, so a retried task sends every row the same way again.
+    """
+    task = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.lit(tasks)).cast("int")
+    scattered = rows.withColumn("_task", task).repartitionById(tasks, "_task").distinct()
+    return keep_first(scattered, [*keys, "_task"], order).drop("_task")
+
+
+def keep_first_in_tasks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    deal_by: Sequence[str],
+    cluster_by: Sequence[str] = (),
+) -> DataFrame:
+    """`keep_first` in tasks of a fixed size, for rows that come straight from a scan, as it is run more than once.
+
+    The rows are dealt out by `deal_by`, a part of `keys`. Those of a group that would overfill its task are thinned
+    out first, and all are then dealt out by their whole key.
+    """
+    tasks, is_crowded = workload(rows, deal_by)
+    if is_crowded is None:
+        return keep_first(in_tasks(rows, tasks, deal_by), keys, order, cluster_by)
+    candidates = rows.where(~is_crowded).unionByName(_thinned(rows.where(is_crowded), keys, order, tasks))
+    return keep_first(in_tasks(candidates, tasks, keys), keys, order, cluster_by)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from gateclock.functions import flights as rules
 from gateclock.functions.columns import ColumnOrName, any_null, built_once
 from gateclock.functions.text import WHITE_SPACE, trimmed
-from gateclock.operators.dedup import keep_first
-from gateclock.operators.sizing import dealt_out, tasks_needed
+from gateclock.operators.dedup import keep_first_in_tasks
+from gateclock.operators.sizing import tasks_needed
 from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, ROUTE, SERVICE, RawField
 
 STAGED_VIEW = "staged_flights"
@@ -103,13 +103,13 @@ def survivors(versions: DataFrame, prefer: Sequence[ColumnOrName] = ()) -> DataF
     """One version per flight: the first by the sort terms in `prefer`, and among those the least by its details.
 
     Many versions are first dealt out by service to tasks of a fixed size, so that no task sorts a whole split of the
-    scan. If one service is too crowded for that, its copies are dropped ahead of the shuffle, which takes that sort.
+    scan. A service that is too crowded for one task is thinned out beforehand, in tasks of that size too.
     """
     order = [*prefer, *version_order(versions)]
     if not order:
         return versions.dropDuplicates(list(IDENTITY))
     # A route's flights repeat the same codes and place names. Kept together, they shuffle in far fewer bytes.
-    return keep_first(dealt_out(versions, SERVICE), IDENTITY, order, cluster_by=(*ROUTE, "carrier_code"))
+    return keep_first_in_tasks(versions, IDENTITY, order, deal_by=SERVICE, cluster_by=(*ROUTE, "carrier_code"))
 
 
 def with_delay_flags(
@@ -122,7 +122,7 @@ def with_delay_flags(
 
 
 def stage(raw: DataFrame, details: Collection[str] = DETAILS) -> DataFrame:
-    """One clean, flagged row per undiverted flight, in a single shuffle.
+    """One clean, flagged row per undiverted flight, in a single shuffle for all but crowded services.
 
     A job that needs only some `details` gets the same values for them from a narrower scan and shuffle.
     """
@@ -138,7 +138,7 @@ def stage_as_view(raw: DataFrame, view: str = STAGED_VIEW) -> DataFrame:
 
 
 def staging_tasks(raw: DataFrame) -> int | None:
-    """The number of tasks in which `stage` sorts these rows, or None if it leaves that to Spark."""
+    """The number of tasks in which `staging_sql` should sort these rows, or None to leave that to Spark."""
     return tasks_needed(clean(undiverted(raw)), SERVICE)
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gateclock.operators.dedup import keep_first
-from gateclock.operators.sizing import dealt_out
+from gateclock.operators.dedup import keep_first_in_tasks
 from gateclock.operators.staging import clean, clean_schema, survivors, with_delay_flags
 from gateclock.schemas import PERIOD, RAW_COLUMNS, RAW_FLIGHTS, RAW_SERVICE
 from gateclock.sources.flight_table import FlightTable
@@ -36,7 +35,7 @@ def current_flights(store: Store) -> DataFrame:
 def compact(store: Store, raw: DataFrame) -> DataFrame:
     """Store the first-loaded copy of each distinct raw row under its flight month, and return the new table."""
     first_loaded = ["loaded_at", *PERIOD, "run_id"]
-    copies = dealt_out(raw, RAW_SERVICE)
-    distinct = keep_first(copies, RAW_COLUMNS, first_loaded, cluster_by=["origin", "dest", "reporting_airline"])
+    carrier_route = ["origin", "dest", "reporting_airline"]
+    distinct = keep_first_in_tasks(raw, RAW_COLUMNS, first_loaded, deal_by=RAW_SERVICE, cluster_by=carrier_route)
     with store.begin() as batch:
         return COMPACTED_FLIGHTS.write(batch, distinct)

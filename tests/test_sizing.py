@@ -14,7 +14,7 @@ from gateclock.plans.warehouse import Catalog, Warehouse
 from gateclock.schemas import RAW_FLIGHTS
 from gateclock.sources.store import Store
 from gateclock.sources.tables import read_table
-from tests.builders import flights, frame
+from tests.builders import NOON, add_rows, awkward_tables, flight, flights, frame, write_tables
 from tests.comparing import assert_same_rows, defined_rows, rows_of
 
 QUERIES = named_queries()
@@ -39,6 +39,21 @@ def plan(capsys):
     return explained
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """The awkward tables with two services that overfill a small task: one by exact copies, and one by versions."""
+    folder = write_tables(tmp_path_factory.mktemp("crowded"), **awkward_tables())
+    for run_id, loaded_at in ((1, NOON), (2, NOON.replace(year=2025))):
+        load = {"run_id": run_id, "loaded_at": loaded_at}
+        days = (date(2023, 6, 1) + timedelta(number % 7) for number in range(150))
+        versions = [
+            flight(crsdeptime=None, flightdate=day, depdelay=150.0 + run_id - number, **load)
+            for number, day in enumerate(days)
+        ]
+        add_rows(folder, "raw_flights", [flight(**load)] * 150 + versions)
+    return folder
+
+
 def steps(plan_text):
     return re.findall(r"^\(\d+\) (Sort|Exchange)$", plan_text, re.MULTILINE)
 
@@ -73,7 +88,7 @@ def test_tasks_grow_with_the_rows_and_none_sorts_a_whole_scan(spark, plan):
 def test_the_copies_of_a_crowded_flight_are_still_dropped_ahead_of_the_shuffle(spark, plan):
     with small_tasks():
         staged = staging.stage(frame(spark, "raw_flights", flights(500) + flights(1) * 200))
-    assert steps(plan(staged)) == ["Sort", "Exchange", "Sort"]
+    assert steps(plan(staged)) == ["Exchange", "Sort", "Exchange", "Sort"]
     assert staged.count() == 500
 
 
@@ -168,3 +183,18 @@ def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, na
     rows, wide_stages = in_small_tasks(spark, name, awkward_dir)
     assert_same_rows(rows, QUERIES[name](spark, awkward_dir))
     assert wide_stages >= 1
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stage_flights",
+        "on_time_revisions",
+        "compact_raw_table",
+        "upsert_latest_flights",
+    ],
+)
+def test_crowded_services_leave_the_tasks_small_and_the_rows_as_defined(spark, crowded_dir, name):
+    rows, wide_stages = in_small_tasks(spark, name, crowded_dir)
+    assert_same_rows(rows, defined_rows(name, crowded_dir))
+    assert wide_stages >= 2
