@@ -28,7 +28,8 @@ def cause_mixes(flights: DataFrame) -> DataFrame:
 
 def cluster_mixes(mixes: DataFrame, k: int = 4, starts: int = 3) -> DataFrame:
     """Append `cluster_id`. Of several seeded starts, the fit that uses the most clusters and is tightest wins."""
-    mixes = checkpointed(mixes)
+    # A seed picks its starting points by position, which must not depend on how the flights were dealt out to tasks.
+    mixes = checkpointed(mixes.orderBy(*mixes.columns))
     if mixes.isEmpty():
         return mixes.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(mixes)

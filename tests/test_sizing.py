@@ -198,3 +198,15 @@ def test_crowded_services_leave_the_tasks_small_and_the_rows_as_defined(spark, c
     rows, wide_stages = in_small_tasks(spark, name, crowded_dir)
     assert_same_rows(rows, defined_rows(name, crowded_dir))
     assert wide_stages >= 2
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "airport_cause_clusters",
+    ],
+)
+def test_crowded_services_leave_the_tasks_small_and_the_estimates_alike(spark, crowded_dir, name):
+    rows, wide_stages = in_small_tasks(spark, name, crowded_dir)
+    assert_same_rows(rows, QUERIES[name](spark, crowded_dir))
+    assert wide_stages >= 2
