@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.analytics.rotations import AIRCRAFT_DAY, LEG_ORDER
+from gateclock.operators.sizing import in_tasks
 from gateclock.operators.totals import counted_as
 from gateclock.schemas import IDENTITY
 
@@ -23,31 +24,34 @@ def is_follower() -> Column:
     return F.col("is_connected") & (F.zeroifnull("late_aircraft_delay_min") > 0)
 
 
-def _merge_adjacent(pieces: DataFrame, scope: Column, merges: Mapping[str, Column]) -> DataFrame:
+def _merge_adjacent(pieces: DataFrame, scope: Column, merges: Mapping[str, Column], tasks: int | None) -> DataFrame:
     """Merge the pieces that adjoin each other within a `scope`. A piece has so many `legs`, ending at `leg_no`."""
     legs_so_far = F.sum("legs").over(Window.partitionBy(*AIRCRAFT_DAY, "scope").orderBy("leg_no"))
     merges = {"leg_no": F.max("leg_no"), "legs": F.sum("legs"), "root": F.min_by("root", "leg_no"), **merges}
     return (
-        pieces.withColumn("scope", scope)
+        in_tasks(pieces.withColumn("scope", scope), tasks, [*AIRCRAFT_DAY, "scope"])
         .withColumn("legs_skipped", F.col("leg_no") - legs_so_far)
         .groupBy(*AIRCRAFT_DAY, "scope", "legs_skipped")
         .agg(*(merge.alias(name) for name, merge in merges.items()))
     )
 
 
-def merge_chains(followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int | None) -> DataFrame:
+def merge_chains(
+    followers: DataFrame, merges: Mapping[str, Column], legs_per_block: int | None, tasks: int | None = None
+) -> DataFrame:
     """One row per chain with its `root` and its number of `legs`, by aggregates that work alike on legs and pieces.
 
-    Without `legs_per_block`, each rotation is merged at once, in the order in which it was linked.
+    Without `legs_per_block`, each rotation is merged at once, in the order in which it was linked. With `tasks`, each
+    merge is dealt out to so many of them.
     """
     single_legs = followers.select("*", counted_as("legs"))
     if legs_per_block is None:
-        return _merge_adjacent(single_legs, F.lit(0), merges)
+        return _merge_adjacent(single_legs, F.lit(0), merges, tasks)
     last_leg, leg_before = F.col("leg_no"), F.col("leg_no") - F.col("legs")
-    pieces = _merge_adjacent(single_legs, F.floor(leg_before / legs_per_block), merges)
+    pieces = _merge_adjacent(single_legs, F.floor(leg_before / legs_per_block), merges, tasks)
     # Only the pieces at a block's two edges can adjoin others, so only they share a scope.
     is_inside_block = (last_leg % legs_per_block != 0) & (leg_before % legs_per_block != 0)
-    return _merge_adjacent(pieces, F.when(is_inside_block, last_leg), merges)
+    return _merge_adjacent(pieces, F.when(is_inside_block, last_leg), merges, tasks)
 
 
 def chains(legs: DataFrame, legs_per_block: int | None = LEGS_PER_BLOCK) -> DataFrame:

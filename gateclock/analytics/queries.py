@@ -28,8 +28,8 @@ SAMPLE_STRATA = Table("sample_strata")
 SAMPLED_FLIGHTS = Table("sampled_flights")
 
 
-def _legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rotations.linked_legs(read_table(spark, data_dir, RAW_FLIGHTS))
+def _legs(spark: SparkSession, data_dir: str, tasks: int | None = None) -> DataFrame:
+    return rotations.linked_legs(read_table(spark, data_dir, RAW_FLIGHTS), tasks)
 
 
 def aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,8 @@ def delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_cause_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly delay minutes, with those of late aircraft reassigned to the causes that first delayed the aircraft."""
-    return root_causes.traced_minutes(_legs(spark, data_dir))
+    tasks = rotations.linking_tasks(read_table(spark, data_dir, RAW_FLIGHTS))
+    return root_causes.traced_minutes(_legs(spark, data_dir, tasks), tasks=tasks)
 
 
 def airport_congestion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,11 +79,12 @@ def _single_leg_stretches(legs: DataFrame) -> DataFrame:
     )
 
 
-def traced_minutes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> DataFrame:
+def traced_minutes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK, tasks: int | None = None) -> DataFrame:
     """Five rows per month: each root cause's own minutes, and the late-aircraft minutes that trace back to it.
 
     A leg's late-aircraft minutes are shared out like the previous leg's minutes after their own reassignment. Those
-    that are still put down to a late aircraft at the root of their chain are `untraced`.
+    that are still put down to a late aircraft at the root of their chain are `untraced`. The chains are sorted in so
+    many `tasks`, or in as many as Spark chooses.
     """
     in_order = F.sort_array(F.collect_list(F.struct("leg_no", "stretch")))["stretch"]
     no_legs = _stretch(_all_late_aircraft(F.lit(1.0)), _all_late_aircraft(F.lit(0.0)))
@@ -100,7 +101,7 @@ def traced_minutes(legs: DataFrame, legs_per_block: int = LEGS_PER_BLOCK) -> Dat
         for cause in CAUSES
     )
     return (
-        merge_chains(_single_leg_stretches(legs), merges, legs_per_block)
+        merge_chains(_single_leg_stretches(legs), merges, legs_per_block, tasks)
         .withColumn("inherited", _traced(F.col("stretch.inherited"), F.col("root")))
         .groupBy(flight_month())
         .agg(F.array(*causes).alias("causes"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gateclock.functions.text import has_text
-from gateclock.operators.sizing import in_tasks, tasks_needed
+from gateclock.operators.sizing import in_tasks, workload
 from gateclock.operators.staging import OUTCOME_AND_CAUSES, clean, stage
 from gateclock.runtime import checkpointed
 from gateclock.schemas import CAUSE_COLUMNS, IDENTITY
@@ -30,8 +30,8 @@ def _with_aircraft_day(raw: DataFrame) -> DataFrame:
 
 
 def linking_tasks(raw: DataFrame) -> int | None:
-    """The number of tasks for `link_legs`, or None to leave it to Spark."""
-    return tasks_needed(_with_aircraft_day(raw), AIRCRAFT_DAY)
+    """The number of tasks for `link_legs`, or None to leave it to Spark. Crowded days are for `slices_needed`."""
+    return workload(_with_aircraft_day(raw), AIRCRAFT_DAY).tasks
 
 
 def slices_needed(raw: DataFrame, min_crowded_legs: int = MIN_CROWDED_LEGS) -> int | None:
@@ -105,9 +105,12 @@ def link_legs(flights: DataFrame, slices: int | None, tasks: int | None = None)
     return linked.withColumn("is_connected", F.equal_null("previous_dest_airport_code", "origin_airport_code"))
 
 
-def linked_legs(raw: DataFrame) -> DataFrame:
-    """Stage the raw rows and link their legs, in slices only if some aircraft day is crowded."""
-    return link_legs(stage(raw, OUTCOME_AND_CAUSES), slices_needed(raw), linking_tasks(raw))
+def linked_legs(raw: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Stage the raw rows and link their legs, in slices only if some aircraft day is crowded.
+
+    A caller that knows the `linking_tasks` already can pass them as `tasks`, which saves a scan.
+    """
+    return link_legs(stage(raw, OUTCOME_AND_CAUSES), slices_needed(raw), tasks or linking_tasks(raw))
 
 
 def with_inbound_leg(legs: DataFrame) -> DataFrame:

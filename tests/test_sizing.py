@@ -193,6 +193,7 @@ def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, na
         "compact_raw_table",
         "upsert_latest_flights",
         "incremental_mart_refresh",
+        "root_cause_minutes",
     ],
 )
 def test_crowded_services_leave_the_tasks_small_and_the_rows_as_defined(spark, crowded_dir, name):
@@ -211,3 +212,11 @@ def test_crowded_services_leave_the_tasks_small_and_the_estimates_alike(spark, c
     rows, wide_stages = in_small_tasks(spark, name, crowded_dir)
     assert_same_rows(rows, QUERIES[name](spark, crowded_dir))
     assert wide_stages >= 2
+
+
+def test_legs_are_linked_and_chains_merged_in_small_tasks_beside_a_crowded_flight(spark, crowded_dir, plan):
+    with small_tasks():
+        text = plan(QUERIES["root_cause_minutes"](spark, crowded_dir))
+    tasks = re.findall(r"hashpartitioning\(tail_number#\d+, flight_date#\d+, (?:scope#\w+, )?(\d+)\)", text)
+    assert len(tasks) == 3
+    assert min(map(int, tasks)) >= MANY_TASKS
