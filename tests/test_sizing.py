@@ -194,6 +194,7 @@ def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, na
         "upsert_latest_flights",
         "incremental_mart_refresh",
         "root_cause_minutes",
+        "carrier_ranking",
     ],
 )
 def test_crowded_services_leave_the_tasks_small_and_the_rows_as_defined(spark, crowded_dir, name):
