@@ -214,6 +214,7 @@ def test_crowded_services_leave_the_tasks_small_and_the_rows_as_defined(spark, c
         "airport_cause_clusters",
         "approx_delay_percentiles",
         "approx_fleet_and_routes",
+        "on_time_forecast",
     ],
 )
 def test_crowded_services_leave_the_tasks_small_and_the_estimates_alike(spark, crowded_dir, name):
