@@ -200,6 +200,7 @@ def test_many_small_tasks_give_the_rows_of_few_large_ones(spark, awkward_dir, na
         "volume_change_yoy",
         "yearly_on_time",
         "executive_kpis",
+        "outlier_months",
     ],
 )
 def test_crowded_services_leave_the_tasks_small_and_the_rows_as_defined(spark, crowded_dir, name):
