@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gateclock.functions.columns import ColumnOrName
-from gateclock.operators.sizing import in_tasks, workload
+from gateclock.operators.sizing import in_tasks, tasks_behind_scan, workload
 
 
 def window_by(keys: Sequence[str], cluster_by: Sequence[str] = ()) -> WindowSpec:
@@ -51,12 +51,13 @@ def keep_first_in_tasks(
     deal_by: Sequence[str],
     cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    """`keep_first` in tasks of a fixed size, for rows that come straight from a scan, as it is run more than once.
+    """`keep_first` in tasks of bounded size, for rows that come straight from a scan, as it is run more than once.
 
     The rows are dealt out by `deal_by`, a part of `keys`. Those of a group that would overfill its task are thinned
     out first, and all are then dealt out by their whole key.
     """
-    tasks, is_crowded = workload(rows, deal_by)
+    needed, is_crowded = workload(rows, deal_by)
+    tasks = tasks_behind_scan(rows.sparkSession, needed)
     if is_crowded is None:
         return keep_first(in_tasks(rows, tasks, deal_by), keys, order, cluster_by)
     candidates = rows.where(~is_crowded).unionByName(_thinned(rows.where(is_crowded), keys, order, tasks))

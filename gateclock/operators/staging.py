@@ -14,7 +14,7 @@ from gateclock.functions import flights as rules
 from gateclock.functions.columns import ColumnOrName, any_null, built_once
 from gateclock.functions.text import WHITE_SPACE, trimmed
 from gateclock.operators.dedup import keep_first_in_tasks
-from gateclock.operators.sizing import tasks_needed
+from gateclock.operators.sizing import tasks_behind_scan, tasks_needed
 from gateclock.schemas import CAUSE_COLUMNS, IDENTITY, RAW_FIELDS, ROUTE, SERVICE, RawField
 
 STAGED_VIEW = "staged_flights"
@@ -102,7 +102,7 @@ def version_order(versions: DataFrame) -> list[Column]:
 def survivors(versions: DataFrame, prefer: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One version per flight: the first by the sort terms in `prefer`, and among those the least by its details.
 
-    Many versions are first dealt out by service to tasks of a fixed size, so that no task sorts a whole split of the
+    Many versions are first dealt out by service to tasks of bounded size, so that no task sorts a whole split of the
     scan. A service that is too crowded for one task is thinned out beforehand, in tasks of that size too.
     """
     order = [*prefer, *version_order(versions)]
@@ -139,7 +139,7 @@ def stage_as_view(raw: DataFrame, view: str = STAGED_VIEW) -> DataFrame:
 
 def staging_tasks(raw: DataFrame) -> int | None:
     """The number of tasks in which `staging_sql` should sort these rows, or None to leave that to Spark."""
-    return tasks_needed(clean(undiverted(raw)), SERVICE)
+    return tasks_behind_scan(raw.sparkSession, tasks_needed(clean(undiverted(raw)), SERVICE))
 
 
 def _placed_versions_sql(tasks: int | None) -> str:

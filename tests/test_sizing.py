@@ -20,6 +20,8 @@ from tests.comparing import assert_same_rows, defined_rows, rows_of
 QUERIES = named_queries()
 # More than the 8 tasks of the session's own shuffles.
 MANY_TASKS = 12
+# The most tasks to which Spark streams shuffled rows. For more, a scan first holds them in memory.
+STREAMED_TASKS = 200
 
 
 @contextmanager
@@ -54,12 +56,27 @@ def crowded_dir(tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def long_dir(tmp_path_factory):
+    """Three years of flights, half of them restated later, which would fill over `STREAMED_TASKS` tasks of 4 rows."""
+    rows = [
+        flight(
+            flight_number_reporting_airline=str(number),
+            flightdate=date(2022 + number % 36 // 12, 1 + number % 12, 1),
+            depdelay=60.0 if number % 36 == 0 else float(number % 19),
+        )
+        for number in range(900)
+    ]
+    restated = [row | {"depdelay": 17.0, "run_id": 2, "loaded_at": NOON.replace(year=2025)} for row in rows[::2]]
+    return write_tables(tmp_path_factory.mktemp("long"), raw_flights=rows + restated)
+
+
 def steps(plan_text):
     return re.findall(r"^\(\d+\) (Sort|Exchange)$", plan_text, re.MULTILINE)
 
 
-def in_small_tasks(spark, name, data_dir, rows_per_task=100):
-    """A query's rows, and the number of its stages that ran in many tasks."""
+def with_task_counts(spark, name, data_dir, rows_per_task):
+    """A query's rows, and the number of tasks that ran in each of its stages."""
     context = spark.sparkContext
     tracker = context.statusTracker()
 
@@ -71,7 +88,13 @@ def in_small_tasks(spark, name, data_dir, rows_per_task=100):
     with small_tasks(rows_per_task):
         rows = rows_of(QUERIES[name](spark, data_dir))
     stages = filter(None, map(tracker.getStageInfo, range(first, next_stage_id() + 1)))
-    return rows, sum(stage.numCompletedTasks >= MANY_TASKS for stage in stages)
+    return rows, [stage.numCompletedTasks for stage in stages]
+
+
+def in_small_tasks(spark, name, data_dir, rows_per_task=100):
+    """A query's rows, and the number of its stages that ran in many tasks."""
+    rows, task_counts = with_task_counts(spark, name, data_dir, rows_per_task)
+    return rows, sum(tasks >= MANY_TASKS for tasks in task_counts)
 
 
 def test_tasks_grow_with_the_rows_and_none_sorts_a_whole_scan(spark, plan):
@@ -230,3 +253,24 @@ def test_legs_are_linked_and_chains_merged_in_small_tasks_beside_a_crowded_fligh
     tasks = re.findall(r"hashpartitioning\(tail_number#\d+, flight_date#\d+, (?:scope#\w+, )?(\d+)\)", text)
     assert len(tasks) == 3
     assert min(map(int, tasks)) >= MANY_TASKS
+
+
+@pytest.mark.parametrize(("needed", "used"), [(199, 199), (201, STREAMED_TASKS), (3200, STREAMED_TASKS), (3201, 3201)])
+def test_tasks_grow_fuller_while_that_takes_less_memory_than_holding_a_split(spark, plan, needed, used):
+    raw = frame(spark, "raw_flights", flights(needed))
+    with small_tasks(rows_per_task=1):
+        assert re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan(staging.stage(raw))) == [str(used)]
+        assert staging.staging_tasks(raw) == used
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "incremental_mart_refresh",
+    ],
+)
+def test_the_scan_of_a_long_table_streams_its_rows_and_the_answer_stays(spark, long_dir, name):
+    rows, task_counts = with_task_counts(spark, name, long_dir, rows_per_task=4)
+    assert rows
+    assert_same_rows(rows, QUERIES[name](spark, long_dir))
+    assert max(task_counts) == STREAMED_TASKS
