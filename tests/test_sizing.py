@@ -269,6 +269,7 @@ def test_tasks_grow_fuller_while_that_takes_less_memory_than_holding_a_split(spa
         "incremental_mart_refresh",
         "approx_delay_percentiles",
         "approx_fleet_and_routes",
+        "carrier_ranking",
     ],
 )
 def test_the_scan_of_a_long_table_streams_its_rows_and_the_answer_stays(spark, long_dir, name):
