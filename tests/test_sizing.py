@@ -276,6 +276,7 @@ def test_tasks_grow_fuller_while_that_takes_less_memory_than_holding_a_split(spa
         "executive_kpis",
         "stream_airline_scorecard",
         "on_time_forecast",
+        "outlier_months",
     ],
 )
 def test_the_scan_of_a_long_table_streams_its_rows_and_the_answer_stays(spark, long_dir, name):
